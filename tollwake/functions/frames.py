@@ -1,6 +1,5 @@
 """Helpers for summaries: frames whose size depends on zones and dates, never on the number of trips."""
 
-import sys
 from collections.abc import Callable, Iterable, Sequence
 
 import pandas as pd
@@ -11,6 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+import tollwake
+from tollwake.settings import LAST_ZONE
+
 
 def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A frame of parameters or job results. It becomes part of the plan and starts no Python worker."""
@@ -36,5 +38,8 @@ def solve_per_group(
 
     The solver travels with the task, so the executors don't need this package installed.
     """
-    cloudpickle.register_pickle_by_value(sys.modules[__name__.partition(".")[0]])
-    return summary.groupBy(*keys).applyInPandas(lambda group: solver(group), schema)
+    cloudpickle.register_pickle_by_value(tollwake)
+    if keys:
+        # Summaries are so few bytes that adaptive execution would give all groups to one task.
+        summary = summary.repartition(min(summary.sparkSession.sparkContext.defaultParallelism, LAST_ZONE), *keys)
+    return summary.groupBy(*keys).applyInPandas(solver, schema)

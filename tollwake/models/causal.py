@@ -87,7 +87,7 @@ def _with_role(zone_days: DataFrame, spillover_hops: int) -> DataFrame:
 
 def _estimate_zone(zone_days: pd.DataFrame) -> pd.DataFrame:
     """One zone's effect. Neighbouring days are alike, so the error comes from leaving out whole weeks."""
-    days = zone_days.dropna(subset=list(CONDITIONS)).query("control_trips > 0").sort_values(DAY)
+    days = zone_days[zone_days["control_trips"] > 0].dropna(subset=list(CONDITIONS)).sort_values(DAY)
     # Weighting by the controls' trips keeps quiet days, whose ratios are the noisiest, from dominating.
     scale = np.sqrt(days["control_trips"].to_numpy(float))
     design = days.assign(level=1)[[TOLLED, "level", "weekend", *CONDITIONS]].to_numpy(float) * scale[:, None]

@@ -77,7 +77,8 @@ def clean(raw: DataFrame, policy_start: date = POLICY_START, keep: Collection[st
         HOUR: F.hour("pickup_datetime"),
         # The last rule has just shown these to be equal, so no timestamp needs formatting.
         MONTH: F.col("source_month"),
-        TOLLED: pickup_date >= policy_start,
+        # The month adds nothing to the answer, but lets a filter on this flag skip earlier files unread.
+        TOLLED: (F.col("source_month") >= f"{policy_start:%Y-%m}") & (pickup_date >= policy_start),
     }
     return raw.where(passes_rules()).withColumns(derived).selectExpr(*SILVER_COLUMNS, *keep)
 

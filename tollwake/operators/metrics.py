@@ -92,8 +92,12 @@ def period_means(daily: DataFrame, zone_column: str = ZONE) -> DataFrame:
     return daily.groupBy(zone_column).agg(*both_periods("avg_daily_trips", mean_or_zero, "trip_count"))
 
 
+def zone_shift(daily: DataFrame, zone_column: str = ZONE) -> DataFrame:
+    """The period means with their change in percent, to one decimal: -100 if a zone closed, null if it is new."""
+    return period_means(daily, zone_column).withColumn("pct_change", F.round(percent_change(BEFORE, AFTER), 1))
+
+
 def demand_shift(daily: DataFrame, lookup: DataFrame, zone_column: str = ZONE) -> DataFrame:
-    """The period means with zone names and the change to one decimal: -100 if a zone closed, null if it is new."""
-    change = F.round(percent_change(BEFORE, AFTER), 1)
-    named = with_zone_names(period_means(daily, zone_column), lookup, zone_column)
-    return named.select(zone_column, "borough", "zone_name", BEFORE, AFTER, change.alias("pct_change"))
+    """``zone_shift`` with each zone's borough and name."""
+    named = with_zone_names(zone_shift(daily, zone_column), lookup, zone_column)
+    return named.select(zone_column, "borough", "zone_name", BEFORE, AFTER, "pct_change")

@@ -28,12 +28,13 @@ def trip_quantiles(trips: DataFrame, accuracy: int = 1000) -> DataFrame:
         "trip_distance": _without_nan(F.col("trip_distance")),
         "fare_per_mile": _without_nan(fare_per_mile()),
     }
-    sketches = [F.percentile_approx(value, [*QUANTILES.values()], accuracy).alias(name) for name, value in metrics.items()]
+    sketches = [F.percentile_approx(value, list(QUANTILES.values()), accuracy) for value in metrics.values()]
+    by_metric = F.map_from_arrays(F.lit(list(metrics)), F.array(*sketches))
     estimates = [_with_nan(F.col("estimates")[position]).alias(name) for position, name in enumerate(QUANTILES)]
     return (
         trips.groupBy(ZONE, TOLLED)
-        .agg(F.count("*").alias("trip_count"), *sketches)
-        .unpivot([ZONE, TOLLED, "trip_count"], list(metrics), "metric", "estimates")
+        .agg(F.count("*").alias("trip_count"), by_metric.alias("by_metric"))
+        .select("*", F.explode("by_metric").alias("metric", "estimates"))
         .select(ZONE, TOLLED, "metric", "trip_count", *estimates)
     )
 
@@ -92,11 +93,28 @@ def with_file_position(stored: DataFrame) -> DataFrame:
 def stratified_sample(trips: DataFrame, size: int = 50, seed: int = 0) -> DataFrame:
     """Up to ``size`` trips per zone and period, drawn uniformly, with ``draw_no`` and the ``weight`` they carry.
 
-    ``trips`` needs a ``file_position``. The draw takes the lowest hashes of it, so it depends neither on
-    partitioning nor on retries, and each task sends on only its own lowest ``size`` rows per group.
+    Each trip's lot is a hash of its ``file_position``, and the lowest lots win, so the draw depends neither
+    on partitioning nor on retries. A first pass counts lots by their power of two to find the least one that
+    covers enough of them. The second pass then sorts only a few times ``size`` rows per group.
     """
     stratum = [ZONE, TOLLED]
-    lot = F.xxhash64("file_position", "pickup_datetime", F.lit(seed))
-    weights = trips.groupBy(*stratum).agg(F.greatest(F.count("*") / size, F.lit(1.0)).alias("weight"))
-    drawn = trips.withColumn("draw_no", F.row_number().over(Window.partitionBy(*stratum).orderBy(lot)))
-    return drawn.where(F.col("draw_no") <= size).join(weights, stratum).drop("file_position")
+    lots = trips.withColumn("lot", F.shiftrightunsigned(F.xxhash64("file_position", "pickup_datetime", F.lit(seed)), 1))
+    power = F.floor(F.log2(F.col("lot") + 1.0))
+    rows_below = F.sum("count").over(Window.partitionBy(*stratum).orderBy("power")) - F.col("count")
+    strata = (
+        lots.groupBy(*stratum, power.alias("power"))
+        .count()
+        .withColumn("needed", rows_below < size)
+        .groupBy(*stratum)
+        .agg(
+            F.max(F.when(F.col("needed"), F.col("power"))).alias("highest_power"),
+            F.greatest(F.sum("count") / size, F.lit(1.0)).alias("weight"),
+        )
+    )
+    return (
+        lots.join(F.broadcast(strata), stratum)
+        .where(power <= F.col("highest_power"))
+        .withColumn("draw_no", F.row_number().over(Window.partitionBy(*stratum).orderBy("lot")))
+        .where(F.col("draw_no") <= size)
+        .drop("file_position", "lot", "highest_power")
+    )

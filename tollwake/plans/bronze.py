@@ -4,6 +4,8 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.sql import SparkSession
+
 from tollwake.sources.files import Folder
 from tollwake.sources.month_files import Publication, month_path, stored_months, write_months
 from tollwake.sources.table import MissingTableError, PublishHook
@@ -22,18 +24,22 @@ class Landing:
 
 
 def ingest(
-    publication: Publication, months: Sequence[str], bronze_dir: str, before_publish: PublishHook | None = None
+    spark: SparkSession,
+    publication: Publication,
+    months: Sequence[str],
+    bronze_dir: str,
+    *,
+    before_publish: PublishHook | None = None,
 ) -> list[Landing]:
     """Land the zone lookup and then the months that bronze lacks; report all months in the order asked.
 
     Nothing is validated, and what is already there stays untouched even if the publisher has changed it.
     """
-    spark = publication.zone_lookup.sparkSession
     new_months = set(months) - set(stored_months(spark, bronze_dir))
     if unpublished := sorted(new_months - set(publication.months)):
         raise MissingTableError(f"The months {unpublished} have not been published")
 
-    if not Folder(spark, bronze_dir).has(LOOKUP_FILE):
+    if publication.zone_lookup is not None and not Folder(spark, bronze_dir).has(LOOKUP_FILE):
         write_lookup(publication.zone_lookup, bronze_dir, before_publish)
     for layout in publication.layouts:
         write_months(layout.only(new_months), bronze_dir, before_publish)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tollwake.columns import MONTH
 from tollwake.operators import metrics
-from tollwake.plans.silver import silver_table
+from tollwake.plans.silver import flagged_from, silver_table
 from tollwake.sources.table import Manifest, PublishHook, Table, partition_value
 from tollwake.sources.zone_lookup import read_lookup
 
@@ -59,7 +59,7 @@ def aggregate(
         if name == HOURLY:
             rows = recomputed(table, metrics.zone_hourly_metrics, trips, months)
         elif name == FEES:
-            rows = recomputed(table, metrics.monthly_fee_summary, trips, months)
+            rows = recomputed(table, metrics.monthly_fee_summary, _tolled_months(trips, source), months)
         elif HOURLY in tables:
             daily = metrics.daily_counts_from_hourly(gold_table(spark, gold_dir, HOURLY).read())
             rows = metrics.demand_shift(daily, read_lookup(spark, bronze_dir))
@@ -70,14 +70,6 @@ def aggregate(
     return row_counts
 
 
-def _changed_months(table: Table, silver: Manifest) -> list[str] | None:
-    """The months in which silver differs from what the table was built from; None if that isn't known."""
-    built_from = table.manifest().notes.get("silver_folders")
-    if built_from is None:
-        return None
-    return sorted({partition_value(folder) for folder in set(built_from) ^ set(silver.folders)})
-
-
 def recomputed(
     table: Table, summarise: Callable[[DataFrame], DataFrame], trips: DataFrame, months: Collection[str] | None
 ) -> DataFrame:
@@ -91,6 +83,20 @@ def recomputed(
     return table.read().where(~changed).unionByName(summarise(trips.where(changed)))
 
 
+def _changed_months(table: Table, silver: Manifest) -> list[str] | None:
+    """The months in which silver differs from what the table was built from; None if that isn't known."""
+    built_from = table.manifest().notes.get("silver_folders")
+    if built_from is None:
+        return None
+    return sorted({partition_value(folder) for folder in set(built_from) ^ set(silver.folders)})
+
+
+def _tolled_months(trips: DataFrame, silver: Manifest) -> DataFrame:
+    """Prune the partitions from before the toll, whose files a filter on the flag alone would still open."""
+    start = flagged_from(silver)
+    return trips.where(F.col(MONTH) >= f"{start:%Y-%m}") if start else trips
+
+
 def _publish(table: Table, rows: DataFrame, silver: Manifest) -> int:
     written = Observation()
     table.overwrite(rows.observe(written, F.count("*").alias("rows")), {"silver_folders": silver.folders})

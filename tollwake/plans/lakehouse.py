@@ -22,6 +22,12 @@ class RunReport:
     silver_counts: silver.RunCounts | None
     gold_rows: dict[str, int]
 
+    def __str__(self) -> str:
+        lines = [f"bronze: {landing.action} {landing.path}" for landing in self.landings]
+        lines.append(f"silver: {self.silver_counts or 'up to date'}")
+        lines += [f"gold: {name} holds {rows} rows" for name, rows in self.gold_rows.items()] or ["gold: up to date"]
+        return "\n".join(lines)
+
 
 @dataclass(frozen=True)
 class Lakehouse:
@@ -70,7 +76,7 @@ class Lakehouse:
         return RunReport(landings, counts, self.aggregate(only_changes=True))
 
     def ingest(self, publication: Publication, months: Sequence[str] = STUDY_MONTHS) -> list[bronze.Landing]:
-        return bronze.ingest(publication, months, self.bronze_dir, self.before_publish)
+        return bronze.ingest(self.spark, publication, months, self.bronze_dir, before_publish=self.before_publish)
 
     def transform(self, months: Collection[str] = STUDY_MONTHS, keep_other_months: bool = False) -> silver.RunCounts:
         return silver.transform(

@@ -15,7 +15,7 @@ from tollwake.columns import MONTH
 from tollwake.operators.cleaning import clean
 from tollwake.settings import POLICY_START
 from tollwake.sources.month_files import read_months, source_months
-from tollwake.sources.table import PublishHook, Table
+from tollwake.sources.table import Manifest, PublishHook, Table
 
 log = logging.getLogger(__name__)
 
@@ -49,6 +49,12 @@ def validated_months(silver: Table) -> list[str]:
     return silver.manifest().notes.get("months", [])
 
 
+def flagged_from(silver: Manifest) -> date | None:
+    """The policy start that silver's trips were flagged with, if the job that wrote them recorded it."""
+    recorded = silver.notes.get("policy_start")
+    return recorded and date.fromisoformat(recorded)
+
+
 def transform(
     spark: SparkSession,
     months: Collection[str],
@@ -85,10 +91,14 @@ def publish_trips(
     read, kept = Observation(), Observation()
     rows = F.count("*").alias("rows")
     trips = clean(raw.observe(read, rows), policy_start).observe(kept, rows)
-    if keep_other_months:
-        silver.replace_partitions(trips, months, {"months": sorted({*validated_months(silver), *months})})
+    covered = {*months, *(validated_months(silver) if keep_other_months else ())}
+    notes = {"months": sorted(covered), "policy_start": policy_start.isoformat()}
+    if not keep_other_months:
+        silver.overwrite(trips, notes)
+    elif (stored_start := flagged_from(silver.manifest())) in (None, policy_start):
+        silver.replace_partitions(trips, months, notes)
     else:
-        silver.overwrite(trips, {"months": sorted(set(months))})
+        raise ValueError(f"Silver is flagged from {stored_start}. Rebuild all of it to change that to {policy_start}.")
     counts = RunCounts(read.get["rows"], kept.get["rows"])
     log.info("Silver: %s", counts)
     return counts

@@ -15,7 +15,8 @@ scope AS (FROM shift WHERE borough IS NOT NULL AND avg_daily_trips_before >= 5)"
 
 def dashboard_headline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Citywide daily trips before and after the toll, their change, and the fee revenue collected."""
-    return dashboard.headline(_stored_shift(spark, data_dir), _stored_fees(spark, data_dir))
+    unnamed_shift = stored(new_lakehouse(spark).gold(SHIFT), metrics.zone_shift(daily_pickups(spark, data_dir)))
+    return dashboard.headline(unnamed_shift, _stored_fees(spark, data_dir))
 
 
 DASHBOARD_HEADLINE_SQL = f"""{TRIPS}

@@ -48,7 +48,7 @@ fees AS (
 
 def gold_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all three gold tables from a stored silver table and report their row counts."""
-    lake = _lakehouse_with_silver(spark, data_dir)
+    lake = _silver_only(spark, data_dir)
     write_lookup(input_table(spark, data_dir, "zone_lookup"), lake.bronze_dir)
     return literal_frame(spark, lake.aggregate().items(), "table_name string, row_count bigint")
 
@@ -61,7 +61,7 @@ UNION ALL SELECT 'monthly_cbd_fee_summary', count(*) FROM fees"""
 
 def gold_zone_hourly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish demand, revenue, fare per mile, distance and duration per pickup zone and hour."""
-    return _published(_lakehouse_with_silver(spark, data_dir), HOURLY)
+    return _published(_silver_only(spark, data_dir), HOURLY)
 
 
 GOLD_ZONE_HOURLY_METRICS_SQL = f"{TRIPS}, {HOURLY_TABLE} FROM hourly"
@@ -69,7 +69,7 @@ GOLD_ZONE_HOURLY_METRICS_SQL = f"{TRIPS}, {HOURLY_TABLE} FROM hourly"
 
 def gold_demand_shift_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each zone's mean daily pickups before and after the toll began, with its name and the change."""
-    lake = _lakehouse_with_silver(spark, data_dir)
+    lake = _silver_only(spark, data_dir)
     write_lookup(input_table(spark, data_dir, "zone_lookup"), lake.bronze_dir)
     return _published(lake, SHIFT)
 
@@ -79,7 +79,7 @@ GOLD_DEMAND_SHIFT_BY_ZONE_SQL = f"{TRIPS}, {SHIFT_TABLE} FROM shift"
 
 def gold_monthly_fee_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish, for each month since the toll began, how many trips paid the fee and what it brought in."""
-    return _published(_lakehouse_with_silver(spark, data_dir), FEES)
+    return _published(_silver_only(spark, data_dir), FEES)
 
 
 GOLD_MONTHLY_FEE_SUMMARY_SQL = f"{TRIPS}, {FEES_TABLE} FROM fees"
@@ -121,7 +121,8 @@ FROM trips LEFT JOIN names ON pickup_zone_id = zone_id
 GROUP BY CUBE (borough, pickup_year_month) HAVING count(*) > 0"""
 
 
-def _lakehouse_with_silver(spark: SparkSession, data_dir: str) -> Lakehouse:
+def _silver_only(spark: SparkSession, data_dir: str) -> Lakehouse:
+    """A new lakehouse whose silver is cleaned straight from the tables. Gold needs no trips in bronze."""
     lake = new_lakehouse(spark)
     publish_trips(Dataset(spark, data_dir).raw_trips(), lake.silver())
     return lake

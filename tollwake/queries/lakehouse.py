@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tollwake.plans import reconciliation
 from tollwake.plans.gold import HOURLY, SHIFT
 from tollwake.queries.gold import FEES_TABLE, GOLD_DEMAND_SHIFT_BY_ZONE_SQL, HOURLY_TABLE, SHIFT_TABLE
-from tollwake.queries.shared import FIRST_EDITIONS, TRIPS, new_lakehouse, trips_sql
+from tollwake.queries.shared import FIRST_EDITIONS, TRIPS, lakehouse_up_to_silver, new_lakehouse, trips_sql
 from tollwake.sources.dataset import Dataset
 from tollwake.sources.layouts import stack
 from tollwake.sources.month_files import month_path
@@ -74,9 +74,7 @@ FROM verdicts GROUP BY source_month"""
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store bronze, quarantine, silver and the hourly table, and check month by month that they agree."""
-    publication, lake = Dataset(spark, data_dir).publication(), new_lakehouse(spark)
-    lake.ingest(publication, publication.months)
-    lake.transform(publication.months)
+    lake = lakehouse_up_to_silver(spark, data_dir)
     lake.quarantine_rejects()
     lake.aggregate([HOURLY])
     return reconciliation.balance_by_month(lake)

@@ -15,6 +15,14 @@ def new_lakehouse(spark: SparkSession) -> Lakehouse:
     return Lakehouse(spark, scratch_folder(spark, "lakehouse"))
 
 
+def lakehouse_up_to_silver(spark: SparkSession, data_dir: str) -> Lakehouse:
+    """A new lakehouse in which every month has been landed in bronze and cleaned from there into silver."""
+    publication, lake = Dataset(spark, data_dir).publication(with_lookup=False), new_lakehouse(spark)
+    lake.ingest(publication, publication.months)
+    lake.transform(publication.months)
+    return lake
+
+
 def stored(table: Table, rows: DataFrame) -> DataFrame:
     """Overwrite a table and read it back."""
     table.overwrite(rows)

@@ -8,7 +8,15 @@ from tollwake.functions.frames import literal_frame
 from tollwake.operators.cleaning import quarantine
 from tollwake.plans.reconciliation import silver_by_day
 from tollwake.plans.silver import publish_trips, replace_reissued_months
-from tollwake.queries.shared import CLEAN_TRIPS_SQL, LATEST_EDITIONS, TRIPS, new_lakehouse, stored, trips_sql
+from tollwake.queries.shared import (
+    CLEAN_TRIPS_SQL,
+    LATEST_EDITIONS,
+    TRIPS,
+    lakehouse_up_to_silver,
+    new_lakehouse,
+    stored,
+    trips_sql,
+)
 from tollwake.sources.dataset import Dataset
 
 # The last full month before the toll and the month in which it began.
@@ -17,10 +25,7 @@ NARROW_WINDOW = ("2024-12", "2025-01")
 
 def silver_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land all months, clean them into silver and return that table."""
-    publication, lake = Dataset(spark, data_dir).publication(), new_lakehouse(spark)
-    lake.ingest(publication, publication.months)
-    lake.transform(publication.months)
-    return lake.silver().read()
+    return lakehouse_up_to_silver(spark, data_dir).silver().read()
 
 
 SILVER_TRANSFORM_SQL = CLEAN_TRIPS_SQL
@@ -44,9 +49,7 @@ FROM verdicts"""
 
 def silver_rebuild_selected_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all of silver, rebuild it for ``NARROW_WINDOW`` alone, and return what it then holds per day."""
-    data, lake = Dataset(spark, data_dir), new_lakehouse(spark)
-    publish_trips(data.raw_trips(), lake.silver())
-    lake.ingest(data.publication(), NARROW_WINDOW)
+    lake = lakehouse_up_to_silver(spark, data_dir)
     lake.transform(NARROW_WINDOW)
     return silver_by_day(lake)
 

@@ -43,10 +43,10 @@ class Dataset:
         """The named trip tables, by default both first editions, under the unified schema."""
         return unify(self.table(name) for name in names or TRIP_TABLES)
 
-    def publication(self, *names: str) -> Publication:
+    def publication(self, *names: str, with_lookup: bool = True) -> Publication:
         """The named trip tables, by default both first editions, as month files on offer."""
-        tables = [self.table_as_stored(name) for name in names or TRIP_TABLES]
-        return Publication(self.table("zone_lookup"), split_by_month(tables))
+        layouts = split_by_month([self.table_as_stored(name) for name in names or TRIP_TABLES])
+        return Publication(layouts, self.table("zone_lookup") if with_lookup else None)
 
     def trip_feeds(self) -> dict[str, str]:
         """The paths from which the first editions can be read as file streams, with their schemas."""

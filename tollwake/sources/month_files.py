@@ -13,7 +13,7 @@ from tollwake.functions.frames import literal_frame
 from tollwake.sources.files import Folder
 from tollwake.sources.layouts import UNIFIED_SCHEMA, stack, unify
 from tollwake.sources.table import MissingTableError, PublishHook
-from tollwake.sources.zone_lookup import read_lookup
+from tollwake.sources.zone_lookup import LOOKUP_FILE, read_lookup
 
 # A month is published as yellow_tripdata_<yyyy-MM>.parquet.
 _PREFIX = "yellow_tripdata_"
@@ -35,19 +35,19 @@ class MonthFiles:
 
 @dataclass(frozen=True)
 class Publication:
-    """What a publisher offers for landing: the zone list and month files in any number of layouts."""
+    """What a publisher offers for landing: month files in any number of layouts, and usually the zone list."""
 
-    zone_lookup: DataFrame
     layouts: Sequence[MonthFiles]
+    zone_lookup: DataFrame | None = None
 
     @classmethod
     def from_folder(cls, spark: SparkSession, path: str) -> "Publication":
-        """A folder that holds the lookup CSV and one Parquet file or dataset per month."""
+        """A folder that holds one Parquet file or dataset per month, beside the lookup CSV."""
         layouts = [
             MonthFiles(spark.read.parquet(month_path(path, month)), F.lit(month), (month,))
             for month in stored_months(spark, path)
         ]
-        return cls(read_lookup(spark, path), layouts)
+        return cls(layouts, read_lookup(spark, path) if Folder(spark, path).has(LOOKUP_FILE) else None)
 
     @property
     def months(self) -> list[str]:
