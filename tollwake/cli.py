@@ -1,4 +1,4 @@
-"""The command line: each stage alone, the whole chain, the report and any query."""
+"""The command line: each stage alone, the whole chain, the streaming jobs, the reports and any query."""
 
 import argparse
 import inspect
@@ -7,32 +7,39 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from tollwake.operators.dashboard import DEFAULT_MIN_BASELINE
+from tollwake.operators.drift import edition_changes
 from tollwake.plans import reconciliation, report
 from tollwake.plans.lakehouse import Lakehouse
 from tollwake.queries.catalog import all_queries
 from tollwake.session import build_session
 from tollwake.settings import POLICY_START, STUDY_MONTHS
+from tollwake.sources.dataset import Dataset
 from tollwake.sources.month_files import Publication
-from tollwake.sources.table import MissingTableError
+from tollwake.sources.table import MissingTableError, Table
+from tollwake.streaming.live import LIVE_TABLES, LiveLakehouse
 
 _OPTIONS = {
-    "--root": {"required": True, "help": "the folder that holds bronze, silver and gold"},
+    "--root": {"required": True, "help": "the folder that holds the stored tables"},
     "--source": {"required": True, "help": "the folder of published month files and the zone lookup"},
     "--months": {"nargs": "+", "metavar": "yyyy-MM", "help": "the months to work on"},
     "--policy-start": {"type": date.fromisoformat, "default": POLICY_START, "help": "the first tolled day"},
     "--keep-other-months": {"action": "store_true", "help": "replace only the given months, not the whole table"},
+    "--published-on": {"type": date.fromisoformat, "required": True, "help": "the date of the reissue"},
     "--boroughs": {"nargs": "+", "help": "rank only zones of these boroughs"},
     "--min-baseline": {"type": float, "default": DEFAULT_MIN_BASELINE, "help": "least daily trips before the toll"},
-    "name": {"help": "a name from the 'queries' command"},
-    "--data": {"required": True, "help": "the folder of Parquet tables"},
+    "--data": {"required": True, "help": "the folder of input tables"},
     "--output": {"help": "a new folder for the whole result as Parquet; without it, the first rows are shown"},
+    "--every": {"metavar": "INTERVAL", "help": "keep running and look for new files this often, as in '5 minutes'"},
+    "--unused": {"action": "store_true", "help": "list the superseded folders instead"},
+    "table_path": {"help": "a stored table, such as ROOT/silver"},
+    "live_table": {"choices": list(LIVE_TABLES), "help": "the table to keep current"},
+    "name": {"help": "a name from the 'queries' command"},
 }
 
 
 def ingest(args: argparse.Namespace) -> None:
     """Land published months in bronze, skipping those already there."""
-    lake = _lakehouse(args)
-    for landing in lake.ingest(Publication.from_folder(lake.spark, args.source), args.months or STUDY_MONTHS):
+    for landing in _lakehouse(args).ingest(_publication(args), args.months or STUDY_MONTHS):
         print(landing.action, landing.path)
 
 
@@ -49,21 +56,34 @@ def aggregate(args: argparse.Namespace) -> None:
 
 def run(args: argparse.Namespace) -> None:
     """Ingest, transform and aggregate, rebuilding silver and gold from exactly the given months."""
-    lake = _lakehouse(args)
-    print(lake.run(Publication.from_folder(lake.spark, args.source), args.months or STUDY_MONTHS))
+    print(_lakehouse(args).run(_publication(args), args.months or STUDY_MONTHS))
 
 
 def refresh(args: argparse.Namespace) -> None:
     """Bring in newly published months, or resume a stopped run. This is the one to schedule."""
-    lake = _lakehouse(args)
-    print(lake.refresh(Publication.from_folder(lake.spark, args.source), args.months))
+    print(_lakehouse(args).refresh(_publication(args), args.months))
+
+
+def compare(args: argparse.Namespace) -> None:
+    """Show the rows and money that republished months would add and remove, without accepting them."""
+    changes = edition_changes(_lakehouse(args).raw_trips(), _publication(args).raw_trips())
+    print(report.as_markdown({"Changes by month": changes.sort("source_month")}))
+
+
+def backfill(args: argparse.Namespace) -> None:
+    """Accept republished months, and replace just those in silver and gold."""
+    print(_lakehouse(args).backfill(_publication(args), args.published_on))
 
 
 def audit(args: argparse.Namespace) -> None:
-    """Rebuild the quarantine table, and check that every raw row is accounted for."""
+    """Rebuild the quarantine table, and fail unless every raw row is accounted for."""
     lake = _lakehouse(args)
     lake.quarantine_rejects()
-    print(report.as_markdown({"Rows and money by layer": reconciliation.balance_by_month(lake).sort("source_month")}))
+    balance = reconciliation.balance_by_month(lake).sort("source_month")
+    months = balance.collect()
+    print(report.markdown_table(balance.columns, months))
+    if unbalanced := [month.source_month for month in months if not month.rows_balance]:
+        raise SystemExit(f"The layers disagree in {unbalanced}.")
 
 
 def dashboard(args: argparse.Namespace) -> None:
@@ -71,6 +91,22 @@ def dashboard(args: argparse.Namespace) -> None:
     print(report.as_markdown(report.dashboard_views(_lakehouse(args), args.boroughs, args.min_baseline)))
 
 
+def folders(args: argparse.Namespace) -> None:
+    """List the Parquet folders that make up a table, for other tools to read."""
+    table = Table(build_session(), args.table_path)
+    for path in table.unused_writes() if args.unused else table.paths():
+        print(path)
+
+
+def stream(args: argparse.Namespace) -> None:
+    """Bring a live table up to date with the trip files that have arrived."""
+    live = LiveLakehouse(Dataset(build_session(), args.data), args.root, args.policy_start)
+    if args.every:
+        live.writer(args.live_table).trigger(processingTime=args.every).start().awaitTermination()
+    else:
+        print(args.live_table, live.catch_up(args.live_table).count())
+
+
 def queries(_: argparse.Namespace) -> None:
     """List the queries and what they return."""
     for name, function in all_queries().items():
@@ -78,7 +114,7 @@ def queries(_: argparse.Namespace) -> None:
 
 
 def query(args: argparse.Namespace) -> None:
-    """Run one query on a folder of tables."""
+    """Run one query on a folder of input tables."""
     known = all_queries()
     if args.name not in known:
         raise SystemExit(f"There is no query named {args.name}. The 'queries' command lists them.")
@@ -95,8 +131,12 @@ _COMMANDS: dict[Callable[[argparse.Namespace], None], tuple[str, ...]] = {
     aggregate: ("--root",),
     run: ("--root", "--source", "--months", "--policy-start"),
     refresh: ("--root", "--source", "--months", "--policy-start"),
+    compare: ("--root", "--source"),
+    backfill: ("--root", "--source", "--published-on", "--policy-start"),
     audit: ("--root",),
     dashboard: ("--root", "--boroughs", "--min-baseline"),
+    folders: ("table_path", "--unused"),
+    stream: ("live_table", "--data", "--root", "--policy-start", "--every"),
     queries: (),
     query: ("name", "--data", "--output"),
 }
@@ -122,3 +162,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _lakehouse(args: argparse.Namespace) -> Lakehouse:
     return Lakehouse(build_session(), args.root, args.policy_start)
+
+
+def _publication(args: argparse.Namespace) -> Publication:
+    return Publication.from_folder(build_session(), args.source)

@@ -1,6 +1,7 @@
-"""Helpers for summaries: frames whose size depends on zones and dates, never on the number of trips."""
+"""Small helpers on frames. A *summary* is a frame whose size depends on zones and dates, never on the trips."""
 
 from collections.abc import Callable, Iterable, Sequence
+from functools import reduce
 
 import pandas as pd
 import pyarrow as pa
@@ -14,6 +15,16 @@ import tollwake
 from tollwake.settings import LAST_ZONE
 
 
+def stack(frames: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all frames, repeats included, matched by column name and widened where types differ."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+
+
+def quoted(name: str) -> str:
+    """A column name as it must be written in a SQL expression."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A frame of parameters or job results. It becomes part of the plan and starts no Python worker."""
     struct = StructType.fromDDL(schema)

@@ -1,13 +1,23 @@
 """Checks for what passes cleaning but still distorts gold: copies, refunded rides and absurd fares."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tollwake.columns import MONTH, RIDE, ROUTE, ZONE
-from tollwake.functions.measures import fare_per_mile, is_finite, sum_or_zero
+from tollwake.columns import DAY, MONTH, RIDE, ROUTE, TOLLED, ZONE
+from tollwake.functions.measures import (
+    both_periods,
+    fare_per_mile,
+    is_finite,
+    mean_or_zero,
+    percent_change,
+    sum_or_zero,
+)
 from tollwake.functions.wallclock import year_month
 from tollwake.operators.cleaning import passes_rules
 from tollwake.operators.quantiles import values_at_ranks
+from tollwake.settings import POLICY_START
 
 
 def repeated_rides(trips: DataFrame) -> DataFrame:
@@ -15,24 +25,22 @@ def repeated_rides(trips: DataFrame) -> DataFrame:
 
     Copies collapse to one row per bill before the first shuffle, however many there are.
     """
+    bill, copies = F.col("total_amount"), F.col("count")
     return (
-        trips.groupBy(*RIDE)
+        trips.groupBy(*RIDE, bill)
+        .count()
+        .groupBy(*RIDE)
         .agg(
-            F.count("*").alias("copies"),
-            F.count_distinct("total_amount").alias("distinct_totals"),
-            (F.sum("total_amount") - F.max("total_amount")).alias("excess_amount"),
+            F.sum(copies).alias("copies"),
+            F.count(bill).alias("distinct_totals"),
+            (F.sum(copies * bill) - F.max(bill)).alias("excess_amount"),
         )
         .where("copies > 1")
     )
 
 
 def fare_reversals(raw: DataFrame) -> DataFrame:
-    """Per month and pickup zone, the clean trips and fares, and those that a refund row cancels.
-
-    A refund repeats a ride with the opposite fare and cancels one trip. Counting both kinds under a
-    common key matches them one to one, without a join that would pair every copy with every other.
-    """
-    is_refund = F.col("fare_amount") < 0
+    """Per month and pickup zone, the clean trips and fares, and those that a refund row cancels one to one."""
     trips, fare = F.col("trips"), F.col("fare")
     cancelled = F.least(trips, F.col("refunds"))
     measures = {
@@ -41,14 +49,49 @@ def fare_reversals(raw: DataFrame) -> DataFrame:
         "gross_fare": F.sum(trips * fare),
         "reversed_fare": sum_or_zero(F.when(cancelled > 0, cancelled * fare)),
     }
+    return (
+        _fares_with_refunds(raw)
+        .groupBy(F.trunc(DAY, "month").alias("month"), ZONE)
+        .agg(*(value.alias(name) for name, value in measures.items()))
+        .select(year_month("month").alias(MONTH), ZONE, *measures)
+    )
+
+
+def settled_shift(raw: DataFrame, policy_start: date = POLICY_START) -> DataFrame:
+    """Each zone's demand shift as published, beside the shift in rides that were really paid for.
+
+    The copies of a ride at one fare count once, and not at all if that fare was refunded. Both shifts are
+    taken over the same days, those with a clean trip, so they differ only by the ``surplus_trips``.
+    """
+    return (
+        _fares_with_refunds(raw)
+        .groupBy(ZONE, DAY)
+        .agg(F.sum("trips").alias("trips"), F.count_if(F.col("refunds") == 0).alias("rides"))
+        .withColumn(TOLLED, F.col(DAY) >= policy_start)
+        .groupBy(ZONE)
+        .agg(
+            (F.sum("trips") - F.sum("rides")).alias("surplus_trips"),
+            *both_periods("published", mean_or_zero, "trips"),
+            *both_periods("settled", mean_or_zero, "rides"),
+        )
+        .withColumn("published_pct_change", percent_change("published_before", "published_after"))
+        .withColumn("settled_pct_change", percent_change("settled_before", "settled_after"))
+    )
+
+
+def _fares_with_refunds(raw: DataFrame) -> DataFrame:
+    """Per ride and ``fare`` that has a clean row: its clean ``trips``, and the ``refunds`` of the opposite fare.
+
+    Counting both kinds under a common key matches them without a join, which would pair every copy with
+    every other.
+    """
+    is_refund = F.col("fare_amount") < 0
     return (
         raw.where(is_refund | passes_rules())
         .groupBy(*RIDE, F.abs("fare_amount").alias("fare"))
         .agg(F.count_if(~is_refund).alias("trips"), F.count_if(is_refund).alias("refunds"))
-        .where(trips > 0)
-        .groupBy(F.trunc(F.col("pickup_datetime").cast("date"), "month").alias("month"), ZONE)
-        .agg(*(value.alias(name) for name, value in measures.items()))
-        .select(year_month("month").alias(MONTH), ZONE, *measures)
+        .where("trips > 0")
+        .withColumn(DAY, F.col("pickup_datetime").cast("date"))
     )
 
 

@@ -7,12 +7,9 @@ from tollwake.columns import DAY, HOUR, MONTH, ROUTE, TOLLED, ZONE
 from tollwake.functions.measures import both_periods, mean_or_zero, percent, percent_change, sum_or_zero
 from tollwake.functions.wallclock import trip_seconds
 from tollwake.operators.metrics import daily_counts_from_hourly, with_empty_days
-from tollwake.operators.quantiles import medians
+from tollwake.operators.quantiles import discrete_medians
 from tollwake.operators.zones import with_zone_names
 
-# The payment type of card payments, the only ones whose tips the meter records.
-CARD_PAYMENT = 1
-
 
 def zone_days(hourly: DataFrame) -> DataFrame:
     """Each zone's pickups and active hours per day, beside its mean for that day's period."""
@@ -58,7 +55,7 @@ def route_shift(trips: DataFrame) -> DataFrame:
     period_days = trips.groupBy(TOLLED).agg(F.count_distinct(DAY).alias("days"))
     counts = ["trips_before", "trips_after", "daily_before", "daily_after"]
     return (
-        medians(trips, [*ROUTE, TOLLED], trip_seconds())
+        discrete_medians(trips, [*ROUTE, TOLLED], trip_seconds())
         .join(F.broadcast(period_days), TOLLED)
         .withColumn("daily", F.col("trip_count") / F.col("days"))
         .groupBy(*ROUTE)
@@ -96,21 +93,6 @@ def shift_significance(daily: DataFrame) -> DataFrame:
     ).drop("noise_before", "noise_after")
 
 
-def zone_economics(trips: DataFrame) -> DataFrame:
-    """Per zone and period: revenue per active day, pooled fare per mile, median fare and card tipping."""
-    tipped = (F.col("payment_type") == CARD_PAYMENT) & F.col("tip_amount").isNotNull()
-    measures = {
-        "revenue_per_day": F.sum("total_amount") / F.count_distinct(DAY),
-        "pooled_fare_per_mile": F.try_divide(F.sum("fare_amount"), F.sum("trip_distance")),
-        "card_tip_pct": percent(*(F.sum(F.when(tipped, F.col(part))) for part in ("tip_amount", "fare_amount"))),
-    }
-    totals = trips.groupBy(ZONE, TOLLED).agg(*(value.alias(name) for name, value in measures.items()))
-    fares = medians(trips, [ZONE, TOLLED], F.col("fare_amount")).withColumnRenamed("median", "median_fare")
-    return totals.join(fares, [ZONE, TOLLED]).select(
-        ZONE, TOLLED, "trip_count", "revenue_per_day", "pooled_fare_per_mile", "median_fare", "card_tip_pct"
-    )
-
-
 def peak_hours(trips: DataFrame, peaks: int = 3) -> DataFrame:
     """Each zone's busiest hours of the day in each period, with their share of its pickups."""
     busiest_first = Window.partitionBy(ZONE, TOLLED).orderBy(F.desc("trip_count"), HOUR)

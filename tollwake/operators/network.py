@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tollwake.columns import DROPOFF_ZONE, ROUTE, TOLLED, ZONE
 from tollwake.functions.frames import solve_per_group
 from tollwake.functions.wallclock import trip_seconds
-from tollwake.operators.quantiles import medians
+from tollwake.operators.quantiles import discrete_medians
 from tollwake.operators.zones import with_toll_ends
 
 # A smaller gain in modularity is floating-point noise, and chasing it could go in circles.
@@ -48,7 +48,7 @@ def travel_times(trips: DataFrame, min_link_trips: int = 3) -> DataFrame:
 
     A link needs ``min_link_trips`` trips and costs their exact median duration.
     """
-    links = medians(_between_zones(trips), [TOLLED, *ROUTE], trip_seconds())
+    links = discrete_medians(_between_zones(trips), [TOLLED, *ROUTE], trip_seconds())
     schema = (
         f"{TOLLED} boolean, from_zone_id bigint, to_zone_id bigint, "
         "best_seconds double, legs int, direct_seconds double"

@@ -1,21 +1,17 @@
-"""Reports on the raw feed: what cleaning rejects, how the files drift, and whether it matters."""
+"""Reports on the raw feed: what cleaning rejects, what the zone list lacks, and whether it matters."""
 
-from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
 
 from tollwake.columns import DAY, DROPOFF_ZONE, ROUTE, TOLLED, ZONE
-from tollwake.functions.frames import literal_frame
+from tollwake.functions.frames import literal_frame, stack
 from tollwake.functions.measures import both_periods, percent, percent_change, sum_or_zero
 from tollwake.functions.wallclock import month_start_sql, year_month
 from tollwake.operators.cleaning import RULE_BITS, broken_rules, is_rejected, passes_rules
 from tollwake.operators.zones import is_real_zone, typed_lookup
 from tollwake.settings import POLICY_START
-from tollwake.sources.layouts import quoted, stack
-from tollwake.sources.month_files import source_months
 
 # Without a real pickup zone and a believable date, a row can't be counted for any zone and day.
 _UNWAIVABLE_RULES = ("pickup_zone", "source_month")
@@ -81,48 +77,6 @@ def misfiled_pickups(raw: DataFrame) -> DataFrame:
     )
 
 
-def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per table, month and column of any table: its spelling and type there, its nulls and its range.
-
-    Each table is aggregated once over all its columns; only the result is turned into rows.
-    """
-    names = sorted({column.lower() for table in tables.values() for column in table.columns} - {"source_month"})
-    return stack(_profile(table_name, table, names) for table_name, table in tables.items())
-
-
-def _profile(table_name: str, table: DataFrame, names: list[str]) -> DataFrame:
-    fields = {field.name.lower(): field for field in table.schema}
-    descriptions, statistics = [], []
-    for position, name in enumerate(names):
-        field = fields.get(name)
-        column = quoted(field.name) if field else "NULL"
-        numeric = field and isinstance(field.dataType, NumericType)
-        number = f"nanvl(CAST({column if numeric else 'NULL'} AS double), NULL)"
-        statistics.append(f"struct(count({column}) AS filled, min({number}) AS low, max({number}) AS high)")
-        data_type = field and field.dataType.simpleString().removesuffix("_ntz")
-        descriptions.append((position, name, field and field.name, data_type))
-    described = literal_frame(
-        table.sparkSession, descriptions, "position int, column_name string, raw_name string, data_type string"
-    )
-    return (
-        table.groupBy("source_month")
-        .agg(F.count("*").alias("row_count"), F.expr(f"array({', '.join(statistics)})").alias("columns"))
-        .select("source_month", "row_count", F.posexplode("columns").alias("position", "found"))
-        .join(described, "position")
-        .select(
-            F.lit(table_name).alias("source_table"),
-            "source_month",
-            "column_name",
-            "raw_name",
-            "data_type",
-            "row_count",
-            (F.col("row_count") - F.col("found.filled")).alias("null_count"),
-            F.col("found.low").alias("min_value"),
-            F.col("found.high").alias("max_value"),
-        )
-    )
-
-
 def lookup_coverage(raw: DataFrame, lookup: DataFrame) -> DataFrame:
     """Every zone id that trips or the lookup mention, with its use and whether it is listed, used and named."""
     used = (
@@ -147,39 +101,6 @@ def lookup_coverage(raw: DataFrame, lookup: DataFrame) -> DataFrame:
     )
 
 
-def edition_changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Per month of ``new``, the rows and money that it would remove from and add to ``old``.
-
-    The editions are compared as bags, in one aggregate over all columns: identical rows collapse to a
-    pair of counts before the shuffle, and nulls and NaN match themselves. Only the reissued months of
-    ``old`` are read.
-    """
-    editions = stack(
-        [
-            old.where(F.col("source_month").isin(source_months(new))).withColumn("is_new", F.lit(False)),
-            new.withColumn("is_new", F.lit(True)),
-        ]
-    )
-    old_copies, new_copies = F.col("old_copies"), F.col("new_copies")
-    unchanged = F.least(old_copies, new_copies)
-    surplus = {"removed": old_copies - unchanged, "added": new_copies - unchanged}
-    return (
-        editions.groupBy(*(quoted(column) for column in editions.columns if column != "is_new"))
-        .agg(F.count_if(~F.col("is_new")).alias("old_copies"), F.count_if("is_new").alias("new_copies"))
-        .groupBy("source_month")
-        .agg(
-            F.sum(old_copies).alias("old_rows"),
-            F.sum(new_copies).alias("new_rows"),
-            F.sum(unchanged).alias("unchanged_rows"),
-            *(F.sum(copies).alias(f"{change}_rows") for change, copies in surplus.items()),
-            *(
-                sum_or_zero(F.when(copies > 0, copies * F.col("total_amount"))).alias(f"{change}_amount")
-                for change, copies in surplus.items()
-            ),
-        )
-    )
-
-
 def rule_sensitivity(raw: DataFrame, policy_start: date = POLICY_START) -> DataFrame:
     """The citywide demand change with all rules in force ('none') and with each one waived in turn.
 

@@ -1,9 +1,13 @@
 """Exact medians and quantiles for groups of any size.
 
-Spark's own ``median`` and ``percentile`` gather a group's values in the memory of one task. Here a
-first pass only counts the rows in narrow bands of values, which shows the band that each wanted rank
-falls in. A second pass keeps just those bands and orders their distinct values. Both passes combine
-rows before their shuffle, so neither a huge group nor a much repeated value makes a large task.
+Spark's own ``median`` and ``percentile`` gather a group's values in the memory of one task. Here rows are
+only ever counted, before the shuffle, and a rank is read off the running total of those counts:
+
+- Whole seconds and fares in cents repeat, so one pass that tallies each value is enough.
+- Ratios hardly repeat. A first pass tallies narrow bands of values, which shows the band that each wanted
+  rank falls in, and a second pass tallies the values of just those bands.
+
+Either way a task sees a group's distinct values at most, never its rows.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -13,14 +17,27 @@ from pyspark.sql import functions as F
 
 from tollwake.columns import HOUR, ROUTE
 
+# Gives a rank, counted from 1, for a group's number of rows.
+Rank = Callable[[Column], Column]
+
 # Bands per factor of e: each is about 1.6% wide.
 _BAND_RESOLUTION = 64
 
 # Together with flags, the keys whose number of values cleaning bounds.
 _BOUNDED_KEYS = {*ROUTE, HOUR}
 
-# Gives a rank, counted from 1, for a group's number of rows.
-Rank = Callable[[Column], Column]
+_MIDDLE_RANKS = {"lower": lambda count: F.ceil(count / 2), "upper": lambda count: F.floor(count / 2) + 1}
+
+
+def discrete_medians(trips: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
+    """Per group, ``trip_count`` and the ``median`` of a value that comes in steps. Reads the trips once."""
+    tally = _tally(_values(trips, keys, value), keys, "value")
+    return _midpoint(_pick(tally, keys, _MIDDLE_RANKS), keys)
+
+
+def medians(trips: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
+    """Per group, ``trip_count`` and the ``median`` of any value. Reads the trips twice."""
+    return _midpoint(values_at_ranks(trips, keys, value, _MIDDLE_RANKS), keys)
 
 
 def values_at_ranks(trips: DataFrame, keys: Sequence[str], value: Column, ranks: Mapping[str, Rank]) -> DataFrame:
@@ -33,30 +50,26 @@ def values_at_ranks(trips: DataFrame, keys: Sequence[str], value: Column, ranks:
     if unbounded := [key for key in keys if key not in _BOUNDED_KEYS and types[key] != "boolean"]:
         raise ValueError(f"Exact quantiles are grouped by zones, hours and flags only, not by {unbounded}")
 
-    banded = trips.select(*keys, value.cast("double").alias("value")).where("value IS NOT NULL")
-    banded = banded.withColumn("band", _band(F.col("value")))
-    located = _locate_ranks(banded, keys, ranks)
-
-    rows_up_to = F.col("rows_below") + F.sum("copies").over(Window.partitionBy(*keys, "band").orderBy("value"))
-    at_rank = [
-        F.min(F.when(F.col("rows_up_to") >= rank(F.col("trip_count")), F.col("value"))).alias(name)
-        for name, rank in ranks.items()
-    ]
-    return (
+    banded = _values(trips, keys, value).withColumn("band", _band(F.col("value")))
+    wanted = F.array(*(rank(F.col("trip_count")) for rank in ranks.values()))
+    rows_below = F.col("rows_up_to") - F.col("count")
+    located = (
+        _tally(banded, keys, "band")
+        .where(F.exists(wanted, lambda rank: rank.between(rows_below + 1, F.col("rows_up_to"))))
+        .select(*keys, "band", "trip_count", rows_below.alias("rows_below"))
+    )
+    rows_in_band_so_far = F.sum("count").over(Window.partitionBy(*keys, "band").orderBy("value"))
+    tally = (
         banded.join(F.broadcast(located), [*keys, "band"])
         .groupBy(*located.columns, "value")
-        .agg(F.count("*").alias("copies"))
-        .withColumn("rows_up_to", rows_up_to)
-        .groupBy(*keys, "trip_count")
-        .agg(*at_rank)
+        .count()
+        .withColumn("rows_up_to", F.col("rows_below") + rows_in_band_so_far)
     )
+    return _pick(tally, keys, ranks)
 
 
-def medians(trips: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
-    """Per group, ``trip_count`` and the ``median``, which is the mean of the middle two for an even count."""
-    middle = {"lower": lambda count: F.ceil(count / 2), "upper": lambda count: F.floor(count / 2) + 1}
-    found = values_at_ranks(trips, keys, value, middle)
-    return found.select(*keys, "trip_count", (F.col("lower") / 2 + F.col("upper") / 2).alias("median"))
+def _values(trips: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
+    return trips.select(*keys, value.cast("double").alias("value")).where("value IS NOT NULL")
 
 
 def _band(value: Column) -> Column:
@@ -65,20 +78,21 @@ def _band(value: Column) -> Column:
     return F.floor(F.nanvl(log_scale, F.lit(float("inf"))) * _BAND_RESOLUTION)
 
 
-def _locate_ranks(banded: DataFrame, keys: Sequence[str], ranks: Mapping[str, Rank]) -> DataFrame:
-    """The bands that hold a wanted rank, with their group's size and its rows in lower bands."""
-    ascending = Window.partitionBy(*keys).orderBy("band")
-    whole_group = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    wanted = F.array(*(rank(F.col("trip_count")) for rank in ranks.values()))
-    return (
-        banded.groupBy(*keys, "band")
-        .agg(F.count("*").alias("rows_in_band"))
-        .withColumns(
-            {
-                "trip_count": F.sum("rows_in_band").over(whole_group),
-                "rows_below": F.sum("rows_in_band").over(ascending) - F.col("rows_in_band"),
-            }
-        )
-        .where(F.exists(wanted, lambda rank: (rank - F.col("rows_below")).between(1, F.col("rows_in_band"))))
-        .select(*keys, "band", "trip_count", "rows_below")
+def _tally(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    """Per group and value of ``column``: its ``count``, the ``rows_up_to`` it and the group's ``trip_count``."""
+    so_far = Window.partitionBy(*keys).orderBy(column).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole_group = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    totals = {"rows_up_to": F.sum("count").over(so_far), "trip_count": F.sum("count").over(whole_group)}
+    return rows.groupBy(*keys, column).count().withColumns(totals)
+
+
+def _pick(tally: DataFrame, keys: Sequence[str], ranks: Mapping[str, Rank]) -> DataFrame:
+    """The value at a rank is the least one at which the running total reaches that rank."""
+    reached = {name: F.col("rows_up_to") >= rank(F.col("trip_count")) for name, rank in ranks.items()}
+    return tally.groupBy(*keys, "trip_count").agg(
+        *(F.min(F.when(is_reached, F.col("value"))).alias(name) for name, is_reached in reached.items())
     )
+
+
+def _midpoint(middle: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return middle.select(*keys, "trip_count", (F.col("lower") / 2 + F.col("upper") / 2).alias("median"))

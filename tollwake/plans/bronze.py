@@ -3,11 +3,14 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
+from functools import partial
 
 from pyspark.sql import SparkSession
 
+from tollwake.session import side_by_side
 from tollwake.sources.files import Folder
-from tollwake.sources.month_files import Publication, month_path, stored_months, write_months
+from tollwake.sources.month_files import Publication, edition_folder, month_path, stored_months, write_months
 from tollwake.sources.table import MissingTableError, PublishHook
 from tollwake.sources.zone_lookup import LOOKUP_FILE, write_lookup
 
@@ -41,11 +44,24 @@ def ingest(
 
     if publication.zone_lookup is not None and not Folder(spark, bronze_dir).has(LOOKUP_FILE):
         write_lookup(publication.zone_lookup, bronze_dir, before_publish)
-    for layout in publication.layouts:
-        write_months(layout.only(new_months), bronze_dir, before_publish)
+    new_files = [layout.only(new_months) for layout in publication.layouts if new_months & set(layout.months)]
+    side_by_side(spark, [partial(write_months, files, bronze_dir, before_publish) for files in new_files])
 
     log.info("Bronze: landed %s, skipped %s", sorted(new_months), sorted(set(months) - new_months))
     return [
         Landing(month, month_path(bronze_dir, month), "landed" if month in new_months else "skipped")
         for month in months
     ]
+
+
+def ingest_reissue(
+    spark: SparkSession,
+    reissue: Publication,
+    published_on: date,
+    bronze_dir: str,
+    *,
+    before_publish: PublishHook | None = None,
+) -> list[Landing]:
+    """Land republished months beside their earlier editions. From now on the latest edition is the one read."""
+    folder = edition_folder(bronze_dir, published_on.isoformat())
+    return ingest(spark, Publication(reissue.layouts), reissue.months, folder, before_publish=before_publish)

@@ -6,6 +6,8 @@ tells which months were added, replaced or dropped since, by whatever job, and o
 
 import logging
 from collections.abc import Callable, Collection
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -13,17 +15,21 @@ from pyspark.sql import functions as F
 from tollwake.columns import MONTH
 from tollwake.operators import metrics
 from tollwake.plans.silver import flagged_from, silver_table
+from tollwake.session import side_by_side
 from tollwake.sources.table import Manifest, PublishHook, Table, partition_value
 from tollwake.sources.zone_lookup import read_lookup
 
 log = logging.getLogger(__name__)
 
-# The gold tables, in the order in which they are built.
+# The names of the gold tables.
 HOURLY = "zone_hourly_metrics"
 SHIFT = "demand_shift_by_zone"
 FEES = "monthly_cbd_fee_summary"
 GOLD_TABLES = (HOURLY, SHIFT, FEES)
 
+# The shift is rolled up from the hourly table and has to wait for it. The fee summary waits for nothing.
+_INDEPENDENT_CHAINS = ((HOURLY, SHIFT), (FEES,))
+
 
 def gold_table(spark: SparkSession, gold_dir: str, name: str, before_publish: PublishHook | None = None) -> Table:
     return Table(spark, f"{gold_dir}/{name}", before_publish=before_publish)
@@ -47,27 +53,16 @@ def aggregate(
     if unknown := sorted(set(tables) - set(GOLD_TABLES)):
         raise ValueError(f"Unknown gold tables {unknown}; the tables are {list(GOLD_TABLES)}")
     silver = silver_table(spark, silver_dir)
-    source = silver.manifest()
-    trips = silver.read(source)
-
-    row_counts = {}
-    for name in (name for name in GOLD_TABLES if name in tables):
-        table = gold_table(spark, gold_dir, name, before_publish)
-        months = _changed_months(table, source) if only_changes else None
-        if months == []:
-            continue
-        if name == HOURLY:
-            rows = recomputed(table, metrics.zone_hourly_metrics, trips, months)
-        elif name == FEES:
-            rows = recomputed(table, metrics.monthly_fee_summary, _tolled_months(trips, source), months)
-        elif HOURLY in tables:
-            daily = metrics.daily_counts_from_hourly(gold_table(spark, gold_dir, HOURLY).read())
-            rows = metrics.demand_shift(daily, read_lookup(spark, bronze_dir))
-        else:
-            rows = metrics.demand_shift(metrics.daily_counts(trips), read_lookup(spark, bronze_dir))
-        row_counts[name] = _publish(table, rows, source)
-        log.info("Gold: %s holds %d rows", name, row_counts[name])
-    return row_counts
+    state = silver.manifest()
+    run = _GoldRun(
+        state,
+        silver.read(state),
+        read_lookup(spark, bronze_dir) if SHIFT in tables else None,
+        {name: gold_table(spark, gold_dir, name, before_publish) for name in tables},
+        only_changes,
+    )
+    written = side_by_side(spark, [partial(run.publish, chain) for chain in _INDEPENDENT_CHAINS])
+    return {name: rows for chain in written for name, rows in chain.items()}
 
 
 def recomputed(
@@ -83,21 +78,49 @@ def recomputed(
     return table.read().where(~changed).unionByName(summarise(trips.where(changed)))
 
 
-def _changed_months(table: Table, silver: Manifest) -> list[str] | None:
-    """The months in which silver differs from what the table was built from; None if that isn't known."""
-    built_from = table.manifest().notes.get("silver_folders")
-    if built_from is None:
-        return None
-    return sorted({partition_value(folder) for folder in set(built_from) ^ set(silver.folders)})
-
-
-def _tolled_months(trips: DataFrame, silver: Manifest) -> DataFrame:
-    """Prune the partitions from before the toll, whose files a filter on the flag alone would still open."""
-    start = flagged_from(silver)
-    return trips.where(F.col(MONTH) >= f"{start:%Y-%m}") if start else trips
-
-
-def _publish(table: Table, rows: DataFrame, silver: Manifest) -> int:
-    written = Observation()
-    table.overwrite(rows.observe(written, F.count("*").alias("rows")), {"silver_folders": silver.folders})
-    return written.get["rows"]
+@dataclass(frozen=True)
+class _GoldRun:
+    """The inputs of one run, and the tables that it is to write."""
+
+    silver: Manifest
+    trips: DataFrame
+    lookup: DataFrame | None
+    tables: dict[str, Table]
+    only_changes: bool
+
+    def publish(self, chain: Collection[str]) -> dict[str, int]:
+        row_counts = {}
+        for name in chain:
+            if name in self.tables and self._stale_months(name) != []:
+                written = Observation()
+                rows = self._rows(name).observe(written, F.count("*").alias("rows"))
+                self.tables[name].overwrite(rows, {"silver_folders": self.silver.folders})
+                row_counts[name] = written.get["rows"]
+                log.info("Gold: %s holds %d rows", name, row_counts[name])
+        return row_counts
+
+    def _rows(self, name: str) -> DataFrame:
+        if name == SHIFT:
+            return metrics.demand_shift(self._daily_counts(), self.lookup)
+        if name == FEES:
+            summarise, trips = metrics.monthly_fee_summary, self._tolled_months()
+        else:
+            summarise, trips = metrics.zone_hourly_metrics, self.trips
+        return recomputed(self.tables[name], summarise, trips, self._stale_months(name))
+
+    def _stale_months(self, name: str) -> list[str] | None:
+        """The months in which silver differs from what a table was built from; None to rebuild all of it."""
+        built_from = self.tables[name].manifest().notes.get("silver_folders") if self.only_changes else None
+        if built_from is None:
+            return None
+        return sorted({partition_value(folder) for folder in set(built_from) ^ set(self.silver.folders)})
+
+    def _daily_counts(self) -> DataFrame:
+        if HOURLY in self.tables:
+            return metrics.daily_counts_from_hourly(self.tables[HOURLY].read())
+        return metrics.daily_counts(self.trips)
+
+    def _tolled_months(self) -> DataFrame:
+        """Prune the partitions from before the toll, whose files a filter on the flag alone would still open."""
+        start = flagged_from(self.silver)
+        return self.trips.where(F.col(MONTH) >= f"{start:%Y-%m}") if start else self.trips

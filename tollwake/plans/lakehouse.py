@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tollwake.operators import cleaning
 from tollwake.plans import bronze, gold, silver
 from tollwake.settings import POLICY_START, STUDY_MONTHS
-from tollwake.sources.month_files import Publication, read_months
+from tollwake.sources.month_files import Publication, latest_editions, read_months
 from tollwake.sources.table import PublishHook, Table
 from tollwake.sources.zone_lookup import read_lookup
 
@@ -70,10 +70,18 @@ class Lakehouse:
         way to resume after a stop.
         """
         months = publication.months if months is None else months
-        landings = self.ingest(publication, months)
-        pending = set(months) - set(silver.validated_months(self.silver()))
-        counts = self.transform(pending, keep_other_months=True) if pending or not self.silver().exists() else None
-        return RunReport(landings, counts, self.aggregate(only_changes=True))
+        return self._carry_forward(self.ingest(publication, months))
+
+    def backfill(self, reissue: Publication, published_on: date) -> RunReport:
+        """Accept republished months: land them beside their earlier editions, and replace just them in silver and gold.
+
+        Repeating it with the same date finishes a stopped backfill and otherwise changes nothing.
+        """
+        return self._carry_forward(
+            bronze.ingest_reissue(
+                self.spark, reissue, published_on, self.bronze_dir, before_publish=self.before_publish
+            )
+        )
 
     def ingest(self, publication: Publication, months: Sequence[str] = STUDY_MONTHS) -> list[bronze.Landing]:
         return bronze.ingest(self.spark, publication, months, self.bronze_dir, before_publish=self.before_publish)
@@ -105,8 +113,8 @@ class Lakehouse:
         self.quarantine().overwrite(cleaning.quarantine(self.raw_trips(months)))
 
     def raw_trips(self, months: Collection[str] | None = None) -> DataFrame:
-        """The given bronze months, or all, under the unified schema."""
-        return read_months(self.spark, self.bronze_dir, months)
+        """The latest edition of the given bronze months, or of all, under the unified schema."""
+        return read_months(self.spark, self.bronze_dir, latest_editions(self.spark, self.bronze_dir, months))
 
     def zone_lookup(self) -> DataFrame:
         return read_lookup(self.spark, self.bronze_dir)
@@ -119,3 +127,10 @@ class Lakehouse:
 
     def gold(self, name: str) -> Table:
         return gold.gold_table(self.spark, self.gold_dir, name, self.before_publish)
+
+    def _carry_forward(self, landings: list[bronze.Landing]) -> RunReport:
+        """Bring silver and then gold up to date with the landed months."""
+        months = [landing.month for landing in landings]
+        pending = silver.pending_months(self.spark, months, self.bronze_dir, self.silver_dir)
+        counts = self.transform(pending, keep_other_months=True) if pending or not self.silver().exists() else None
+        return RunReport(landings, counts, self.aggregate(only_changes=True))

@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tollwake.columns import DAY, MONTH
+from tollwake.functions.frames import stack
 from tollwake.functions.measures import sum_or_zero
 from tollwake.plans.gold import FEES, HOURLY, SHIFT
 from tollwake.plans.lakehouse import Lakehouse
-from tollwake.sources.layouts import stack
 
 
 def inventory(lake: Lakehouse) -> DataFrame:

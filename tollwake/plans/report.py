@@ -1,6 +1,6 @@
 """The dashboard as a Markdown page, read from the stored gold tables."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -24,13 +24,13 @@ def dashboard_views(
     }
 
 
-def as_markdown(views: dict[str, DataFrame]) -> str:
-    """One table per view. A view has at most a row per zone or month, so it is collected whole."""
-    lines = []
-    for title, view in views.items():
-        table = [view.columns, ["---"] * len(view.columns), *view.collect()]
-        lines += [f"## {title}", "", *(f"| {' | '.join(map(_cell, row))} |" for row in table), ""]
-    return "\n".join(lines)
+def as_markdown(views: Mapping[str, DataFrame]) -> str:
+    """One section per view. A view has at most a row per zone or month, so it is collected whole."""
+    return "\n\n".join(f"## {title}\n\n{markdown_table(view.columns, view.collect())}" for title, view in views.items())
+
+
+def markdown_table(columns: Sequence[str], rows: Sequence[Sequence]) -> str:
+    return "\n".join(f"| {' | '.join(map(_cell, row))} |" for row in (columns, ["---"] * len(columns), *rows))
 
 
 def _cell(value: object) -> str:

@@ -4,7 +4,7 @@ The job is one scan and no shuffle. Its row counts are observed during the write
 """
 
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from datetime import date
 
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tollwake.columns import MONTH
 from tollwake.operators.cleaning import clean
 from tollwake.settings import POLICY_START
-from tollwake.sources.month_files import read_months, source_months
+from tollwake.sources.month_files import FIRST_EDITION, latest_editions, read_months, source_months
 from tollwake.sources.table import Manifest, PublishHook, Table
 
 log = logging.getLogger(__name__)
@@ -44,15 +44,22 @@ def silver_table(spark: SparkSession, silver_dir: str, before_publish: PublishHo
     return Table(spark, silver_dir, MONTH, before_publish)
 
 
-def validated_months(silver: Table) -> list[str]:
-    """The months that silver was built from, including any that had no clean trip."""
-    return silver.manifest().notes.get("months", [])
+def validated_editions(silver: Manifest) -> dict[str, str]:
+    """The edition of each month that silver was built from, including months that had no clean trip."""
+    return silver.notes.get("editions", {})
 
 
 def flagged_from(silver: Manifest) -> date | None:
     """The policy start that silver's trips were flagged with, if the job that wrote them recorded it."""
     recorded = silver.notes.get("policy_start")
-    return recorded and date.fromisoformat(recorded)
+    return date.fromisoformat(recorded) if recorded else None
+
+
+def pending_months(spark: SparkSession, months: Collection[str], bronze_dir: str, silver_dir: str) -> list[str]:
+    """Those of ``months`` whose latest edition in bronze hasn't reached silver."""
+    validated = validated_editions(silver_table(spark, silver_dir).manifest())
+    landed = latest_editions(spark, bronze_dir, months)
+    return [month for month, edition in landed.items() if validated.get(month) != edition]
 
 
 def transform(
@@ -65,47 +72,60 @@ def transform(
     policy_start: date = POLICY_START,
     before_publish: PublishHook | None = None,
 ) -> RunCounts:
-    """Clean the given bronze months into silver. If one is missing, fail before anything is written."""
-    return publish_trips(
-        read_months(spark, bronze_dir, months),
-        silver_table(spark, silver_dir, before_publish),
-        months,
-        keep_other_months=keep_other_months,
-        policy_start=policy_start,
-    )
-
-
-def publish_trips(
-    raw: DataFrame,
-    silver: Table,
-    months: Collection[str] = (),
-    *,
-    keep_other_months: bool = False,
-    policy_start: date = POLICY_START,
-) -> RunCounts:
-    """Publish the clean trips of ``raw``, which holds the month files named in ``months``.
+    """Clean the given bronze months into silver. If one is missing, fail before anything is written.
 
-    They replace the whole table, or with ``keep_other_months`` just those months. A month without a
-    clean trip then ends up empty.
+    They replace the whole table, or with ``keep_other_months`` just their own partitions.
     """
-    read, kept = Observation(), Observation()
-    rows = F.count("*").alias("rows")
-    trips = clean(raw.observe(read, rows), policy_start).observe(kept, rows)
-    covered = {*months, *(validated_months(silver) if keep_other_months else ())}
-    notes = {"months": sorted(covered), "policy_start": policy_start.isoformat()}
-    if not keep_other_months:
-        silver.overwrite(trips, notes)
-    elif (stored_start := flagged_from(silver.manifest())) in (None, policy_start):
-        silver.replace_partitions(trips, months, notes)
-    else:
+    editions = latest_editions(spark, bronze_dir, months)
+    raw, silver = read_months(spark, bronze_dir, editions), silver_table(spark, silver_dir, before_publish)
+    publish = replace_months if keep_other_months else replace_all
+    return publish(raw, silver, editions, policy_start)
+
+
+def replace_all(
+    raw: DataFrame, silver: Table, editions: Mapping[str, str] | None = None, policy_start: date = POLICY_START
+) -> RunCounts:
+    """Make the clean trips of ``raw`` the whole table. ``editions`` names the bronze months that it holds, if any."""
+    counted = _CountedTrips(raw, policy_start)
+    silver.overwrite(counted.trips, _notes(editions or {}, policy_start))
+    return counted.report()
+
+
+def replace_months(
+    raw: DataFrame, silver: Table, editions: Mapping[str, str], policy_start: date = POLICY_START
+) -> RunCounts:
+    """Let the clean trips of ``raw`` replace the months in ``editions``. One without a clean trip ends up empty."""
+    stored = silver.manifest()
+    if (stored_start := flagged_from(stored)) not in (None, policy_start):
         raise ValueError(f"Silver is flagged from {stored_start}. Rebuild all of it to change that to {policy_start}.")
-    counts = RunCounts(read.get["rows"], kept.get["rows"])
-    log.info("Silver: %s", counts)
-    return counts
+    counted = _CountedTrips(raw, policy_start)
+    silver.replace_partitions(counted.trips, editions, _notes({**validated_editions(stored), **editions}, policy_start))
+    return counted.report()
 
 
 def replace_reissued_months(reissued: DataFrame, silver: Table, policy_start: date = POLICY_START) -> list[str]:
-    """Let republished raw rows supersede every month that they belong to, and return those months."""
+    """Let republished raw rows supersede every month that they belong to, and return those months.
+
+    This changes silver alone. ``Lakehouse.backfill`` also keeps the rows in bronze and updates gold.
+    """
     months = source_months(reissued)
-    publish_trips(reissued, silver, months, keep_other_months=True, policy_start=policy_start)
+    replace_months(reissued, silver, dict.fromkeys(months, FIRST_EDITION), policy_start)
     return months
+
+
+class _CountedTrips:
+    """Clean trips whose write also counts the rows on either side of the rules."""
+
+    def __init__(self, raw: DataFrame, policy_start: date):
+        self._read, self._kept = Observation(), Observation()
+        rows = F.count("*").alias("rows")
+        self.trips = clean(raw.observe(self._read, rows), policy_start).observe(self._kept, rows)
+
+    def report(self) -> RunCounts:
+        counts = RunCounts(self._read.get["rows"], self._kept.get["rows"])
+        log.info("Silver: %s", counts)
+        return counts
+
+
+def _notes(editions: Mapping[str, str], policy_start: date) -> dict:
+    return {"editions": dict(editions), "policy_start": policy_start.isoformat()}

@@ -1,13 +1,13 @@
 """Landing and reading the raw layer."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tollwake.functions.frames import literal_frame
 from tollwake.operators.zones import typed_lookup
 from tollwake.queries.shared import FIRST_EDITIONS, ZONE_NAMES, input_table, new_lakehouse, unified_sql
 from tollwake.sources.dataset import TRIP_TABLES, Dataset
 from tollwake.sources.layouts import unify
+from tollwake.sources.month_files import count_rows
 from tollwake.sources.zone_lookup import write_lookup
 
 
@@ -18,8 +18,9 @@ def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     for run_no, tables in enumerate([("trips_2024",), TRIP_TABLES, ("trips_reissued",)], start=1):
         publication = data.publication(*tables)
         landings = lake.ingest(publication, publication.months)
-        rows = dict(lake.raw_trips(publication.months).groupBy("source_month").agg(F.count("*")).collect())
-        outcomes += [(run_no, landing.month, landing.action, rows.get(landing.month, 0)) for landing in landings]
+        row_counts = count_rows(spark, [landing.path for landing in landings])
+        for landing, rows in zip(landings, row_counts, strict=True):
+            outcomes.append((run_no, landing.month, landing.action, rows))
     return literal_frame(spark, outcomes, "run_no int, source_month string, action string, bronze_rows bigint")
 
 
@@ -36,8 +37,7 @@ FROM offers GROUP BY run_no, source_month WINDOW runs AS (PARTITION BY source_mo
 
 def raw_trips_unified(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw row of both layouts under one schema, valid or not."""
-    data = Dataset(spark, data_dir)
-    return unify(data.table_as_stored(name) for name in TRIP_TABLES)
+    return unify(Dataset(spark, data_dir).trips_as_stored().values())
 
 
 RAW_TRIPS_UNIFIED_SQL = unified_sql(FIRST_EDITIONS)

@@ -1,6 +1,7 @@
 """The dashboard's views, each read from the gold tables that it has just stored."""
 
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,6 +9,7 @@ from tollwake.operators import dashboard, metrics
 from tollwake.plans.gold import FEES, SHIFT
 from tollwake.queries.gold import FEES_TABLE, SHIFT_TABLE
 from tollwake.queries.shared import TRIPS, clean_trips, daily_pickups, input_table, new_lakehouse, stored
+from tollwake.session import side_by_side
 
 _SCOPE = f"""{TRIPS}, {SHIFT_TABLE},
 scope AS (FROM shift WHERE borough IS NOT NULL AND avg_daily_trips_before >= 5)"""
@@ -15,8 +17,8 @@ scope AS (FROM shift WHERE borough IS NOT NULL AND avg_daily_trips_before >= 5)"
 
 def dashboard_headline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Citywide daily trips before and after the toll, their change, and the fee revenue collected."""
-    unnamed_shift = stored(new_lakehouse(spark).gold(SHIFT), metrics.zone_shift(daily_pickups(spark, data_dir)))
-    return dashboard.headline(unnamed_shift, _stored_fees(spark, data_dir))
+    builds = [partial(build, spark, data_dir) for build in (_stored_shift_without_names, _stored_fees)]
+    return dashboard.headline(*side_by_side(spark, builds))
 
 
 DASHBOARD_HEADLINE_SQL = f"""{TRIPS}
@@ -126,5 +128,9 @@ def _stored_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored(new_lakehouse(spark).gold(SHIFT), shift)
 
 
+def _stored_shift_without_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stored(new_lakehouse(spark).gold(SHIFT), metrics.zone_shift(daily_pickups(spark, data_dir)))
+
+
 def _stored_fees(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored(new_lakehouse(spark).gold(FEES), metrics.monthly_fee_summary(clean_trips(spark, data_dir)))

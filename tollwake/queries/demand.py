@@ -72,22 +72,6 @@ SELECT * EXCLUDE (u, v), sqrt(nullif(u + v, 0)) AS std_error, (mean_after - mean
 FROM samples"""
 
 
-def zone_economics_shift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue, fares and tipping per zone, before and after the toll began."""
-    return demand.zone_economics(clean_trips(spark, data_dir))
-
-
-ZONE_ECONOMICS_SHIFT_SQL = f"""{TRIPS}
-SELECT pickup_zone_id, tolled AS is_post_congestion_pricing, count(*) AS trip_count,
-    sum(total_amount) / count(DISTINCT pickup_date) AS revenue_per_day,
-    sum(fare_amount) / sum(trip_distance) AS pooled_fare_per_mile,
-    (list_sort(list(fare_amount))[(count(*) + 1) // 2] + list_sort(list(fare_amount))[count(*) // 2 + 1]) / 2
-        AS median_fare,
-    100 * sum(tip_amount) FILTER (payment_type = 1)
-        / sum(fare_amount) FILTER (payment_type = 1 AND tip_amount IS NOT NULL) AS card_tip_pct
-FROM trips GROUP BY pickup_zone_id, tolled"""
-
-
 def zone_peak_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's three busiest hours of the day, before and after the toll began."""
     return demand.peak_hours(clean_trips(spark, data_dir))

@@ -7,7 +7,7 @@ from tollwake.operators import demand, metrics
 from tollwake.operators.cleaning import clean
 from tollwake.plans.gold import FEES, HOURLY, SHIFT, recomputed
 from tollwake.plans.lakehouse import Lakehouse
-from tollwake.plans.silver import publish_trips
+from tollwake.plans.silver import replace_all
 from tollwake.queries.shared import (
     LATEST_EDITIONS,
     TRIPS,
@@ -48,9 +48,8 @@ fees AS (
 
 def gold_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all three gold tables from a stored silver table and report their row counts."""
-    lake = _silver_only(spark, data_dir)
-    write_lookup(input_table(spark, data_dir, "zone_lookup"), lake.bronze_dir)
-    return literal_frame(spark, lake.aggregate().items(), "table_name string, row_count bigint")
+    row_counts = _silver_and_lookup(spark, data_dir).aggregate()
+    return literal_frame(spark, row_counts.items(), "table_name string, row_count bigint")
 
 
 GOLD_AGGREGATE_SQL = f"""{TRIPS}, {HOURLY_TABLE}, {SHIFT_TABLE}, {FEES_TABLE}
@@ -69,9 +68,7 @@ GOLD_ZONE_HOURLY_METRICS_SQL = f"{TRIPS}, {HOURLY_TABLE} FROM hourly"
 
 def gold_demand_shift_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each zone's mean daily pickups before and after the toll began, with its name and the change."""
-    lake = _silver_only(spark, data_dir)
-    write_lookup(input_table(spark, data_dir, "zone_lookup"), lake.bronze_dir)
-    return _published(lake, SHIFT)
+    return _published(_silver_and_lookup(spark, data_dir), SHIFT)
 
 
 GOLD_DEMAND_SHIFT_BY_ZONE_SQL = f"{TRIPS}, {SHIFT_TABLE} FROM shift"
@@ -124,7 +121,13 @@ GROUP BY CUBE (borough, pickup_year_month) HAVING count(*) > 0"""
 def _silver_only(spark: SparkSession, data_dir: str) -> Lakehouse:
     """A new lakehouse whose silver is cleaned straight from the tables. Gold needs no trips in bronze."""
     lake = new_lakehouse(spark)
-    publish_trips(Dataset(spark, data_dir).raw_trips(), lake.silver())
+    replace_all(Dataset(spark, data_dir).raw_trips(), lake.silver())
+    return lake
+
+
+def _silver_and_lookup(spark: SparkSession, data_dir: str) -> Lakehouse:
+    lake = _silver_only(spark, data_dir)
+    write_lookup(input_table(spark, data_dir, "zone_lookup"), lake.bronze_dir)
     return lake
 
 

@@ -1,17 +1,28 @@
 """The whole chain: a first run, the monthly run, a recovery drill and an audit of the layers."""
 
+from collections.abc import Collection
 from contextlib import suppress
 from dataclasses import replace
+from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tollwake.functions.frames import stack
 from tollwake.plans import reconciliation
-from tollwake.plans.gold import HOURLY, SHIFT
+from tollwake.plans.gold import FEES, HOURLY, SHIFT
 from tollwake.queries.gold import FEES_TABLE, GOLD_DEMAND_SHIFT_BY_ZONE_SQL, HOURLY_TABLE, SHIFT_TABLE
-from tollwake.queries.shared import FIRST_EDITIONS, TRIPS, lakehouse_up_to_silver, new_lakehouse, trips_sql
+from tollwake.queries.shared import (
+    FIRST_EDITIONS,
+    LATEST_EDITIONS,
+    TRIPS,
+    lakehouse_up_to_silver,
+    new_lakehouse,
+    trips_sql,
+)
+from tollwake.session import side_by_side
 from tollwake.sources.dataset import Dataset
-from tollwake.sources.layouts import stack
 from tollwake.sources.month_files import month_path
 from tollwake.sources.table import PublishHook
 
@@ -55,28 +66,41 @@ def lakehouse_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame
     Each stop comes at the worst moment, when a dataset's files are written but not yet published.
     """
     publication, lake = Dataset(spark, data_dir).publication(), new_lakehouse(spark)
-    newest_month = [month_path(lake.bronze_dir, month) for month in publication.months[-1:]]
-    for dataset in (*newest_month, lake.silver_dir, f"{lake.gold_dir}/{SHIFT}"):
+    in_bronze = [[month_path(lake.bronze_dir, month)] for month in publication.months[-1:]]
+    after_first_gold_table = [f"{lake.gold_dir}/{name}" for name in (SHIFT, FEES)]
+    for datasets in (*in_bronze, [lake.silver_dir], after_first_gold_table):
         with suppress(_DrillStop):
-            replace(lake, before_publish=_stop_at(dataset)).refresh(publication)
-            raise RuntimeError(f"The chain ended without reaching {dataset}")
+            replace(lake, before_publish=_stop_at(datasets)).refresh(publication)
+            raise RuntimeError(f"The chain ended without reaching {datasets}")
     lake.refresh(publication)
     return reconciliation.rows_by_month(lake)
 
 
-LAKEHOUSE_RESUME_AFTER_STOP_SQL = f"""{TRIPS}
+_ROWS_BY_MONTH = """
 SELECT source_month, count(*) AS bronze_rows, count(*) FILTER (len(broken) = 0) AS silver_rows,
     count(DISTINCT (pickup_zone_id, date_trunc('hour', pickup_datetime))) FILTER (len(broken) = 0) AS hourly_rows,
     silver_rows AS hourly_trips,
     count(*) FILTER (len(broken) = 0 AND pickup_datetime >= '2025-01-05') AS fee_summary_trips
 FROM verdicts GROUP BY source_month"""
 
+LAKEHOUSE_RESUME_AFTER_STOP_SQL = TRIPS + _ROWS_BY_MONTH
+
+
+def lakehouse_reissue_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build all layers, carry the republished months through them, and count what every layer then holds."""
+    data, lake = Dataset(spark, data_dir), new_lakehouse(spark)
+    lake.refresh(data.publication())
+    lake.backfill(data.publication("trips_reissued"), published_on=date.today())
+    return reconciliation.rows_by_month(lake)
+
+
+LAKEHOUSE_REISSUE_BACKFILL_SQL = trips_sql(LATEST_EDITIONS) + _ROWS_BY_MONTH
+
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store bronze, quarantine, silver and the hourly table, and check month by month that they agree."""
     lake = lakehouse_up_to_silver(spark, data_dir)
-    lake.quarantine_rejects()
-    lake.aggregate([HOURLY])
+    side_by_side(spark, [lake.quarantine_rejects, partial(lake.aggregate, [HOURLY])])
     return reconciliation.balance_by_month(lake)
 
 
@@ -94,9 +118,9 @@ class _DrillStop(Exception):
     """The planned end of a run in the recovery drill."""
 
 
-def _stop_at(dataset: str) -> PublishHook:
+def _stop_at(datasets: Collection[str]) -> PublishHook:
     def stop(path: str) -> None:
-        if path == dataset:
+        if path in datasets:
             raise _DrillStop(path)
 
     return stop

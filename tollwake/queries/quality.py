@@ -1,10 +1,10 @@
-"""How good the raw feed is, and what still distorts gold after cleaning."""
+"""How good the raw feed is, and whether cleaning it bends the result."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tollwake.operators import audits, quality
-from tollwake.queries.shared import TRIPS, ZONE_NAMES, clean_trips, unified_sql
-from tollwake.sources.dataset import TRIP_TABLES, Dataset
+from tollwake.operators import quality
+from tollwake.queries.shared import TRIPS, ZONE_NAMES
+from tollwake.sources.dataset import Dataset
 
 
 def reject_counts_by_rule(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,37 +36,6 @@ SELECT source_month, strftime(pickup_datetime, '%Y-%m') AS pickup_year_month,
 FROM verdicts WHERE strftime(pickup_datetime, '%Y-%m') <> source_month GROUP BY ALL"""
 
 
-def column_profile_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which columns each month file has, under which spelling and type, and how filled they are."""
-    data = Dataset(spark, data_dir)
-    return quality.column_profile({name: data.table_as_stored(name) for name in TRIP_TABLES})
-
-
-COLUMN_PROFILE_BY_MONTH_SQL = """
-WITH fields AS (
-    SELECT source_table, lower(column_name) AS column_name, column_name AS raw_name,
-        CASE column_type WHEN 'INTEGER' THEN 'int' WHEN 'VARCHAR' THEN 'string' ELSE lower(column_type) END AS data_type
-    FROM (SELECT 'trips_2024' AS source_table, * FROM (DESCRIBE trips_2024)
-          UNION ALL SELECT 'trips_2025', * FROM (DESCRIBE trips_2025))
-    WHERE column_name <> 'source_month'),
-texts AS (
-    SELECT 'trips_2024' AS source_table, COLUMNS(*)::VARCHAR FROM trips_2024
-    UNION ALL BY NAME SELECT 'trips_2025' AS source_table, COLUMNS(*)::VARCHAR FROM trips_2025),
-filled AS (
-    SELECT source_table, source_month, lower(field) AS column_name, count(*) AS cells,
-        min(nullif(try_cast(cell AS DOUBLE), 'NaN')) AS low, max(nullif(try_cast(cell AS DOUBLE), 'NaN')) AS high
-    FROM (UNPIVOT texts ON COLUMNS(* EXCLUDE (source_table, source_month)) INTO NAME field VALUE cell) GROUP BY ALL),
-slots AS (
-    SELECT *, unnest((SELECT list(DISTINCT column_name) FROM fields)) AS column_name
-    FROM (SELECT source_table, source_month, count(*) AS row_count FROM texts GROUP BY ALL))
-SELECT source_table, source_month, column_name, raw_name, data_type, row_count,
-    row_count - coalesce(cells, 0) AS null_count,
-    if(data_type IN ('int', 'bigint', 'double'), low, NULL) AS min_value,
-    if(data_type IN ('int', 'bigint', 'double'), high, NULL) AS max_value
-FROM slots LEFT JOIN fields USING (source_table, column_name)
-LEFT JOIN filled USING (source_table, source_month, column_name)"""
-
-
 def zone_lookup_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zones that the lookup lacks, zones without names, and zones that no trip uses."""
     data = Dataset(spark, data_dir)
@@ -84,29 +53,6 @@ FULL JOIN (SELECT dropoff_zone_id AS zone_id, count(*) AS stops FROM raw GROUP B
 WHERE zone_id IS NOT NULL"""
 
 
-def reissue_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows and money that each republished month would add and remove, to be read before accepting it."""
-    data = Dataset(spark, data_dir)
-    return quality.edition_changes(data.raw_trips(), data.raw_trips("trips_reissued"))
-
-
-REISSUE_CHANGES_SQL = f"""{TRIPS},
-second_edition AS ({unified_sql("FROM trips_reissued")}),
-first_edition AS (FROM raw WHERE source_month IN (SELECT source_month FROM second_edition)),
-fates AS (
-    SELECT 'old' AS fate, * FROM first_edition
-    UNION ALL SELECT 'new', * FROM second_edition
-    UNION ALL SELECT 'unchanged', * FROM (FROM first_edition INTERSECT ALL FROM second_edition)
-    UNION ALL SELECT 'removed', * FROM (FROM first_edition EXCEPT ALL FROM second_edition)
-    UNION ALL SELECT 'added', * FROM (FROM second_edition EXCEPT ALL FROM first_edition))
-SELECT source_month, count(*) FILTER (fate = 'old') AS old_rows, count(*) FILTER (fate = 'new') AS new_rows,
-    count(*) FILTER (fate = 'unchanged') AS unchanged_rows, count(*) FILTER (fate = 'removed') AS removed_rows,
-    count(*) FILTER (fate = 'added') AS added_rows,
-    coalesce(sum(total_amount) FILTER (fate = 'removed'), 0) AS removed_amount,
-    coalesce(sum(total_amount) FILTER (fate = 'added'), 0) AS added_amount
-FROM fates GROUP BY source_month"""
-
-
 def headline_rule_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the citywide change is an artefact of cleaning: the same figure with one rule waived at a time."""
     return quality.rule_sensitivity(Dataset(spark, data_dir).raw_trips())
@@ -125,50 +71,3 @@ SELECT waived_rule, coalesce(sum(n), 0)::BIGINT AS trip_count,
     coalesce(sum(per_day) FILTER (tolled), 0) AS total_after,
     100 * (total_after - total_before) / nullif(total_before, 0) AS pct_change
 FROM waivers LEFT JOIN kept USING (waived_rule) GROUP BY waived_rule"""
-
-
-def repeated_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rides that reach silver more than once, and the revenue that their copies add."""
-    return audits.repeated_rides(clean_trips(spark, data_dir))
-
-
-REPEATED_TRIPS_SQL = f"""{TRIPS}
-SELECT vendor_id, pickup_datetime, dropoff_datetime, pickup_zone_id, dropoff_zone_id, count(*) AS copies,
-    count(DISTINCT total_amount) AS distinct_totals, sum(total_amount) - max(total_amount) AS excess_amount
-FROM trips GROUP BY ALL HAVING count(*) > 1"""
-
-
-def fare_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far gold overstates trips and fares because cleaning drops a refund but keeps the ride that it cancels."""
-    return audits.fare_reversals(Dataset(spark, data_dir).raw_trips())
-
-
-FARE_REVERSALS_SQL = f"""{TRIPS},
-reversed AS (
-    SELECT vendor_id, pickup_datetime, dropoff_datetime, pickup_zone_id, dropoff_zone_id, fare_amount FROM trips
-    INTERSECT ALL
-    SELECT vendor_id, pickup_datetime, dropoff_datetime, pickup_zone_id, dropoff_zone_id, -fare_amount
-    FROM raw WHERE fare_amount < 0)
-SELECT strftime(pickup_datetime, '%Y-%m') AS pickup_year_month, pickup_zone_id, count(gross) AS clean_trips,
-    count(refunded) AS reversed_trips, sum(gross) AS gross_fare, coalesce(sum(refunded), 0) AS reversed_fare
-FROM (SELECT pickup_datetime, pickup_zone_id, fare_amount AS gross FROM trips
-      UNION ALL BY NAME SELECT pickup_datetime, pickup_zone_id, fare_amount AS refunded FROM reversed)
-GROUP BY ALL"""
-
-
-def fare_per_mile_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean trips whose fare per mile is far off their route's, and which therefore distort the hourly mean."""
-    return audits.fare_outliers(clean_trips(spark, data_dir))
-
-
-FARE_PER_MILE_OUTLIERS_SQL = f"""{TRIPS},
-priced AS (
-    SELECT pickup_zone_id, dropoff_zone_id, pickup_datetime, fare_amount, trip_distance,
-        fare_amount / trip_distance AS fare_per_mile
-    FROM trips WHERE isfinite(fare_amount / trip_distance)),
-quartiles AS (
-    SELECT pickup_zone_id, dropoff_zone_id, list_sort(list(fare_per_mile))[(count(*) + 3) // 4] AS q1,
-        list_sort(list(fare_per_mile))[(3 * count(*) + 3) // 4] AS q3
-    FROM priced GROUP BY pickup_zone_id, dropoff_zone_id HAVING count(*) >= 8)
-FROM priced JOIN quartiles USING (pickup_zone_id, dropoff_zone_id)
-WHERE fare_per_mile > q3 + 3 * (q3 - q1) OR fare_per_mile < q1 - 3 * (q3 - q1)"""

@@ -7,7 +7,7 @@ from tollwake.columns import DAY, MONTH, ROUTE
 from tollwake.functions.frames import literal_frame
 from tollwake.operators.cleaning import quarantine
 from tollwake.plans.reconciliation import silver_by_day
-from tollwake.plans.silver import publish_trips, replace_reissued_months
+from tollwake.plans.silver import replace_all, replace_reissued_months
 from tollwake.queries.shared import (
     CLEAN_TRIPS_SQL,
     LATEST_EDITIONS,
@@ -33,7 +33,7 @@ SILVER_TRANSFORM_SQL = CLEAN_TRIPS_SQL
 
 def silver_run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write silver and account for the run: rows read, kept and rejected."""
-    counts = publish_trips(Dataset(spark, data_dir).raw_trips(), new_lakehouse(spark).silver())
+    counts = replace_all(Dataset(spark, data_dir).raw_trips(), new_lakehouse(spark).silver())
     return literal_frame(
         spark,
         [(counts.raw_count, counts.clean_count, counts.rejected_count, counts.pct_rejected)],
@@ -62,7 +62,7 @@ FROM trips WHERE source_month IN ('2024-12', '2025-01') GROUP BY ALL"""
 def silver_replace_reissued_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build silver, replace just the republished months, and return what it then holds per day."""
     data, lake = Dataset(spark, data_dir), new_lakehouse(spark)
-    publish_trips(data.raw_trips(), lake.silver())
+    replace_all(data.raw_trips(), lake.silver())
     replaced = replace_reissued_months(data.raw_trips("trips_reissued"), lake.silver())
     reissued = F.col(MONTH).isin(replaced).alias("reissued")
     return silver_by_day(lake).select(DAY, MONTH, reissued, "trip_count", "total_revenue")

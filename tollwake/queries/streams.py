@@ -1,30 +1,22 @@
 """The streaming jobs, run over the trip tables as file streams until nothing is left."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
-from tollwake.columns import MONTH
 from tollwake.queries.gold import (
     GOLD_DEMAND_SHIFT_BY_ZONE_SQL,
     GOLD_MONTHLY_FEE_SUMMARY_SQL,
     GOLD_ZONE_HOURLY_METRICS_SQL,
 )
-from tollwake.queries.shared import CLEAN_TRIPS_SQL, LOCATED_TRIPS, TRIPS, ZONE_NAMES, input_table, new_lakehouse
+from tollwake.queries.shared import CLEAN_TRIPS_SQL, LOCATED_TRIPS, TRIPS, ZONE_NAMES
 from tollwake.sources.dataset import Dataset
 from tollwake.sources.files import scratch_folder
-from tollwake.sources.table import Table
-from tollwake.streaming import jobs
-from tollwake.streaming.feeds import trip_stream
-from tollwake.streaming.sinks import catch_up
+from tollwake.streaming.jobs import WINDOW_MONTH
+from tollwake.streaming.live import LiveLakehouse
 
 
 def stream_silver_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean trips as they arrive, into silver or quarantine, and return silver."""
-    lake = new_lakehouse(spark)
-    catch_up(jobs.silver_trips(_arrivals(spark, data_dir), lake.silver(), lake.quarantine(), f"{lake.root}/progress"))
-    return lake.silver().read()
+    return _caught_up(spark, data_dir, "silver")
 
 
 STREAM_SILVER_TRIPS_SQL = CLEAN_TRIPS_SQL
@@ -32,7 +24,7 @@ STREAM_SILVER_TRIPS_SQL = CLEAN_TRIPS_SQL
 
 def stream_zone_hourly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly zone metrics, kept current as trips arrive."""
-    return _caught_up(jobs.zone_hourly_metrics, _arrivals(spark, data_dir), partition_by=MONTH)
+    return _caught_up(spark, data_dir, "zone_hourly_metrics")
 
 
 STREAM_ZONE_HOURLY_METRICS_SQL = GOLD_ZONE_HOURLY_METRICS_SQL
@@ -40,7 +32,7 @@ STREAM_ZONE_HOURLY_METRICS_SQL = GOLD_ZONE_HOURLY_METRICS_SQL
 
 def stream_demand_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The demand shift per zone, kept current as trips arrive."""
-    return _caught_up(jobs.demand_shift, _arrivals(spark, data_dir), input_table(spark, data_dir, "zone_lookup"))
+    return _caught_up(spark, data_dir, "demand_shift_by_zone")
 
 
 STREAM_DEMAND_SHIFT_SQL = GOLD_DEMAND_SHIFT_BY_ZONE_SQL
@@ -48,7 +40,7 @@ STREAM_DEMAND_SHIFT_SQL = GOLD_DEMAND_SHIFT_BY_ZONE_SQL
 
 def stream_monthly_fee_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly fee revenue and the share of trips charged, kept current as trips arrive."""
-    return _caught_up(jobs.monthly_fee_summary, _arrivals(spark, data_dir))
+    return _caught_up(spark, data_dir, "monthly_cbd_fee_summary")
 
 
 STREAM_MONTHLY_FEE_SUMMARY_SQL = GOLD_MONTHLY_FEE_SUMMARY_SQL
@@ -56,7 +48,7 @@ STREAM_MONTHLY_FEE_SUMMARY_SQL = GOLD_MONTHLY_FEE_SUMMARY_SQL
 
 def stream_reject_rate_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reject rate per vendor and day with an alert for broken feeds, kept current as rows arrive."""
-    return _caught_up(jobs.reject_rate_monitor, _arrivals(spark, data_dir))
+    return _caught_up(spark, data_dir, "reject_rates")
 
 
 STREAM_REJECT_RATE_MONITOR_SQL = f"""{TRIPS}
@@ -68,9 +60,7 @@ FROM verdicts GROUP BY vendor_id, pickup_date"""
 
 def stream_toll_inflow_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cabs entering the toll area per sliding hour and borough of origin, kept current as trips arrive."""
-    context = (input_table(spark, data_dir, name) for name in ("toll_zones", "zone_lookup"))
-    windows = _caught_up(jobs.toll_inflow_windows, _arrivals(spark, data_dir), *context, partition_by=jobs.WINDOW_MONTH)
-    return windows.drop(jobs.WINDOW_MONTH)
+    return _caught_up(spark, data_dir, "toll_inflow_windows").drop(WINDOW_MONTH)
 
 
 STREAM_TOLL_INFLOW_WINDOWS_SQL = f"""{TRIPS}, {LOCATED_TRIPS}, {ZONE_NAMES},
@@ -82,15 +72,6 @@ SELECT window_start, borough, count(*) AS inbound_trips, count(*) FILTER (cbd_co
 FROM inbound GROUP BY ALL"""
 
 
-def _arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return trip_stream(spark, Dataset(spark, data_dir).trip_feeds())
-
-
-def _caught_up(
-    job: Callable[..., DataStreamWriter], raw: DataFrame, *context: DataFrame, partition_by: str | None = None
-) -> DataFrame:
-    """Run a job that maintains one table, from an empty checkpoint, and read that table."""
-    folder = scratch_folder(raw.sparkSession, "stream")
-    table = Table(raw.sparkSession, f"{folder}/{job.__name__}", partition_by)
-    catch_up(job(raw, *context, table, f"{folder}/progress"))
-    return table.read()
+def _caught_up(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Run the job that maintains a table, from an empty checkpoint, and read that table."""
+    return LiveLakehouse(Dataset(spark, data_dir), scratch_folder(spark, "live")).catch_up(table)

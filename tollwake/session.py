@@ -1,34 +1,72 @@
-"""A Spark session tuned for the lakehouse jobs.
+"""A Spark session tuned for the lakehouse jobs, and a way to run independent jobs on it side by side.
 
 The settings only affect speed: results are the same in any session and any time zone.
 """
 
 import os
 import sys
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-SESSION_DEFAULTS = {
+T = TypeVar("T")
+
+# Settings that Spark reads only when it starts.
+_START_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Recording the Python call site of every column expression costs more than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One run of the chain generates more classes than the default of 100 would keep compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+_SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.execution.arrow.pyspark.enabled": "true",
     # A task meets few months, so one open file per month spares the sort before a partitioned write.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
     # Sketches are kept per zone and period or per day; that many fit in a task's hash table.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
-    # Recording the Python call site of every column expression costs more than building it.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Enough to fill the gaps that one job leaves, without flooding the scheduler when there are years of months.
+_MOST_JOBS_AT_ONCE = 8
+
 
 def build_session(
     app_name: str = "tollwake", master: str | None = None, overrides: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or join a session. Without ``master``, the one given to ``spark-submit`` applies."""
+    """Start or join a session. The master and SQL settings given to ``spark-submit`` win over the defaults here."""
     # Python workers must run the same interpreter version as this process.
     os.environ.setdefault("PYSPARK_PYTHON", sys.executable)
-    builder = SparkSession.builder.appName(app_name).config(map={**SESSION_DEFAULTS, **(overrides or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName(app_name).config(map={**_START_SETTINGS, **(overrides or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for key, value in (_SQL_DEFAULTS | (_one_machine_defaults(spark) if is_local(spark) else {})).items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether one process is the whole cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def side_by_side(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
+    """Run steps that don't depend on each other at the same time, and return their results in order.
+
+    Every step has ended before the first failure is raised, so a failed run leaves nothing still writing.
+    """
+    with ThreadPoolExecutor(_MOST_JOBS_AT_ONCE) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in started]
+
+
+def _one_machine_defaults(spark: SparkSession) -> dict[str, str]:
+    return {
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        # A local file opens at once, so even a small month is worth splitting over all cores.
+        "spark.sql.files.openCostInBytes": "256k",
+    }

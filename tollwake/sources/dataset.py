@@ -1,9 +1,11 @@
 """A folder of Parquet tables that holds a whole study: raw trips in two layouts, and their context."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tollwake.session import side_by_side
 from tollwake.sources.files import Folder
 from tollwake.sources.layouts import LAYOUT_2024, LAYOUT_2025, unify
 from tollwake.sources.month_files import Publication, split_by_month
@@ -32,9 +34,10 @@ class Dataset:
         """A table under its declared schema, which spares Spark a job to discover it."""
         return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self.table_path(name))
 
-    def table_as_stored(self, name: str) -> DataFrame:
-        """A table under whatever schema its files have, for jobs that must notice or preserve drift."""
-        return self.spark.read.parquet(self.table_path(name))
+    def trips_as_stored(self, *names: str) -> dict[str, DataFrame]:
+        """Trip tables under whatever schema their files have, for jobs that must notice or preserve drift."""
+        reads = {name: partial(self.spark.read.parquet, self.table_path(name)) for name in names or TRIP_TABLES}
+        return dict(zip(reads, side_by_side(self.spark, reads.values()), strict=True))
 
     def table_path(self, name: str) -> str:
         return f"{self.path}/{name}.parquet"
@@ -45,7 +48,7 @@ class Dataset:
 
     def publication(self, *names: str, with_lookup: bool = True) -> Publication:
         """The named trip tables, by default both first editions, as month files on offer."""
-        layouts = split_by_month([self.table_as_stored(name) for name in names or TRIP_TABLES])
+        layouts = split_by_month(list(self.trips_as_stored(*names).values()))
         return Publication(layouts, self.table("zone_lookup") if with_lookup else None)
 
     def trip_feeds(self) -> dict[str, str]:

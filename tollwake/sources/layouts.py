@@ -1,10 +1,11 @@
 """The raw layouts of the trip files, and the one schema that they are unified to."""
 
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import DataFrame
 
+from tollwake.functions.frames import quoted, stack
+
 # Month files as published up to the end of 2024.
 LAYOUT_2024 = """
     VendorID bigint, tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz,
@@ -68,19 +69,17 @@ def unify(layouts: Iterable[DataFrame]) -> DataFrame:
     return stack(_conform(layout) for layout in layouts)
 
 
-def stack(frames: Iterable[DataFrame]) -> DataFrame:
-    """The rows of all frames, repeats included, matched by column name and widened where types differ."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
-
-
-def quoted(name: str) -> str:
-    """A column name as it must be written in a SQL expression."""
-    return "`" + name.replace("`", "``") + "`"
-
-
 def _conform(raw: DataFrame) -> DataFrame:
     renamed = {published.lower(): name for published, name in RENAMED_COLUMNS.items()}
-    present = {renamed.get(column.lower(), column.lower()): quoted(column) for column in raw.columns}
-    known = [f"try_cast({present.get(name, 'NULL')} AS {kind}) AS {name}" for name, kind in UNIFIED_TYPES.items()]
-    unknown = [f"{column} AS {quoted(name)}" for name, column in present.items() if name not in UNIFIED_TYPES]
-    return raw.selectExpr(*known, *unknown)
+    published_as = {renamed.get(column.lower(), column.lower()): column for column in raw.columns}
+    types = dict(raw.dtypes)
+
+    def unified(name: str) -> str:
+        column, kind = published_as.get(name), UNIFIED_TYPES.get(name)
+        value = quoted(column) if column else "NULL"
+        if kind and types.get(column) != kind:
+            value = f"try_cast({value} AS {kind})"
+        # Every needless alias multiplies the constraints that the optimizer tracks for all later filters.
+        return value if value == quoted(name) else f"{value} AS {quoted(name)}"
+
+    return raw.selectExpr(*map(unified, UNIFIED_TYPES | published_as))

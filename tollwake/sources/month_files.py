@@ -1,17 +1,26 @@
-"""Raw trips stored as one Parquet dataset per month, the form in which they are published and landed."""
+"""Raw trips stored as one Parquet dataset per month, the form in which they are published and landed.
+
+A stored month never changes. If it is republished, the new edition is stored beside it::
+
+    bronze/yellow_tripdata_2025-02.parquet
+    bronze/reissued-2025-04-10/yellow_tripdata_2025-02.parquet
+"""
 
 from collections import defaultdict
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from itertools import groupby
 from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tollwake.functions.frames import literal_frame
+from tollwake.functions.frames import literal_frame, stack
+from tollwake.session import side_by_side
 from tollwake.sources.files import Folder
-from tollwake.sources.layouts import UNIFIED_SCHEMA, stack, unify
+from tollwake.sources.layouts import UNIFIED_SCHEMA, unify
 from tollwake.sources.table import MissingTableError, PublishHook
 from tollwake.sources.zone_lookup import LOOKUP_FILE, read_lookup
 
@@ -19,6 +28,10 @@ from tollwake.sources.zone_lookup import LOOKUP_FILE, read_lookup
 _PREFIX = "yellow_tripdata_"
 _SUFFIX = ".parquet"
 
+# A reissue is named by the date of its publication, so editions sort from the first to the latest.
+FIRST_EDITION = ""
+_REISSUE_PREFIX = "reissued-"
+
 
 @dataclass(frozen=True)
 class MonthFiles:
@@ -43,16 +56,21 @@ class Publication:
     @classmethod
     def from_folder(cls, spark: SparkSession, path: str) -> "Publication":
         """A folder that holds one Parquet file or dataset per month, beside the lookup CSV."""
-        layouts = [
-            MonthFiles(spark.read.parquet(month_path(path, month)), F.lit(month), (month,))
-            for month in stored_months(spark, path)
-        ]
+        months = stored_months(spark, path)
+        if not months:
+            raise MissingTableError(f"There is no file named {_PREFIX}<yyyy-MM>{_SUFFIX} in {path}")
+        files = _read_each(spark, [month_path(path, month) for month in months])
+        layouts = [MonthFiles(rows, F.lit(month), (month,)) for month, rows in zip(months, files, strict=True)]
         return cls(layouts, read_lookup(spark, path) if Folder(spark, path).has(LOOKUP_FILE) else None)
 
     @property
     def months(self) -> list[str]:
         return sorted(month for layout in self.layouts for month in layout.months)
 
+    def raw_trips(self) -> DataFrame:
+        """All offered rows under the unified schema."""
+        return unify(layout.rows.withColumn("source_month", layout.month_of_row) for layout in self.layouts)
+
 
 def source_months(raw: DataFrame) -> list[str]:
     """The month files that raw rows came in."""
@@ -64,7 +82,7 @@ def split_by_month(tables: Sequence[DataFrame]) -> list[MonthFiles]:
 
     A month that is spread over several tables becomes one file with the columns of all of them.
     """
-    tagged = stack(table.select("source_month", F.lit(number).alias("table")) for number, table in enumerate(tables))
+    tagged = stack(table.selectExpr("source_month", f"{number} AS table") for number, table in enumerate(tables))
     months_held_by = defaultdict(list)
     for month, holders in groupby(sorted(tagged.distinct().collect()), key=lambda row: row.source_month):
         months_held_by[tuple(row.table for row in holders)].append(month)
@@ -74,14 +92,19 @@ def split_by_month(tables: Sequence[DataFrame]) -> list[MonthFiles]:
     ]
 
 
+def edition_folder(path: str, edition: str) -> str:
+    """Where an edition's months are stored under ``path``."""
+    return path if edition == FIRST_EDITION else f"{path}/{_REISSUE_PREFIX}{edition}"
+
+
 def month_path(path: str, month: str) -> str:
     return f"{str(path).rstrip('/')}/{_file_name(month)}"
 
 
 def month_in_path(file_uri: Column) -> Column:
     """The month that a data file belongs to. The name is escaped once by us and once more as a URI."""
-    escaped = F.substring_index(F.substring_index(file_uri, f"/{_PREFIX}", -1), _SUFFIX, 1)
-    return F.url_decode(F.url_decode(escaped))
+    name = F.substring_index(F.substring_index(file_uri, f"/{_PREFIX}", -1), _SUFFIX, 1)
+    return F.url_decode(F.url_decode(name))
 
 
 def stored_months(spark: SparkSession, path: str) -> list[str]:
@@ -90,6 +113,17 @@ def stored_months(spark: SparkSession, path: str) -> list[str]:
     return sorted(unquote(name.removeprefix(_PREFIX).removesuffix(_SUFFIX)) for name in names)
 
 
+def latest_editions(spark: SparkSession, path: str, months: Iterable[str] | None = None) -> dict[str, str]:
+    """The latest stored edition of the given months, or of all. Raises ``MissingTableError`` if one has none."""
+    folders = (name for name in Folder(spark, path).names() if name.startswith(_REISSUE_PREFIX))
+    editions = [FIRST_EDITION, *(name.removeprefix(_REISSUE_PREFIX) for name in folders)]
+    latest = {month: edition for edition in editions for month in stored_months(spark, edition_folder(path, edition))}
+    wanted = sorted(latest if months is None else set(months))
+    if missing := [month for month in wanted if month not in latest]:
+        raise MissingTableError(f"The months {missing} are not in {path}. Ingest them first.")
+    return {month: latest[month] for month in wanted}
+
+
 def write_months(files: MonthFiles, path: str, before_publish: PublishHook | None = None) -> None:
     """Store month files unchanged, in one pass and without a shuffle. Each appears complete or not at all."""
     if not files.months:
@@ -108,18 +142,25 @@ def write_months(files: MonthFiles, path: str, before_publish: PublishHook | Non
             folder.rename(staged, _file_name(month))
 
 
-def read_months(spark: SparkSession, path: str, months: Iterable[str] | None = None) -> DataFrame:
-    """The given months, or all, under the unified schema, with ``source_month`` taken from the file name.
-
-    Each month is read with its own schema: Parquet can't merge an integer column with a double one.
-    """
-    stored = stored_months(spark, path)
-    months = stored if months is None else sorted(set(months))
-    if missing := [month for month in months if month not in stored]:
-        raise MissingTableError(f"The months {missing} are not in {path}. Ingest them first.")
-    if not months:
+def read_months(spark: SparkSession, path: str, editions: Mapping[str, str]) -> DataFrame:
+    """An edition of each given month under the unified schema, with ``source_month`` taken from the file name."""
+    if not editions:
         return literal_frame(spark, [], UNIFIED_SCHEMA)
-    return unify(spark.read.parquet(month_path(path, month)).withColumn("source_month", F.lit(month)) for month in months)
+    files = _read_each(spark, [month_path(edition_folder(path, edition), month) for month, edition in editions.items()])
+    by_layout = defaultdict(list)
+    for month, rows in zip(editions, files, strict=True):
+        by_layout[tuple(rows.dtypes)].append(rows.withColumn("source_month", F.lit(month)))
+    return unify(stack(months) for months in by_layout.values())
+
+
+def count_rows(spark: SparkSession, paths: Iterable[str]) -> list[int]:
+    """The rows of each stored month. No column is asked for, so only the Parquet footers are read."""
+    return side_by_side(spark, [spark.read.schema(StructType()).parquet(path).count for path in paths])
+
+
+def _read_each(spark: SparkSession, paths: Iterable[str]) -> list[DataFrame]:
+    """Each month under its own schema: Parquet can't merge an integer column with a double one."""
+    return side_by_side(spark, [partial(spark.read.parquet, path) for path in paths])
 
 
 def _file_name(month: str) -> str:

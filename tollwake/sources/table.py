@@ -4,7 +4,7 @@ Spark's own overwrite deletes the old files before it writes the new ones, so a
 table. Here every write goes to a new folder, and a small manifest, written last, names the folders
 that now make up the table::
 
-    silver/edition=000002-5f3a9c1e/pickup_year_month=2025-02/part-....parquet
+    silver/write=000002-5f3a9c1e/pickup_year_month=2025-02/part-....parquet
     silver/_manifests/000002.json
 
 Data files are never moved, changed or removed, so a running reader keeps a consistent view. A table
@@ -72,9 +72,7 @@ class Table:
 
     def read(self, manifest: Manifest | None = None) -> DataFrame:
         """The rows of the latest or the given state, as one scan that prunes partitions."""
-        manifest = manifest or self.manifest()
-        if not manifest.version:
-            raise MissingTableError(f"No table is published at {self._folder.path}. Run the job that writes it first.")
+        manifest = self._published(manifest or self.manifest())
         schema = StructType.fromJson(manifest.schema)
         reader = self._spark.read.schema(schema).option("basePath", self._folder.path)
         return reader.parquet(*(self._folder / name for name in manifest.folders)).to(schema)
@@ -98,11 +96,20 @@ class Table:
         kept = [name for name in current.folders if partition_value(name) not in values]
         self._publish(current, rows, kept + written, {**current.notes, **(notes or {})})
 
-    def unused_editions(self) -> list[str]:
-        """Paths of superseded and abandoned writes, for a retention policy to expire."""
+    def paths(self) -> list[str]:
+        """The folders of plain Parquet files that make up the table now, for readers outside this library."""
+        return [self._folder / name for name in self._published(self.manifest()).folders]
+
+    def unused_writes(self) -> list[str]:
+        """Paths of superseded and abandoned writes, for a retention policy to expire while no job is running."""
         in_use = {name.partition("/")[0] for name in self.manifest().folders}
-        editions = (name for name in self._folder.names() if name.startswith("edition="))
-        return [self._folder / name for name in editions if name not in in_use]
+        writes = (name for name in self._folder.names() if name.startswith("write="))
+        return [self._folder / name for name in writes if name not in in_use]
+
+    def _published(self, manifest: Manifest) -> Manifest:
+        if not manifest.version:
+            raise MissingTableError(f"No table is published at {self._folder.path}. Run the job that writes it first.")
+        return manifest
 
     def _manifest_matching(self, rows: DataFrame) -> Manifest:
         """The latest state, once it is certain that its files can be read with the schema of ``rows``."""
@@ -114,12 +121,12 @@ class Table:
         return current
 
     def _write(self, current: Manifest, rows: DataFrame) -> list[str]:
-        edition = f"edition={current.version + 1:06d}-{uuid.uuid4().hex[:8]}"
+        target = f"write={current.version + 1:06d}-{uuid.uuid4().hex[:8]}"
         if not self.partition_by:
-            rows.write.parquet(self._folder / edition)
-            return [edition]
-        rows.write.partitionBy(self.partition_by).parquet(self._folder / edition)
-        return [f"{edition}/{name}" for name in self._folder.names(edition) if name.startswith(f"{self.partition_by}=")]
+            rows.write.parquet(self._folder / target)
+            return [target]
+        rows.write.partitionBy(self.partition_by).parquet(self._folder / target)
+        return [f"{target}/{name}" for name in self._folder.names(target) if name.startswith(f"{self.partition_by}=")]
 
     def _publish(self, current: Manifest, rows: DataFrame, folders: list[str], notes: dict) -> None:
         if self._before_publish:

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tollwake.columns import DAY, HOUR, MONTH, ZONE
+from tollwake.functions.frames import stack
 from tollwake.functions.measures import sum_or_zero
 from tollwake.operators.cleaning import clean
 from tollwake.settings import POLICY_START
-from tollwake.sources.layouts import stack
 from tollwake.sources.table import PublishHook, Table
 from tollwake.streaming.sinks import append_once, batch_note, batch_writer, cached, has_batch
 

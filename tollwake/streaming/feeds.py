@@ -5,7 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollwake.sources.layouts import stack, unify
+from tollwake.functions.frames import stack
+from tollwake.sources.layouts import unify
 from tollwake.sources.month_files import month_in_path
 
 # A backlog is worked off in batches of about this size, which bounds the work that a failure repeats.
