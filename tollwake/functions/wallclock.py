@@ -43,9 +43,16 @@ def weeks_since(start: date, day: Column | str) -> Column:
     return F.floor(F.datediff(day, F.lit(start)) / 7).cast("int")
 
 
+def epoch_seconds(time: Column | str) -> Column:
+    """Seconds since 1970 with the fraction cut off. Before 1970, ``unix_timestamp`` alone would round up."""
+    time = _column(time)
+    almost_a_second = F.expr("INTERVAL 999999 MICROSECONDS")
+    return F.unix_timestamp(F.when(time < F.expr(_EPOCH), time - almost_a_second).otherwise(time))
+
+
 def trip_seconds() -> Column:
     """Dropoff minus pickup, each cut to whole seconds."""
-    return F.unix_timestamp("dropoff_datetime") - F.unix_timestamp("pickup_datetime")
+    return epoch_seconds("dropoff_datetime") - epoch_seconds("pickup_datetime")
 
 
 def trip_minutes() -> Column:
@@ -59,7 +66,7 @@ def trip_minutes() -> Column:
 
 def tick_at_or_before(time: Column | str, step_seconds: int) -> Column:
     """The number of the last tick that isn't after ``time``, for ticks ``step_seconds`` apart."""
-    return F.floor(F.unix_timestamp(time) / step_seconds)
+    return F.floor(epoch_seconds(time) / step_seconds)
 
 
 def tick_at_or_after(time: Column | str, step_seconds: int) -> Column:

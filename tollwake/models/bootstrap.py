@@ -21,7 +21,8 @@ def shift_intervals(daily: DataFrame, confidence: float = 0.95, resamples: int =
     def resample_zone(samples: pd.DataFrame) -> pd.DataFrame:
         zone, before, after = samples.iloc[0]
         generator = np.random.default_rng([seed, zone])
-        mean_before, mean_after = (generator.choice(days, (resamples, len(days))).mean(axis=1) for days in (before, after))
+        mean_before = generator.choice(before, (resamples, len(before))).mean(axis=1)
+        mean_after = generator.choice(after, (resamples, len(after))).mean(axis=1)
         low, high = np.quantile(100 * (mean_after - mean_before) / mean_before, tails, method="inverted_cdf")
         change = 100 * (after.mean() - before.mean()) / before.mean()
         return pd.DataFrame({ZONE: [zone], "pct_change": change, "ci_low": low, "ci_high": high})

@@ -31,8 +31,9 @@ def fee_exposure(trips: DataFrame, toll_zones: DataFrame, test_from: date) -> Da
         F.count_if(labelled & ~held_out).alias("seen"),
         F.count_if(labelled & ~held_out & charged).alias("charged"),
     )
-    ends = ["start_coverage", "end_coverage"]
-    routes = with_toll_coverage(with_toll_coverage(routes, toll_zones, ZONE, ends[0]), toll_zones, DROPOFF_ZONE, ends[1])
+    ends = {"start_coverage": ZONE, "end_coverage": DROPOFF_ZONE}
+    for name, zone_column in ends.items():
+        routes = with_toll_coverage(routes, toll_zones, zone_column, name)
 
     probability = F.coalesce(*ends).isNotNull().cast("double")
     for pool, prior_trips in (

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tollwake.columns import DAY, TOLLED, ZONE
 from tollwake.functions.frames import whole_summary
-from tollwake.functions.measures import percent, sum_or_zero
+from tollwake.functions.measures import percent
 from tollwake.functions.wallclock import tick_at_or_after, tick_at_or_before, tick_time
 from tollwake.operators.metrics import with_empty_days
 from tollwake.operators.zones import with_toll_ends

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tollwake.columns import DAY, HOUR, MONTH, ZONE
 from tollwake.functions.frames import stack
 from tollwake.functions.measures import sum_or_zero
+from tollwake.functions.wallclock import epoch_seconds
 from tollwake.operators.cleaning import clean
 from tollwake.settings import POLICY_START
 from tollwake.sources.table import PublishHook, Table
@@ -59,7 +60,7 @@ def final_zone_hours(
             *_ZONE_HOUR,
             F.lit(1).alias("trip_count"),
             F.col("total_amount").alias("total_revenue"),
-            F.unix_timestamp("pickup_datetime").alias("latest_pickup"),
+            epoch_seconds("pickup_datetime").alias("latest_pickup"),
         )
         hours = _add_up(stack([arrived, tables.open_hours.read(state)]) if state.version else arrived)
         with cached(hours):
