@@ -1,10 +1,26 @@
-"""A made-up city in which everything that can be odd about the data is."""
+"""Made-up cities: one small enough to count by hand, and one in which everything that can be odd is."""
 
 import random
 from datetime import date, datetime, timedelta
+from functools import cache
 
 from tests.support import INF, NAN, days_from, trip
 
+# Ten rows in three month files. The last row of each file is invalid.
+PUBLISHED_MONTHS = {
+    "2024-12": [trip("2024-12-10 08:00"), trip("2024-12-10 08:00"), trip("2024-12-11 09:00", fare_amount=-10.0)],
+    "2025-01": [trip("2025-01-04 08:00"), trip("2025-01-10 08:00"), trip("2024-12-31 23:00", source_month="2025-01")],
+    "2025-02": [
+        trip("2025-02-03 08:00"),
+        trip("2025-02-03 18:00", origin=200),
+        trip("2025-02-03 18:30", origin=200, cbd_congestion_fee=0.0),
+        trip("2025-02-04 08:00", origin=264),
+    ],
+}
+
+# December comes again without a single clean row, and February with three of its rows withdrawn.
+REISSUED_MONTHS = {"2024-12": [trip("2024-12-10 08:00", passenger_count=None)], "2025-02": [trip("2025-02-03 08:00")]}
+
 _ZONES = [1, 1, 1, 1, 1, 1, 2, 2, 2, 2, 3, 4, 5, 6, 7, 8, 263]
 
 _DIRT = {
@@ -27,6 +43,7 @@ _DIRT = {
 _BAD_MONTHS = ["2025-13", "2025-1", "2025-1 ", "", "../a b+%2F*", "202501"]
 
 
+@cache
 def awkward_tables() -> dict[str, list]:
     chance = random.Random(7)
     trips = [_random_trip(chance) for _ in range(4000)]
@@ -34,12 +51,14 @@ def awkward_tables() -> dict[str, list]:
     trips += [row | {"total_amount": chance.choice([None, 99.0])} for row in chance.sample(trips, 60)]
     trips += [row | {"fare_amount": -row["fare_amount"]} for row in chance.sample(trips, 120) if row["fare_amount"]]
     trips += _edge_cases()
-    trips += [trip("2025-02-11 17:03", 2, 3)] * (len(trips) // 2) + [trip("2025-02-11 17:03", 2, 3, fare_amount=-10.0)] * 3
+    trips += [trip("2025-02-11 17:03", 2, 3)] * (len(trips) // 2)
+    trips += [trip("2025-02-11 17:03", 2, 3, fare_amount=-10.0)] * 3
     chance.shuffle(trips)
 
     early = [row for row in trips if row["source_month"].startswith("2024")]
     late = [row for row in trips if not row["source_month"].startswith("2024")]
     february = [row for row in late if row["source_month"] == "2025-02"]
+    holiday_odds = [None, True, True, *[False] * 20]
     return {
         # December and January each have a row in the other layout's table.
         "trips_2024": [*early, trip("2025-01-20 10:00", 1, 2), trip("2024-10-09 10:00", 1, 2, passenger_count=NAN)],
@@ -82,7 +101,7 @@ def awkward_tables() -> dict[str, list]:
             (7, 8, "street"),
         ],
         "day_conditions": [
-            (day, chance.choice([None, True, True, *[False] * 20]), chance.uniform(-5, 20), chance.choice([None, 0, 0, 7.5]))
+            (day, chance.choice(holiday_odds), chance.uniform(-5, 20), chance.choice([None, 0, 0, 7.5]))
             for day in days_from(date(2024, 9, 25), 185)
         ],
     }

@@ -1,3 +1,5 @@
+"""The shared session, and the folders of tables that whole queries run on."""
+
 import os
 
 import pytest
@@ -6,17 +8,21 @@ from tests import cities
 from tests.support import write_dataset
 from tollwake.session import build_session
 
+_TEST_SETTINGS = {
+    # A zone with clock changes inside the study, so that any dependence on the session's zone shows.
+    "spark.sql.session.timeZone": "America/New_York",
+    "spark.sql.shuffle.partitions": "8",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.driver.memory": "4g",
+    # Tests run many tiny jobs, which end before the JVM's optimising compiler would pay off.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    # A zone with clock changes inside the study, so that any dependence on the session's zone shows.
-    overrides = {
-        "spark.sql.session.timeZone": "America/New_York",
-        "spark.sql.shuffle.partitions": "8",
-        "spark.ui.showConsoleProgress": "false",
-        "spark.driver.memory": "4g",
-    }
-    session = build_session("tollwake-tests", "local[*]", overrides)
+    # A task gets a second attempt, as it would on a cluster.
+    session = build_session("tollwake-tests", "local[*,2]", _TEST_SETTINGS)
     session.sparkContext.setLogLevel("FATAL")
     return session
 
@@ -39,3 +45,9 @@ def awkward_city(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_city(tmp_path_factory) -> str:
     return write_dataset(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["city", "awkward_city"])
+def any_city(request) -> str:
+    """Runs a test once on ordinary tables and once on awkward ones."""
+    return request.getfixturevalue(request.param)

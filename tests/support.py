@@ -15,7 +15,7 @@ from tollwake.operators.cleaning import clean
 from tollwake.queries.shared import TRIPS
 from tollwake.settings import POLICY_START
 from tollwake.sources.dataset import TABLE_SCHEMAS
-from tollwake.sources.layouts import unify
+from tollwake.sources.layouts import LAYOUT_2024, LAYOUT_2025, unify
 
 NAN, INF = float("nan"), float("inf")
 
@@ -53,7 +53,8 @@ def trip(pickup: str | datetime | None = "2025-01-10 08:00", origin=100, to=150,
 def arrow_table(schema: str, rows: Iterable[dict | Sequence]) -> pa.Table:
     """Rows given by name or by position, under a schema in Spark's notation. Other names are left out."""
     fields = pa.schema((name, _ARROW_TYPES[kind]) for name, kind in map(str.split, schema.split(",")))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields)
+    records = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
+    return pa.Table.from_pylist(records, fields)
 
 
 def frame(spark: SparkSession, table: str, rows: Iterable[dict | Sequence]) -> DataFrame:
@@ -97,6 +98,17 @@ def write_dataset(folder: Path, **tables: Iterable[dict | Sequence]) -> str:
     return str(folder)
 
 
+def publish(folder: Path, months: dict[str, list[dict]], with_lookup: bool = True) -> str:
+    """A publisher's folder: one file per month in that year's layout, and a made-up zone list."""
+    folder.mkdir(exist_ok=True)
+    for month, rows in months.items():
+        write_parquet(folder / f"yellow_tripdata_{month}.parquet", LAYOUT_2024 if month < "2025" else LAYOUT_2025, rows)
+    if with_lookup:
+        zones = "LocationID,Borough,Zone,service_zone\n100,Centre,Mint | Quay,Core\n200,Harbour,Pier,Outer\n"
+        (folder / "taxi_zone_lookup.csv").write_text(zones)
+    return str(folder)
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in TABLE_SCHEMAS:
@@ -104,29 +116,36 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
-def clean_trips_in_pandas(data_dir: str) -> pd.DataFrame:
+def clean_trips_in_pandas(data_dir: str, *more_columns: str) -> pd.DataFrame:
     """The clean trips as SQL states them, for checks that owe nothing to Spark."""
-    return run_sql(data_dir, f"{TRIPS} SELECT * EXCLUDE (broken) FROM trips").to_pandas()
+    columns = ", ".join(["* EXCLUDE (broken)", *more_columns])
+    return run_sql(data_dir, f"{TRIPS} SELECT {columns} FROM trips").to_pandas()
+
+
+def indexed(result: DataFrame, key: str | list[str] = "pickup_zone_id") -> pd.DataFrame:
+    """A result in pandas, sorted by its key."""
+    return result.toArrow().to_pandas().set_index(key).sort_index()
 
 
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows of the given columns, or of all, in a fixed order."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
+    table = _as_arrow(result)
     return _sorted(zip(*(table[name].to_pylist() for name in columns or table.column_names)))
 
 
-def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table | Iterable[tuple]) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | Iterable[tuple]) -> None:
     """Compare as bags. Doubles may differ in their last bits, as sums in another order do."""
     found = rows_of(actual)
     wanted = rows_of(expected) if isinstance(expected, DataFrame | pa.Table) else _sorted(expected)
-    assert len(found) == len(wanted)
+    assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
     for found_row, wanted_row in zip(found, wanted):
         assert all(_same(*pair) for pair in zip(found_row, wanted_row, strict=True)), f"{found_row} != {wanted_row}"
 
 
-def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str) -> None:
-    found, expected = actual.toArrow(), run_sql(data_dir, sql)
-    assert (found.schema.names, found.schema.types) == (expected.schema.names, expected.schema.types)
+def assert_matches_sql(actual: DataFrame | pa.Table, data_dir: str, sql: str) -> None:
+    found, expected = _as_arrow(actual), run_sql(data_dir, sql)
+    found_columns, expected_columns = (list(zip(table.column_names, table.schema.types)) for table in (found, expected))
+    assert found_columns == expected_columns, f"{found_columns} != {expected_columns}"
     assert_same_rows(found, expected)
 
 
@@ -149,6 +168,10 @@ def stop_at(ending: str):
     return hook
 
 
+def _as_arrow(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def _same(found, wanted) -> bool:
     if isinstance(found, float) and isinstance(wanted, float | int):
         return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-7) or (math.isnan(found) and math.isnan(wanted))

@@ -1,34 +1,53 @@
 """Every query that SQL can state, against that SQL on ordinary, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support import assert_matches_sql
 from tollwake.queries.catalog import all_queries, sql_of
-from tollwake.queries.silver import silver_rebuild_selected_months
 from tollwake.sources.table import MissingTableError
 
 QUERIES = all_queries()
-WITH_SQL = [name for name, query in QUERIES.items() if sql_of(query)]
-WITHOUT_SQL = [name for name in QUERIES if name not in WITH_SQL]
 
+# Rebuilding chosen months is meant to fail where there are none.
+MUST_FAIL = ("silver_rebuild_selected_months", "empty_city")
+
+COMPARISONS = [
+    (name, tables)
+    for tables in ("city", "awkward_city", "empty_city")
+    for name, query in QUERIES.items()
+    if sql_of(query) and (name, tables) != MUST_FAIL
+]
+
+
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The selected queries, started several at a time because on small tables one leaves most cores idle."""
+
+    def run(name: str, data_dir: str):
+        return QUERIES[name](spark, data_dir).toArrow()
 
-@pytest.mark.parametrize("tables", ["city", "awkward_city"])
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_query_matches_its_sql(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, sql_of(QUERIES[name]))
+    selected = [item.callspec.params for item in request.session.items if item.obj is test_query_matches_its_sql]
+    pool = ThreadPoolExecutor(6)
+    yield {
+        (case["name"], case["tables"]): pool.submit(run, case["name"], request.getfixturevalue(case["tables"]))
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", [name for name in WITH_SQL if QUERIES[name] is not silver_rebuild_selected_months])
-def test_query_matches_its_sql_on_empty_tables(spark, empty_city, name):
-    assert_matches_sql(QUERIES[name](spark, empty_city), empty_city, sql_of(QUERIES[name]))
+@pytest.mark.parametrize(("name", "tables"), COMPARISONS)
+def test_query_matches_its_sql(results, request, name, tables):
+    assert_matches_sql(results[name, tables].result(), request.getfixturevalue(tables), sql_of(QUERIES[name]))
 
 
-@pytest.mark.parametrize("name", WITHOUT_SQL)
-def test_estimate_of_empty_tables_is_empty(spark, empty_city, name):
+@pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if not sql_of(query)])
+def test_an_estimate_from_empty_tables_is_empty(spark, empty_city, name):
     assert QUERIES[name](spark, empty_city).collect() == []
 
 
-def test_narrowing_to_months_that_were_never_published_fails(spark, empty_city):
+def test_narrowing_to_months_that_were_never_published_fails(spark, request):
+    name, tables = MUST_FAIL
     with pytest.raises(MissingTableError, match="2024-12"):
-        silver_rebuild_selected_months(spark, empty_city)
+        QUERIES[name](spark, request.getfixturevalue(tables))
