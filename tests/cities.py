@@ -40,7 +40,7 @@ _DIRT = {
 }
 
 # Deliberately corrupted file names: none is a month, and some would be dangerous as a path.
-_BAD_MONTHS = ["2025-13", "2025-1", "2025-1 ", "", "../a b+%2F*", "202501"]
+_BAD_MONTHS = ["2025-13", "2025-1", "2025-1 ", "+2025-1", "025-01", " 025-01", "", "../a b+%2F*", "202501"]
 
 
 @cache

@@ -32,6 +32,8 @@ VERDICTS = {
     "filed a day late": (trip("2024-12-31 23:59", source_month="2025-01"), "source_month"),
     "decades off": (trip("2002-01-10 08:00", source_month="2025-01"), "source_month"),
     "month without its zero": (trip(source_month="2025-1"), "source_month"),
+    "same month of a shorter year": (trip("0202-01-10 08:00", source_month="2025-01"), "source_month"),
+    "month with its day": (trip(source_month="2025-01-01"), "source_month"),
     "null pickup": (trip(None), "time_order,source_month"),
     "nothing right": (trip(None, 0, 0, fare_amount=None, trip_distance=-1.0, passenger_count=0), ",".join(RULES)),
 }

@@ -8,7 +8,7 @@ import pytest
 
 from tests.support import assert_same_rows, frame, silver_frame, trip
 from tollwake.models.duration import DurationModel
-from tollwake.operators import audits, demand, fees, metrics, network, series, summaries, toll_area, zones
+from tollwake.operators import audits, demand, fees, metrics, network, revenue, series, summaries, toll_area, zones
 from tollwake.plans.silver import replace_all, silver_table
 from tollwake.queries.shared import clean_trips
 from tollwake.sources.dataset import Dataset
@@ -24,9 +24,10 @@ OPERATORS = {
     "fee summary": (lambda trips, _: metrics.monthly_fee_summary(trips), 1),
     "change points": (lambda trips, _: series.change_points(metrics.daily_counts(trips)), 1),
     "repeated rides": (lambda trips, _: audits.repeated_rides(trips), 1),
-    "travel times": (lambda trips, _: network.travel_times(trips), 1),
+    "travel times": (lambda trips, _: network.travel_times(trips), 2),
     "quantile sketches": (lambda trips, _: summaries.trip_quantiles(trips), 1),
-    "route shift": (lambda trips, _: demand.route_shift(trips), 2),
+    "route shift": (lambda trips, _: demand.route_shift(trips), 3),
+    "zone economics": (lambda trips, _: revenue.zone_economics(trips), 2),
     "fare outliers": (lambda trips, _: audits.fare_outliers(trips), 3),
     "crossing flows": (fees.crossing_flows, 1),
     "trips in progress": (series.trips_in_progress, 1),

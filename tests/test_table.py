@@ -35,6 +35,12 @@ def test_overwriting_replaces_all_rows_but_not_under_a_running_reader(table, row
     assert rows_of(opened_before) == [("01", 1), ("02", 2), ("03", 3)]
 
 
+def test_the_latest_of_many_versions_is_found(table, rows):
+    for version in range(2, 11):
+        table.append(rows(), {"written_as": version})
+        assert (table.manifest().version, table.manifest().notes) == (version, {"written_as": version})
+
+
 def test_an_empty_table_keeps_its_schema(table, rows):
     table.overwrite(rows())
     assert (table.read().dtypes, table.read().count()) == (rows().dtypes, 0)

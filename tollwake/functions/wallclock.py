@@ -1,7 +1,12 @@
 """Calendar arithmetic on wall-clock (``timestamp_ntz``) times.
 
-``date_format``, ``date_trunc`` and ``timestampdiff`` convert through the session's time zone and so
-bend times around a clock change. Nothing here does.
+``date_format``, ``date_trunc`` and ``timestampdiff`` convert through the session's time zone and so bend
+times around a clock change. Nothing here does.
+
+Even ``date`` and ``hour`` build a zoned time for every row, which costs a fifth of a whole scan. A wall-clock
+day always has 86400 seconds, so they are left only the times before 1970, where division goes the wrong way.
+
+A ``time`` argument is a column name or a SQL expression.
 """
 
 from datetime import date
@@ -12,20 +17,38 @@ from pyspark.sql import functions as F
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
-def month_start_sql(month_column: str) -> str:
-    """SQL for the first day of a month written exactly as yyyy-MM; null for any other text.
+def in_month_sql(time: str, month: str) -> str:
+    """SQL for whether the text ``month`` is exactly the yyyy-MM of a time.
 
-    This runs on every raw row, so it checks the shape by position instead of by regular expression.
+    This runs on every raw row, and matching both ends of the text is much cheaper than parsing or formatting it.
     """
-    return (
-        f"CASE WHEN octet_length({month_column}) = 7 AND instr({month_column}, '-') = 5 "
-        f"THEN try_cast(concat({month_column}, '-01') AS date) END"
-    )
+    year = f"if({time} >= {_EPOCH}, string(year({_day_by_division(time)})), lpad(year({time}), 4, '0'))"
+    endings = ", ".join(f"'-{number:02d}'" for number in range(1, 13))
+    ending = f"get(array({endings}), month({_day_sql(time)}) - 1)"
+    return f"octet_length({month}) = 7 AND startswith({month}, {year}) AND endswith({month}, {ending})"
+
+
+def month_start(month: str) -> Column:
+    """The first day of a month written exactly as yyyy-MM; null for any other text."""
+    return F.when(F.col(month).rlike(r"\A[0-9]{4}-[0-9]{2}\z"), F.col(month).try_cast("date"))
+
+
+def day_of(time: str) -> Column:
+    return F.expr(_day_sql(time))
+
+
+def hour_of(time: str) -> Column:
+    return F.expr(f"if({time} >= {_EPOCH}, int(unix_timestamp({time}) % 86400 div 3600), hour({time}))")
+
+
+def midnight(day: date) -> Column:
+    """The start of a day. Comparing a time with it, unlike comparing the time's date, reaches the Parquet scan."""
+    return F.expr(f"TIMESTAMP_NTZ '{day}'")
 
 
 def year_month(day: Column | str) -> Column:
     """The month of a date as yyyy-MM."""
-    return F.substring_index(_column(day).cast("string"), "-", 2)
+    return F.substring_index(day, "-", 2)
 
 
 def weekday_no(day: Column | str) -> Column:
@@ -43,11 +66,9 @@ def weeks_since(start: date, day: Column | str) -> Column:
     return F.floor(F.datediff(day, F.lit(start)) / 7).cast("int")
 
 
-def epoch_seconds(time: Column | str) -> Column:
-    """Seconds since 1970 with the fraction cut off. Before 1970, ``unix_timestamp`` alone would round up."""
-    time = _column(time)
-    almost_a_second = F.expr("INTERVAL 999999 MICROSECONDS")
-    return F.unix_timestamp(F.when(time < F.expr(_EPOCH), time - almost_a_second).otherwise(time))
+def epoch_seconds(time: str) -> Column:
+    """Seconds since 1970 with the fraction cut off. Before 1970, ``unix_timestamp`` alone would cut upwards."""
+    return F.expr(f"unix_timestamp(if({time} >= {_EPOCH}, {time}, {time} - INTERVAL 999999 MICROSECONDS))")
 
 
 def trip_seconds() -> Column:
@@ -58,26 +79,30 @@ def trip_seconds() -> Column:
 def trip_minutes() -> Column:
     """The trip's duration in minutes, to two decimals.
 
-    A second is 5/3 hundredths of a minute, so no duration falls on a tie and ``rint`` gives what
-    ``round`` would, without a decimal conversion per row.
+    A second is 5/3 hundredths of a minute, so no duration falls on a tie and ``rint`` gives the nearest
+    hundredth without a decimal conversion per row.
     """
     return F.rint(trip_seconds() * 5 / 3) / 100
 
 
-def tick_at_or_before(time: Column | str, step_seconds: int) -> Column:
+def tick_at_or_before(time: str, step_seconds: int) -> Column:
     """The number of the last tick that isn't after ``time``, for ticks ``step_seconds`` apart."""
     return F.floor(epoch_seconds(time) / step_seconds)
 
 
-def tick_at_or_after(time: Column | str, step_seconds: int) -> Column:
+def tick_at_or_after(time: str, step_seconds: int) -> Column:
     """The number of the first tick that isn't before ``time``, to the microsecond."""
-    return tick_at_or_before(_column(time) - F.expr("INTERVAL 1 MICROSECOND"), step_seconds) + 1
+    return tick_at_or_before(f"({time} - INTERVAL 1 MICROSECOND)", step_seconds) + 1
 
 
-def tick_time(tick: Column | str, step_seconds: int) -> Column:
+def tick_time(tick: str, step_seconds: int) -> Column:
     """The wall-clock time of a tick number."""
-    return F.expr(_EPOCH) + _column(tick) * F.expr(f"INTERVAL {step_seconds} SECONDS")
+    return F.expr(f"{_EPOCH} + {tick} * INTERVAL {step_seconds} SECONDS")
+
+
+def _day_sql(time: str) -> str:
+    return f"if({time} >= {_EPOCH}, {_day_by_division(time)}, date({time}))"
 
 
-def _column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
+def _day_by_division(time: str) -> str:
+    return f"date_from_unix_date(int(unix_timestamp({time}) div 86400))"

@@ -1,90 +1,58 @@
-"""Each zone's demand net of weekdays, holidays and weather.
-
-All zones live through the same days, so they share one design matrix. What depends on that matrix is
-solved once, on one row per day; what depends on the zone is then a join and a sum.
-"""
-
-from collections.abc import Mapping
+"""Each zone's demand net of weekdays, holidays and weather."""
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tollwake.columns import DAY, TOLLED, ZONE
-from tollwake.functions.frames import solve_per_group, whole_summary
+from tollwake.functions.frames import solve_per_group
 from tollwake.functions.measures import both_periods, sum_or_zero
 from tollwake.functions.wallclock import is_weekend
+from tollwake.operators.metrics import with_empty_days
 from tollwake.sources.files import checkpointed
 
 CONDITIONS = ("is_holiday", "mean_temp_c", "precipitation_mm")
 
+# The coefficients of the linear model, each with the column that it multiplies.
+_LINEAR_TERMS = {
+    "intercept": "one",
+    "policy_effect": TOLLED,
+    "weekend_effect": "weekend",
+    "holiday_effect": "is_holiday",
+    "temp_effect": "mean_temp_c",
+    "rain_effect": "precipitation_mm",
+}
+
 _MAX_NEWTON_STEPS = 200
 _TOLERANCE = 1e-9
 
 
 def complete_readings(conditions: DataFrame) -> DataFrame:
-    """The ``CONDITIONS`` of the dates on which none is missing."""
-    readings = conditions.select(F.col("calendar_date").alias(DAY), *CONDITIONS)
-    return readings.where(" AND ".join(f"{name} IS NOT NULL" for name in CONDITIONS))
-
-
-def usable_days(daily: DataFrame, conditions: DataFrame) -> DataFrame:
-    """The dates that have pickups and all their readings, with those readings and ``city_trips``."""
-    days = daily.groupBy(DAY, TOLLED).agg(F.sum("trip_count").alias("city_trips"))
-    return days.join(complete_readings(conditions), DAY)
-
-
-def least_squares_weights(days: DataFrame, terms: Mapping[str, Column]) -> DataFrame:
-    """Per day and term, the weight with which that day's observation enters the term's coefficient.
-
-    Summing weight times observation over the days fits any series by ordinary least squares. The weights
-    are null if the terms don't determine a unique fit. ``day_count`` is the number of days.
-    """
-    names = list(terms)
-
-    def invert(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(DAY, ignore_index=True)
-        design = rows[names].to_numpy()
-        unique = np.isfinite(design).all() and np.linalg.matrix_rank(design) == len(names)
-        rows[names] = np.linalg.pinv(design).T if unique else np.nan
-        return rows.assign(day_count=len(rows))
-
-    design_rows = days.select(DAY, *(term.cast("double").alias(name) for name, term in terms.items()))
-    schema = ", ".join([f"{DAY} date", *(f"{name} double" for name in names), "day_count bigint"])
-    return solve_per_group(design_rows, [], invert, schema)
+    """The ``CONDITIONS``, as numbers, of the dates on which none is missing."""
+    return conditions.where(" AND ".join(f"{name} IS NOT NULL" for name in CONDITIONS)).select(
+        F.col("calendar_date").alias(DAY), *(F.col(name).cast("double") for name in CONDITIONS)
+    )
 
 
 def weather_adjusted_shift(daily: DataFrame, conditions: DataFrame) -> DataFrame:
     """Per zone, the least-squares effects of the toll, weekends, holidays, warmth and rain on daily pickups.
 
-    A zone's empty days count as zero; they add nothing to the sums, so they need no rows.
+    The fit uses the ``day_count`` dates that have all readings and a pickup anywhere, with the zone's empty days
+    as zero. The effects are null if those dates don't determine them.
     """
-    terms = {
-        "intercept": F.lit(1),
-        "policy_effect": F.col(TOLLED),
-        "weekend_effect": is_weekend(DAY),
-        "holiday_effect": F.col("is_holiday"),
-        "temp_effect": F.col("mean_temp_c"),
-        "rain_effect": F.col("precipitation_mm"),
-    }
-    daily = checkpointed(daily)
-    weights = least_squares_weights(usable_days(daily, conditions), terms)
-    sums = (
-        daily.join(weights, DAY, "left")
-        .groupBy(ZONE)
-        .agg(
-            F.max("day_count").alias("day_count"),
-            *(F.sum(F.col("trip_count") * F.col(name)).alias(name) for name in terms),
-        )
-    )
-    # A zone with no pickup on a usable day met no weight, so it learns about the design from the others.
-    unique = F.count("intercept").over(whole_summary()) > 0
-    return sums.select(
-        ZONE,
-        F.zeroifnull(F.max("day_count").over(whole_summary())).alias("day_count"),
-        *(F.when(unique, F.zeroifnull(name)).alias(name) for name in terms),
-    )
+    panel = with_empty_days(daily).join(complete_readings(conditions), DAY, "left")
+    schema = ", ".join([f"{ZONE} bigint", "day_count bigint", *(f"{name} double" for name in _LINEAR_TERMS)])
+    return solve_per_group(panel.withColumns({"one": F.lit(1), "weekend": is_weekend(DAY)}), [ZONE], _fit_zone, schema)
+
+
+def _fit_zone(zone_days: pd.DataFrame) -> pd.DataFrame:
+    days = zone_days.dropna(subset="is_holiday").sort_values(DAY)
+    design = days[list(_LINEAR_TERMS.values())].to_numpy(float)
+    effects = np.full(len(_LINEAR_TERMS), np.nan)
+    if len(days) and np.isfinite(design).all() and np.linalg.matrix_rank(design) == len(effects):
+        effects = np.linalg.lstsq(design, days["trip_count"], rcond=None)[0]
+    return pd.DataFrame([(zone_days[ZONE].iloc[0], len(days), *effects)], columns=[ZONE, "day_count", *_LINEAR_TERMS])
 
 
 def counterfactual_demand(daily: DataFrame, conditions: DataFrame) -> DataFrame:
@@ -95,7 +63,8 @@ def counterfactual_demand(daily: DataFrame, conditions: DataFrame) -> DataFrame:
     gets its share of the training trips.
     """
     daily = checkpointed(daily)
-    days = usable_days(daily, conditions).withColumn("weekday", F.weekday(DAY))
+    city = daily.groupBy(DAY, TOLLED).agg(F.sum("trip_count").alias("city_trips"))
+    days = city.join(complete_readings(conditions), DAY).withColumn("weekday", F.weekday(DAY))
     growth = solve_per_group(days, [], _expected_growth, f"{DAY} date, growth double")
     expected = F.col("trips_before") * F.col("growth")
     return (

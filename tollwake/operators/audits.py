@@ -14,7 +14,7 @@ from tollwake.functions.measures import (
     percent_change,
     sum_or_zero,
 )
-from tollwake.functions.wallclock import year_month
+from tollwake.functions.wallclock import day_of, year_month
 from tollwake.operators.cleaning import passes_rules
 from tollwake.operators.quantiles import values_at_ranks
 from tollwake.settings import POLICY_START
@@ -91,7 +91,7 @@ def _fares_with_refunds(raw: DataFrame) -> DataFrame:
         .groupBy(*RIDE, F.abs("fare_amount").alias("fare"))
         .agg(F.count_if(~is_refund).alias("trips"), F.count_if(is_refund).alias("refunds"))
         .where("trips > 0")
-        .withColumn(DAY, F.col("pickup_datetime").cast("date"))
+        .withColumn(DAY, day_of("pickup_datetime"))
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tollwake.columns import DAY, DROPOFF_ZONE, FEE, HOUR, MONTH, TOLLED, ZONE
-from tollwake.functions.wallclock import month_start_sql, trip_minutes
+from tollwake.functions.wallclock import day_of, hour_of, in_month_sql, midnight, trip_minutes
 from tollwake.settings import FIRST_ZONE, LAST_ZONE, POLICY_START
 
 # A row passes a rule only where the condition is true, so a null fails every rule that reads it.
@@ -22,7 +22,7 @@ RULES = {
     "time_order": "dropoff_datetime > pickup_datetime",
     "pickup_zone": f"{ZONE} >= {FIRST_ZONE} AND {ZONE} <= {LAST_ZONE}",
     "dropoff_zone": f"{DROPOFF_ZONE} >= {FIRST_ZONE} AND {DROPOFF_ZONE} <= {LAST_ZONE}",
-    "source_month": f"trunc(CAST(pickup_datetime AS date), 'month') = {month_start_sql('source_month')}",
+    "source_month": in_month_sql("pickup_datetime", "source_month"),
 }
 
 RULE_BITS = {name: 1 << position for position, name in enumerate(RULES)}
@@ -70,15 +70,15 @@ def broken_rules() -> Column:
 
 def clean(raw: DataFrame, policy_start: date = POLICY_START, keep: Collection[str] = ()) -> DataFrame:
     """The valid trips as silver rows, followed by the further input columns named in ``keep``."""
-    pickup_date = F.col("pickup_datetime").cast("date")
+    # The month adds nothing to the flag, but lets a filter on it skip earlier files, whatever corrupt times they hold.
+    in_tolled_month = F.col("source_month") >= f"{policy_start:%Y-%m}"
     derived = {
         "trip_duration_minutes": trip_minutes(),
-        DAY: pickup_date,
-        HOUR: F.hour("pickup_datetime"),
+        DAY: day_of("pickup_datetime"),
+        HOUR: hour_of("pickup_datetime"),
         # The last rule has just shown these to be equal, so no timestamp needs formatting.
         MONTH: F.col("source_month"),
-        # The month adds nothing to the answer, but lets a filter on this flag skip earlier files unread.
-        TOLLED: (F.col("source_month") >= f"{policy_start:%Y-%m}") & (pickup_date >= policy_start),
+        TOLLED: in_tolled_month & (F.col("pickup_datetime") >= midnight(policy_start)),
     }
     return raw.where(passes_rules()).withColumns(derived).selectExpr(*SILVER_COLUMNS, *keep)
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tollwake.columns import DAY, DROPOFF_ZONE, ROUTE, TOLLED, ZONE
 from tollwake.functions.frames import literal_frame, stack
 from tollwake.functions.measures import both_periods, percent, percent_change, sum_or_zero
-from tollwake.functions.wallclock import month_start_sql, year_month
-from tollwake.operators.cleaning import RULE_BITS, broken_rules, is_rejected, passes_rules
+from tollwake.functions.wallclock import day_of, month_start, year_month
+from tollwake.operators.cleaning import RULE_BITS, RULES, broken_rules, is_rejected, passes_rules
 from tollwake.operators.zones import is_real_zone, typed_lookup
 from tollwake.settings import POLICY_START
 
@@ -46,7 +46,7 @@ def reject_rates(raw: DataFrame, min_rows: int = 20, alert_share: float = 0.5) -
     """
     rows, rejected = F.col("raw_rows"), F.col("rejected_rows")
     return (
-        raw.groupBy("vendor_id", F.col("pickup_datetime").cast("date").alias(DAY))
+        raw.groupBy("vendor_id", day_of("pickup_datetime").alias(DAY))
         .agg(F.count("*").alias("raw_rows"), F.count_if(is_rejected()).alias("rejected_rows"))
         .withColumn("pct_rejected", percent(rejected, rows))
         .withColumn("alert", (rows >= min_rows) & (rejected > alert_share * rows))
@@ -55,7 +55,6 @@ def reject_rates(raw: DataFrame, min_rows: int = 20, alert_share: float = 0.5) -
 
 def misfiled_pickups(raw: DataFrame) -> DataFrame:
     """Rows whose pickup lies outside their file's month, by the month it does lie in and how far off that is."""
-    file_month = F.expr(month_start_sql("source_month"))
     measures = {
         "row_count": F.count("*"),
         "first_pickup": F.min("pickup_datetime"),
@@ -63,15 +62,13 @@ def misfiled_pickups(raw: DataFrame) -> DataFrame:
         "otherwise_clean_rows": F.count_if(passes_rules(waived=["source_month"])),
     }
     return (
-        raw.where("pickup_datetime IS NOT NULL")
-        .withColumn("pickup_month", F.trunc(F.col("pickup_datetime").cast("date"), "month"))
-        .where(~F.col("pickup_month").eqNullSafe(file_month))
-        .groupBy("source_month", "pickup_month")
+        raw.where(f"pickup_datetime IS NOT NULL AND NOT ({RULES['source_month']})")
+        .groupBy("source_month", F.trunc(day_of("pickup_datetime"), "month").alias("pickup_month"))
         .agg(*(value.alias(name) for name, value in measures.items()))
         .select(
             "source_month",
             year_month("pickup_month").alias("pickup_year_month"),
-            F.round(F.months_between("pickup_month", file_month)).cast("int").alias("months_off"),
+            F.round(F.months_between("pickup_month", month_start("source_month"))).cast("int").alias("months_off"),
             *measures,
         )
     )
@@ -109,7 +106,7 @@ def rule_sensitivity(raw: DataFrame, policy_start: date = POLICY_START) -> DataF
     waivers = {"none": 0} | {name: bit for name, bit in RULE_BITS.items() if name not in _UNWAIVABLE_RULES}
     admitted_by = F.when(F.col("broken") == 0, F.lit(list(waivers.values()))).otherwise(F.array("broken"))
     zone_periods = (
-        raw.groupBy(ZONE, F.col("pickup_datetime").cast("date").alias(DAY), broken_rules().alias("broken"))
+        raw.groupBy(ZONE, day_of("pickup_datetime").alias(DAY), broken_rules().alias("broken"))
         .count()
         .where(F.col("broken").isin(*waivers.values()))
         .withColumn("bit", F.explode(admitted_by))

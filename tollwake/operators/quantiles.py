@@ -3,9 +3,9 @@
 Spark's own ``median`` and ``percentile`` gather a group's values in the memory of one task. Here rows are
 only ever counted, before the shuffle, and a rank is read off the running total of those counts:
 
-- Whole seconds and fares in cents repeat, so one pass that tallies each value is enough.
-- Ratios hardly repeat. A first pass tallies narrow bands of values, which shows the band that each wanted
-  rank falls in, and a second pass tallies the values of just those bands.
+- Where few groups take few values, as zones do fares, one pass that tallies each value is enough.
+- Otherwise that tally would be nearly as large as the trips. A first pass then tallies narrow bands of values,
+  which shows the band that each wanted rank falls in, and a second pass tallies the values of just those bands.
 
 Either way a task sees a group's distinct values at most, never its rows.
 """
@@ -20,8 +20,9 @@ from tollwake.columns import HOUR, ROUTE
 # Gives a rank, counted from 1, for a group's number of rows.
 Rank = Callable[[Column], Column]
 
-# Bands per factor of e: each is about 1.6% wide.
-_BAND_RESOLUTION = 64
+# Bands per factor of e. Narrower ones shrink the second tally and swell the first, which routes are too many for.
+_BAND_RESOLUTION = 256
+_ROUTE_BAND_RESOLUTION = 32
 
 # Together with flags, the keys whose number of values cleaning bounds.
 _BOUNDED_KEYS = {*ROUTE, HOUR}
@@ -50,7 +51,8 @@ def values_at_ranks(trips: DataFrame, keys: Sequence[str], value: Column, ranks:
     if unbounded := [key for key in keys if key not in _BOUNDED_KEYS and types[key] != "boolean"]:
         raise ValueError(f"Exact quantiles are grouped by zones, hours and flags only, not by {unbounded}")
 
-    banded = _values(trips, keys, value).withColumn("band", _band(F.col("value")))
+    resolution = _ROUTE_BAND_RESOLUTION if set(ROUTE) <= set(keys) else _BAND_RESOLUTION
+    banded = _values(trips, keys, value).withColumn("band", _band(F.col("value"), resolution))
     wanted = F.array(*(rank(F.col("trip_count")) for rank in ranks.values()))
     rows_below = F.col("rows_up_to") - F.col("count")
     located = (
@@ -72,10 +74,10 @@ def _values(trips: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
     return trips.select(*keys, value.cast("double").alias("value")).where("value IS NOT NULL")
 
 
-def _band(value: Column) -> Column:
+def _band(value: Column, resolution: int) -> Column:
     """A band number that never falls as the value rises. Infinity and NaN share the highest band."""
     log_scale = F.signum(value) * F.log1p(F.abs(value))
-    return F.floor(F.nanvl(log_scale, F.lit(float("inf"))) * _BAND_RESOLUTION)
+    return F.floor(F.nanvl(log_scale, F.lit(float("inf"))) * resolution)
 
 
 def _tally(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:

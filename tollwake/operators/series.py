@@ -118,7 +118,7 @@ def trips_in_progress(trips: DataFrame, toll_zones: DataFrame, step_minutes: int
         .agg(*(F.sum(name).alias(name) for name in ("trips", "toll_trips")), F.max("last_pickup").alias("last_pickup"))
     )
     by_tick = whole_summary().orderBy("tick")
-    last_tick = tick_at_or_before(F.max("last_pickup").over(whole_summary()), step)
+    last_tick = F.max(tick_at_or_before("last_pickup", step)).over(whole_summary())
     levels = changes.select(
         "tick",
         F.least(F.lead("tick").over(by_tick) - 1, last_tick).alias("holds_until"),

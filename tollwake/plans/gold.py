@@ -7,6 +7,7 @@ tells which months were added, replaced or dropped since, by whatever job, and o
 import logging
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -14,8 +15,11 @@ from pyspark.sql import functions as F
 
 from tollwake.columns import MONTH
 from tollwake.operators import metrics
+from tollwake.operators.cleaning import clean
 from tollwake.plans.silver import flagged_from, silver_table
 from tollwake.session import side_by_side
+from tollwake.settings import POLICY_START
+from tollwake.sources.month_files import source_months
 from tollwake.sources.table import Manifest, PublishHook, Table, partition_value
 from tollwake.sources.zone_lookup import read_lookup
 
@@ -65,17 +69,12 @@ def aggregate(
     return {name: rows for chain in written for name, rows in chain.items()}
 
 
-def recomputed(
-    table: Table, summarise: Callable[[DataFrame], DataFrame], trips: DataFrame, months: Collection[str] | None
-) -> DataFrame:
-    """A monthly table's new rows: ``months``, or with None all, summarised afresh, beside the stored rest.
+def merge_reissued_months(reissued: DataFrame, hourly: Table, policy_start: date = POLICY_START) -> None:
+    """Let republished raw rows supersede their months in an hourly table that is partitioned by month.
 
-    A whole month is superseded, so a row for which no trip is left disappears.
+    A zone hour for which no trip is left disappears. The other months are neither read nor written.
     """
-    if months is None:
-        return summarise(trips)
-    changed = F.col(MONTH).isin(*months)
-    return table.read().where(~changed).unionByName(summarise(trips.where(changed)))
+    hourly.replace_partitions(metrics.zone_hourly_metrics(clean(reissued, policy_start)), source_months(reissued))
 
 
 @dataclass(frozen=True)
@@ -100,13 +99,19 @@ class _GoldRun:
         return row_counts
 
     def _rows(self, name: str) -> DataFrame:
-        if name == SHIFT:
-            return metrics.demand_shift(self._daily_counts(), self.lookup)
+        if name == HOURLY:
+            return self._month_by_month(name, metrics.zone_hourly_metrics, self.trips)
         if name == FEES:
-            summarise, trips = metrics.monthly_fee_summary, self._tolled_months()
-        else:
-            summarise, trips = metrics.zone_hourly_metrics, self.trips
-        return recomputed(self.tables[name], summarise, trips, self._stale_months(name))
+            return self._month_by_month(name, metrics.monthly_fee_summary, self._tolled_months())
+        return metrics.demand_shift(self._daily_counts(), self.lookup)
+
+    def _month_by_month(self, name: str, summarise: Callable[[DataFrame], DataFrame], trips: DataFrame) -> DataFrame:
+        """A table's stale months summarised afresh, beside the stored rows of the others."""
+        months = self._stale_months(name)
+        if months is None:
+            return summarise(trips)
+        stale = F.col(MONTH).isin(months)
+        return self.tables[name].read().where(~stale).unionByName(summarise(trips.where(stale)))
 
     def _stale_months(self, name: str) -> list[str] | None:
         """The months in which silver differs from what a table was built from; None to rebuild all of it."""

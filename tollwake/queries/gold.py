@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tollwake.columns import MONTH
 from tollwake.functions.frames import literal_frame
 from tollwake.operators import demand, metrics
-from tollwake.operators.cleaning import clean
-from tollwake.plans.gold import FEES, HOURLY, SHIFT, recomputed
+from tollwake.plans.gold import FEES, HOURLY, SHIFT, merge_reissued_months
 from tollwake.plans.lakehouse import Lakehouse
 from tollwake.plans.silver import replace_all
 from tollwake.queries.shared import (
@@ -19,7 +19,6 @@ from tollwake.queries.shared import (
     trips_sql,
 )
 from tollwake.sources.dataset import Dataset
-from tollwake.sources.month_files import source_months
 from tollwake.sources.table import Table
 from tollwake.sources.zone_lookup import write_lookup
 
@@ -84,9 +83,10 @@ GOLD_MONTHLY_FEE_SUMMARY_SQL = f"{TRIPS}, {FEES_TABLE} FROM fees"
 
 def gold_hourly_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the hourly table, merge the republished months into it, and return the result."""
-    hourly = _hourly_table(spark, data_dir)
-    reissued = Dataset(spark, data_dir).raw_trips("trips_reissued")
-    return stored(hourly, recomputed(hourly, metrics.zone_hourly_metrics, clean(reissued), source_months(reissued)))
+    hourly = Table(spark, f"{new_lakehouse(spark).gold_dir}/{HOURLY}", partition_by=MONTH)
+    hourly.overwrite(metrics.zone_hourly_metrics(clean_trips(spark, data_dir)))
+    merge_reissued_months(Dataset(spark, data_dir).raw_trips("trips_reissued"), hourly)
+    return hourly.read()
 
 
 GOLD_HOURLY_UPSERT_SQL = f"{trips_sql(LATEST_EDITIONS)}, {HOURLY_TABLE} FROM hourly"
@@ -94,7 +94,7 @@ GOLD_HOURLY_UPSERT_SQL = f"{trips_sql(LATEST_EDITIONS)}, {HOURLY_TABLE} FROM hou
 
 def zone_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily pickups per zone beside the zone's period mean, rolled up from the stored hourly table."""
-    return demand.zone_days(_hourly_table(spark, data_dir).read())
+    return demand.zone_days(_stored_hourly(spark, data_dir))
 
 
 ZONE_DAILY_COUNTS_SQL = f"""{TRIPS}
@@ -107,7 +107,7 @@ FROM trips GROUP BY pickup_zone_id, pickup_date, tolled"""
 def borough_month_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored hourly table by borough and month, with subtotals and means weighted by trips."""
     lookup = input_table(spark, data_dir, "zone_lookup")
-    return demand.borough_month_rollup(_hourly_table(spark, data_dir).read(), lookup)
+    return demand.borough_month_rollup(_stored_hourly(spark, data_dir), lookup)
 
 
 BOROUGH_MONTH_ROLLUP_SQL = f"""{TRIPS}, {ZONE_NAMES}
@@ -136,7 +136,5 @@ def _published(lake: Lakehouse, name: str) -> DataFrame:
     return lake.gold(name).read()
 
 
-def _hourly_table(spark: SparkSession, data_dir: str) -> Table:
-    hourly = new_lakehouse(spark).gold(HOURLY)
-    hourly.overwrite(metrics.zone_hourly_metrics(clean_trips(spark, data_dir)))
-    return hourly
+def _stored_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stored(new_lakehouse(spark).gold(HOURLY), metrics.zone_hourly_metrics(clean_trips(spark, data_dir)))

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollwake.columns import DAY, ROUTE
+from tollwake.columns import MONTH, ROUTE
 from tollwake.models import bootstrap, calendar_effects, causal, clusters, fee_exposure, forecast
 from tollwake.models.duration import DurationModel
 from tollwake.queries.shared import clean_trips, daily_pickups, input_table
@@ -45,7 +45,7 @@ def hourly_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last month's trips with the duration that their distance, zones and time of day suggest."""
-    trips, held_out = clean_trips(spark, data_dir), F.col(DAY) >= HOLDOUT_START
+    trips, held_out = clean_trips(spark, data_dir), F.col(MONTH) >= f"{HOLDOUT_START:%Y-%m}"
     scored = DurationModel.fit(trips.where(~held_out)).predict(trips.where(held_out))
     return scored.select("pickup_datetime", *ROUTE, "trip_distance", "trip_duration_minutes", "predicted_minutes")
 

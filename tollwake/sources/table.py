@@ -13,6 +13,7 @@ has one writer at a time.
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field
 from urllib.parse import unquote
@@ -61,14 +62,11 @@ class Table:
 
     def manifest(self) -> Manifest:
         """The latest published state; version 0 if there is none."""
-        published = [name for name in self._folder.names(_MANIFESTS) if name.endswith(".json")]
-        if not published:
-            return Manifest()
-        latest = max(published, key=lambda name: int(name.removesuffix(".json")))
-        return Manifest(**json.loads(self._folder.read_text(f"{_MANIFESTS}/{latest}")))
+        version = self._latest_version()
+        return Manifest(**json.loads(self._folder.read_text(_manifest_name(version)))) if version else Manifest()
 
     def exists(self) -> bool:
-        return self.manifest().version > 0
+        return self._folder.has(_manifest_name(1))
 
     def read(self, manifest: Manifest | None = None) -> DataFrame:
         """The rows of the latest or the given state, as one scan that prunes partitions."""
@@ -106,6 +104,17 @@ class Table:
         writes = (name for name in self._folder.names() if name.startswith("write="))
         return [self._folder / name for name in writes if name not in in_use]
 
+    def _latest_version(self) -> int:
+        """Versions have no gaps, so a few probes find the last of the many thousands that a stream publishes."""
+
+        def is_unwritten(version: int) -> bool:
+            return not self._folder.has(_manifest_name(version))
+
+        unwritten = 1
+        while not is_unwritten(unwritten):
+            unwritten *= 2
+        return bisect_left(range(unwritten), True, lo=unwritten // 2 + 1, key=is_unwritten) - 1
+
     def _published(self, manifest: Manifest) -> Manifest:
         if not manifest.version:
             raise MissingTableError(f"No table is published at {self._folder.path}. Run the job that writes it first.")
@@ -134,4 +143,8 @@ class Table:
         manifest = Manifest(current.version + 1, rows.schema.toNullable().jsonValue(), folders, notes)
         draft = f"{_MANIFESTS}/{uuid.uuid4().hex}.draft"
         self._folder.write_text(draft, json.dumps(asdict(manifest)))
-        self._folder.rename(draft, f"{_MANIFESTS}/{manifest.version:06d}.json")
+        self._folder.rename(draft, _manifest_name(manifest.version))
+
+
+def _manifest_name(version: int) -> str:
+    return f"{_MANIFESTS}/{version:06d}.json"

@@ -6,6 +6,7 @@ grows with the calendar and not with the trips. ``cutoff`` is the variant that c
 """
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from tollwake.columns import DAY, HOUR, MONTH, ZONE
 from tollwake.functions.wallclock import year_month
 from tollwake.operators import fees, metrics, quality
 from tollwake.operators.cleaning import clean, quarantine
+from tollwake.session import side_by_side
 from tollwake.settings import POLICY_START
 from tollwake.sources.table import Table
 from tollwake.streaming.sinks import append_once, batch_writer, upserting_writer
@@ -42,8 +44,8 @@ def silver_trips(
     """Append valid trips to ``silver``, and the others with their reasons to ``rejects``."""
 
     def store(batch: DataFrame, batch_no: int) -> None:
-        append_once(silver, clean(batch, policy_start), batch_no)
-        append_once(rejects, quarantine(batch), batch_no)
+        outputs = [(silver, clean(batch, policy_start)), (rejects, quarantine(batch))]
+        side_by_side(batch.sparkSession, [partial(append_once, table, rows, batch_no) for table, rows in outputs])
 
     return batch_writer(raw, "append", checkpoint_dir, store)
 
