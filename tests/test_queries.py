@@ -1,11 +1,14 @@
 """Every query that SQL can state, against that SQL on ordinary, awkward and empty tables."""
 
+import shutil
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests.support import assert_matches_sql
+from tollwake.plans.lakehouse import Lakehouse
 from tollwake.queries.catalog import all_queries, sql_of
+from tollwake.sources.dataset import Dataset
 from tollwake.sources.table import MissingTableError
 
 QUERIES = all_queries()
@@ -47,6 +50,21 @@ def test_an_estimate_from_empty_tables_is_empty(spark, empty_city, name):
     assert QUERIES[name](spark, empty_city).collect() == []
 
 
+@pytest.fixture(scope="module")
+def built_lakehouse(spark, awkward_city, tmp_path_factory) -> str:
+    lake = Lakehouse(spark, str(tmp_path_factory.mktemp("lake")))
+    lake.refresh(Dataset(spark, awkward_city).publication())
+    shutil.copy(f"{awkward_city}/toll_zones.parquet", lake.root)
+    return lake.root
+
+
+@pytest.mark.parametrize(
+    "name", ["demand_shift_by_route", "fee_burden_by_zone", "toll_crossing_flows", "reject_counts_by_rule"]
+)
+def test_an_analysis_of_a_built_lakehouse_equals_that_of_its_input(spark, built_lakehouse, awkward_city, name):
+    assert_matches_sql(QUERIES[name](spark, built_lakehouse), awkward_city, sql_of(QUERIES[name]))
+
+
 def test_narrowing_to_months_that_were_never_published_fails(spark, request):
     name, tables = MUST_FAIL
     with pytest.raises(MissingTableError, match="2024-12"):

@@ -108,7 +108,6 @@ def rule_sensitivity(raw: DataFrame, policy_start: date = POLICY_START) -> DataF
     zone_periods = (
         raw.groupBy(ZONE, day_of("pickup_datetime").alias(DAY), broken_rules().alias("broken"))
         .count()
-        .where(F.col("broken").isin(*waivers.values()))
         .withColumn("bit", F.explode(admitted_by))
         .groupBy("bit", ZONE, (F.col(DAY) >= policy_start).alias(TOLLED))
         .agg(F.sum("count").alias("trips"), (F.sum("count") / F.count_distinct(DAY)).alias("daily"))

@@ -55,6 +55,12 @@ def flagged_from(silver: Manifest) -> date | None:
     return date.fromisoformat(recorded) if recorded else None
 
 
+def require_policy_start(silver: Manifest, policy_start: date) -> None:
+    """Refuse work that would mix trips flagged from one start with a study of another."""
+    if (stored_start := flagged_from(silver)) not in (None, policy_start):
+        raise ValueError(f"Silver is flagged from {stored_start}. Rebuild all of it to change that to {policy_start}.")
+
+
 def pending_months(spark: SparkSession, months: Collection[str], bronze_dir: str, silver_dir: str) -> list[str]:
     """Those of ``months`` whose latest edition in bronze hasn't reached silver."""
     validated = validated_editions(silver_table(spark, silver_dir).manifest())
@@ -96,8 +102,7 @@ def replace_months(
 ) -> RunCounts:
     """Let the clean trips of ``raw`` replace the months in ``editions``. One without a clean trip ends up empty."""
     stored = silver.manifest()
-    if (stored_start := flagged_from(stored)) not in (None, policy_start):
-        raise ValueError(f"Silver is flagged from {stored_start}. Rebuild all of it to change that to {policy_start}.")
+    require_policy_start(stored, policy_start)
     counted = _CountedTrips(raw, policy_start)
     silver.replace_partitions(counted.trips, editions, _notes({**validated_editions(stored), **editions}, policy_start))
     return counted.report()

@@ -1,5 +1,9 @@
-"""Every job and analysis as a function of ``(spark, data_dir)``, for a folder of tables as in ``Dataset``.
+"""Every job and analysis as a function of ``(spark, data_dir)``.
 
-A query that stores tables does so in a new folder under ``spark.checkpoint.dir``. Where plain SQL can say
-what a query returns, a constant beside it does, in DuckDB's dialect, and the tests compare the two.
+``data_dir`` is a folder of input tables as in ``Dataset``. A query that needs no particular trip table also takes
+the root of a built lakehouse, and then reads its silver instead of cleaning again. No query writes to ``data_dir``:
+one that stores tables does so in a new folder under ``spark.checkpoint.dir``.
+
+Where plain SQL can say what a query returns, a constant beside it does, in DuckDB's dialect, and the tests compare
+the two.
 """

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tollwake.operators import audits
-from tollwake.queries.shared import TRIPS, clean_trips
-from tollwake.sources.dataset import Dataset
+from tollwake.queries.shared import TRIPS, clean_trips, raw_trips
 
 
 def repeated_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,7 +19,7 @@ FROM trips GROUP BY ALL HAVING count(*) > 1"""
 
 def fare_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far gold overstates trips and fares because cleaning drops a refund but keeps the ride that it cancels."""
-    return audits.fare_reversals(Dataset(spark, data_dir).raw_trips())
+    return audits.fare_reversals(raw_trips(spark, data_dir))
 
 
 FARE_REVERSALS_SQL = f"""{TRIPS},
@@ -38,7 +37,7 @@ GROUP BY ALL"""
 
 def demand_shift_settled_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each zone's shift survives counting repeated rides once and leaving refunded ones out."""
-    return audits.settled_shift(Dataset(spark, data_dir).raw_trips())
+    return audits.settled_shift(raw_trips(spark, data_dir))
 
 
 DEMAND_SHIFT_SETTLED_RIDES_SQL = f"""{TRIPS},

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tollwake.operators import drift
-from tollwake.queries.shared import TRIPS, unified_sql
+from tollwake.queries.shared import TRIPS, raw_trips, unified_sql
 from tollwake.sources.dataset import Dataset
 
 
@@ -39,7 +39,7 @@ LEFT JOIN filled USING (source_table, source_month, column_name)"""
 
 def value_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each month file's mix of vendors, payments, riders, distances and fares moved from the one before."""
-    return drift.value_drift(Dataset(spark, data_dir).raw_trips())
+    return drift.value_drift(raw_trips(spark, data_dir))
 
 
 VALUE_DRIFT_BY_MONTH_SQL = f"""{TRIPS},

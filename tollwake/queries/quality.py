@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tollwake.operators import quality
-from tollwake.queries.shared import TRIPS, ZONE_NAMES
-from tollwake.sources.dataset import Dataset
+from tollwake.queries.shared import TRIPS, ZONE_NAMES, input_table, raw_trips
 
 
 def reject_counts_by_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows each rule rejects in each month file."""
-    return quality.rejects_by_rule(Dataset(spark, data_dir).raw_trips())
+    return quality.rejects_by_rule(raw_trips(spark, data_dir))
 
 
 REJECT_COUNTS_BY_RULE_SQL = f"""{TRIPS}
@@ -24,7 +23,7 @@ GROUP BY ALL"""
 
 def misfiled_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows whose pickup lies outside their file's month, from late arrivals to clocks that are decades off."""
-    return quality.misfiled_pickups(Dataset(spark, data_dir).raw_trips())
+    return quality.misfiled_pickups(raw_trips(spark, data_dir))
 
 
 MISFILED_PICKUPS_SQL = f"""{TRIPS}
@@ -38,8 +37,7 @@ FROM verdicts WHERE strftime(pickup_datetime, '%Y-%m') <> source_month GROUP BY
 
 def zone_lookup_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zones that the lookup lacks, zones without names, and zones that no trip uses."""
-    data = Dataset(spark, data_dir)
-    return quality.lookup_coverage(data.raw_trips(), data.table("zone_lookup"))
+    return quality.lookup_coverage(raw_trips(spark, data_dir), input_table(spark, data_dir, "zone_lookup"))
 
 
 ZONE_LOOKUP_COVERAGE_SQL = f"""{TRIPS}, {ZONE_NAMES}
@@ -55,7 +53,7 @@ WHERE zone_id IS NOT NULL"""
 
 def headline_rule_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the citywide change is an artefact of cleaning: the same figure with one rule waived at a time."""
-    return quality.rule_sensitivity(Dataset(spark, data_dir).raw_trips())
+    return quality.rule_sensitivity(raw_trips(spark, data_dir))
 
 
 HEADLINE_RULE_SENSITIVITY_SQL = f"""{TRIPS},

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tollwake.operators import revenue
-from tollwake.queries.shared import TRIPS, ZONE_NAMES, clean_trips, input_table
-from tollwake.sources.dataset import Dataset
+from tollwake.queries.shared import TRIPS, ZONE_NAMES, clean_trips, input_table, raw_trips
 
 
 def zone_economics_shift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +49,7 @@ FROM boroughs"""
 
 def bill_item_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which bills aren't the sum of their items, and how much of the revenue that leaves unexplained."""
-    return revenue.bill_audit(Dataset(spark, data_dir).raw_trips())
+    return revenue.bill_audit(raw_trips(spark, data_dir))
 
 
 BILL_ITEM_AUDIT_SQL = f"""{TRIPS},

@@ -5,11 +5,38 @@ from pyspark.sql import DataFrame, SparkSession
 from tollwake.operators import metrics
 from tollwake.operators.cleaning import clean
 from tollwake.plans.lakehouse import Lakehouse
+from tollwake.plans.silver import require_policy_start
+from tollwake.settings import POLICY_START
 from tollwake.sources.dataset import Dataset
 from tollwake.sources.files import scratch_folder
 from tollwake.sources.table import Table
 
 
+def raw_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw row under the unified schema: a lakehouse's bronze, or else both trip tables."""
+    return (_built_lakehouse(spark, data_dir) or Dataset(spark, data_dir)).raw_trips()
+
+
+def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid trips: a lakehouse's silver, or else both trip tables cleaned on the fly."""
+    if lake := _built_lakehouse(spark, data_dir):
+        require_policy_start(lake.silver().manifest(), POLICY_START)
+        return lake.silver().read()
+    return clean(Dataset(spark, data_dir).raw_trips())
+
+
+def daily_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid trips per pickup zone and day."""
+    return metrics.daily_counts(clean_trips(spark, data_dir))
+
+
+def input_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of the tables about zones and days. A lakehouse has the zone list in bronze and the others beside it."""
+    if name == "zone_lookup" and (lake := _built_lakehouse(spark, data_dir)):
+        return lake.zone_lookup()
+    return Dataset(spark, data_dir).table(name)
+
+
 def new_lakehouse(spark: SparkSession) -> Lakehouse:
     """An empty lakehouse in the cluster's shared folder."""
     return Lakehouse(spark, scratch_folder(spark, "lakehouse"))
@@ -29,17 +56,9 @@ def stored(table: Table, rows: DataFrame) -> DataFrame:
     return table.read()
 
 
-def input_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return Dataset(spark, data_dir).table(name)
-
-
-def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The valid trips of both raw tables as silver rows, computed on the fly and stored nowhere."""
-    return clean(Dataset(spark, data_dir).raw_trips())
-
-
-def daily_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.daily_counts(clean_trips(spark, data_dir))
+def _built_lakehouse(spark: SparkSession, data_dir: str) -> Lakehouse | None:
+    lake = Lakehouse(spark, data_dir)
+    return lake if lake.silver().exists() else None
 
 
 FIRST_EDITIONS = "FROM trips_2024 UNION ALL BY NAME FROM trips_2025"

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tollwake.operators import series, toll_area
 from tollwake.queries.shared import LOCATED_TRIPS, TRIPS, clean_trips, daily_pickups, input_table
-from tollwake.sources.dataset import Dataset
 
 _ROADS = """
 roads AS (
@@ -20,9 +19,8 @@ area_days AS (
 
 def demand_shift_by_toll_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """The demand change inside the toll area, at its bridge and tunnel approaches, at its edge and beyond."""
-    data = Dataset(spark, data_dir)
-    daily = daily_pickups(spark, data_dir)
-    return toll_area.shift_by_area_class(daily, data.table("toll_zones"), data.table("zone_borders"))
+    toll_zones, borders = (input_table(spark, data_dir, name) for name in ("toll_zones", "zone_borders"))
+    return toll_area.shift_by_area_class(daily_pickups(spark, data_dir), toll_zones, borders)
 
 
 DEMAND_SHIFT_BY_TOLL_AREA_SQL = f"""{TRIPS}, {_ROADS},
@@ -39,9 +37,8 @@ FROM classes GROUP BY area_class"""
 
 def shift_by_border_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far displacement reaches: the demand change in rings of zones around the toll area."""
-    data = Dataset(spark, data_dir)
-    daily = daily_pickups(spark, data_dir)
-    return toll_area.shift_by_distance(daily, data.table("toll_zones"), data.table("zone_borders"))
+    toll_zones, borders = (input_table(spark, data_dir, name) for name in ("toll_zones", "zone_borders"))
+    return toll_area.shift_by_distance(daily_pickups(spark, data_dir), toll_zones, borders)
 
 
 SHIFT_BY_BORDER_DISTANCE_SQL = f"""{TRIPS}, {_ROADS},
