@@ -1,36 +1,38 @@
 """Resampling intervals for the demand shift."""
 
+from functools import partial
+
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tollwake.columns import ZONE
-from tollwake.functions.frames import solve_per_group
-from tollwake.functions.measures import both_periods
+from tollwake.columns import TOLLED, ZONE
+from tollwake.functions.solvers import fit_daily_series
 
 
 def shift_intervals(daily: DataFrame, confidence: float = 0.95, resamples: int = 2000, seed: int = 0) -> DataFrame:
     """Each zone's percent change in daily pickups with a percentile bootstrap interval.
 
-    Days are redrawn within each period, so a zone needs two in both. Its generator is seeded by its id
-    and its counts are sorted, which makes the result independent of partitioning and retries.
+    Days are redrawn within each period, so a zone needs two in both. Each zone has a generator of its own,
+    seeded by its id, and a rerun therefore gives the same intervals.
     """
-    tails = [(1 - confidence) / 2, (1 + confidence) / 2]
-
-    def resample_zone(samples: pd.DataFrame) -> pd.DataFrame:
-        zone, before, after = samples.iloc[0]
-        generator = np.random.default_rng([seed, zone])
-        mean_before = generator.choice(before, (resamples, len(before))).mean(axis=1)
-        mean_after = generator.choice(after, (resamples, len(after))).mean(axis=1)
-        low, high = np.quantile(100 * (mean_after - mean_before) / mean_before, tails, method="inverted_cdf")
-        change = 100 * (after.mean() - before.mean()) / before.mean()
-        return pd.DataFrame({ZONE: [zone], "pct_change": change, "ci_low": low, "ci_high": high})
-
-    samples = (
-        daily.groupBy(ZONE)
-        .agg(*both_periods("days", lambda count: F.sort_array(F.collect_list(count)), "trip_count"))
-        .where("size(days_before) >= 2 AND size(days_after) >= 2")
+    zone = Window.partitionBy(ZONE)
+    fewer_days = F.least(F.count_if(TOLLED).over(zone), F.count_if(~F.col(TOLLED)).over(zone))
+    return fit_daily_series(
+        daily.withColumn("fewer_days", fewer_days).where("fewer_days >= 2"),
+        [ZONE],
+        [ZONE, TOLLED, "trip_count"],
+        partial(_resample, confidence=confidence, resamples=resamples, seed=seed),
+        ["pct_change", "ci_low", "ci_high"],
     )
-    schema = f"{ZONE} bigint, pct_change double, ci_low double, ci_high double"
-    return solve_per_group(samples, [ZONE], resample_zone, schema)
+
+
+def _resample(days: np.ndarray, confidence: float, resamples: int, seed: int) -> list[float]:
+    zone, tolled, trips = days.T
+    before, after = trips[tolled == 0], trips[tolled == 1]
+    generator = np.random.default_rng([seed, int(zone[0])])
+    means_before = generator.choice(before, (resamples, len(before))).mean(axis=1)
+    means_after = generator.choice(after, (resamples, len(after))).mean(axis=1)
+    tails = [(1 - confidence) / 2, (1 + confidence) / 2]
+    interval = np.quantile(100 * (means_after - means_before) / means_before, tails, method="inverted_cdf")
+    return [100 * (after.mean() - before.mean()) / before.mean(), *interval]

@@ -6,33 +6,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tollwake.columns import DAY, TOLLED, ZONE
-from tollwake.functions.frames import solve_per_group
 from tollwake.functions.measures import both_periods, sum_or_zero
+from tollwake.functions.solvers import fit_daily_series, solve_per_group
 from tollwake.functions.wallclock import is_weekend
 from tollwake.operators.metrics import with_empty_days
 from tollwake.sources.files import checkpointed
 
 CONDITIONS = ("is_holiday", "mean_temp_c", "precipitation_mm")
 
-# The coefficients of the linear model, each with the column that it multiplies.
-_LINEAR_TERMS = {
-    "intercept": "one",
-    "policy_effect": TOLLED,
-    "weekend_effect": "weekend",
-    "holiday_effect": "is_holiday",
-    "temp_effect": "mean_temp_c",
-    "rain_effect": "precipitation_mm",
-}
+# What a day's demand depends on besides the toll.
+DAY_TERMS = ("weekend", *CONDITIONS)
 
 _MAX_NEWTON_STEPS = 200
 _TOLERANCE = 1e-9
 
 
 def complete_readings(conditions: DataFrame) -> DataFrame:
-    """The ``CONDITIONS``, as numbers, of the dates on which none is missing."""
-    return conditions.where(" AND ".join(f"{name} IS NOT NULL" for name in CONDITIONS)).select(
-        F.col("calendar_date").alias(DAY), *(F.col(name).cast("double") for name in CONDITIONS)
-    )
+    """The ``CONDITIONS`` of the dates on which none is missing."""
+    readings = conditions.select(F.col("calendar_date").alias(DAY), *CONDITIONS)
+    return readings.where(" AND ".join(f"{name} IS NOT NULL" for name in CONDITIONS))
+
+
+def with_day_terms(zone_days: DataFrame, conditions: DataFrame) -> DataFrame:
+    """Add the ``DAY_TERMS``. On a date that lacks any reading, all readings are null."""
+    return zone_days.join(complete_readings(conditions), DAY, "left").withColumn("weekend", is_weekend(DAY))
 
 
 def weather_adjusted_shift(daily: DataFrame, conditions: DataFrame) -> DataFrame:
@@ -41,18 +38,22 @@ def weather_adjusted_shift(daily: DataFrame, conditions: DataFrame) -> DataFrame
     The fit uses the ``day_count`` dates that have all readings and a pickup anywhere, with the zone's empty days
     as zero. The effects are null if those dates don't determine them.
     """
-    panel = with_empty_days(daily).join(complete_readings(conditions), DAY, "left")
-    schema = ", ".join([f"{ZONE} bigint", "day_count bigint", *(f"{name} double" for name in _LINEAR_TERMS)])
-    return solve_per_group(panel.withColumns({"one": F.lit(1), "weekend": is_weekend(DAY)}), [ZONE], _fit_zone, schema)
+    fitted = fit_daily_series(
+        with_day_terms(with_empty_days(daily), conditions),
+        [ZONE],
+        ["trip_count", TOLLED, *DAY_TERMS],
+        _days_and_effects,
+        ["day_count", "intercept", "policy_effect", "weekend_effect", "holiday_effect", "temp_effect", "rain_effect"],
+    )
+    return fitted.withColumn("day_count", F.col("day_count").cast("bigint"))
 
 
-def _fit_zone(zone_days: pd.DataFrame) -> pd.DataFrame:
-    days = zone_days.dropna(subset="is_holiday").sort_values(DAY)
-    design = days[list(_LINEAR_TERMS.values())].to_numpy(float)
-    effects = np.full(len(_LINEAR_TERMS), np.nan)
+def _days_and_effects(days: np.ndarray) -> list[float]:
+    trips, design = days[:, 0], np.column_stack([np.ones(len(days)), days[:, 1:]])
+    effects = np.full(design.shape[1], np.nan)
     if len(days) and np.isfinite(design).all() and np.linalg.matrix_rank(design) == len(effects):
-        effects = np.linalg.lstsq(design, days["trip_count"], rcond=None)[0]
-    return pd.DataFrame([(zone_days[ZONE].iloc[0], len(days), *effects)], columns=[ZONE, "day_count", *_LINEAR_TERMS])
+        effects = np.linalg.lstsq(design, trips, rcond=None)[0]
+    return [len(days), *effects]
 
 
 def counterfactual_demand(daily: DataFrame, conditions: DataFrame) -> DataFrame:

@@ -13,15 +13,14 @@ from datetime import date
 from statistics import NormalDist
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tollwake.columns import DAY, TOLLED, ZONE
-from tollwake.functions.frames import solve_per_group
-from tollwake.functions.measures import is_finite, percent
-from tollwake.functions.wallclock import is_weekend, weeks_since
-from tollwake.models.calendar_effects import CONDITIONS, complete_readings
+from tollwake.functions.measures import percent
+from tollwake.functions.solvers import fit_daily_series
+from tollwake.functions.wallclock import weeks_since
+from tollwake.models.calendar_effects import DAY_TERMS, with_day_terms
 from tollwake.operators.metrics import with_empty_days
 from tollwake.operators.zones import with_hops_to_toll_area
 from tollwake.settings import POLICY_START
@@ -42,25 +41,29 @@ def toll_effects(
 ) -> DataFrame:
     """Per zone, the daily pickups that the toll added or removed, with a confidence interval.
 
-    ``role`` is 'tolled', 'spillover' within ``spillover_hops`` of the toll area, and beyond that
-    'control', or 'erratic' for a zone that opened, closed or lives on events. The estimates are null
-    where the days can't tell the toll from the other terms.
+    ``role`` is 'tolled', or 'spillover' for a zone whose ``hops`` to the toll area are at most ``spillover_hops``.
+    Beyond that it is 'control', or 'erratic' for a zone that opened, closed or lives on events. The estimates
+    are null where the days can't tell the toll from the other terms.
     """
-    zone_days = with_hops_to_toll_area(with_empty_days(daily), toll_zones, borders)
+    zone_days = with_hops_to_toll_area(with_empty_days(daily), toll_zones, borders, within=spillover_hops)
     own_part = F.when(F.col("role") == "control", F.col("trip_count")).otherwise(0)
-    measurable = complete_readings(conditions).where(is_finite(F.col("mean_temp_c") + F.col("precipitation_mm")))
     panel = (
-        _with_role(zone_days, spillover_hops)
+        _with_role(zone_days)
         # A control is measured against the other controls, not against itself.
-        .withColumn("control_trips", F.sum(own_part).over(Window.partitionBy(DAY)) - own_part)
-        .withColumns({"weekend": is_weekend(DAY), "week_no": weeks_since(policy_start, DAY)})
-        .join(measurable, DAY, "left")
+        .withColumn("control_trips", F.nullifzero(F.sum(own_part).over(Window.partitionBy(DAY)) - own_part))
+        .withColumn("week_no", weeks_since(policy_start, DAY))
+    )
+    estimates = fit_daily_series(
+        with_day_terms(panel, conditions),
+        [ZONE, "role", "hops"],
+        ["trip_count", "control_trips", "week_no", TOLLED, *DAY_TERMS],
+        _estimate_zone,
+        ["daily_trips_after", "daily_effect", "std_error"],
     )
-    schema = f"{ZONE} bigint, role string, hops int, daily_trips_after double, daily_effect double, std_error double"
     effect = F.col("daily_effect")
     margin = NormalDist().inv_cdf((1 + confidence) / 2) * F.col("std_error")
     without_toll = F.col("daily_trips_after") - effect
-    return solve_per_group(panel, [ZONE], _estimate_zone, schema).withColumns(
+    return estimates.withColumns(
         {
             "ci_low": effect - margin,
             "ci_high": effect + margin,
@@ -71,36 +74,36 @@ def toll_effects(
     )
 
 
-def _with_role(zone_days: DataFrame, spillover_hops: int) -> DataFrame:
+def _with_role(zone_days: DataFrame) -> DataFrame:
     zone, trips = Window.partitionBy(ZONE), F.col("trip_count")
     active_period = F.when(trips > 0, F.col(TOLLED))
     in_both_periods = F.min(active_period).over(zone) != F.max(active_period).over(zone)
     steady = F.max(trips).over(zone) <= _STEADY_PEAK_FACTOR * F.avg(trips).over(zone) + _STEADY_PEAK_TRIPS
     role = (
         F.when(F.col("hops") == 0, "tolled")
-        .when(F.col("hops") <= spillover_hops, "spillover")
+        .when(F.col("hops") > 0, "spillover")
         .when(in_both_periods & steady, "control")
         .otherwise("erratic")
     )
     return zone_days.withColumn("role", role)
 
 
-def _estimate_zone(zone_days: pd.DataFrame) -> pd.DataFrame:
-    """One zone's effect. Neighbouring days are alike, so the error comes from leaving out whole weeks."""
-    days = zone_days[zone_days["control_trips"] > 0].dropna(subset=list(CONDITIONS)).sort_values(DAY)
+def _estimate_zone(days: np.ndarray) -> list[float]:
+    """A zone's daily trips under the toll, the toll's part in them, and the standard error of that part.
+
+    Neighbouring days are alike, so the error comes from leaving out whole weeks.
+    """
+    trips, control_trips, weeks, tolled, *day_terms = days[np.isfinite(days).all(axis=1)].T
+    if not tolled.any():
+        return [np.nan] * 3
     # Weighting by the controls' trips keeps quiet days, whose ratios are the noisiest, from dominating.
-    scale = np.sqrt(days["control_trips"].to_numpy(float))
-    design = days.assign(level=1)[[TOLLED, "level", "weekend", *CONDITIONS]].to_numpy(float) * scale[:, None]
-    ratios = days["trip_count"].to_numpy() / scale
-    weeks = days["week_no"].to_numpy()
+    scale = np.sqrt(control_trips)
+    design = np.column_stack([tolled, np.ones(len(trips)), *day_terms]) * scale[:, None]
+    ratios = trips / control_trips * scale
     jackknife = [_first_coefficient(design[weeks != week], ratios[weeks != week]) for week in np.unique(weeks)]
-    spread = np.sqrt((len(jackknife) - 1) * np.var(jackknife)) if jackknife else np.nan
-    tolled = days[days[TOLLED]]
-    return zone_days[[ZONE, "role", "hops"]].head(1).assign(
-        daily_trips_after=tolled["trip_count"].mean(),
-        daily_effect=_first_coefficient(design, ratios) * tolled["control_trips"].mean(),
-        std_error=spread * tolled["control_trips"].mean(),
-    )
+    spread = np.sqrt((len(jackknife) - 1) * np.var(jackknife))
+    trips_after, control_trips_after = trips[tolled == 1].mean(), control_trips[tolled == 1].mean()
+    return [trips_after, _first_coefficient(design, ratios) * control_trips_after, spread * control_trips_after]
 
 
 def _first_coefficient(design: np.ndarray, observed: np.ndarray) -> float:

@@ -5,7 +5,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from tollwake.columns import HOUR, ZONE
-from tollwake.functions.frames import solve_per_group
+from tollwake.functions.solvers import solve_per_group
 
 
 def profile_clusters(trips: DataFrame, clusters: int = 4, starts: int = 30, seed: int = 0) -> DataFrame:

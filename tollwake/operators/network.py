@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tollwake.columns import DROPOFF_ZONE, ROUTE, TOLLED, ZONE
-from tollwake.functions.frames import solve_per_group
+from tollwake.functions.solvers import solve_per_group
 from tollwake.functions.wallclock import trip_seconds
 from tollwake.operators.quantiles import medians
 from tollwake.operators.zones import with_toll_ends

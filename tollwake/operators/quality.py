@@ -104,7 +104,8 @@ def rule_sensitivity(raw: DataFrame, policy_start: date = POLICY_START) -> DataF
     One scan counts the rows per zone, day and broken rule; each scenario then adds up the counts it admits.
     """
     waivers = {"none": 0} | {name: bit for name, bit in RULE_BITS.items() if name not in _UNWAIVABLE_RULES}
-    admitted_by = F.when(F.col("broken") == 0, F.lit(list(waivers.values()))).otherwise(F.array("broken"))
+    broken, bits = F.col("broken"), list(waivers.values())
+    admitted_by = F.when(broken == 0, F.lit(bits)).when(broken.isin(bits), F.array(broken))
     zone_periods = (
         raw.groupBy(ZONE, day_of("pickup_datetime").alias(DAY), broken_rules().alias("broken"))
         .count()

@@ -10,7 +10,9 @@ only ever counted, before the shuffle, and a rank is read off the running total
 Either way a task sees a group's distinct values at most, never its rows.
 """
 
+import operator
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -53,11 +55,11 @@ def values_at_ranks(trips: DataFrame, keys: Sequence[str], value: Column, ranks:
 
     resolution = _ROUTE_BAND_RESOLUTION if set(ROUTE) <= set(keys) else _BAND_RESOLUTION
     banded = _values(trips, keys, value).withColumn("band", _band(F.col("value"), resolution))
-    wanted = F.array(*(rank(F.col("trip_count")) for rank in ranks.values()))
     rows_below = F.col("rows_up_to") - F.col("count")
+    holds_rank = [rank(F.col("trip_count")).between(rows_below + 1, F.col("rows_up_to")) for rank in ranks.values()]
     located = (
         _tally(banded, keys, "band")
-        .where(F.exists(wanted, lambda rank: rank.between(rows_below + 1, F.col("rows_up_to"))))
+        .where(reduce(operator.or_, holds_rank))
         .select(*keys, "band", "trip_count", rows_below.alias("rows_below"))
     )
     rows_in_band_so_far = F.sum("count").over(Window.partitionBy(*keys, "band").orderBy("value"))

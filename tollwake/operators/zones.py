@@ -1,5 +1,7 @@
 """What is known about zones: their names, the toll area and the roads between them."""
 
+import itertools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -81,26 +83,27 @@ def with_area_class(rows: DataFrame, toll_zones: DataFrame, borders: DataFrame)
     return located.select(*rows.columns, area_class.alias("area_class"))
 
 
-def with_hops_to_toll_area(rows: DataFrame, toll_zones: DataFrame, borders: DataFrame) -> DataFrame:
+def with_hops_to_toll_area(
+    rows: DataFrame, toll_zones: DataFrame, borders: DataFrame, within: int | None = None
+) -> DataFrame:
     """Add ``hops``, the fewest border crossings to the toll area: 0 inside, null if no road leads there.
 
-    A breadth-first search by joins, which goes on until a step reaches no new zone.
+    A breadth-first search by joins. It goes on until a step reaches no new zone, or for ``within`` steps.
     """
-    roads = _both_ways(borders).select("zone_id", "neighbor_zone_id").distinct()
+    roads = _both_ways(borders).drop("crossing")
     reached = toll_zones.select("zone_id", F.lit(0).alias("hops"))
-    searched = 0
-    while True:
-        for _ in range(_HOPS_PER_CHECKPOINT):
-            reached = (
-                reached.join(roads, "zone_id", "left")
-                .selectExpr("stack(2, zone_id, hops, coalesce(neighbor_zone_id, zone_id), hops + 1) AS (zone_id, hops)")
-                .groupBy("zone_id")
-                .agg(F.min("hops").alias("hops"))
-            )
-        reached = checkpointed(reached)
-        searched += _HOPS_PER_CHECKPOINT
-        if reached.where(F.col("hops") == searched).isEmpty():
-            return _with_zone_facts(rows, reached, ZONE)
+    for step in itertools.count(1) if within is None else range(1, within + 1):
+        reached = (
+            reached.join(roads, "zone_id", "left")
+            .selectExpr("stack(2, zone_id, hops, coalesce(neighbor_zone_id, zone_id), hops + 1) AS (zone_id, hops)")
+            .groupBy("zone_id")
+            .agg(F.min("hops").alias("hops"))
+        )
+        if step % _HOPS_PER_CHECKPOINT == 0:
+            reached = checkpointed(reached)
+            if reached.where(F.col("hops") == step).isEmpty():
+                break
+    return _with_zone_facts(rows, reached, ZONE)
 
 
 def _both_ways(borders: DataFrame) -> DataFrame:
