@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.support import INF, NAN, assert_same_rows, rows_of
 from tollwake.functions.frames import literal_frame
-from tollwake.operators.quantiles import discrete_medians, medians, values_at_ranks
+from tollwake.operators.quantiles import medians, values_at_ranks
 
 _CHANCE = np.random.default_rng(3)
 
@@ -19,32 +19,47 @@ GROUPS = {
     6: [-3.0, -2.0, -0.0, 0.0, 1e-300, 5.0],
     7: [1.0, INF, NAN, NAN, NAN],
     8: [-INF, 1e308, 1.5e308, INF],
+    9: [2.99, *[np.nextafter(3.0, 0)] * 100, *[3.0] * 100, 3.01],
 }
 
 
 @pytest.fixture(scope="module")
 def values(spark):
-    rows = [(zone, value) for zone, group in GROUPS.items() for value in [*group, None]] + [(9, None)]
+    rows = [(zone, value) for zone, group in GROUPS.items() for value in [*group, None]] + [(10, None)]
     return literal_frame(spark, rows, "pickup_zone_id bigint, amount double")
 
 
-@pytest.mark.parametrize("method", [medians, discrete_medians])
-def test_medians_equal_those_of_the_sorted_groups(values, method):
+def test_medians_equal_those_of_the_sorted_groups(values):
     def median(group: list[float]) -> float:
         ordered = np.sort(group)
         return float(ordered[(len(group) - 1) // 2] / 2 + ordered[len(group) // 2] / 2)
 
     expected = [(zone, len(group), median(group)) for zone, group in GROUPS.items()]
-    assert_same_rows(method(values, ["pickup_zone_id"], F.col("amount")), expected)
+    assert_same_rows(medians(values, ["pickup_zone_id"], F.col("amount")), expected)
 
 
-def test_any_rank_is_found_to_the_last_bit(values):
+@pytest.mark.parametrize("bands", [{}, {"band_width": 5, "most_bands": 16}], ids=["default", "coarse"])
+def test_any_rank_is_found_to_the_last_bit(values, bands):
     ranks = {"least": lambda _: F.lit(1), "third": lambda count: F.ceil(count / 3), "greatest": lambda count: count}
-    found = rows_of(values_at_ranks(values, ["pickup_zone_id"], F.col("amount"), ranks))
+    found = rows_of(values_at_ranks(values, ["pickup_zone_id"], F.col("amount"), ranks, **bands))
     expected = [(zone, len(group), *np.sort(group)[[0, (len(group) - 1) // 3, -1]]) for zone, group in GROUPS.items()]
     np.testing.assert_array_equal(found, expected)
 
 
+@pytest.mark.parametrize(("zones", "band_width", "passes"), [([1, 2, 3], 0.001, 1), (list(GROUPS), 0.05, 2)])
+def test_the_rows_are_read_no_more_often_than_needed(spark, values, zones, band_width, passes):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    chosen = values.where(F.col("pickup_zone_id").isin(zones))
+    medians(chosen.mapInArrow(counted, chosen.schema), ["pickup_zone_id"], F.col("amount"), band_width).collect()
+    assert rows_read.value == passes * chosen.count()
+
+
 def test_keys_of_unbounded_number_are_refused(values):
     with pytest.raises(ValueError, match="amount"):
         medians(values, ["amount"], F.col("pickup_zone_id"))

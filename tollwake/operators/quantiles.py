@@ -1,102 +1,90 @@
 """Exact medians and quantiles for groups of any size.
 
-Spark's own ``median`` and ``percentile`` gather a group's values in the memory of one task. Here rows are
-only ever counted, before the shuffle, and a rank is read off the running total of those counts:
+Spark's own ``median`` and ``percentile`` gather a group's values in the memory of one task. Here rows are only
+ever counted, before the shuffle. A pass counts each group's rows in bands of values, and the running total shows
+which band a wanted rank falls in. If that band holds a single value, the rank is settled; otherwise the next pass
+splits just that band. A task therefore orders a bounded number of bands, however large the group and however its
+values are spread.
 
-- Where few groups take few values, as zones do fares, one pass that tallies each value is enough.
-- Otherwise that tally would be nearly as large as the trips. A first pass then tallies narrow bands of values,
-  which shows the band that each wanted rank falls in, and a second pass tallies the values of just those bands.
-
-Either way a task sees a group's distinct values at most, never its rows.
+Two passes are the rule. Only a band of more than ``most_bands`` rows can need a third.
 """
 
-import operator
 from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tollwake.columns import HOUR, ROUTE
+from tollwake.functions.frames import stack
+from tollwake.sources.files import checkpointed
 
 # Gives a rank, counted from 1, for a group's number of rows.
 Rank = Callable[[Column], Column]
 
-# Bands per factor of e. Narrower ones shrink the second tally and swell the first, which routes are too many for.
-_BAND_RESOLUTION = 256
-_ROUTE_BAND_RESOLUTION = 32
-
 # Together with flags, the keys whose number of values cleaning bounds.
 _BOUNDED_KEYS = {*ROUTE, HOUR}
 
-_MIDDLE_RANKS = {"lower": lambda count: F.ceil(count / 2), "upper": lambda count: F.floor(count / 2) + 1}
-
-
-def discrete_medians(trips: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
-    """Per group, ``trip_count`` and the ``median`` of a value that comes in steps. Reads the trips once."""
-    tally = _tally(_values(trips, keys, value), keys, "value")
-    return _midpoint(_pick(tally, keys, _MIDDLE_RANKS), keys)
+# Wide enough that the first pass still combines most rows when there are as many groups as routes.
+_DEFAULT_BAND_WIDTH = 0.05
 
 
-def medians(trips: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
-    """Per group, ``trip_count`` and the ``median`` of any value. Reads the trips twice."""
-    return _midpoint(values_at_ranks(trips, keys, value, _MIDDLE_RANKS), keys)
+def medians(trips: DataFrame, keys: Sequence[str], value: Column, band_width: float = _DEFAULT_BAND_WIDTH) -> DataFrame:
+    """Per group, ``trip_count`` and the ``median``, which is the mean of the middle two for an even count."""
+    middle = {"lower": lambda count: F.ceil(count / 2), "upper": lambda count: F.floor(count / 2) + 1}
+    found = values_at_ranks(trips, keys, value, middle, band_width)
+    return found.select(*keys, "trip_count", (F.col("lower") / 2 + F.col("upper") / 2).alias("median"))
 
 
-def values_at_ranks(trips: DataFrame, keys: Sequence[str], value: Column, ranks: Mapping[str, Rank]) -> DataFrame:
+def values_at_ranks(
+    trips: DataFrame,
+    keys: Sequence[str],
+    value: Column,
+    ranks: Mapping[str, Rank],
+    band_width: float = _DEFAULT_BAND_WIDTH,
+    most_bands: int = 100_000,
+) -> DataFrame:
     """Per group, ``trip_count`` and the value at each named rank. Nulls are skipped and NaN sorts last.
 
-    The keys must be zones, the hour or flags, and not null. That bounds the located bands, at most one
-    per group and rank, which are broadcast to the second pass.
+    ``band_width`` is the relative width of the first bands, and a later pass splits a band into ``most_bands``.
+    Both affect only the speed. The keys must be zones, the hour or flags, and not null: that bounds the unsettled
+    bands, one per group and rank, which are broadcast.
     """
     types = dict(trips.dtypes)
     if unbounded := [key for key in keys if key not in _BOUNDED_KEYS and types[key] != "boolean"]:
         raise ValueError(f"Exact quantiles are grouped by zones, hours and flags only, not by {unbounded}")
 
-    resolution = _ROUTE_BAND_RESOLUTION if set(ROUTE) <= set(keys) else _BAND_RESOLUTION
-    banded = _values(trips, keys, value).withColumn("band", _band(F.col("value"), resolution))
-    rows_below = F.col("rows_up_to") - F.col("count")
-    holds_rank = [rank(F.col("trip_count")).between(rows_below + 1, F.col("rows_up_to")) for rank in ranks.values()]
-    located = (
-        _tally(banded, keys, "band")
-        .where(reduce(operator.or_, holds_rank))
-        .select(*keys, "band", "trip_count", rows_below.alias("rows_below"))
-    )
-    rows_in_band_so_far = F.sum("count").over(Window.partitionBy(*keys, "band").orderBy("value"))
-    tally = (
-        banded.join(F.broadcast(located), [*keys, "band"])
-        .groupBy(*located.columns, "value")
-        .count()
-        .withColumn("rows_up_to", F.col("rows_below") + rows_in_band_so_far)
-    )
-    return _pick(tally, keys, ranks)
-
-
-def _values(trips: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
-    return trips.select(*keys, value.cast("double").alias("value")).where("value IS NOT NULL")
-
-
-def _band(value: Column, resolution: int) -> Column:
-    """A band number that never falls as the value rises. Infinity and NaN share the highest band."""
-    log_scale = F.signum(value) * F.log1p(F.abs(value))
-    return F.floor(F.nanvl(log_scale, F.lit(float("inf"))) * resolution)
-
-
-def _tally(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
-    """Per group and value of ``column``: its ``count``, the ``rows_up_to`` it and the group's ``trip_count``."""
-    so_far = Window.partitionBy(*keys).orderBy(column).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole_group = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    totals = {"rows_up_to": F.sum("count").over(so_far), "trip_count": F.sum("count").over(whole_group)}
-    return rows.groupBy(*keys, column).count().withColumns(totals)
-
-
-def _pick(tally: DataFrame, keys: Sequence[str], ranks: Mapping[str, Rank]) -> DataFrame:
-    """The value at a rank is the least one at which the running total reaches that rank."""
-    reached = {name: F.col("rows_up_to") >= rank(F.col("trip_count")) for name, rank in ranks.items()}
-    return tally.groupBy(*keys, "trip_count").agg(
-        *(F.min(F.when(is_reached, F.col("value"))).alias(name) for name, is_reached in reached.items())
+    values = trips.select(*keys, value.cast("double").alias("value")).where("value IS NOT NULL")
+    # Infinities and NaN stay as they are, so each gets a band of its own and only finite bands are ever split.
+    first_band = F.expr(f"rint(signum(value) * log1p(abs(value)) / {band_width})")
+    split_band = F.expr(f"if(rows <= {most_bands}, value, rint({most_bands - 1} * ((value - low) / (high - low))))")
+
+    search = [*keys, "trip_count", "name"]
+    wanted = F.map_from_arrays(F.lit(list(ranks)), F.array(*(rank(F.col("trip_count")) for rank in ranks.values())))
+    bands = _tally(values, keys, first_band).withColumnRenamed("all_rows", "trip_count")
+    bands = bands.select("*", F.explode(wanted).alias("name", "rank"))
+    settled = []
+    while True:
+        holding_rank = bands.where("rank - rows_below BETWEEN 1 AND rows")
+        located = checkpointed(holding_rank.selectExpr(*search, "rank - rows_below AS rank", "rows", "low", "high"))
+        settled.append(located.where("low = high"))
+        unsettled = located.where("low != high")
+        if unsettled.isEmpty():
+            break
+        inside = values.join(F.broadcast(unsettled), list(keys)).where("value BETWEEN low AND high")
+        bands = _tally(inside, [*search, "rank"], split_band)
+
+    at_rank = (F.max(F.when(F.col("name") == name, F.col("low"))).alias(name) for name in ranks)
+    return stack(settled).groupBy(*keys, "trip_count").agg(*at_rank)
+
+
+def _tally(values: DataFrame, keys: Sequence[str], band: Column) -> DataFrame:
+    """Per group and band: its ``rows``, ``low`` and ``high``, and the group's ``rows_below`` it and ``all_rows``."""
+    ascending = Window.partitionBy(*keys).orderBy("band")
+    so_far = ascending.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole_group = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rows = F.col("rows")
+    return (
+        values.groupBy(*keys, band.alias("band"))
+        .agg(F.count("*").alias("rows"), F.min("value").alias("low"), F.max("value").alias("high"))
+        .withColumns({"rows_below": F.sum(rows).over(so_far) - rows, "all_rows": F.sum(rows).over(whole_group)})
     )
-
-
-def _midpoint(middle: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return middle.select(*keys, "trip_count", (F.col("lower") / 2 + F.col("upper") / 2).alias("median"))

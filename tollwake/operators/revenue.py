@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tollwake.columns import DAY, FEE, TOLLED, ZONE
 from tollwake.functions.measures import both_periods, is_finite, percent, sum_or_zero
-from tollwake.operators.quantiles import discrete_medians
+from tollwake.operators.quantiles import medians
 from tollwake.operators.zones import with_zone_names
 
 # The payment type of card payments, the only ones whose tips the meter records.
@@ -24,6 +24,9 @@ BILL_ITEMS = (
     FEE,
 )
 
+# Under a cent for fares of up to 200 dollars, so that a single pass settles their medians.
+_FARE_BAND_WIDTH = 0.00005
+
 # The parts of a bill whose effect on revenue is reported by name.
 _BILL_PARTS = {"fare": "fare_amount", "tip": "tip_amount", "fee": FEE}
 
@@ -37,8 +40,8 @@ def zone_economics(trips: DataFrame) -> DataFrame:
         "card_tip_pct": percent(*(F.sum(F.when(tipped, F.col(part))) for part in ("tip_amount", "fare_amount"))),
     }
     totals = trips.groupBy(ZONE, TOLLED).agg(*(value.alias(name) for name, value in measures.items()))
-    fares = discrete_medians(trips, [ZONE, TOLLED], F.col("fare_amount")).withColumnRenamed("median", "median_fare")
-    return totals.join(fares, [ZONE, TOLLED]).select(
+    fares = medians(trips, [ZONE, TOLLED], F.col("fare_amount"), _FARE_BAND_WIDTH)
+    return totals.join(fares.withColumnRenamed("median", "median_fare"), [ZONE, TOLLED]).select(
         ZONE, TOLLED, "trip_count", "revenue_per_day", "pooled_fare_per_mile", "median_fare", "card_tip_pct"
     )
 
