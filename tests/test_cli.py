@@ -40,6 +40,7 @@ def test_the_stages_run_alone_and_feed_the_dashboard(tollwake, root, source):
         "monthly_cbd_fee_summary 2",
     ]
     assert tollwake("refresh", *root, *source)[-2:] == ["silver: up to date", "gold: up to date"]
+    assert tollwake("compact", *root) == tollwake("folders", root[1] / "silver", "--unused") == []
 
     page = tollwake("dashboard", *root, "--boroughs", "Centre", "--min-baseline", 1)
     assert r"| 1 | 100 | Centre | Mint \| Quay | 1.50 | 1.00 | -33.30 |" in page

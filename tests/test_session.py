@@ -2,6 +2,7 @@
 
 import threading
 import time
+from functools import partial
 
 import pytest
 
@@ -17,10 +18,12 @@ def test_defaults_fill_gaps_but_never_override_a_setting(spark):
 
 def test_steps_overlap_and_keep_their_order(spark):
     meeting = threading.Barrier(2, timeout=30)
-    assert side_by_side(spark, [lambda: (meeting.wait(), "first")[1], lambda: (meeting.wait(), "second")[1]]) == [
-        "first",
-        "second",
-    ]
+
+    def meet(name: str) -> str:
+        meeting.wait()
+        return name
+
+    assert side_by_side(spark, [partial(meet, "first"), partial(meet, "second")]) == ["first", "second"]
 
 
 def test_a_failure_waits_for_the_other_steps(spark):

@@ -38,6 +38,7 @@ def test_missing_columns_are_null_and_unknown_ones_are_kept(spark):
 
 
 def test_every_lookup_value_survives_csv(spark, tmp_path):
+    # Made-up names, each awkward for CSV in another way.
     names = ['a, "b"', "two\nlines", "two\r\nlines", " padded ", "Île-Øst", "N/A", "NULL", "#1", "a\\", '"', "x" * 5000]
     rows = [(str(zone), name, name, None) for zone, name in enumerate(names)]
     write_lookup(frame(spark, "zone_lookup", [*rows, ("99", "", None, "")]), str(tmp_path))

@@ -9,7 +9,8 @@ from pyspark.errors import StreamingQueryException
 
 from tests import cities
 from tests.support import assert_matches_sql, assert_same_rows, publish, rows_of, stop_at, trip, write_parquet
-from tollwake.operators.cleaning import quarantine
+from tollwake.operators.cleaning import clean, quarantine
+from tollwake.plans.silver import compact
 from tollwake.queries import streams
 from tollwake.sources.dataset import TABLE_SCHEMAS, TRIP_TABLES, Dataset
 from tollwake.sources.layouts import LAYOUT_2024, LAYOUT_2025
@@ -72,6 +73,18 @@ def test_a_batch_rewrites_only_the_months_that_it_touches(live):
     assert {january, february} & set(live.table("zone_hourly_metrics").paths()) == {january}
 
 
+def test_a_stream_goes_on_after_its_silver_is_compacted(live):
+    for rows in ([trip("2025-01-10 08:00"), trip("2025-02-10 08:00")], [trip("2025-02-11 08:00")]):
+        deliver(live, rows)
+        live.catch_up("silver")
+    assert compact(live.table("silver"), months=["2025-01"]) == []
+    assert compact(live.table("silver")) == ["2025-02"]
+    assert len(live.table("silver").paths()) == 2
+
+    deliver(live, [trip("2025-02-12 08:00")])
+    assert_same_rows(live.catch_up("silver"), clean(live.data.raw_trips()))
+
+
 def test_a_backlog_is_worked_off_in_batches_and_an_alert_can_clear(live):
     deliver(live, [trip(passenger_count=None)] * 20)
     assert rows_of(live.catch_up("reject_rates"), "raw_rows", "alert") == [(20, True)]

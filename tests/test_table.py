@@ -1,5 +1,8 @@
 """A stored table changes all at once or not at all."""
 
+import shutil
+from pathlib import Path
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -35,12 +38,6 @@ def test_overwriting_replaces_all_rows_but_not_under_a_running_reader(table, row
     assert rows_of(opened_before) == [("01", 1), ("02", 2), ("03", 3)]
 
 
-def test_the_latest_of_many_versions_is_found(table, rows):
-    for version in range(2, 11):
-        table.append(rows(), {"written_as": version})
-        assert (table.manifest().version, table.manifest().notes) == (version, {"written_as": version})
-
-
 def test_an_empty_table_keeps_its_schema(table, rows):
     table.overwrite(rows())
     assert (table.read().dtypes, table.read().count()) == (rows().dtypes, 0)
@@ -74,15 +71,16 @@ def test_a_write_that_fails_in_a_task_leaves_the_table_as_it_was(table):
     assert rows_of(table.read(), "amount") == [(1,), (2,), (3,)]
 
 
-def test_abandoned_and_superseded_writes_are_listed_but_never_read(spark, table, rows, tmp_path):
+def test_a_table_is_whole_without_its_unused_paths_and_holds_nothing_more(spark, table, rows, tmp_path_factory):
+    folder = Path(table.paths()[0]).parents[1]
     with pytest.raises(Stop):
-        Table(spark, str(tmp_path), "month", stop_at(tmp_path.name)).overwrite(rows(("09", 9)))
-    assert table.read().count() == 3
-    table.overwrite(rows(("04", 4)))
-    unused = table.unused_writes()
-    assert len(unused) == 2
-    assert not any(path.startswith(tuple(unused)) for path in table.paths())
-    assert rows_of(spark.read.parquet(*table.paths())) == [(4,)]
+        Table(spark, str(folder), "month", stop_at(folder.name)).overwrite(rows(("09", 9)))
+    table.replace_partitions(rows(("02", 20)), ["02"])
+
+    unused, expired = table.unused_paths(), tmp_path_factory.mktemp("expired") / "table"
+    shutil.copytree(folder, expired, ignore=lambda parent, names: [n for n in names if f"{parent}/{n}" in unused])
+    assert rows_of(Table(spark, str(expired)).read()) == [("01", 1), ("02", 20), ("03", 3)]
+    assert spark.read.parquet(str(expired)).count() == 3
 
 
 def test_the_slower_of_two_writers_fails(spark, table, rows, tmp_path):

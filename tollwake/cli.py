@@ -8,7 +8,7 @@ from datetime import date
 
 from tollwake.operators.dashboard import DEFAULT_MIN_BASELINE
 from tollwake.operators.drift import edition_changes
-from tollwake.plans import reconciliation, report
+from tollwake.plans import reconciliation, report, silver
 from tollwake.plans.lakehouse import Lakehouse
 from tollwake.queries.catalog import all_queries
 from tollwake.session import build_session
@@ -30,7 +30,7 @@ _OPTIONS = {
     "--data": {"required": True, "help": "the folder of input tables"},
     "--output": {"help": "a new folder for the whole result as Parquet; without it, the first rows are shown"},
     "--every": {"metavar": "INTERVAL", "help": "keep running and look for new files this often, as in '5 minutes'"},
-    "--unused": {"action": "store_true", "help": "list the superseded folders instead"},
+    "--unused": {"action": "store_true", "help": "list what is superseded instead"},
     "table_path": {"help": "a stored table, such as ROOT/silver"},
     "live_table": {"choices": list(LIVE_TABLES), "help": "the table to keep current"},
     "name": {"help": "a name from the 'queries' command"},
@@ -94,7 +94,7 @@ def dashboard(args: argparse.Namespace) -> None:
 def folders(args: argparse.Namespace) -> None:
     """List the Parquet folders that make up a table, for other tools to read."""
     table = Table(build_session(), args.table_path)
-    for path in table.unused_writes() if args.unused else table.paths():
+    for path in table.unused_paths() if args.unused else table.paths():
         print(path)
 
 
@@ -107,6 +107,12 @@ def stream(args: argparse.Namespace) -> None:
         print(args.live_table, live.catch_up(args.live_table).count())
 
 
+def compact(args: argparse.Namespace) -> None:
+    """Merge the small files that a stream has appended to silver. Stop the stream first."""
+    for month in silver.compact(_lakehouse(args).silver(), args.months):
+        print("compacted", month)
+
+
 def queries(_: argparse.Namespace) -> None:
     """List the queries and what they return."""
     for name, function in all_queries().items():
@@ -137,12 +143,14 @@ _COMMANDS: dict[Callable[[argparse.Namespace], None], tuple[str, ...]] = {
     dashboard: ("--root", "--boroughs", "--min-baseline"),
     folders: ("table_path", "--unused"),
     stream: ("live_table", "--data", "--root", "--policy-start", "--every"),
+    compact: ("--root", "--months"),
     queries: (),
     query: ("name", "--data", "--output"),
 }
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the command that the arguments name."""
     parser = argparse.ArgumentParser(prog="tollwake", description="Taxi demand before and after a congestion toll.")
     commands = parser.add_subparsers(required=True, metavar="command")
     for handler, options in _COMMANDS.items():

@@ -34,10 +34,12 @@ def month_start(month: str) -> Column:
 
 
 def day_of(time: str) -> Column:
+    """The date of a time."""
     return F.expr(_day_sql(time))
 
 
 def hour_of(time: str) -> Column:
+    """The hour of a time, from 0 to 23."""
     return F.expr(f"if({time} >= {_EPOCH}, int(unix_timestamp({time}) % 86400 div 3600), hour({time}))")
 
 

@@ -42,6 +42,7 @@ class DurationModel:
 
     @classmethod
     def fit(cls, trips: DataFrame) -> "DurationModel":
+        """Learn from one pass over the trips."""
         x, y = F.col("log_miles"), F.log("trip_duration_minutes")
         speed = F.try_divide(60 * F.col("trip_distance"), "trip_duration_minutes")
         moments = {"n": F.lit(1), "x": x, "y": y, "xx": x * x, "xy": x * y}

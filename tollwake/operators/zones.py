@@ -14,6 +14,7 @@ _HOPS_PER_CHECKPOINT = 7
 
 
 def is_real_zone(zone_column: str) -> Column:
+    """Whether an id names a place, rather than a placeholder or nothing."""
     return F.col(zone_column).between(FIRST_ZONE, LAST_ZONE)
 
 

@@ -36,6 +36,7 @@ _INDEPENDENT_CHAINS = ((HOURLY, SHIFT), (FEES,))
 
 
 def gold_table(spark: SparkSession, gold_dir: str, name: str, before_publish: PublishHook | None = None) -> Table:
+    """One of the gold tables. They are small, so none is partitioned."""
     return Table(spark, f"{gold_dir}/{name}", before_publish=before_publish)
 
 
@@ -88,6 +89,7 @@ class _GoldRun:
     only_changes: bool
 
     def publish(self, chain: Collection[str]) -> dict[str, int]:
+        """Write, in order, those tables of a chain that are wanted and out of date, and count their rows."""
         row_counts = {}
         for name in chain:
             if name in self.tables and self._stale_months(name) != []:

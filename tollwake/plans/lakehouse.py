@@ -34,6 +34,7 @@ class Lakehouse:
     """Bronze, silver, quarantine and gold under ``root``.
 
     Every dataset is published all at once, so a run can be stopped anywhere and simply started again.
+    ``before_publish`` is told each dataset's path just before that, and can stop the run by raising.
     """
 
     spark: SparkSession
@@ -77,16 +78,17 @@ class Lakehouse:
 
         Repeating it with the same date finishes a stopped backfill and otherwise changes nothing.
         """
-        return self._carry_forward(
-            bronze.ingest_reissue(
-                self.spark, reissue, published_on, self.bronze_dir, before_publish=self.before_publish
-            )
+        landings = bronze.ingest_reissue(
+            self.spark, reissue, published_on, self.bronze_dir, before_publish=self.before_publish
         )
+        return self._carry_forward(landings)
 
     def ingest(self, publication: Publication, months: Sequence[str] = STUDY_MONTHS) -> list[bronze.Landing]:
+        """The first stage alone: land the lookup and the months that bronze lacks."""
         return bronze.ingest(self.spark, publication, months, self.bronze_dir, before_publish=self.before_publish)
 
     def transform(self, months: Collection[str] = STUDY_MONTHS, keep_other_months: bool = False) -> silver.RunCounts:
+        """The second stage alone: clean bronze months into silver."""
         return silver.transform(
             self.spark,
             months,
@@ -98,6 +100,7 @@ class Lakehouse:
         )
 
     def aggregate(self, tables: Collection[str] = gold.GOLD_TABLES, only_changes: bool = False) -> dict[str, int]:
+        """The third stage alone: publish gold tables from silver, and return their row counts."""
         return gold.aggregate(
             self.spark,
             self.silver_dir,
@@ -117,15 +120,19 @@ class Lakehouse:
         return read_months(self.spark, self.bronze_dir, latest_editions(self.spark, self.bronze_dir, months))
 
     def zone_lookup(self) -> DataFrame:
+        """The landed zone list, with all columns as text."""
         return read_lookup(self.spark, self.bronze_dir)
 
     def silver(self) -> Table:
+        """The table of clean trips."""
         return silver.silver_table(self.spark, self.silver_dir, self.before_publish)
 
     def quarantine(self) -> Table:
+        """The table of rejected rows, as of the last ``quarantine_rejects``."""
         return Table(self.spark, self.quarantine_dir, before_publish=self.before_publish)
 
     def gold(self, name: str) -> Table:
+        """A gold table by its name."""
         return gold.gold_table(self.spark, self.gold_dir, name, self.before_publish)
 
     def _carry_forward(self, landings: list[bronze.Landing]) -> RunReport:

@@ -30,6 +30,7 @@ def as_markdown(views: Mapping[str, DataFrame]) -> str:
 
 
 def markdown_table(columns: Sequence[str], rows: Sequence[Sequence]) -> str:
+    """Rows under a header, with amounts to two decimals and nulls left blank."""
     return "\n".join(f"| {' | '.join(map(_cell, row))} |" for row in (columns, ["---"] * len(columns), *rows))
 
 

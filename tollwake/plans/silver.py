@@ -4,6 +4,7 @@ The job is one scan and no shuffle. Its row counts are observed during the write
 """
 
 import logging
+from collections import Counter
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from datetime import date
@@ -15,7 +16,7 @@ from tollwake.columns import MONTH
 from tollwake.operators.cleaning import clean
 from tollwake.settings import POLICY_START
 from tollwake.sources.month_files import FIRST_EDITION, latest_editions, read_months, source_months
-from tollwake.sources.table import Manifest, PublishHook, Table
+from tollwake.sources.table import Manifest, PublishHook, Table, partition_value
 
 log = logging.getLogger(__name__)
 
@@ -41,6 +42,7 @@ class RunCounts:
 
 
 def silver_table(spark: SparkSession, silver_dir: str, before_publish: PublishHook | None = None) -> Table:
+    """The table of clean trips, partitioned by month."""
     return Table(spark, silver_dir, MONTH, before_publish)
 
 
@@ -118,6 +120,18 @@ def replace_reissued_months(reissued: DataFrame, silver: Table, policy_start: da
     return months
 
 
+def compact(silver: Table, months: Collection[str] | None = None) -> list[str]:
+    """Rewrite those of ``months``, by default of all, that were appended in several pieces, and return them.
+
+    The scan packs small files into full tasks, so this needs no shuffle.
+    """
+    pieces = Counter(map(partition_value, silver.paths()))
+    scattered = sorted(month for month, count in pieces.items() if count > 1 and (months is None or month in months))
+    if scattered:
+        silver.replace_partitions(silver.read().where(F.col(MONTH).isin(scattered)), scattered)
+    return scattered
+
+
 class _CountedTrips:
     """Clean trips whose write also counts the rows on either side of the rules."""
 
@@ -127,6 +141,7 @@ class _CountedTrips:
         self.trips = clean(raw.observe(self._read, rows), policy_start).observe(self._kept, rows)
 
     def report(self) -> RunCounts:
+        """Log and return the counts. This waits until ``trips`` has been written."""
         counts = RunCounts(self._read.get["rows"], self._kept.get["rows"])
         log.info("Silver: %s", counts)
         return counts

@@ -25,6 +25,8 @@ _START_SETTINGS = {
 
 _SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
+    # Silver is a third smaller than with the default codec, and written as fast.
+    "spark.sql.parquet.compression.codec": "zstd",
     # A task meets few months, so one open file per month spares the sort before a partitioned write.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
     # Sketches are kept per zone and period or per day; that many fit in a task's hash table.

@@ -51,6 +51,7 @@ class Folder:
             stream.close()
 
     def write_text(self, name: str, text: str) -> None:
+        """Create a small file, which must not exist yet."""
         stream = self._fs.create(self._locate(name), False)
         try:
             stream.write(text.encode())

@@ -42,6 +42,7 @@ class MonthFiles:
     months: tuple[str, ...]
 
     def only(self, wanted: Collection[str]) -> "MonthFiles":
+        """The files of just the wanted months."""
         months = tuple(month for month in self.months if month in wanted)
         return replace(self, rows=self.rows.where(self.month_of_row.isin(*months)), months=months)
 
@@ -65,6 +66,7 @@ class Publication:
 
     @property
     def months(self) -> list[str]:
+        """All months on offer, earliest first."""
         return sorted(month for layout in self.layouts for month in layout.months)
 
     def raw_trips(self) -> DataFrame:
@@ -98,6 +100,7 @@ def edition_folder(path: str, edition: str) -> str:
 
 
 def month_path(path: str, month: str) -> str:
+    """Where a month is stored in the folder at ``path``."""
     return f"{str(path).rstrip('/')}/{_file_name(month)}"
 
 

@@ -13,7 +13,6 @@ has one writer at a time.
 
 import json
 import uuid
-from bisect import bisect_left
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field
 from urllib.parse import unquote
@@ -62,11 +61,12 @@ class Table:
 
     def manifest(self) -> Manifest:
         """The latest published state; version 0 if there is none."""
-        version = self._latest_version()
+        version = max(self._versions(), default=0)
         return Manifest(**json.loads(self._folder.read_text(_manifest_name(version)))) if version else Manifest()
 
     def exists(self) -> bool:
-        return self._folder.has(_manifest_name(1))
+        """Whether any state has been published, even an empty one."""
+        return bool(self._versions())
 
     def read(self, manifest: Manifest | None = None) -> DataFrame:
         """The rows of the latest or the given state, as one scan that prunes partitions."""
@@ -98,22 +98,21 @@ class Table:
         """The folders of plain Parquet files that make up the table now, for readers outside this library."""
         return [self._folder / name for name in self._published(self.manifest()).folders]
 
-    def unused_writes(self) -> list[str]:
-        """Paths of superseded and abandoned writes, for a retention policy to expire while no job is running."""
-        in_use = {name.partition("/")[0] for name in self.manifest().folders}
-        writes = (name for name in self._folder.names() if name.startswith("write="))
-        return [self._folder / name for name in writes if name not in in_use]
+    def unused_paths(self) -> list[str]:
+        """What is superseded or was abandoned, for a retention policy to expire while no job is running."""
+        current = self._published(self.manifest())
+        in_use = set(current.folders)
+        writes_in_use = {name.partition("/")[0] for name in in_use}
+        unused = [_manifest_name(version) for version in self._versions() if version < current.version]
+        unused += [name for name in self._folder.names() if name.startswith("write=") and name not in writes_in_use]
+        unused += [name for write in writes_in_use for name in self._partitions(write) if name not in in_use]
+        return [self._folder / name for name in sorted(unused)]
 
-    def _latest_version(self) -> int:
-        """Versions have no gaps, so a few probes find the last of the many thousands that a stream publishes."""
+    def _versions(self) -> list[int]:
+        return [int(name.removesuffix(".json")) for name in self._folder.names(_MANIFESTS) if name.endswith(".json")]
 
-        def is_unwritten(version: int) -> bool:
-            return not self._folder.has(_manifest_name(version))
-
-        unwritten = 1
-        while not is_unwritten(unwritten):
-            unwritten *= 2
-        return bisect_left(range(unwritten), True, lo=unwritten // 2 + 1, key=is_unwritten) - 1
+    def _partitions(self, write: str) -> list[str]:
+        return [f"{write}/{name}" for name in self._folder.names(write) if "=" in name]
 
     def _published(self, manifest: Manifest) -> Manifest:
         if not manifest.version:
@@ -135,7 +134,7 @@ class Table:
             rows.write.parquet(self._folder / target)
             return [target]
         rows.write.partitionBy(self.partition_by).parquet(self._folder / target)
-        return [f"{target}/{name}" for name in self._folder.names(target) if name.startswith(f"{self.partition_by}=")]
+        return self._partitions(target)
 
     def _publish(self, current: Manifest, rows: DataFrame, folders: list[str], notes: dict) -> None:
         if self._before_publish:

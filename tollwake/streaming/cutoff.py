@@ -34,6 +34,7 @@ class CutoffTables:
 
     @classmethod
     def under(cls, spark: SparkSession, path: str, before_publish: PublishHook | None = None) -> "CutoffTables":
+        """The three tables as subfolders of ``path``."""
         return cls(
             Table(spark, f"{path}/final_hours", before_publish=before_publish),
             Table(spark, f"{path}/late_trips", MONTH, before_publish),

@@ -37,6 +37,7 @@ class LiveLakehouse:
     before_publish: PublishHook | None = None
 
     def table(self, name: str) -> Table:
+        """A live table, or a job's further output such as 'quarantine' or 'late_trips'."""
         return Table(self.data.spark, f"{self.root}/{name}", LIVE_TABLES.get(name), self.before_publish)
 
     def catch_up(self, name: str) -> DataFrame:
