@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tollwake.columns import DAY, HOUR, TOLLED, ZONE
-from tollwake.functions.frames import whole_summary
 from tollwake.operators.metrics import daily_counts_from_hourly, with_empty_days
 from tollwake.sources.files import checkpointed
 
@@ -71,52 +70,44 @@ def _daily_levels(history: DataFrame) -> DataFrame:
 
 def _weekly_shares(history: DataFrame) -> DataFrame:
     """Per zone, the ``share`` of a week's pickups expected in each of the 168 hours."""
-    by_slot = history.withColumn("slot", 24 * F.weekday(DAY) + F.col(HOUR))
-    zone_weeks = (
-        by_slot.groupBy(ZONE, "slot")
-        .agg(F.sum("trip_count").alias("trips"))
-        .groupBy(ZONE)
-        .agg(F.map_from_entries(F.collect_list(F.struct("slot", "trips"))).alias("week"), F.sum("trips").alias("total"))
-        .withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(167))))
-        .select(ZONE, "slot", "total", F.zeroifnull(F.try_element_at("week", "slot")).alias("seen"))
-    )
     day_type = Window.partitionBy(ZONE, F.col("weekday") >= 5, HOUR)
     expected = F.col("total") * F.col("city_share")
     pattern = _shrunk_ratio(F.sum("seen").over(day_type), F.sum(expected).over(day_type), _DAY_TYPE_PRIOR_TRIPS)
     detail = _shrunk_ratio(F.col("seen"), expected * F.col("pattern"), _WEEKDAY_PRIOR_TRIPS)
     return (
-        zone_weeks.join(F.broadcast(_city_week(history)), "slot")
+        _with_city_week(_zone_weeks(history), history)
         .withColumn("pattern", pattern)
         .withColumn("rate", F.col("city_rate") * F.col("pattern") * detail)
         .select(ZONE, "weekday", HOUR, (F.col("rate") / F.sum("rate").over(Window.partitionBy(ZONE))).alias("share"))
     )
 
 
-def _city_week(history: DataFrame) -> DataFrame:
-    """The 168 hours of the week, with their share of all pickups seen and their pickups per date.
+def _zone_weeks(history: DataFrame) -> DataFrame:
+    """For every zone and all 168 hours of the week: the pickups ``seen`` then, and the zone's ``total``."""
+    return (
+        history.groupBy(ZONE, (24 * F.weekday(DAY) + F.col(HOUR)).alias("slot"))
+        .agg(F.sum("trip_count").alias("trips"))
+        .groupBy(ZONE)
+        .agg(F.map_from_entries(F.collect_list(F.struct("slot", "trips"))).alias("week"), F.sum("trips").alias("total"))
+        .withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(167))))
+        .withColumn("seen", F.zeroifnull(F.try_element_at("week", "slot")))
+        .selectExpr(ZONE, "int(slot div 24) AS weekday", f"slot % 24 AS {HOUR}", "seen", "total")
+    )
+
+
+def _with_city_week(zone_weeks: DataFrame, history: DataFrame) -> DataFrame:
+    """Add each hour's ``city_share`` of all pickups seen, and its ``city_rate`` of pickups per date.
 
     The two differ where the history holds more of one weekday than of another. A weekday that it lacks
     altogether takes the mean rate of the others.
     """
-    seen = (
-        history.groupBy(DAY)
-        .agg(F.array(*(F.sum(F.expr(f"if({HOUR} = {hour}, trip_count, 0)")) for hour in range(24))).alias("hours"))
-        .select(F.weekday(DAY).alias("weekday"), F.posexplode("hours").alias(HOUR, "trips"))
-    )
-    every_hour = history.sparkSession.range(168, numPartitions=1).selectExpr(
-        "int(id div 24) AS weekday", f"int(id % 24) AS {HOUR}"
-    )
+    weekdays = history.groupBy(F.weekday(DAY).alias("weekday")).agg(F.count_distinct(DAY).alias("dates"))
+    all_zones, all_weekdays = Window.partitionBy("weekday", HOUR), Window.partitionBy(HOUR)
+    city_trips, city_total = F.sum("seen").over(all_zones), F.sum("total").over(all_zones)
     return (
-        every_hour.unionByName(seen, allowMissingColumns=True)
-        .groupBy("weekday", HOUR)
-        .agg(F.sum("trips").alias("trips"), F.avg("trips").alias("rate"))
-        .select(
-            "weekday",
-            HOUR,
-            (24 * F.col("weekday") + F.col(HOUR)).alias("slot"),
-            F.zeroifnull(F.col("trips") / F.sum("trips").over(whole_summary())).alias("city_share"),
-            F.coalesce("rate", F.avg("rate").over(Window.partitionBy(HOUR))).alias("city_rate"),
-        )
+        zone_weeks.join(F.broadcast(weekdays), "weekday", "left")
+        .withColumns({"city_share": city_trips / city_total, "city_rate": city_trips / F.col("dates")})
+        .withColumn("city_rate", F.coalesce("city_rate", F.avg("city_rate").over(all_weekdays)))
     )
 
 

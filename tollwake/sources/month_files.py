@@ -107,7 +107,7 @@ def month_path(path: str, month: str) -> str:
 def month_in_path(file_uri: Column) -> Column:
     """The month that a data file belongs to. The name is escaped once by us and once more as a URI."""
     name = F.substring_index(F.substring_index(file_uri, f"/{_PREFIX}", -1), _SUFFIX, 1)
-    return F.url_decode(F.url_decode(name))
+    return F.when(name.contains("%"), F.url_decode(F.url_decode(name))).otherwise(name)
 
 
 def stored_months(spark: SparkSession, path: str) -> list[str]:
