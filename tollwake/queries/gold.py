@@ -22,6 +22,7 @@ from tollwake.sources.dataset import Dataset
 from tollwake.sources.table import Table
 from tollwake.sources.zone_lookup import write_lookup
 
+# The three gold tables, as SQL that can follow ``TRIPS``.
 HOURLY_TABLE = """
 hourly AS (
     SELECT pickup_zone_id, pickup_date, pickup_hour, pickup_year_month, is_post_congestion_pricing,

@@ -61,6 +61,7 @@ def _built_lakehouse(spark: SparkSession, data_dir: str) -> Lakehouse | None:
     return lake if lake.silver().exists() else None
 
 
+# The raw rows as first published, and with every reissued month replaced.
 FIRST_EDITIONS = "FROM trips_2024 UNION ALL BY NAME FROM trips_2025"
 
 LATEST_EDITIONS = f"""
@@ -81,7 +82,12 @@ def unified_sql(published: str) -> str:
 
 
 def trips_sql(published: str = FIRST_EDITIONS) -> str:
-    """The start of a statement that can use ``raw``, ``verdicts``, ``silver``, ``trips``, ``daily`` and ``means``."""
+    """The start of a statement, which defines these tables for the rest of it.
+
+    ``raw`` holds the unified rows and ``verdicts`` adds the list of ``broken`` rules. ``trips`` are the clean rows
+    with their derived columns, and ``silver`` the same under silver's schema. ``daily`` counts ``n`` pickups per
+    zone and day, and ``means`` has each zone's mean of them before (``b``) and after (``a``) the toll.
+    """
     return f"""
 WITH RECURSIVE raw AS ({unified_sql(published)}),
 verdicts AS (
@@ -117,6 +123,7 @@ TRIPS = trips_sql()
 
 CLEAN_TRIPS_SQL = f"{TRIPS} FROM silver"
 
+# The zone list with an integer key.
 ZONE_NAMES = """
 names AS (
     SELECT CASE WHEN regexp_full_match(trim(LocationID, ' '), '[+-]?[0-9]+')
@@ -124,6 +131,7 @@ names AS (
         LocationID AS location_id, Borough AS borough, Zone AS zone_name, service_zone
     FROM zone_lookup)"""
 
+# The daily counts with a zero for every day on which a zone in use was empty.
 ZONE_DAY_GRID = """
 grid AS (
     SELECT pickup_zone_id, pickup_date, tolled, coalesce(n, 0) AS n
@@ -131,6 +139,7 @@ grid AS (
           FROM (SELECT DISTINCT pickup_date, tolled FROM daily))
     LEFT JOIN daily USING (pickup_zone_id, pickup_date, tolled))"""
 
+# The clean trips, with whether each end lies in the toll area.
 LOCATED_TRIPS = """
 located AS (
     SELECT *, pickup_zone_id IN (SELECT zone_id FROM toll_zones) AS starts_inside,
