@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import INF, NAN, assert_same_rows, rows_of
+from tollwake.functions import frames
 from tollwake.functions.frames import literal_frame
 from tollwake.operators.quantiles import medians, values_at_ranks
 
@@ -29,7 +30,10 @@ def values(spark):
     return literal_frame(spark, rows, "pickup_zone_id bigint, amount double")
 
 
-def test_medians_equal_those_of_the_sorted_groups(values):
+@pytest.mark.parametrize("broadcast_rows", [frames.MOST_BROADCAST_ROWS, 0], ids=["broadcast", "shuffled"])
+def test_medians_equal_those_of_the_sorted_groups(values, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(frames, "MOST_BROADCAST_ROWS", broadcast_rows)
+
     def median(group: list[float]) -> float:
         ordered = np.sort(group)
         return float(ordered[(len(group) - 1) // 2] / 2 + ordered[len(group) // 2] / 2)
@@ -58,8 +62,3 @@ def test_the_rows_are_read_no_more_often_than_needed(spark, values, zones, band_
     chosen = values.where(F.col("pickup_zone_id").isin(zones))
     medians(chosen.mapInArrow(counted, chosen.schema), ["pickup_zone_id"], F.col("amount"), band_width).collect()
     assert rows_read.value == passes * chosen.count()
-
-
-def test_keys_of_unbounded_number_are_refused(values):
-    with pytest.raises(ValueError, match="amount"):
-        medians(values, ["amount"], F.col("pickup_zone_id"))

@@ -7,10 +7,12 @@ from contextlib import redirect_stdout
 import pytest
 
 from tests.support import assert_same_rows, frame, silver_frame, trip
+from tollwake.functions.frames import broadcast_if_small
 from tollwake.models.duration import DurationModel
 from tollwake.operators import audits, demand, fees, metrics, network, revenue, series, summaries, toll_area, zones
 from tollwake.plans.silver import replace_all, silver_table
 from tollwake.queries.shared import clean_trips
+from tollwake.settings import ROUTE_COUNT
 from tollwake.sources.dataset import Dataset
 
 ROW_BY_ROW = ("FileScan", "Filter", "Project", "BroadcastHashJoin")
@@ -97,6 +99,12 @@ def test_scoring_durations_shuffles_nothing(silver):
     assert not re.search(r"\bExchange", plan_of(DurationModel.fit(silver).predict(silver)))
 
 
+@pytest.mark.parametrize(("most_rows", "join"), [(ROUTE_COUNT, "BroadcastHashJoin"), (10**9, "SortMergeJoin")])
+def test_only_a_side_of_few_enough_rows_is_broadcast(spark, most_rows, join):
+    side = spark.range(10**10).where(f"id < {most_rows}")
+    assert join in plan_of(spark.range(10**10).join(broadcast_if_small(side, most_rows), "id"))
+
+
 def test_a_bloated_zone_table_multiplies_no_trip(spark):
     toll_zones = frame(spark, "toll_zones", [(zone, "full") for zone in range(100, 5000)] * 2)
     flagged = zones.with_toll_ends(silver_frame(spark, [trip(origin=1, to=100)]), toll_zones)

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# Rows of a few numbers each: a hash table of about 100 MB on every executor.
+MOST_BROADCAST_ROWS = 1_000_000
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, repeats included, matched by column name and widened where types differ."""
@@ -27,6 +30,14 @@ def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def broadcast_if_small(side: DataFrame, most_rows: int) -> DataFrame:
+    """Broadcast a join side that is known to have at most ``most_rows`` rows, if that is few enough.
+
+    Beyond that the join shuffles, and adaptive execution splits its hot keys.
+    """
+    return F.broadcast(side) if most_rows <= MOST_BROADCAST_ROWS else side
+
+
 def whole_summary() -> WindowSpec:
     """A window over all rows. It runs in one task, so it is only for one row per zone, day or month."""
     return Window.partitionBy()

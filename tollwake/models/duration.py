@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tollwake.columns import DAY, DROPOFF_ZONE, HOUR, ROUTE, ZONE
+from tollwake.functions.frames import broadcast_if_small
 from tollwake.functions.wallclock import is_weekend
+from tollwake.settings import ROUTE_COUNT
 from tollwake.sources.files import checkpointed
 
 # Distances are held within these miles, and only trips within these speeds teach the model: the others
@@ -57,8 +59,9 @@ class DurationModel:
         effects = {}
         for name, (keys, prior_trips) in _EFFECTS.items():
             shrunk_mean = F.sum("left_over") / (F.sum("n") + prior_trips)
-            effects[name] = checkpointed(cells.groupBy(*keys).agg(shrunk_mean.alias(name)))
-            cells = cells.join(F.broadcast(effects[name]), list(keys))
+            effect = checkpointed(cells.groupBy(*keys).agg(shrunk_mean.alias(name)))
+            effects[name] = broadcast_if_small(effect, ROUTE_COUNT)
+            cells = cells.join(effects[name], list(keys))
             cells = cells.withColumn("left_over", F.col("left_over") - F.col("n") * F.col(name))
         return cls(intercept, slope, effects)
 
@@ -67,7 +70,7 @@ class DurationModel:
         scored = _with_features(trips)
         log_minutes = self.intercept + self.slope * F.col("log_miles")
         for name, effect in self.effects.items():
-            scored = scored.join(F.broadcast(effect), effect.columns[:-1], "left")
+            scored = scored.join(effect, effect.columns[:-1], "left")
             log_minutes += F.zeroifnull(name)
         return scored.select(*trips.columns, F.exp(log_minutes).alias("predicted_minutes"))
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tollwake.columns import DAY, HOUR, TOLLED, ZONE
+from tollwake.functions.frames import broadcast_if_small
 from tollwake.operators.metrics import daily_counts_from_hourly, with_empty_days
 from tollwake.sources.files import checkpointed
 
@@ -105,7 +106,7 @@ def _with_city_week(zone_weeks: DataFrame, history: DataFrame) -> DataFrame:
     all_zones, all_weekdays = Window.partitionBy("weekday", HOUR), Window.partitionBy(HOUR)
     city_trips, city_total = F.sum("seen").over(all_zones), F.sum("total").over(all_zones)
     return (
-        zone_weeks.join(F.broadcast(weekdays), "weekday", "left")
+        zone_weeks.join(broadcast_if_small(weekdays, most_rows=7), "weekday", "left")
         .withColumns({"city_share": city_trips / city_total, "city_rate": city_trips / F.col("dates")})
         .withColumn("city_rate", F.coalesce("city_rate", F.avg("city_rate").over(all_weekdays)))
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tollwake.columns import DAY, MONTH, RIDE, ROUTE, TOLLED, ZONE
+from tollwake.functions.frames import broadcast_if_small
 from tollwake.functions.measures import (
     both_periods,
     fare_per_mile,
@@ -17,7 +18,7 @@ from tollwake.functions.measures import (
 from tollwake.functions.wallclock import day_of, year_month
 from tollwake.operators.cleaning import passes_rules
 from tollwake.operators.quantiles import values_at_ranks
-from tollwake.settings import POLICY_START
+from tollwake.settings import POLICY_START, ROUTE_COUNT
 
 
 def repeated_rides(trips: DataFrame) -> DataFrame:
@@ -98,8 +99,7 @@ def _fares_with_refunds(raw: DataFrame) -> DataFrame:
 def fare_outliers(trips: DataFrame, fence: float = 3, min_route_trips: int = 8) -> DataFrame:
     """Trips whose fare per mile lies more than ``fence`` interquartile ranges outside their route's quartiles.
 
-    The quartiles are exact. There is one row of them per pair of real zones at most, so they are
-    broadcast and the trips are never shuffled.
+    The quartiles are exact, and they come to the trips, which are never shuffled.
     """
     rate, q1, q3 = F.col("fare_per_mile"), F.col("q1"), F.col("q3")
     priced = trips.select(*ROUTE, "pickup_datetime", "fare_amount", "trip_distance")
@@ -107,5 +107,5 @@ def fare_outliers(trips: DataFrame, fence: float = 3, min_route_trips: int = 8)
     ranks = {"q1": lambda count: F.ceil(count / 4), "q3": lambda count: F.ceil(3 * count / 4)}
     quartiles = values_at_ranks(priced, ROUTE, rate, ranks).where(F.col("trip_count") >= min_route_trips)
     margin = fence * (q3 - q1)
-    compared = priced.join(F.broadcast(quartiles.drop("trip_count")), list(ROUTE))
+    compared = priced.join(broadcast_if_small(quartiles.drop("trip_count"), ROUTE_COUNT), list(ROUTE))
     return compared.where((rate > q3 + margin) | (rate < q1 - margin))

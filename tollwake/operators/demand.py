@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tollwake.columns import DAY, HOUR, MONTH, ROUTE, TOLLED, ZONE
+from tollwake.functions.frames import broadcast_if_small
 from tollwake.functions.measures import both_periods, mean_or_zero, percent, percent_change, sum_or_zero
 from tollwake.functions.wallclock import trip_seconds
 from tollwake.operators.metrics import daily_counts_from_hourly, with_empty_days
@@ -56,7 +57,7 @@ def route_shift(trips: DataFrame) -> DataFrame:
     counts = ["trips_before", "trips_after", "daily_before", "daily_after"]
     return (
         medians(trips, [*ROUTE, TOLLED], trip_seconds())
-        .join(F.broadcast(period_days), TOLLED)
+        .join(broadcast_if_small(period_days, most_rows=2), TOLLED)
         .withColumn("daily", F.col("trip_count") / F.col("days"))
         .groupBy(*ROUTE)
         .agg(

@@ -1,7 +1,7 @@
 """The city as a network whose nodes are zones and whose links are the trips between them.
 
 All work that grows with the trips is the aggregation to routes. What remains is a matrix of at most
-``LAST_ZONE`` squared cells per period, whatever the volume. Iterating over that with joins would start
+``ROUTE_COUNT`` cells per period, whatever the volume. Iterating over that with joins would start
 hundreds of near-empty stages, so each matrix is solved in an executor task instead.
 """
 

@@ -14,16 +14,12 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tollwake.columns import HOUR, ROUTE
-from tollwake.functions.frames import stack
+from tollwake.functions.frames import broadcast_if_small, stack
 from tollwake.sources.files import checkpointed
 
 # Gives a rank, counted from 1, for a group's number of rows.
 Rank = Callable[[Column], Column]
 
-# Together with flags, the keys whose number of values cleaning bounds.
-_BOUNDED_KEYS = {*ROUTE, HOUR}
-
 # Wide enough that the first pass still combines most rows when there are as many groups as routes.
 _DEFAULT_BAND_WIDTH = 0.05
 
@@ -46,13 +42,8 @@ def values_at_ranks(
     """Per group, ``trip_count`` and the value at each named rank. Nulls are skipped and NaN sorts last.
 
     ``band_width`` is the relative width of the first bands, and a later pass splits a band into ``most_bands``.
-    Both affect only the speed. The keys must be zones, the hour or flags, and not null: that bounds the unsettled
-    bands, one per group and rank, which are broadcast.
+    Both affect only the speed. The keys must not be null.
     """
-    types = dict(trips.dtypes)
-    if unbounded := [key for key in keys if key not in _BOUNDED_KEYS and types[key] != "boolean"]:
-        raise ValueError(f"Exact quantiles are grouped by zones, hours and flags only, not by {unbounded}")
-
     values = trips.select(*keys, value.cast("double").alias("value")).where("value IS NOT NULL")
     # Infinities and NaN stay as they are, so each gets a band of its own and only finite bands are ever split.
     first_band = F.expr(f"rint(signum(value) * log1p(abs(value)) / {band_width})")
@@ -68,9 +59,9 @@ def values_at_ranks(
         located = checkpointed(holding_rank.selectExpr(*search, "rank - rows_below AS rank", "rows", "low", "high"))
         settled.append(located.where("low = high"))
         unsettled = located.where("low != high")
-        if unsettled.isEmpty():
+        if not (still_open := unsettled.count()):
             break
-        inside = values.join(F.broadcast(unsettled), list(keys)).where("value BETWEEN low AND high")
+        inside = values.join(broadcast_if_small(unsettled, still_open), list(keys)).where("value BETWEEN low AND high")
         bands = _tally(inside, [*search, "rank"], split_band)
 
     at_rank = (F.max(F.when(F.col("name") == name, F.col("low"))).alias(name) for name in ranks)

@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tollwake.columns import DAY, DROPOFF_ZONE, ROUTE, TOLLED, ZONE
+from tollwake.functions.frames import broadcast_if_small
 from tollwake.functions.measures import fare_per_mile
 from tollwake.functions.wallclock import trip_seconds, year_month
-from tollwake.settings import LAST_ZONE
+from tollwake.settings import LAST_ZONE, ZONE_COUNT
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -112,7 +113,7 @@ def stratified_sample(trips: DataFrame, size: int = 50, seed: int = 0) -> DataFr
         )
     )
     return (
-        lots.join(F.broadcast(strata), stratum)
+        lots.join(broadcast_if_small(strata, 2 * ZONE_COUNT), stratum)
         .where(power <= F.col("highest_power"))
         .withColumn("draw_no", F.row_number().over(Window.partitionBy(*stratum).orderBy("lot")))
         .where(F.col("draw_no") <= size)

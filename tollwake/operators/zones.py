@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tollwake.columns import DROPOFF_ZONE, ZONE
-from tollwake.settings import FIRST_ZONE, LAST_ZONE, PLACEHOLDER_ZONES
+from tollwake.functions.frames import broadcast_if_small
+from tollwake.settings import FIRST_ZONE, LAST_ZONE, PLACEHOLDER_ZONES, ZONE_COUNT
 from tollwake.sources.files import checkpointed
 
 # Crossings searched between two checkpoints. More make a longer plan, fewer make more jobs.
@@ -116,7 +117,8 @@ def _both_ways(borders: DataFrame) -> DataFrame:
 def _with_zone_facts(rows: DataFrame, facts: DataFrame, zone_column: str) -> DataFrame:
     """Left-join a table keyed by ``zone_id`` to rows whose zones are real, without shuffling those rows.
 
-    One row per real zone is kept, so the broadcast holds at most ``LAST_ZONE`` rows whatever comes in.
+    One row per real zone is kept, so whatever comes in, the broadcast is bounded and no row is multiplied.
     """
     per_zone = facts.where(is_real_zone("zone_id")).dropDuplicates(["zone_id"])
-    return rows.join(F.broadcast(per_zone.withColumnRenamed("zone_id", zone_column)), zone_column, "left")
+    keyed = per_zone.withColumnRenamed("zone_id", zone_column)
+    return rows.join(broadcast_if_small(keyed, ZONE_COUNT), zone_column, "left")

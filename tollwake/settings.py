@@ -9,7 +9,10 @@ POLICY_START = date(2025, 1, 5)
 STUDY_MONTHS = ("2024-10", "2024-11", "2024-12", "2025-01", "2025-02", "2025-03")
 
 # Real zones are numbered without gaps; the placeholders mean "unknown" and "out of town".
-# Cleaning enforces this range, so it also bounds every per-zone and per-route table.
 FIRST_ZONE = 1
 LAST_ZONE = 263
 PLACEHOLDER_ZONES = (264, 265)
+
+# Cleaning enforces that range, so these bound every table with a row per zone or per route.
+ZONE_COUNT = LAST_ZONE - FIRST_ZONE + 1
+ROUTE_COUNT = ZONE_COUNT**2

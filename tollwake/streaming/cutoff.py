@@ -1,12 +1,13 @@
 """Zone hours that are published once and never revised, with late trips set aside for backfill.
 
 Spark's watermark would drop late rows without a trace, so this job keeps a cutoff of its own: the latest
-clean pickup seen, less an allowance. A corrupt time can't advance it, because cleaning ties each pickup to
-its file's month. Every clean trip ends up in exactly one of a final hour, an open hour and the late table.
+clean pickup seen, less an allowance. Cleaning ties each pickup to its file's month, so a corrupt clock can't push
+the cutoff beyond that month. Every clean trip ends up in exactly one of a final hour, an open hour and the late table.
 """
 
 from dataclasses import dataclass
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from tollwake.functions.frames import stack
 from tollwake.functions.measures import sum_or_zero
 from tollwake.functions.wallclock import epoch_seconds
 from tollwake.operators.cleaning import clean
+from tollwake.session import side_by_side
 from tollwake.settings import POLICY_START
 from tollwake.sources.table import PublishHook, Table
 from tollwake.streaming.sinks import append_once, batch_note, batch_writer, cached, has_batch
@@ -68,8 +70,11 @@ def final_zone_hours(
             # The hour of the latest pickup is never closed, so this can't move backwards.
             latest_pickup = hours.agg(F.max("latest_pickup")).first()[0]
             closes_now = _is_closed(latest_pickup, allowance)
-            append_once(tables.late_trips, trips.where(is_late), batch_no)
-            append_once(tables.final_hours, hours.where(closes_now).drop("latest_pickup"), batch_no)
+            outputs = [
+                partial(append_once, tables.late_trips, trips.where(is_late), batch_no),
+                partial(append_once, tables.final_hours, hours.where(closes_now).drop("latest_pickup"), batch_no),
+            ]
+            side_by_side(trips.sparkSession, outputs)
             # The state goes last, so that a repeated batch decides with the same cutoff as its first attempt.
             tables.open_hours.overwrite(hours.where(~closes_now), {**note, "latest_pickup": latest_pickup})
 
