@@ -114,6 +114,16 @@ def test_a_planted_effect_is_told_from_season_and_spillover(spark):
     assert ((effects.ci_low[:20] <= true_effects) & (true_effects <= effects.ci_high[:20])).sum() >= 17
 
 
+def test_pure_noise_is_significant_as_rarely_as_the_confidence_says_even_in_a_short_study(spark):
+    chance, eight_weeks_from = np.random.default_rng(0), date(2024, 12, 8)
+    context = frame(spark, "toll_zones", []), frame(spark, "zone_borders", []), made_up_weather(spark)
+    false_alarms = []
+    for _ in range(4):
+        daily = daily_frame(spark, eight_weeks_from, {zone: chance.poisson(30, 56) for zone in range(1, 251)})
+        false_alarms += list(indexed(causal.toll_effects(daily, *context)).significant)
+    assert np.mean(false_alarms) == pytest.approx(0.05, abs=0.02)
+
+
 def test_without_control_zones_no_effect_is_claimed(spark):
     daily, toll_zones = daily_frame(spark, FIRST_DAY, {1: [9] * 182}), frame(spark, "toll_zones", [(1, "full")])
     effects = causal.toll_effects(daily, toll_zones, frame(spark, "zone_borders", []), made_up_weather(spark))

@@ -89,6 +89,14 @@ def test_ingest_lands_nothing_if_a_month_is_unpublished(lake, publication):
     assert not Path(lake.root).exists()
 
 
+def test_a_broken_file_does_not_stop_the_ingest_of_other_months(spark, lake, tmp_path):
+    source = publish(tmp_path / "source", PUBLISHED_MONTHS)
+    # A made-up upload that has only just begun.
+    Path(source, "yellow_tripdata_2025-03.parquet").write_bytes(b"PAR1")
+    lake.ingest(Publication.from_folder(spark, source, only=MONTHS), MONTHS)
+    assert stored_months(spark, lake.bronze_dir) == MONTHS
+
+
 def test_an_empty_month_runs_through(spark, lake, tmp_path):
     report = lake.run(Publication.from_folder(spark, publish(tmp_path / "source", {"2025-01": []})), ["2025-01"])
     assert (report.silver_counts, report.silver_counts.pct_rejected) == (RunCounts(0, 0), None)

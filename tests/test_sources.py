@@ -37,6 +37,11 @@ def test_missing_columns_are_null_and_unknown_ones_are_kept(spark):
     ]
 
 
+def test_instants_become_the_wall_clock_times_of_the_session(spark):
+    instants = spark.sql("SELECT TIMESTAMP '2025-01-10 13:00:00Z' AS tpep_pickup_datetime")
+    assert rows_of(unify([instants]), "pickup_datetime") == [(datetime(2025, 1, 10, 8),)]
+
+
 def test_every_lookup_value_survives_csv(spark, tmp_path):
     # Made-up names, each awkward for CSV in another way.
     names = ['a, "b"', "two\nlines", "two\r\nlines", " padded ", "Île-Øst", "N/A", "NULL", "#1", "a\\", '"', "x" * 5000]

@@ -39,7 +39,8 @@ _OPTIONS = {
 
 def ingest(args: argparse.Namespace) -> None:
     """Land published months in bronze, skipping those already there."""
-    for landing in _lakehouse(args).ingest(_publication(args), args.months or STUDY_MONTHS):
+    months = args.months or STUDY_MONTHS
+    for landing in _lakehouse(args).ingest(_publication(args, months), months):
         print(landing.action, landing.path)
 
 
@@ -56,12 +57,13 @@ def aggregate(args: argparse.Namespace) -> None:
 
 def run(args: argparse.Namespace) -> None:
     """Ingest, transform and aggregate, rebuilding silver and gold from exactly the given months."""
-    print(_lakehouse(args).run(_publication(args), args.months or STUDY_MONTHS))
+    months = args.months or STUDY_MONTHS
+    print(_lakehouse(args).run(_publication(args, months), months))
 
 
 def refresh(args: argparse.Namespace) -> None:
     """Bring in newly published months, or resume a stopped run. This is the one to schedule."""
-    print(_lakehouse(args).refresh(_publication(args), args.months))
+    print(_lakehouse(args).refresh(_publication(args, args.months), args.months))
 
 
 def compare(args: argparse.Namespace) -> None:
@@ -172,5 +174,5 @@ def _lakehouse(args: argparse.Namespace) -> Lakehouse:
     return Lakehouse(build_session(), args.root, args.policy_start)
 
 
-def _publication(args: argparse.Namespace) -> Publication:
-    return Publication.from_folder(build_session(), args.source)
+def _publication(args: argparse.Namespace, months: Sequence[str] | None = None) -> Publication:
+    return Publication.from_folder(build_session(), args.source, months)

@@ -13,7 +13,7 @@ from datetime import date
 from statistics import NormalDist
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tollwake.columns import DAY, TOLLED, ZONE
@@ -58,10 +58,10 @@ def toll_effects(
         [ZONE, "role", "hops"],
         ["trip_count", "control_trips", "week_no", TOLLED, *DAY_TERMS],
         _estimate_zone,
-        ["daily_trips_after", "daily_effect", "std_error"],
+        ["daily_trips_after", "daily_effect", "std_error", "degrees_of_freedom"],
     )
     effect = F.col("daily_effect")
-    margin = NormalDist().inv_cdf((1 + confidence) / 2) * F.col("std_error")
+    margin = _t_quantile((1 + confidence) / 2, F.nullifzero("degrees_of_freedom")) * F.col("std_error")
     without_toll = F.col("daily_trips_after") - effect
     return estimates.withColumns(
         {
@@ -74,6 +74,12 @@ def toll_effects(
     )
 
 
+def _t_quantile(probability: float, degrees_of_freedom: Column) -> Column:
+    """A quantile of Student's t by its Cornish-Fisher expansion. With so few weeks, the normal one is too small."""
+    z = NormalDist().inv_cdf(probability)
+    return z + (z**3 + z) / (4 * degrees_of_freedom) + (5 * z**5 + 16 * z**3 + 3 * z) / (96 * degrees_of_freedom**2)
+
+
 def _with_role(zone_days: DataFrame) -> DataFrame:
     zone, trips = Window.partitionBy(ZONE), F.col("trip_count")
     active_period = F.when(trips > 0, F.col(TOLLED))
@@ -89,21 +95,22 @@ def _with_role(zone_days: DataFrame) -> DataFrame:
 
 
 def _estimate_zone(days: np.ndarray) -> list[float]:
-    """A zone's daily trips under the toll, the toll's part in them, and the standard error of that part.
+    """A zone's daily trips under the toll, the toll's part in them, its standard error and degrees of freedom.
 
     Neighbouring days are alike, so the error comes from leaving out whole weeks.
     """
     trips, control_trips, weeks, tolled, *day_terms = days[np.isfinite(days).all(axis=1)].T
     if not tolled.any():
-        return [np.nan] * 3
+        return [np.nan] * 4
     # Weighting by the controls' trips keeps quiet days, whose ratios are the noisiest, from dominating.
     scale = np.sqrt(control_trips)
     design = np.column_stack([tolled, np.ones(len(trips)), *day_terms]) * scale[:, None]
     ratios = trips / control_trips * scale
     jackknife = [_first_coefficient(design[weeks != week], ratios[weeks != week]) for week in np.unique(weeks)]
-    spread = np.sqrt((len(jackknife) - 1) * np.var(jackknife))
-    trips_after, control_trips_after = trips[tolled == 1].mean(), control_trips[tolled == 1].mean()
-    return [trips_after, _first_coefficient(design, ratios) * control_trips_after, spread * control_trips_after]
+    degrees_of_freedom, control_level = len(jackknife) - 1, control_trips[tolled == 1].mean()
+    effect = _first_coefficient(design, ratios) * control_level
+    std_error = np.sqrt(degrees_of_freedom * np.var(jackknife)) * control_level
+    return [trips[tolled == 1].mean(), effect, std_error, degrees_of_freedom]
 
 
 def _first_coefficient(design: np.ndarray, observed: np.ndarray) -> float:

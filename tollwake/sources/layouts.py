@@ -64,7 +64,8 @@ def unify(layouts: Iterable[DataFrame]) -> DataFrame:
     """Stack raw trips of any layouts, batch or streaming, under the unified schema. No row is dropped.
 
     Columns are matched by name whatever their case. One that a layout lacks is null for its rows,
-    and one that the unified schema doesn't know yet is kept after the known ones.
+    and one that the unified schema doesn't know yet is kept after the known ones. Should a layout store
+    instants instead of wall-clock times, they become the wall-clock times of the session's time zone.
     """
     return stack(_conform(layout) for layout in layouts)
 

@@ -55,11 +55,15 @@ class Publication:
     zone_lookup: DataFrame | None = None
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, path: str) -> "Publication":
-        """A folder that holds one Parquet file or dataset per month, beside the lookup CSV."""
-        months = stored_months(spark, path)
-        if not months:
+    def from_folder(cls, spark: SparkSession, path: str, only: Collection[str] | None = None) -> "Publication":
+        """A folder that holds one Parquet file or dataset per month, beside the lookup CSV.
+
+        With ``only``, the files of other months aren't opened, so one that is still being uploaded does no harm.
+        """
+        published = stored_months(spark, path)
+        if not published:
             raise MissingTableError(f"There is no file named {_PREFIX}<yyyy-MM>{_SUFFIX} in {path}")
+        months = [month for month in published if only is None or month in only]
         files = _read_each(spark, [month_path(path, month) for month in months])
         layouts = [MonthFiles(rows, F.lit(month), (month,)) for month, rows in zip(months, files, strict=True)]
         return cls(layouts, read_lookup(spark, path) if Folder(spark, path).has(LOOKUP_FILE) else None)
