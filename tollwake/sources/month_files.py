@@ -133,17 +133,16 @@ def latest_editions(spark: SparkSession, path: str, months: Iterable[str] | None
 
 def write_months(files: MonthFiles, path: str, before_publish: PublishHook | None = None) -> None:
     """Store month files unchanged, in one pass and without a shuffle. Each appears complete or not at all."""
-    if not files.months:
-        return
     folder = Folder(files.rows.sparkSession, path)
     with folder.staging() as staging:
-        slot = F.array_position(F.lit(list(files.months)), files.month_of_row)
-        files.rows.withColumn("month_slot", slot).write.partitionBy("month_slot").parquet(folder / staging)
+        if len(files.months) > 1:
+            slot = F.array_position(F.lit(list(files.months)), files.month_of_row)
+            files.rows.withColumn("month_slot", slot).write.partitionBy("month_slot").parquet(folder / staging)
         for number, month in enumerate(files.months, start=1):
             staged = f"{staging}/month_slot={number}"
             if not folder.has(staged):
-                # A month without rows still keeps its schema.
-                files.rows.limit(0).write.parquet(folder / staged)
+                # Either a lone month, which needs no splitting, or one without rows, which still keeps its schema.
+                files.only([month]).rows.write.parquet(folder / staged)
             if before_publish:
                 before_publish(month_path(path, month))
             folder.rename(staged, _file_name(month))
