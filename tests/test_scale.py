@@ -19,8 +19,8 @@ ROW_BY_ROW = ("FileScan", "Filter", "Project", "BroadcastHashJoin")
 AGGREGATES = ("HashAggregate", "ObjectHashAggregate")
 END_OF_PLAN = "AdaptiveSparkPlan"
 
-# Operators over silver and the toll zones, with the scans of trips in their final plan. The passes that
-# exact quantiles make before that are counted in their own tests.
+# Operators over silver and the toll zones, with the scans of trips in their final plan. That shows only the last
+# pass of an exact quantile; the tests of quantiles count them all.
 OPERATORS = {
     "hourly metrics": (lambda trips, _: metrics.zone_hourly_metrics(trips), 1),
     "zone shift": (lambda trips, _: metrics.zone_shift(metrics.daily_counts(trips)), 1),
@@ -28,16 +28,16 @@ OPERATORS = {
     "change points": (lambda trips, _: series.change_points(metrics.daily_counts(trips)), 1),
     "repeated rides": (lambda trips, _: audits.repeated_rides(trips), 1),
     "flow rank": (lambda trips, _: network.flow_rank(trips), 1),
-    "travel times": (lambda trips, _: network.travel_times(trips), 0),
+    "travel times": (lambda trips, _: network.travel_times(trips), 1),
     "quantile sketches": (lambda trips, _: summaries.trip_quantiles(trips), 1),
-    "route shift": (lambda trips, _: demand.route_shift(trips), 1),
+    "route shift": (lambda trips, _: demand.route_shift(trips), 2),
     "zone economics": (lambda trips, _: revenue.zone_economics(trips), 1),
-    "fare outliers": (lambda trips, _: audits.fare_outliers(trips), 1),
+    "fare outliers": (lambda trips, _: audits.fare_outliers(trips), 2),
     "crossing flows": (fees.crossing_flows, 1),
     "trips in progress": (series.trips_in_progress, 1),
     "hours of the week": (toll_area.shift_by_hour_of_week, 1),
     "placebo dates": (toll_area.difference_in_differences, 1),
-    "median speeds": (toll_area.speed_by_hour, 0),
+    "median speeds": (toll_area.speed_by_hour, 1),
 }
 
 

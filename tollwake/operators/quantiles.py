@@ -14,7 +14,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tollwake.functions.frames import broadcast_if_small, stack
+from tollwake.functions.frames import broadcast_if_small
 from tollwake.sources.files import checkpointed
 
 # Gives a rank, counted from 1, for a group's number of rows.
@@ -47,25 +47,32 @@ def values_at_ranks(
     values = trips.select(*keys, value.cast("double").alias("value")).where("value IS NOT NULL")
     # Infinities and NaN stay as they are, so each gets a band of its own and only finite bands are ever split.
     first_band = F.expr(f"rint(signum(value) * log1p(abs(value)) / {band_width})")
-    split_band = F.expr(f"if(rows <= {most_bands}, value, rint({most_bands - 1} * ((value - low) / (high - low))))")
-
-    search = [*keys, "trip_count", "name"]
     wanted = F.map_from_arrays(F.lit(list(ranks)), F.array(*(rank(F.col("trip_count")) for rank in ranks.values())))
     bands = _tally(values, keys, first_band).withColumnRenamed("all_rows", "trip_count")
-    bands = bands.select("*", F.explode(wanted).alias("name", "rank"))
-    settled = []
-    while True:
-        holding_rank = bands.where("rank - rows_below BETWEEN 1 AND rows")
-        located = checkpointed(holding_rank.selectExpr(*search, "rank - rows_below AS rank", "rows", "low", "high"))
-        settled.append(located.where("low = high"))
-        unsettled = located.where("low != high")
-        if not (still_open := unsettled.count()):
-            break
-        inside = values.join(broadcast_if_small(unsettled, still_open), list(keys)).where("value BETWEEN low AND high")
-        bands = _tally(inside, [*search, "rank"], split_band)
-
+    located = _locate(bands.select("*", F.explode(wanted).alias("name", "rank")), keys)
     at_rank = (F.max(F.when(F.col("name") == name, F.col("low"))).alias(name) for name in ranks)
-    return stack(settled).groupBy(*keys, "trip_count").agg(*at_rank)
+    return _settle(located, values, keys, most_bands).groupBy(*keys, "trip_count").agg(*at_rank)
+
+
+def _settle(located: DataFrame, values: DataFrame, keys: Sequence[str], most_bands: int) -> DataFrame:
+    """Split the located bands, in one pass over the values for each level, until each holds a single value."""
+    located = checkpointed(located)
+    unsettled = located.where("low != high")
+    still_open, most_rows = unsettled.agg(F.count("*"), F.max("rows")).first()
+    if not still_open:
+        return located
+    inside = values.join(broadcast_if_small(unsettled, still_open), list(keys)).where("value BETWEEN low AND high")
+    band = F.expr(f"if(rows <= {most_bands}, value, rint({most_bands - 1} * ((value - low) / (high - low))))")
+    narrowed = _locate(_tally(inside, [*keys, "trip_count", "name", "rank"], band), keys)
+    if most_rows > most_bands:
+        narrowed = _settle(narrowed, values, keys, most_bands)
+    return located.where("low = high").unionByName(narrowed)
+
+
+def _locate(bands: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group and named rank, the band that holds it, with the ``rank`` now counted within that band."""
+    holding_rank = bands.where("rank - rows_below BETWEEN 1 AND rows")
+    return holding_rank.selectExpr(*keys, "trip_count", "name", "rank - rows_below AS rank", "rows", "low", "high")
 
 
 def _tally(values: DataFrame, keys: Sequence[str], band: Column) -> DataFrame:
