@@ -10,6 +10,7 @@ import zlib
 from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import groupby
 from typing import NamedTuple
 
 import zstandard
@@ -23,12 +24,13 @@ ESCAPE = re.compile(
     r"%(?P<url>[0-9A-Fa-f]{2})|[\\%]u(?P<unicode>[0-9A-Fa-f]{4})|\\U(?P<wide>[0-9A-Fa-f]{8})"
     r"|\\x(?P<byte>[0-9A-Fa-f]{2})|&#[xX](?P<entity>[0-9A-Fa-f]{1,6});|&#(?P<decimal>[0-9]{1,7});"
     r"""|\\(?P<quoted>["'/\\])"""
-    "|(?P<disguised>[！-～​-‍⁠﻿\\x00])"
+    "|(?P<disguised>[\uff01-\uff5e\u200b-\u200d\u2060\ufeff\\x00])"
     r"|(?P<utf8>\xef[\xbc\xbd][\x80-\xbf]|\xe2\x80[\x8b-\x8d]|\xe2\x81\xa0|\xef\xbb\xbf)"
 )
 
 # Either alphabet, long enough for the shortest secret. Lines of 60 or more characters run on into the next.
-BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16}(?:[A-Za-z0-9+/_-]{44,}\r?\n(?:[A-Za-z0-9+/_-]{60,}\r?\n)*)?[A-Za-z0-9+/_-]*={0,2}")
+_DIGIT = "[A-Za-z0-9+/_-]"
+BASE64 = re.compile(rf"{_DIGIT}{{16}}(?:{_DIGIT}{{44,}}\r?\n(?:{_DIGIT}{{60,}}\r?\n)*)?{_DIGIT}*={{0,2}}")
 
 # The first bytes of each format.
 COMPRESSED = re.compile(
@@ -36,14 +38,6 @@ COMPRESSED = re.compile(
     r"|(?P<xz>\xfd7zXZ\x00)|(?P<zstd>\x28\xb5\x2f\xfd)"
 )
 
-_INFLATE: dict[str, Callable[[memoryview, int], bytes]] = {
-    "gzip": lambda data, limit: zlib.decompressobj(16 + zlib.MAX_WBITS).decompress(data, limit),
-    "zlib": lambda data, limit: zlib.decompressobj().decompress(data, limit),
-    "bzip2": lambda data, limit: bz2.BZ2Decompressor().decompress(data, limit),
-    "xz": lambda data, limit: lzma.LZMADecompressor().decompress(data, limit),
-    "zstd": lambda data, limit: zstandard.ZstdDecompressor().stream_reader(data).read(limit),
-}
-
 _LINE = re.compile(r"[^\n]+")
 _BREAK_OR_PADDING = re.compile(r"[\r\n=]+")
 
@@ -56,18 +50,54 @@ class Decoded(NamedTuple):
     locate: Locate
 
 
+class _ZstdDecompressor:
+    """The interface of the standard library's decompressors."""
+
+    eof, unused_data = False, b""
+
+    def decompress(self, data: memoryview, max_length: int) -> bytes:
+        content = zstandard.ZstdDecompressor().stream_reader(data).read(max_length)
+        if len(content) < max_length:
+            # Only the decoder without a limit tells where the stream ends.
+            whole = zstandard.ZstdDecompressor().decompressobj()
+            whole.decompress(data)
+            self.eof, self.unused_data = whole.eof, whole.unused_data
+        return content
+
+
+_DECOMPRESSORS = {
+    "gzip": partial(zlib.decompressobj, 16 + zlib.MAX_WBITS),
+    "zlib": zlib.decompressobj,
+    "bzip2": bz2.BZ2Decompressor,
+    "xz": lzma.LZMADecompressor,
+    "zstd": _ZstdDecompressor,
+}
+
+
 def decodings(text: str, most_bytes: int) -> Iterator[Decoded]:
     """Every part of a text that can be decoded by one step. A compressed one gives at most ``most_bytes``."""
-    yield from _unescaped(text)
-    yield from _from_base64(text)
-    yield from _inflated(text, most_bytes)
+    pieces, done = [], 0
+    for decoded, is_complete in _inflated(text, most_bytes):
+        yield decoded
+        start, end = decoded.locate(0, 0)
+        if is_complete and start >= done:
+            pieces += [text[done:start], " " * (end - start)]
+            done = end
+    # What looks like an escape within compressed bytes is none.
+    rest = "".join(pieces) + text[done:]
+    yield from _unescaped(rest)
+    yield from _from_base64(rest)
 
 
 def _unescaped(text: str) -> Iterator[Decoded]:
-    """Whole lines, since a secret may be escaped only in part."""
-    for line in _LINE.finditer(text) if ESCAPE.search(text) else ():
-        if first := ESCAPE.search(text, *line.span()):
-            yield Decoded("url" if first.lastgroup == "url" else "unicode", *_rewritten(line, ESCAPE, _character))
+    """Runs of whole lines, since a secret may be escaped only in part and base64 may be wrapped."""
+    lines = (line.span() for line in _LINE.finditer(text)) if ESCAPE.search(text) else ()
+    for is_escaped, run in groupby(lines, key=lambda line: bool(ESCAPE.search(text, *line))):
+        if is_escaped:
+            spans = list(run)
+            start, end = spans[0][0], spans[-1][1]
+            encoding = "url" if ESCAPE.search(text, start).lastgroup == "url" else "unicode"
+            yield Decoded(encoding, *_rewritten(text, start, end, ESCAPE, _character))
 
 
 def _character(escape: re.Match) -> str:
@@ -82,25 +112,28 @@ def _character(escape: re.Match) -> str:
     return chr(min(int(value, 10 if kind == "decimal" else 16), sys.maxunicode))
 
 
-def _rewritten(region: re.Match, pattern: re.Pattern, replace: Callable[[re.Match], str]) -> tuple[str, Locate]:
+def _rewritten(
+    text: str, region_start: int, region_end: int, pattern: re.Pattern, replace: Callable[[re.Match], str]
+) -> tuple[str, Locate]:
     """A region with each match of ``pattern`` replaced by at most one character."""
-    # Where the region begins and each replacement ends, in the new text and in the old.
-    new, old, pieces = [0], [region.start()], []
-    for match in pattern.finditer(region.string, *region.span()):
-        pieces.append(region.string[old[-1] : match.start()] + replace(match))
-        new.append(new[-1] + len(pieces[-1]))
-        old.append(match.end())
+    # Where the region and each replacement begin and end, in the new text and in the old.
+    new, old, pieces = [0], [region_start], []
+    for match in pattern.finditer(text, region_start, region_end):
+        for piece in (text[old[-1] : match.start()], replace(match)):
+            pieces.append(piece)
+            new.append(new[-1] + len(piece))
+        old += match.span()
 
     def locate(start: int, end: int) -> tuple[int, int]:
         first, last = bisect_right(new, start) - 1, min(bisect_left(new, end), bisect_right(new, end) - 1)
         return old[first] + start - new[first], old[last] + end - new[last]
 
-    return "".join(pieces) + region.string[old[-1] : region.end()], locate
+    return "".join(pieces) + text[old[-1] : region_end], locate
 
 
 def _from_base64(text: str) -> Iterator[Decoded]:
     for run in BASE64.finditer(text):
-        digits, locate = _rewritten(run, _BREAK_OR_PADDING, lambda _: "")
+        digits, locate = _rewritten(text, *run.span(), _BREAK_OR_PADDING, lambda _: "")
         digits = digits.replace("-", "+").replace("_", "/")
         # The run may begin with unrelated letters, as in a URL's path, so each alignment is tried.
         for skipped in range(4):
@@ -113,13 +146,15 @@ def _digits_of_bytes(locate: Locate, skipped: int, start: int, end: int) -> tupl
     return locate(skipped + 4 * start // 3, skipped + (4 * end + 2) // 3)
 
 
-def _inflated(text: str, most_bytes: int) -> Iterator[Decoded]:
-    """Compressed bytes have no place of their own, so every span maps to all from the stream's start."""
+def _inflated(text: str, most_bytes: int) -> Iterator[tuple[Decoded, bool]]:
+    """Each stream, and whether it was read to its end. Every span in it maps to the whole stream."""
     headers = list(COMPRESSED.finditer(text))
     data = memoryview(text.encode("latin-1", "replace") if headers else b"")
     for header in headers:
+        decompressor = _DECOMPRESSORS[header.lastgroup]()
         try:
-            content = _INFLATE[header.lastgroup](data[header.start() :], most_bytes)
+            content = decompressor.decompress(data[header.start() :], most_bytes)
         except (zlib.error, OSError, lzma.LZMAError, zstandard.ZstdError):
             continue
-        yield Decoded(header.lastgroup, content.decode("latin-1"), lambda *_, start=header.start(): (start, len(text)))
+        stream = (header.start(), len(text) - len(decompressor.unused_data))
+        yield Decoded(header.lastgroup, content.decode("latin-1"), lambda *_, span=stream: span), decompressor.eof

@@ -81,7 +81,8 @@ def similar_pairs(docs: DataFrame, n: int = 5, threshold: float = 0.75) -> DataF
         for side in ("left", "right"):
             links = links.join(matrix.rows.select(F.col("row").alias(side), F.col("doc_id").alias(f"{side}_id")), side)
         ids = F.sort_array(F.array("left_id", "right_id"))
-        return stored(links.select(ids[0].alias("left_id"), ids[1].alias("right_id"), "overlap", "similarity"), "pairs")
+        named = links.select(ids[0].alias("left_id"), ids[1].alias("right_id"), "overlap", "similarity")
+        return stored(named.distinct(), "pairs")
 
 
 def _digest(text: Column) -> Column:

@@ -15,7 +15,7 @@ from tollwake.llm.batches import per_worker, prefer_small_batches, with_text_fie
 from tollwake.llm.segments import SegmentEncoder
 
 # How pieces write a space. Here it is a plain space throughout, which is one byte instead of three.
-_SPACE_MARK = "▁"
+_SPACE_MARK = "\u2581"
 
 # A serialized normalizer_spec without character map, dummy prefix or trimming. Appended to a model, it overrides those.
 _NO_NORMALIZATION = b"\x1a\x06\x12\x00\x18\x00\x20\x00"

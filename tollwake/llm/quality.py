@@ -70,7 +70,7 @@ MEASURES: dict[str, Callable[[Column, Column], Column]] = {
     "n_repeat_words": lambda text, words: _repeated_words(words),
     "n_capitals": lambda text, words: F.regexp_count(text, F.lit(r"\p{Lu}")),
     "n_digits": lambda text, words: F.regexp_count(text, F.lit("[0-9]")),
-    "n_broken_chars": lambda text, words: F.length(text) - F.length(F.replace(text, F.lit("�"))),
+    "n_broken_chars": lambda text, words: F.length(text) - F.length(F.replace(text, F.lit("\ufffd"))),
 }
 
 BASE_RULES = (

@@ -31,11 +31,10 @@ def assign_shards(
     if n_shards < 1 or virtual_nodes < 1 or slack < 0:
         raise ValueError("Sharding needs at least one shard and one virtual node, and a slack of 0 or more")
     spark = rows.sparkSession
-    ring = sorted((_point(shard, node), shard) for shard in range(n_shards) for node in range(virtual_nodes))
-    points, owners = zip(*ring, strict=True)
+    points, owners = ring_of(n_shards, virtual_nodes)
 
     # Sectors of equal width turn the search for a row's arc into a join on equal keys.
-    shift = 64 - len(ring).bit_length()
+    shift = 64 - len(points).bit_length()
     pieces = list(_arcs_by_sector(points, shift))
     arcs = literal_frame(spark, pieces, "sector long, low long, high long, group int")
     on_ring = (
@@ -63,6 +62,12 @@ def write_shards(assigned: DataFrame, path: str) -> None:
     assigned.orderBy("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
+def ring_of(n_shards: int, virtual_nodes: int) -> tuple[Sequence[int], Sequence[int]]:
+    """The ring's points in clockwise order, and the shard that owns each."""
+    ring = sorted((_point(shard, node), shard) for shard in range(n_shards) for node in range(virtual_nodes))
+    return [point for point, _ in ring], [shard for _, shard in ring]
+
+
 def _point(shard: int, node: int) -> int:
     return int.from_bytes(hashlib.blake2b(f"{shard}/{node}".encode(), digest_size=8).digest(), signed=True)
 
