@@ -67,6 +67,13 @@ def test_null_and_repeated_keys_all_get_a_slot(spark, ids):
     assert_clashes_survive(rows)
 
 
+def test_a_hot_key_overflows_into_further_shards(keys):
+    sources = keys.withColumn("source", F.when(F.col("doc_id") % 3 > 0, F.col("doc_id")))
+    rows = records(assign_shards(sources, 8, key="source"))
+    assert_balanced_and_gapless(rows, 8)
+    assert len({row["shard"] for row in rows if row["source"] is None and not row["hops"]}) == 1
+
+
 def test_no_rows_give_no_rows_and_no_shards_are_refused(keys):
     assert assign_shards(keys.limit(0), 8).collect() == []
     with pytest.raises(ValueError, match="one shard"):

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 def with_offsets(rows: DataFrame, n_rows: int, outline: DataFrame | None = None) -> DataFrame:
     """Add ``offset``: the total ``weight`` of the rows of the same ``group`` that come earlier by ``lot``.
 
-    ``lot`` is a 64-bit hash. Its leading bits cut every group into about sqrt(``n_rows``) cells; one window adds up
-    the cells and another the rows of a cell, so neither sees much more than that many rows. ``n_rows`` only shapes the
-    plan. If ``rows`` is costly to compute twice, pass a cheap ``outline`` with the same groups, lots and weights.
+    ``lot`` is a 64-bit hash, and ``n_rows`` bounds the rows of a group; it only shapes the plan. The lot's leading bits
+    cut a group into about sqrt(``n_rows``) cells. One window adds up the cells and another the rows of a cell, so
+    neither sees much more than that many rows. If ``rows`` is costly to compute twice, pass a cheap ``outline`` with
+    the same groups, lots and weights.
     """
     cell = F.shiftright("lot", 64 - max(1, n_rows.bit_length() // 2)).alias("cell")
     cells = (rows if outline is None else outline).groupBy("group", cell).agg(F.sum("weight").alias("weight"))

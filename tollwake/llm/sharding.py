@@ -16,7 +16,12 @@ _LOWEST, _HIGHEST = -(2**63), 2**63 - 1
 
 
 def assign_shards(
-    rows: DataFrame, n_shards: int, key: str = "doc_id", virtual_nodes: int = 256, slack: float = 0.0
+    rows: DataFrame,
+    n_shards: int,
+    key: str = "doc_id",
+    virtual_nodes: int = 256,
+    slack: float = 0.0,
+    id_col: str = "doc_id",
 ) -> DataFrame:
     """Add each row's ``shard``, its gapless ``slot`` there from 0, and the ``hops`` that it made past full shards.
 
@@ -25,7 +30,8 @@ def assign_shards(
     the mean, rounded up; without slack the loads are at most one apart. The points don't depend on ``n_shards``, so
     one more shard moves little beyond the rows that it takes itself.
 
-    Only the number of rows before each point is collected. A null key is a key like any other, rows with the same key
+    The rows before a point queue in the order of a hash of ``id_col``, so even a hot key is numbered by many tasks.
+    Only the length of each queue is collected. Null is a key and an id like any other, rows with the same key or id
     get a slot each and may be parted, and no rows give no rows.
     """
     if n_shards < 1 or virtual_nodes < 1 or slack < 0:
@@ -37,11 +43,12 @@ def assign_shards(
     shift = 64 - len(points).bit_length()
     pieces = list(_arcs_by_sector(points, shift))
     arcs = literal_frame(spark, pieces, "sector long, low long, high long, group int")
+    lot = F.xxhash64(F.lit("queue"), quoted(id_col))
     on_ring = (
-        rows.select(F.struct("*").alias("row"), F.xxhash64(quoted(key)).alias("lot"), F.lit(1).alias("weight"))
-        .withColumn("sector", F.shiftright("lot", shift))
+        rows.select(F.struct("*").alias("row"), F.xxhash64(quoted(key)).alias("hash"), lot.alias("lot"))
+        .withColumns({"sector": F.shiftright("hash", shift), "weight": F.lit(1)})
         .join(broadcast_if_small(arcs, len(pieces)), "sector")
-        .where(F.col("lot").between(F.col("low"), F.col("high")))
+        .where(F.col("hash").between(F.col("low"), F.col("high")))
     )
     arc_rows = dict(on_ring.groupBy("group").count().collect())
     n_rows = sum(arc_rows.values())
@@ -50,7 +57,7 @@ def assign_shards(
     runs = literal_frame(spark, admitted, "group int, first long, last long, shard int, first_slot long, hops int")
     slot = (F.col("first_slot") + F.col("offset") - F.col("first")).alias("slot")
     return (
-        with_offsets(on_ring, n_rows)
+        with_offsets(on_ring, max(arc_rows.values(), default=0))
         .join(broadcast_if_small(runs, len(admitted)), "group")
         .where(F.col("offset").between(F.col("first"), F.col("last")))
         .select(*columns_except(rows, ("shard", "slot", "hops"), within="row"), "shard", slot, "hops")
