@@ -12,8 +12,8 @@ from tollwake.llm import jaccard, language, mixing, pieces, secret_scan
 from tollwake.llm.queries import MIX_WEIGHTS, domain_of, table, vocabulary_file
 from tollwake.llm.staging import stored
 
-# Even a single word of a learned language scores well above this; a text in another script scores about 0.
-LEAST_LANGUAGE_SCORE = 0.1
+# Even a few words of a learned language score above 0.5. Random letters score about 0.2, and another script 0.
+LEAST_LANGUAGE_SCORE = 0.3
 
 # Repeats have just been removed, so the mix reaches its weights by leaving documents out, never by adding epochs.
 RECIPE = mixing.Recipe(MIX_WEIGHTS, share=0.8, max_epochs=1)
@@ -35,7 +35,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Blank out plain and encoded secrets and recount ``n_chars``. Documents without any, or without text, are as before."""
+    """Blank out plain and encoded secrets and recount ``n_chars``. Other documents stay as they are."""
     text, n_chars = F.coalesce("redacted", "doc.text"), F.coalesce(F.length("redacted"), "doc.n_chars")
     cleaned = F.col("doc").withField("text", text).withField("n_chars", n_chars)
     return secret_scan.redact_secrets(_boxed(docs, "text")).select(cleaned.alias("doc")).select("doc.*")

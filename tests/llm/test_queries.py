@@ -115,7 +115,8 @@ def test_piece_digests_are_the_librarys(by_document):
     library = SentencePieceProcessor(model_file=queries.vocabulary_file("piece_bpe_32k.model"))
     for row in by_document(queries.piece_round_trip):
         ids = library.encode(row["text"])
-        assert (row["ids_sha256"], row["decoded_sha256"]) == (sha256(",".join(map(str, ids))), sha256(library.decode(ids)))
+        assert row["ids_sha256"] == sha256(",".join(map(str, ids)))
+        assert row["decoded_sha256"] == sha256(library.decode(ids))
 
 
 def test_held_out_languages_are_nearly_all_right(by_document):
@@ -133,8 +134,8 @@ def test_the_labels_of_held_out_documents_teach_nothing(spark, tmp_path):
 
 def test_every_stage_of_the_pipeline_takes_effect_and_keeps_other_columns(spark):
     # The password is made up for this test.
-    texts = [prose(1, 80), f"{prose(1, 80)} more", f"{prose(2, 80)} password=made-up-one", "Только кириллица", "123", None]
-    rows = [(number, text, None, "a", 0) for number, text in enumerate([*texts, "", ODD_TEXTS[-1]])]
+    texts = [prose(1, 80), f"{prose(1, 80)} more", f"{prose(2, 80)} password=made-up-one", "Только кириллица"]
+    rows = [(number, text, None, "a", 0) for number, text in enumerate([*texts, "xkcd qzj 123", None, "", ODD_TEXTS[-1]])]
     rows += [(100 + number, prose(100 + number, 4000), "en", None, None) for number in range(30)] * 2
     given = docs = with_clashes(literal_frame(spark, rows, DOCUMENTS), "score", "redacted", "domain", "epoch", "ids")
     after = {}
