@@ -15,7 +15,10 @@ from tollwake.llm.staging import workspace
 @pytest.fixture
 def scattered(spark, monkeypatch):
     """Keeps small shuffles in many partitions, and has each task contract a few links at a time."""
-    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.execution.arrow.maxRecordsPerBatch": "8"}
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "8",
+    }
     monkeypatch.setattr(components, "SLICE_BYTES", 200)
     for key, value in settings.items():
         spark.conf.set(key, value)

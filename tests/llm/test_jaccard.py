@@ -85,7 +85,8 @@ def test_a_large_group_of_near_copies_costs_a_few_products_per_text(spark, monke
 
 def test_one_row_of_each_group_stays_even_with_null_and_repeated_ids(spark):
     text = prose(1, 80)
-    rows = [(5, text), (2, f"{text} x"), (2, f"{text} x"), (2, f"{text} y"), (None, text), (None, "alone"), (8, ""), (9, None)]
+    rows = [(5, text), (2, f"{text} x"), (2, f"{text} x"), (2, f"{text} y")]
+    rows += [(None, text), (None, "alone"), (8, ""), (9, None)]
     kept = records(jaccard.drop_near_duplicates(with_clashes(literal_frame(spark, rows, "doc_id long, text string"))))
     assert [row["doc_id"] for row in kept] == [2, 8, 9, None]
     assert_clashes_survive(kept)

@@ -12,7 +12,7 @@ SIZE = 60
 OTHER = ("eau", "ré", "qu", "on", "ç", "le")
 
 # Two made-up languages, a twin of one of them, and rows that teach nothing.
-LABELLED = [(ODD_TEXTS[-1], "en"), (prose(2, 300, OTHER), "fr"), (prose(2, 300, OTHER), "fy"), (None, "xx"), ("zz", None)]
+LABELLED = [(ODD_TEXTS[-1], "en"), *((prose(2, 300, OTHER), lang) for lang in ("fr", "fy")), (None, "xx"), ("zz", None)]
 
 
 def ranks(text: str | None) -> dict[str, int]:

@@ -1,5 +1,7 @@
 """The Voronoi join against scoring every pair."""
 
+from operator import mul
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ def vectors(spark, rows):
 def every_pair(queries, data, k):
     found = []
     for query_id, query in queries:
-        scores = sorted((-sum(a * b for a, b in zip(query, vector)), other) for other, vector in data if other != query_id)
+        scores = sorted((-sum(map(mul, query, vector)), other) for other, vector in data if other != query_id)
         found += [(query_id, rank, other, -score) for rank, (score, other) in enumerate(scores[:k], 1)]
     return sorted(found)
 
@@ -41,7 +43,7 @@ def test_ties_a_hot_vector_and_any_lengths_give_the_exact_answer(spark):
     shapes = [(draw.integers(-3, 4, draw.integers(5)) * draw.choice([1, 50])).tolist() for _ in range(200)]
     rows = list(enumerate([*shapes, *[[2, 2]] * 100, [0, 0], [2**30, 1], [2**30, 2], [2**30 + 1]]))
     data, queries = rows + rows[:20], rows[::7] + rows[-4:] + rows[:1]
-    found = top_k(with_clashes(vectors(spark, queries), "id"), with_clashes(vectors(spark, data), "score"), block_rows=40)
+    found = top_k(*(with_clashes(vectors(spark, side), "id", "score") for side in (queries, data)), block_rows=40)
     assert rows_of(found) == every_pair(queries, data, 10)
 
 

@@ -6,7 +6,16 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from tests.llm.support import ODD_TEXTS, assert_clashes_survive, plan_of, prose, records, texts_frame, with_clashes, words
+from tests.llm.support import (
+    ODD_TEXTS,
+    assert_clashes_survive,
+    plan_of,
+    prose,
+    records,
+    texts_frame,
+    with_clashes,
+    words,
+)
 from tollwake.llm.quality import RULES, Rule, apply_rules, cascade, estimate
 
 
@@ -14,12 +23,13 @@ def measured(text: str | None) -> dict[str, int]:
     found, lines = words(text), [line for line in (text or "").split("\n") if words(line)]
     windows = [tuple(found[at : at + 5]) for at in range(len(found) - 4)]
     seen = Counter(windows)
+    repeated = [at for at, window in enumerate(windows) if seen[window] > 1]
     return {
         "n_words": len(found),
         "word_chars": sum(map(len, found)),
         "n_symbols": len(re.findall("[#*$%&|<>]", text or "")),
         "n_dup_lines": len(lines) - len(set(lines)),
-        "n_repeat_words": len({at + step for at, window in enumerate(windows) if seen[window] > 1 for step in range(5)}),
+        "n_repeat_words": len({at + step for at in repeated for step in range(5)}),
     }
 
 

@@ -73,7 +73,7 @@ def test_a_layer_that_decodes_to_itself_ends_the_search(monkeypatch):
     assert scan(SECRET) == [("assign", 0, len(SECRET), [])]
 
 
-@pytest.mark.parametrize("bomb", [base64.b64encode(zlib.compress(b" " * 40_000_000)).decode(), "%" + "25" * 400], ids=len)
+@pytest.mark.parametrize("bomb", [WRAPPERS["gzip"](" " * 40_000_000), "%" + "25" * 400], ids=["wide", "deep"])
 def test_what_unfolds_without_end_is_reported_not_skipped(bomb):
     assert scan(f"fine\n{bomb}")[0][:3] == ("opaque", 5, 5 + len(bomb.rstrip("=")))
 

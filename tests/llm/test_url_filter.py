@@ -10,7 +10,8 @@ from tollwake.llm.url_filter import judge_urls, page_links, rule_table
 
 
 def pages_frame(spark, pages):
-    return literal_frame(spark, [(number, *page) for number, page in enumerate(pages)], "page_id long, url string, html string")
+    rows = [(number, *page) for number, page in enumerate(pages)]
+    return literal_frame(spark, rows, "page_id long, url string, html string")
 
 
 def judged(spark, pages, rules=URL_RULES):

@@ -23,7 +23,8 @@ def connected_components(links: DataFrame, store: Store) -> DataFrame:
     pointers = store(links.toDF("node", "root").mapInArrow(_contract_in_chunks, schema))
     while not (unsettled := store(_unsettled(pointers))).isEmpty():
         hopped = pointers.join(unsettled, "root", "left").select("node", F.coalesce("next", "root").alias("root"))
-        pointers = store(hopped.repartition("node").sortWithinPartitions("node").mapInArrow(_contract_in_chunks, schema))
+        by_origin = hopped.repartition("node").sortWithinPartitions("node")
+        pointers = store(by_origin.mapInArrow(_contract_in_chunks, schema))
     return pointers
 
 

@@ -106,7 +106,8 @@ def _classes(docs: DataFrame, n: int, threshold: float) -> DataFrame:
 
 
 def _rooted(rows: DataFrame, roots: DataFrame) -> DataFrame:
-    return rows.join(roots.withColumnRenamed("node", "row"), "row", "left").withColumn("root", F.coalesce("root", "row"))
+    labelled = rows.join(roots.withColumnRenamed("node", "row"), "row", "left")
+    return labelled.withColumn("root", F.coalesce("root", "row"))
 
 
 @dataclass(frozen=True)
@@ -163,7 +164,7 @@ class _Matrix:
         return self._mask(entries, leaders, F.col("a.row") != F.col("b.row"))
 
     def pairs_apart(self, heads: DataFrame) -> DataFrame:
-        """All pairs of rows that could link and whose ``root`` differs. A column's largest class isn't joined to itself."""
+        """All pairs that could link and differ in ``root``. A column's largest class isn't joined to itself."""
         entries = _entries(heads)
         mixed = self.store(
             entries.groupBy("gram", "root")
@@ -173,7 +174,8 @@ class _Matrix:
             .where(F.col("classes") > 1)
         )
         useful = reaches(self.threshold, F.col("rest"), F.col("size") + F.col("least"))
-        entries = self.store(entries.join(mixed, "gram").where(useful).select("gram", "row", "size", "rest", "root", "main"))
+        contested = entries.join(mixed, "gram").where(useful)
+        entries = self.store(contested.select("gram", "row", "size", "rest", "root", "main"))
         once = (F.col("a.root") == F.col("a.main")) | (F.col("a.root") < F.col("b.root"))
         return self._mask(entries, entries.where(F.col("root") != F.col("main")), once)
 

@@ -31,7 +31,8 @@ class Recipe:
 
     def __post_init__(self):
         given = [weight for level in self.weights.values() for weight in level.values()]
-        if not self.weights or self.max_epochs < 1 or min(*given, self.default_weight, self.share, self.tokens or 0) < 0:
+        least = min(*given, self.default_weight, self.share, self.tokens or 0)
+        if not self.weights or self.max_epochs < 1 or least < 0:
             raise ValueError("A recipe needs a level, at least one epoch, and no negative weight or size")
 
 
@@ -110,7 +111,8 @@ def _share_out(children: DataFrame) -> DataFrame:
     due = F.least("capacity", F.col("weight") * F.max("rate").over(siblings))
     has_room = F.floor("due") < F.col("capacity")
     by_remainder = siblings.orderBy(has_room.desc(), (F.col("due") % 1).desc(), "path")
-    gets_spare = has_room & (F.row_number().over(by_remainder) <= F.col("budget") - F.sum(F.floor("due")).over(siblings))
+    spare = F.col("budget") - F.sum(F.floor("due")).over(siblings)
+    gets_spare = has_room & (F.row_number().over(by_remainder) <= spare)
     return (
         children.withColumn("rate", (F.col("budget") - drained) / sharing)
         .withColumn("due", due)

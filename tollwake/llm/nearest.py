@@ -165,9 +165,10 @@ def _reach(assigned: DataFrame, pivots: np.ndarray, k: int) -> np.ndarray:
 
     It follows from the ``k + 1`` innermost rows of each cell, which every task picks before the shuffle.
     """
+    from_pivot = Window.partitionBy("cell").orderBy("distance")
     innermost = (
         assigned.where(~F.col("is_query"))
-        .select("id", "cell", "distance", F.row_number().over(Window.partitionBy("cell").orderBy("distance")).alias("n"))
+        .select("id", "cell", "distance", F.row_number().over(from_pivot).alias("n"))
         .where(F.col("n") <= k + 1)
         .toArrow()
     )
@@ -230,7 +231,8 @@ class _Router:
             if (chosen := needed[:, cells].any(axis=1)).any():
                 blocks = (own_blocks[chosen], np.full(chosen.sum(), block))
                 query_block, data_block = blocks if are_queries else reversed(blocks)
-                yield payload.filter(chosen).append_column("query_block", query_block).append_column("data_block", data_block)
+                copies = payload.filter(chosen).append_column("query_block", query_block)
+                yield copies.append_column("data_block", data_block)
 
 
 def _solve(k: int, tile: pa.Table) -> pa.Table:

@@ -47,7 +47,7 @@ def _repeated_words(words: Column) -> Column:
 
     def repeated(ordered: Column) -> Column:
         def like_neighbour(window: Column, at: Column) -> Column:
-            return (window["text"] == F.get(ordered, at - 1)["text"]) | (window["text"] == F.get(ordered, at + 1)["text"])
+            return window["text"].isin(F.get(ordered, at - 1)["text"], F.get(ordered, at + 1)["text"])
 
         return F.sort_array(F.filter(ordered, like_neighbour)["start"])
 
@@ -116,9 +116,8 @@ def estimate(
     clock = F.reflect(F.lit("java.lang.System"), F.lit("nanoTime")).cast("long")
 
     def trials(measure: Measure) -> Column:
-        return F.array(
-            *(F.struct(clock.alias("began"), rule.fails(measure).alias("failed"), clock.alias("ended")) for rule in rules)
-        )
+        verdicts = (rule.fails(measure).alias("failed") for rule in rules)
+        return F.array(*(F.struct(clock.alias("began"), verdict, clock.alias("ended")) for verdict in verdicts))
 
     sample = docs.sample(min(1.0, sample_size / max(1, docs.count())), seed=0)
     observed = (

@@ -124,7 +124,8 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 NEAR_DUPLICATE_COMPONENTS_SQL = r"""
 WITH RECURSIVE words AS (
     SELECT doc_id, regexp_extract_all(
-        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+') AS w
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+') AS w
     FROM documents),
 sets AS (
     SELECT doc_id, list_distinct(list_transform(
@@ -198,7 +199,7 @@ def piece_round_trip(spark: SparkSession, data_dir: str, model_path: str | None
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's language, by profiles learned on three quarters of them; the rest is ``held_out`` to score on."""
+    """Every document's language, by profiles learned on three quarters of them; the rest is ``held_out``."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     docs = table(spark, data_dir, "documents").withColumn("held_out", held_out)
     profiles = language.learn_profiles(docs.where(~F.col("held_out")))

@@ -26,7 +26,7 @@ class CorruptBlockError(ValueError):
 
 
 class Checkpoint(NamedTuple):
-    """Where a decoder can start within a block: the next ``n_ids`` ids follow from ``states`` and word ``offset`` on."""
+    """Where a decoder can start: ``states`` and the words from ``offset`` on give the next ``n_ids`` ids."""
 
     n_ids: int
     offset: int
@@ -35,7 +35,7 @@ class Checkpoint(NamedTuple):
 
 
 def scaled_frequencies(counts: Sequence[int]) -> list[int]:
-    """Frequencies in proportion to the counts that add up to ``2 ** PRECISION``, at least 1 for every id that occurs."""
+    """The counts scaled to add up to ``2 ** PRECISION``, with at least 1 for every id that occurs."""
     total, spare = sum(counts), _TOTAL - sum(count > 0 for count in counts)
     if spare < 0:
         raise ValueError(f"At most {_TOTAL} different ids can be coded")

@@ -90,7 +90,7 @@ def write_tokens(
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
-    """Per stored document: ``doc_id``, ``start`` (the ids before it), ``n_tokens``, and ``ids`` as little-endian uint32.
+    """Per document: ``doc_id``, ``start`` (the ids before it), ``n_tokens``, and ``ids`` as little-endian uint32.
 
     Blocks decode independently, without a shuffle. One that fails a checksum fails the job.
     """

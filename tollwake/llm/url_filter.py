@@ -47,8 +47,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, links: DataFrame) -> DataFram
 
     A rule fits its host and all subdomains where the path begins with the rule's. The longest that fits gives the
     verdict, and among equally long ones an allow. ``links`` has two columns of URLs that lead to the same content, such
-    as ``page_links`` or a crawler's redirects. They chain in both directions, also through URLs that are no page. A page
-    without a rule is blocked if a rule blocks any of its aliases, the least of which is ``blocked_via``, and else
+    as ``page_links`` or a crawler's redirects. They chain in both directions, also through URLs that are no page. A
+    page without a rule is blocked if a rule blocks any of its aliases, the least of which is ``blocked_via``, and else
     allowed. A page that a rule allows stays allowed, but shields no other.
 
     URLs are the same alias if they differ only in scheme, the host's case, tracking parameters or fragment. One that is
@@ -67,8 +67,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, links: DataFrame) -> DataFram
         blocked = store(known.where(F.col("verdict") == BLOCK).groupBy("root").agg(F.min("address").alias("culprit")))
         via = F.when(F.col("rule").isNull(), F.col("culprit"))
         verdict = F.coalesce("verdict", F.when(via.isNull(), ALLOW).otherwise(BLOCK))
-        judged = known.join(blocked, "root", "left")
-        judged = stored(judged.select("address", "rule", verdict.alias("verdict"), via.alias("blocked_via")), "verdicts")
+        outcome = ("address", "rule", verdict.alias("verdict"), via.alias("blocked_via"))
+        judged = stored(known.join(blocked, "root", "left").select(*outcome), "verdicts")
 
     kept = columns_except(pages, ("host", "path", "rule", "verdict", "blocked_via"), within="row")
     return (
@@ -114,7 +114,8 @@ def _address(url: Column) -> Column:
     host, path, query = (F.regexp_extract(url, _PARTS, group) for group in (1, 2, 3))
     parameters = F.filter(F.split(query, "&"), lambda parameter: (parameter != "") & ~parameter.rlike(_TRACKING))
     meaningful = let(F.array_join(parameters, "&"), lambda kept: F.when(kept != "", kept))
-    return F.concat_ws("?", F.concat(F.translate(host, string.ascii_uppercase, string.ascii_lowercase), path), meaningful)
+    lowered = F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
+    return F.concat_ws("?", F.concat(lowered, path), meaningful)
 
 
 def _host() -> Column:
@@ -130,7 +131,7 @@ def _with_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     rules = rules.select("verdict", F.lower("host").alias("domain"), F.col("path").alias("prefix")).dropna()
     n_rules, deepest = rules.agg(F.count("*"), F.max(F.size(F.split("domain", r"\.")))).first()
     depths = F.sequence(F.lit(1), F.lit(deepest or 1))
-    suffixes = let(_host(), lambda host: F.transform(depths, lambda n: F.call_function("substring_index", host, F.lit("."), -n)))
+    suffixes = F.transform(depths, lambda depth: F.call_function("substring_index", _host(), F.lit("."), -depth))
     fits = (F.col("suffix") == F.col("domain")) & F.col("path").startswith(F.col("prefix"))
     rule = F.concat("domain", "prefix")
     strongest = F.max(F.struct(F.length(rule), F.col("verdict") == ALLOW, rule.alias("rule"), "verdict"))
