@@ -51,6 +51,7 @@ def test_each_rule_catches_its_junk_in_either_order(spark):
         "repeated_words": f"{clean} {prose(1, 10)}",
         "symbols": clean.replace(" ", "## "),
         "repeated_lines": clean + "\nmenu" * 5,
+        "stutter": " ".join(f"{word} {word}" for word in clean.split()),
         "word_length": " ".join(word * 12 for word in clean.split()),
         "shouting": clean.upper(),
         "digits": " ".join(map(str, range(1000, 1060))),

@@ -68,6 +68,7 @@ MEASURES: dict[str, Callable[[Column, Column], Column]] = {
     "n_lines": lambda text, words: F.size(_lines(text)),
     "n_dup_lines": lambda text, words: _repeats(_lines(text)),
     "n_repeat_words": lambda text, words: _repeated_words(words),
+    "n_stutters": lambda text, words: F.size(F.filter(words, lambda word, at: word == F.get(words, at - 1))),
     "n_capitals": lambda text, words: F.regexp_count(text, F.lit(r"\p{Lu}")),
     "n_digits": lambda text, words: F.regexp_count(text, F.lit("[0-9]")),
     "n_broken_chars": lambda text, words: F.length(text) - F.length(F.replace(text, F.lit("\ufffd"))),
@@ -82,6 +83,7 @@ RULES = (
     *BASE_RULES,
     Rule("symbols", lambda m: 100 * m("n_symbols") > 25 * m("n_words")),
     Rule("repeated_lines", lambda m: 100 * m("n_dup_lines") > 50 * m("n_lines")),
+    Rule("stutter", lambda m: 100 * m("n_stutters") > 40 * m("n_words")),
     Rule("word_length", lambda m: ~F.try_divide(m("word_chars"), m("n_words")).between(2, 20)),
     Rule("shouting", lambda m: 100 * m("n_capitals") > 50 * m("word_chars")),
     Rule("digits", lambda m: 100 * m("n_digits") > 50 * m("word_chars")),

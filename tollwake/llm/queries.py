@@ -181,6 +181,7 @@ SELECT doc_id, len(w) AS n_words, length(regexp_replace(t, '[\x20\x09-\x0D]', ''
     len(regexp_extract_all(t, '[#*$%&|<>]')) AS n_symbols, len(lines) - len(list_distinct(lines)) AS n_dup_lines,
     coalesce(n, 0) AS n_repeat_words, n_words < 10 OR 100 * n_repeat_words > 20 * n_words AS base_failed,
     NOT (base_failed OR 4 * n_symbols > n_words OR 2 * n_dup_lines > len(lines)
+        OR 5 * len(list_filter(range(2, len(w) + 1), lambda i: w[i] = w[i - 1])) > 2 * n_words
         OR word_chars NOT BETWEEN 2 * n_words AND 20 * n_words
         OR 2 * len(regexp_extract_all(t, '\p{Lu}')) > word_chars OR 2 * len(regexp_extract_all(t, '[0-9]')) > word_chars
         OR 20 * len(regexp_extract_all(t, chr(65533))) > n_words) AS kept
