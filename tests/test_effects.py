@@ -6,7 +6,16 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.support import clean_trips_in_pandas, daily_frame, days_from, frame, indexed, rows_of, run_sql
+from tests.support import (
+    assert_same_rows,
+    clean_trips_in_pandas,
+    daily_frame,
+    days_from,
+    frame,
+    indexed,
+    rows_of,
+    run_sql,
+)
 from tollwake.models import bootstrap, calendar_effects, causal
 from tollwake.queries.models import bootstrap_shift_intervals, counterfactual_zone_demand, weather_adjusted_shift
 from tollwake.settings import POLICY_START
@@ -128,3 +137,14 @@ def test_without_control_zones_no_effect_is_claimed(spark):
     daily, toll_zones = daily_frame(spark, FIRST_DAY, {1: [9] * 182}), frame(spark, "toll_zones", [(1, "full")])
     effects = causal.toll_effects(daily, toll_zones, frame(spark, "zone_borders", []), made_up_weather(spark))
     assert rows_of(effects, "role", "daily_effect", "significant") == [("tolled", None, None)]
+
+
+def test_a_hundred_times_the_trips_change_no_role_and_no_percentage(spark):
+    chance = np.random.default_rng(2)
+    counts = {zone: chance.poisson(mean, len(DAYS)) for zone, mean in enumerate([0.03, 0.2, 0.5, 3, 40], start=1)}
+    context = frame(spark, "toll_zones", []), frame(spark, "zone_borders", []), made_up_weather(spark)
+    few, many = (
+        causal.toll_effects(daily_frame(spark, FIRST_DAY, {zone: scale * n for zone, n in counts.items()}), *context)
+        for scale in (1, 100)
+    )
+    assert_same_rows(*(effects.select("pickup_zone_id", "role", "pct_effect") for effects in (few, many)))

@@ -6,11 +6,22 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.support import assert_same_rows, clean_trips_in_pandas, frame, indexed, rows_of, silver_frame, trip
+from tests.support import (
+    INF,
+    NAN,
+    assert_same_rows,
+    clean_trips_in_pandas,
+    daily_frame,
+    frame,
+    indexed,
+    rows_of,
+    silver_frame,
+    trip,
+)
 from tollwake.models.clusters import profile_clusters
 from tollwake.models.duration import DurationModel
 from tollwake.models.fee_exposure import fee_exposure
-from tollwake.models.forecast import hourly_forecast
+from tollwake.models.forecast import daily_levels, hourly_forecast
 from tollwake.queries import models
 from tollwake.queries.shared import clean_trips
 
@@ -46,6 +57,24 @@ def test_one_day_of_history_is_forecast_for_every_weekday(spark):
     assert_same_rows(forecast.select("pickup_hour", "forecast_trips"), [(8, 3.0)] * 7)
 
 
+def test_the_level_passes_over_event_nights_and_scales_with_the_counts(spark):
+    ordinary, events_only = [10] * 50 + [2000] + [10] * 49, [0] * 50 + [200] + [0] * 49
+    counts = dict(enumerate([ordinary, events_only, 100 * np.array(ordinary), 100 * np.array(events_only)], start=1))
+    levels = indexed(daily_levels(daily_frame(spark, date(2024, 11, 1), counts))).level.to_numpy()
+    np.testing.assert_allclose(levels[:2], [10, 0], atol=0.01)
+    np.testing.assert_allclose(levels[2:], 100 * levels[:2])
+
+
+def test_every_trip_teaches_the_duration_model_but_absurd_ones_hardly_move_it(spark):
+    usual = [trip(trip_distance=miles, seconds=180 * miles) for miles in (1.0, 2.0, 4.0, 8.0)] * 50
+    absurd = [trip(trip_distance=miles) for miles in (1e5, 1e-3, NAN, INF)] + [trip(seconds=s) for s in (0.5, 86400)]
+    model = DurationModel.fit(silver_frame(spark, usual + absurd))
+    assert model.trips == 206
+    scored = model.predict(silver_frame(spark, [trip(trip_distance=miles) for miles in (3.0, 1000.0, NAN)]))
+    predicted = [minutes for _, minutes in rows_of(scored, "trip_distance", "predicted_minutes")]
+    np.testing.assert_allclose(predicted, [9, 3000, 3 * 8**0.5], rtol=0.2)
+
+
 def test_durations_are_predicted_far_better_than_by_their_median(spark, any_city):
     trips = clean_trips_in_pandas(any_city)
     found = models.trip_duration_model(spark, any_city).toArrow().to_pandas()

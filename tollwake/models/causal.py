@@ -25,9 +25,9 @@ from tollwake.operators.metrics import with_empty_days
 from tollwake.operators.zones import with_hops_to_toll_area
 from tollwake.settings import POLICY_START
 
-# A zone is too erratic to be a control if its busiest day exceeds this multiple of its mean plus these trips.
-_STEADY_PEAK_FACTOR = 5
-_STEADY_PEAK_TRIPS = 10
+# A zone's steadiness is its squared mean over its mean square: 1 if all days are alike, and 0.1 if its trips fall on a
+# tenth of the days. Controls are weighted by it, and a zone with less than this is none.
+_LEAST_STEADINESS = 0.1
 
 
 def toll_effects(
@@ -46,7 +46,7 @@ def toll_effects(
     are null where the days can't tell the toll from the other terms.
     """
     zone_days = with_hops_to_toll_area(with_empty_days(daily), toll_zones, borders, within=spillover_hops)
-    own_part = F.when(F.col("role") == "control", F.col("trip_count")).otherwise(0)
+    own_part = F.when(F.col("role") == "control", F.col("steadiness") * F.col("trip_count")).otherwise(0)
     panel = (
         _with_role(zone_days)
         # A control is measured against the other controls, not against itself.
@@ -84,14 +84,14 @@ def _with_role(zone_days: DataFrame) -> DataFrame:
     zone, trips = Window.partitionBy(ZONE), F.col("trip_count")
     active_period = F.when(trips > 0, F.col(TOLLED))
     in_both_periods = F.min(active_period).over(zone) != F.max(active_period).over(zone)
-    steady = F.max(trips).over(zone) <= _STEADY_PEAK_FACTOR * F.avg(trips).over(zone) + _STEADY_PEAK_TRIPS
+    steadiness = F.avg(trips).over(zone) ** 2 / F.avg(trips**2).over(zone)
     role = (
         F.when(F.col("hops") == 0, "tolled")
         .when(F.col("hops") > 0, "spillover")
-        .when(in_both_periods & steady, "control")
+        .when(in_both_periods & (F.col("steadiness") >= _LEAST_STEADINESS), "control")
         .otherwise("erratic")
     )
-    return zone_days.withColumn("role", role)
+    return zone_days.withColumn("steadiness", F.round(steadiness, 9)).withColumn("role", role)
 
 
 def _estimate_zone(days: np.ndarray) -> list[float]:

@@ -1,26 +1,37 @@
 """How long a trip should take.
 
 Log duration is modelled as a line in log distance, plus an effect of the hour of a working day or
-weekend, plus effects of the pickup zone, the dropoff zone and the route. One pass reduces the training
-trips to sums per route and hour; the effects are fitted on those, each to what the earlier ones left over.
+weekend, plus effects of the pickup zone, the dropoff zone and the route. Every training trip counts, but the
+loss is Cauchy's, so one with a broken odometer or a meter left running weighs little. A first pass reduces the trips
+to sums on a grid, on which the line is fitted by reweighting. A second reduces them to sums per route and hour; the
+effects are fitted on those, each to what the earlier ones left over.
 """
 
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tollwake.columns import DAY, DROPOFF_ZONE, HOUR, ROUTE, ZONE
 from tollwake.functions.frames import broadcast_if_small
+from tollwake.functions.measures import is_finite
 from tollwake.functions.wallclock import is_weekend
 from tollwake.settings import ROUTE_COUNT
 from tollwake.sources.files import checkpointed
 
-# Distances are held within these miles, and only trips within these speeds teach the model: the others
-# come from a broken odometer or a meter left running.
-_MILES = (0.05, 200.0)
-_MILES_PER_HOUR = (1.0, 90.0)
+# A trip whose duration is this factor off the line has half the weight of one on it.
+_HALF_WEIGHT_FACTOR = 3
+_REWEIGHTINGS = 3
+
+# Trips within this step in both logarithms share a weight while the line is fitted.
+_GRID_STEP = 0.1
+
+# Durations are cut to whole seconds, so half a second is added back, which also gives the shortest a logarithm.
+_HALF_SECOND = 1 / 120
+
+# The greatest exponent that a double can hold, in either direction.
+_LARGEST_LOG = 700
 
 # Without a training trip, a cab is taken to go this fast.
 _DEFAULT_MILES_PER_HOUR = 12.0
@@ -36,26 +47,40 @@ _EFFECTS = {
 
 @dataclass(frozen=True)
 class DurationModel:
-    """A fitted model. ``effects`` holds one table per effect, of at most one row per pair of real zones."""
+    """A fitted model. ``effects`` holds one table per effect, of at most one row per pair of real zones.
+
+    ``trips`` counts all training trips. A distance that isn't finite is taken to be the usual one.
+    """
 
+    trips: int
+    usual_log_miles: float
     intercept: float
     slope: float
     effects: dict[str, DataFrame]
 
     @classmethod
     def fit(cls, trips: DataFrame) -> "DurationModel":
-        """Learn from one pass over the trips."""
-        x, y = F.col("log_miles"), F.log("trip_duration_minutes")
-        speed = F.try_divide(60 * F.col("trip_distance"), "trip_duration_minutes")
-        moments = {"n": F.lit(1), "x": x, "y": y, "xx": x * x, "xy": x * y}
+        """Learn from two passes over the trips."""
+        x, y = F.col("x"), F.col("y")
+        timed = trips.withColumn("y", F.log(F.col("trip_duration_minutes") + _HALF_SECOND))
+        grid = checkpointed(
+            _with_features(timed, None)
+            .groupBy(F.rint(x / _GRID_STEP), F.rint(y / _GRID_STEP))
+            .agg(F.count("*").alias("n"), F.avg(x).alias("x"), F.avg(y).alias("y"))
+        )
+        weight = F.col("n")
+        for _ in range(1 + _REWEIGHTINGS):
+            moments = (F.sum(F.when(x.isNotNull(), weight * term)) for term in (1, x, y, x * x, x * y))
+            count, *sums = grid.agg(F.sum("n"), *moments).first()
+            usual, intercept, slope = _fit_line(*sums)
+            residual = y - intercept - slope * x
+            weight = F.col("n") * _weight(residual)
+
         cells = checkpointed(
-            _with_features(trips.where(speed.between(*_MILES_PER_HOUR)))
+            _with_features(timed, usual)
             .groupBy(*ROUTE, "weekend", HOUR)
-            .agg(*(F.sum(value).alias(name) for name, value in moments.items()))
+            .agg(F.sum(_weight(residual)).alias("n"), F.sum(_weight(residual) * residual).alias("left_over"))
         )
-        intercept, slope = _fit_line(*cells.agg(*(F.sum(name) for name in moments)).first())
-
-        cells = cells.withColumn("left_over", F.col("y") - intercept * F.col("n") - slope * F.col("x"))
         effects = {}
         for name, (keys, prior_trips) in _EFFECTS.items():
             shrunk_mean = F.sum("left_over") / (F.sum("n") + prior_trips)
@@ -63,29 +88,35 @@ class DurationModel:
             effects[name] = broadcast_if_small(effect, ROUTE_COUNT)
             cells = cells.join(effects[name], list(keys))
             cells = cells.withColumn("left_over", F.col("left_over") - F.col("n") * F.col(name))
-        return cls(intercept, slope, effects)
+        return cls(count or 0, usual, intercept, slope, effects)
 
     def predict(self, trips: DataFrame) -> DataFrame:
         """Add ``predicted_minutes``, without a shuffle. An effect that training never saw counts as zero."""
-        scored = _with_features(trips)
-        log_minutes = self.intercept + self.slope * F.col("log_miles")
+        scored = _with_features(trips, self.usual_log_miles)
+        log_minutes = self.intercept + self.slope * F.col("x")
         for name, effect in self.effects.items():
             scored = scored.join(effect, effect.columns[:-1], "left")
             log_minutes += F.zeroifnull(name)
-        return scored.select(*trips.columns, F.exp(log_minutes).alias("predicted_minutes"))
+        representable = F.greatest(F.least(log_minutes, F.lit(_LARGEST_LOG)), F.lit(-_LARGEST_LOG))
+        return scored.select(*trips.columns, F.exp(representable).alias("predicted_minutes"))
+
+
+def _with_features(trips: DataFrame, usual_log_miles: float | None) -> DataFrame:
+    miles = F.col("trip_distance")
+    log_miles = F.when(is_finite(miles), F.log(miles)).otherwise(usual_log_miles)
+    return trips.withColumns({"x": log_miles, "weekend": is_weekend(DAY)})
 
 
-def _with_features(trips: DataFrame) -> DataFrame:
-    miles = F.greatest(F.least("trip_distance", F.lit(_MILES[1])), F.lit(_MILES[0]))
-    return trips.withColumns({"log_miles": F.log(miles), "weekend": is_weekend(DAY)})
+def _weight(residual: Column) -> Column:
+    return 1 / (1 + (residual / math.log(_HALF_WEIGHT_FACTOR)) ** 2)
 
 
-def _fit_line(n: int | None, x: float, y: float, xx: float, xy: float) -> tuple[float, float]:
-    """Intercept and slope from the sums of a regression.
+def _fit_line(n: float | None, x: float, y: float, xx: float, xy: float) -> tuple[float, float, float]:
+    """The mean of x, the intercept and the slope from the weighted sums of a regression.
 
     One trip's worth of belief in constant speed, a slope of 1, settles the case of a single distance.
     """
     if not n:
-        return math.log(60 / _DEFAULT_MILES_PER_HOUR), 1.0
+        return 0.0, math.log(60 / _DEFAULT_MILES_PER_HOUR), 1.0
     slope = (xy - x * y / n + 1) / (xx - x * x / n + 1)
-    return (y - slope * x) / n, slope
+    return x / n, (y - slope * x) / n, slope

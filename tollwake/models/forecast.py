@@ -18,10 +18,9 @@ from tollwake.sources.files import checkpointed
 # A day's weight in the level halves over this many days, so that the level follows a break like the toll.
 _HALF_LIFE_DAYS = 28
 
-# In the level, a day counts as at most twice the zone's busy-day mark plus a few trips, because event
-# nights don't come back on a weekly schedule.
-_BUSY_DAY_QUANTILE = 0.9
-_SPIKE_ALLOWANCE = 3
+# Event nights don't come back on a weekly schedule, so a day's weight in the level also falls as the day stands out:
+# to a half at this multiple of the zone's mean, and steeply beyond.
+_EVENT_FACTOR = 6
 
 # The trips at which a zone's own evidence weighs as much as the coarser pattern.
 _DAY_TYPE_PRIOR_TRIPS = 8
@@ -39,7 +38,7 @@ def hourly_forecast(trips: DataFrame, first_day: date, days: int) -> DataFrame:
     dates_of_weekday = F.filter(horizon, lambda day: F.weekday(day) == F.col("weekday"))
     return (
         _weekly_shares(history)
-        .join(_daily_levels(history), ZONE)
+        .join(daily_levels(daily_counts_from_hourly(history)), ZONE)
         .withColumn(DAY, F.explode(dates_of_weekday))
         .join(hourly.where(F.col(DAY) >= first_day), [ZONE, DAY, HOUR], "left")
         .select(
@@ -53,17 +52,17 @@ def hourly_forecast(trips: DataFrame, first_day: date, days: int) -> DataFrame:
     )
 
 
-def _daily_levels(history: DataFrame) -> DataFrame:
-    """Per zone, the ``level`` of an ordinary recent day and the flat hourly baseline."""
+def daily_levels(daily: DataFrame) -> DataFrame:
+    """Per zone, the ``level`` of an ordinary recent day and the flat hourly baseline. Both scale with the counts."""
     zone = Window.partitionBy(ZONE)
-    ceiling = 2 * F.percentile("trip_count", _BUSY_DAY_QUANTILE).over(zone) + _SPIKE_ALLOWANCE
+    prominence = F.col("trip_count") / (_EVENT_FACTOR * F.avg("trip_count").over(zone))
     recency = F.pow(0.5, F.datediff(F.max(DAY).over(zone), DAY) / _HALF_LIFE_DAYS)
     return (
-        with_empty_days(daily_counts_from_hourly(history))
-        .withColumns({"ordinary": F.least("trip_count", ceiling), "recency": recency})
+        with_empty_days(daily)
+        .withColumn("weight", recency / (1 + prominence**4))
         .groupBy(ZONE)
         .agg(
-            (F.sum(F.col("ordinary") * F.col("recency")) / F.sum("recency")).alias("level"),
+            (F.sum(F.col("trip_count") * F.col("weight")) / F.sum("weight")).alias("level"),
             (F.sum("trip_count") / (24 * F.count("*"))).alias("baseline_trips"),
         )
     )

@@ -7,16 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from tollwake.functions.frames import literal_frame, quoted, stack
-from tollwake.functions.measures import percent, sum_or_zero
+from tollwake.functions.measures import is_finite, percent, sum_or_zero
 from tollwake.sources.month_files import source_months
 
 # The columns whose mix is watched. Amounts are put in classes by powers of two; codes are classes themselves.
 _WATCHED_CODES = ("vendor_id", "payment_type", "rate_code_id", "passenger_count")
 _WATCHED_AMOUNTS = ("trip_distance", "fare_amount")
 
-# Corrupt codes and amounts beyond this all share one class, which bounds the number of classes.
-_HIGHEST_CLASS = 128
-
 
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table, month and column of any table: its spelling and type there, its nulls and its range.
@@ -65,8 +62,9 @@ def value_drift(raw: DataFrame) -> DataFrame:
 
     ``pct_moved`` is the share of rows that would have to change class for both mixes to agree.
     ``grown_class`` is the class whose share rose most, by ``grown_points``; null stands for missing values.
+    Every code is a class, and so are zero, NaN and each infinity among the amounts.
     """
-    classes = {name: _bounded(F.col(name)) for name in _WATCHED_CODES}
+    classes = {name: F.col(name).cast("double") for name in _WATCHED_CODES}
     classes |= {name: _power_of_two(F.col(name)) for name in _WATCHED_AMOUNTS}
     file_no, share, earlier_share = F.col("file_no"), F.col("share"), F.col("earlier_share")
     same_class = Window.partitionBy("column_name", "class").orderBy(file_no)
@@ -92,15 +90,10 @@ def value_drift(raw: DataFrame) -> DataFrame:
     )
 
 
-def _bounded(value: Column) -> Column:
-    """The whole part of a value, with everything negative as -1 and everything huge, NaN too, as the highest class."""
-    return F.when(value < 0, -1).when(value > _HIGHEST_CLASS, _HIGHEST_CLASS).otherwise(value.cast("int"))
-
-
 def _power_of_two(amount: Column) -> Column:
-    """An amount rounded down to a power of two, up to the highest class. Below 1 it is 0, or -1 if negative."""
-    powers = [1 << exponent for exponent in reversed(range(_HIGHEST_CLASS.bit_length()))]
-    return F.coalesce(*(F.when(amount >= power, power) for power in powers), _bounded(amount))
+    """An amount with its size rounded down to a power of two."""
+    rounded = F.signum(amount) * F.pow(2.0, F.floor(F.log2(F.abs(amount))))
+    return F.when(is_finite(amount) & (amount != 0), rounded).otherwise(amount)
 
 
 def edition_changes(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -51,26 +51,34 @@ def revenue_effects(trips: DataFrame, lookup: DataFrame) -> DataFrame:
 
     The change in trips is valued at the mean of both periods' bills, and the change in each part of the bill
     at the mean of both periods' trips, so the five effects add up to the whole change. Where a period has no
-    trips, all of it is the effect of trips. Trips without a finite bill are left out; a missing part is 0.
+    trips, all of it is the effect of trips. Every trip counts. An amount that is missing or not finite adds nothing,
+    and ``unpriced_trips`` counts the trips whose total is so.
     """
-    amounts = {"revenue": F.col("total_amount")} | {part: F.zeroifnull(column) for part, column in _BILL_PARTS.items()}
+    columns = {"revenue": "total_amount"} | _BILL_PARTS
+    amounts = {name: F.when(is_finite(F.col(column)), F.col(column)) for name, column in columns.items()}
     period_days = F.size(F.collect_set(DAY).over(Window.partitionBy(TOLLED)))
-    zone_days = (
-        trips.where(is_finite(sum(amounts.values())))
-        .groupBy(ZONE, DAY, TOLLED)
-        .agg(F.count("*").alias("trips"), *(F.sum(amount).alias(name) for name, amount in amounts.items()))
+    zone_days = trips.groupBy(ZONE, DAY, TOLLED).agg(
+        F.count("*").alias("trips"),
+        F.count("*").alias("trip_count"),
+        F.count_if(amounts["revenue"].isNull()).alias("unpriced_trips"),
+        *(sum_or_zero(amount).alias(name) for name, amount in amounts.items()),
     )
+    counts = ["trip_count", "unpriced_trips"]
     measures = ["trips", *amounts]
     per_day = (
         with_zone_names(zone_days, lookup)
         .withColumn("days", period_days)
         .withColumns({name: F.col(name) / F.col("days") for name in measures})
         .groupBy("borough")
-        .agg(*(column for name in measures for column in both_periods(name, sum_or_zero, name)))
+        .agg(
+            *(F.sum(name).alias(name) for name in counts),
+            *(column for name in measures for column in both_periods(name, sum_or_zero, name)),
+        )
     )
     named_effects = {f"{part}_effect": _price_effect(part) for part in _BILL_PARTS}
     return per_day.select(
         "borough",
+        *counts,
         F.col("revenue_before").alias("daily_revenue_before"),
         F.col("revenue_after").alias("daily_revenue_after"),
         (F.col("revenue_after") - F.col("revenue_before") - _price_effect("revenue")).alias("trips_effect"),

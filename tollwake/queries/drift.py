@@ -51,9 +51,8 @@ cells AS (
     FROM raw),
 shares AS (
     SELECT source_month, file_no, column_name,
-        CASE WHEN cell < 0 THEN -1 WHEN cell > 128 THEN 128
-            WHEN cell >= 1 AND column_name IN ('trip_distance', 'fare_amount') THEN 2 ** floor(log2(floor(cell)))
-            ELSE floor(cell) END::INT AS class,
+        CASE WHEN column_name IN ('trip_distance', 'fare_amount') AND isfinite(cell) AND cell <> 0
+            THEN sign(cell) * 2 ** floor(log2(abs(cell))) ELSE cell END AS class,
         count(*) AS n, 100 * count(*) / sum(count(*)) OVER (PARTITION BY file_no, column_name) AS share
     FROM cells GROUP BY source_month, file_no, column_name, class),
 changes AS (

@@ -29,19 +29,21 @@ def revenue_change_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 REVENUE_CHANGE_BREAKDOWN_SQL = f"""{TRIPS}, {ZONE_NAMES},
 bills AS (
-    SELECT borough, tolled, total_amount AS total, fare_amount AS fare, coalesce(tip_amount, 0) AS tip,
-        coalesce(cbd_congestion_fee, 0) AS fee, total - fare - tip - fee AS other,
+    SELECT borough, tolled, isfinite(total_amount) IS TRUE AS priced, if(priced, total_amount, 0) AS total,
+        if(isfinite(fare_amount), fare_amount, 0) AS fare, if(isfinite(tip_amount), tip_amount, 0) AS tip,
+        if(isfinite(cbd_congestion_fee), cbd_congestion_fee, 0) AS fee, total - fare - tip - fee AS other,
         count(DISTINCT pickup_date) OVER (PARTITION BY tolled) AS days
-    FROM trips LEFT JOIN names ON pickup_zone_id = zone_id WHERE isfinite(other)),
+    FROM trips LEFT JOIN names ON pickup_zone_id = zone_id),
 boroughs AS (
-    SELECT borough, coalesce(sum(total / days) FILTER (NOT tolled), 0) AS daily_revenue_before,
+    SELECT borough, count(*) AS trip_count, count(*) FILTER (NOT priced) AS unpriced_trips,
+        coalesce(sum(total / days) FILTER (NOT tolled), 0) AS daily_revenue_before,
         coalesce(sum(total / days) FILTER (tolled), 0) AS daily_revenue_after, sum(1 / days) / 2 AS mean_trips,
         mean_trips * coalesce(avg(fare) FILTER (tolled) - avg(fare) FILTER (NOT tolled), 0) AS fare_effect,
         mean_trips * coalesce(avg(tip) FILTER (tolled) - avg(tip) FILTER (NOT tolled), 0) AS tip_effect,
         mean_trips * coalesce(avg(fee) FILTER (tolled) - avg(fee) FILTER (NOT tolled), 0) AS fee_effect,
         mean_trips * coalesce(avg(other) FILTER (tolled) - avg(other) FILTER (NOT tolled), 0) AS other_effect
     FROM bills GROUP BY borough)
-SELECT borough, daily_revenue_before, daily_revenue_after,
+SELECT borough, trip_count, unpriced_trips, daily_revenue_before, daily_revenue_after,
     daily_revenue_after - daily_revenue_before - fare_effect - tip_effect - fee_effect - other_effect AS trips_effect,
     fare_effect, tip_effect, fee_effect, other_effect
 FROM boroughs"""
