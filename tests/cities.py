@@ -23,6 +23,8 @@ REISSUED_MONTHS = {"2024-12": [trip("2024-12-10 08:00", passenger_count=None)],
 
 _ZONES = [1, 1, 1, 1, 1, 1, 2, 2, 2, 2, 3, 4, 5, 6, 7, 8, 263]
 
+_FEED_END = datetime(2025, 3, 22)
+
 _DIRT = {
     "VendorID": [None, 2, 3],
     "tpep_pickup_datetime": [None, datetime(2002, 12, 31, 23, 59), datetime(2098, 1, 1)],
@@ -104,6 +106,15 @@ def awkward_tables() -> dict[str, list]:
             (day, chance.choice(holiday_odds), chance.uniform(-5, 20), chance.choice([None, 0, 0, 7.5]))
             for day in days_from(date(2024, 9, 25), 185)
         ],
+        "clock_changes": [
+            (datetime(2024, 11, 3, 2), datetime(2024, 11, 3, 1)),
+            (datetime(2025, 3, 9, 2), datetime(2025, 3, 9, 3)),
+        ],
+        "trip_feed": [
+            row | {"arrived_at": min(row["tpep_pickup_datetime"] or _FEED_END, _FEED_END) + timedelta(hours=delay)}
+            for row in late
+            for delay in [chance.choice([-400, 0, 1, 1, 24.5, 25, 100])]
+        ],
     }
 
 

@@ -12,6 +12,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from tollwake.operators.cleaning import clean
+from tollwake.plans.gold import GOLD_TABLES
+from tollwake.plans.lakehouse import Lakehouse
 from tollwake.queries.shared import TRIPS
 from tollwake.settings import POLICY_START
 from tollwake.sources.dataset import TABLE_SCHEMAS
@@ -149,6 +151,14 @@ def assert_matches_sql(actual: DataFrame | pa.Table, data_dir: str, sql: str) ->
     assert_same_rows(found, expected)
 
 
+def assert_same_tables(lake: Lakehouse, other: Lakehouse) -> None:
+    """Compare what a plain reader finds in one lakehouse's folders with the tables of another."""
+    for table in (other.silver(), other.quarantine(), *map(other.gold, GOLD_TABLES)):
+        expected, found = table.read().toArrow(), pq.read_table(lake.root + table.path.removeprefix(other.root))
+        assert sorted(found.column_names) == sorted(expected.column_names)
+        assert_same_rows(found.select(expected.column_names), expected)
+
+
 def files_under(folder: str | Path) -> dict[Path, int]:
     """Every file with its modification time, to show that a job has left them alone."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}

@@ -40,19 +40,18 @@ def test_the_stages_run_alone_and_feed_the_dashboard(tollwake, root, source):
         "monthly_cbd_fee_summary 2",
     ]
     assert tollwake("refresh", *root, *source)[-2:] == ["silver: up to date", "gold: up to date"]
-    assert tollwake("compact", *root) == tollwake("folders", root[1] / "silver", "--unused") == []
 
     page = tollwake("dashboard", *root, "--boroughs", "Centre", "--min-baseline", 1)
     assert r"| 1 | 100 | Centre | Mint \| Quay | 1.50 | 1.00 | -33.30 |" in page
-    assert not any("Harbour" in line for line in page)
-
-    [fees] = tollwake("folders", root[1] / "gold" / "monthly_cbd_fee_summary")
-    assert pq.read_table(fees).num_rows == 2
+    assert [line for line in page if "Harbour" in line] == ["| 2 | Harbour |"]
+    assert pq.read_table(root[1] / "gold" / "monthly_cbd_fee_summary").num_rows == 2
+    assert pq.read_table(root[1] / "quarantine").num_rows == 3
 
 
 def test_a_reissue_is_compared_accepted_and_audited(tollwake, root, source, tmp_path):
     reissue = "--source", publish(tmp_path / "reissued", REISSUED_MONTHS)
     tollwake("run", *root, *source, "--months", *PUBLISHED_MONTHS)
+    assert any("cut_short" in line for line in tollwake("offer", *root, *reissue, "--published-on", "2025-04-10"))
     assert "| 2025-02 | 4 | 1 | 1 | 3 | 0 | 36.00 | 0.00 |" in tollwake("compare", *root, *reissue)
     accepted = tollwake("backfill", *root, *reissue, "--published-on", "2025-04-10")
     assert "silver: read 2 rows, kept 1, rejected 1 (50.0%)" in accepted
@@ -79,5 +78,18 @@ def test_queries_are_listed_and_run(tollwake, small_city, tmp_path):
 
 
 def test_a_stream_that_has_caught_up_adds_nothing(tollwake, root, small_city):
-    first, second = (tollwake("stream", "final_hours", "--data", small_city, *root) for _ in range(2))
-    assert first == second != ["final_hours 0"]
+    first, second = (tollwake("stream", "silver", "--data", small_city, *root) for _ in range(2))
+    assert first == second != ["silver 0"]
+
+
+def test_landed_files_feed_the_batch_stages(tollwake, root, source):
+    tollwake("land", *root, "--drop", source[1])
+    assert tollwake("transform", *root, "--months", "2025-02") == ["read 4 rows, kept 3, rejected 1 (25.0%)"]
+    assert "silver: read 6 rows, kept 4, rejected 2 (33.3%)" in tollwake("follow", *root, "--drop", source[1])
+
+
+def test_late_trips_wait_until_they_are_folded_in(tollwake, root, small_city):
+    [before] = tollwake("cutoff", "--data", small_city, *root)
+    tollwake("fold", *root)
+    [after] = tollwake("cutoff", "--data", small_city, *root)
+    assert [line.endswith(" 0 late trips waiting") for line in (before, after)] == [False, True]

@@ -10,11 +10,23 @@ import pytest
 from pyspark import TaskContext
 
 from tests.cities import PUBLISHED_MONTHS, REISSUED_MONTHS
-from tests.support import Stop, assert_same_rows, files_under, publish, raw_frame, rows_of, stop_at, trip
+from tests.support import (
+    Stop,
+    assert_same_rows,
+    assert_same_tables,
+    files_under,
+    publish,
+    raw_frame,
+    rows_of,
+    stop_at,
+    trip,
+)
 from tollwake.plans import reconciliation
-from tollwake.plans.gold import FEES, GOLD_TABLES, HOURLY, SHIFT
+from tollwake.plans.gate import Gate
+from tollwake.plans.gold import FEES, GOLD_TABLES, HOURLY, SHIFT, merge_reissued_months
 from tollwake.plans.lakehouse import Lakehouse
-from tollwake.plans.silver import RunCounts, replace_all
+from tollwake.plans.report import reader_report
+from tollwake.plans.silver import RunCounts, held_editions, replace_all, replace_reissued_months
 from tollwake.sources.month_files import Publication, stored_months
 from tollwake.sources.table import MissingTableError
 
@@ -40,6 +52,14 @@ def finished(spark, publication, tmp_path_factory):
     return lake
 
 
+@pytest.fixture(scope="module")
+def reissued(spark, tmp_path_factory):
+    """A lakehouse after one run on the latest editions. Tests only read it."""
+    lake, latest = Lakehouse(spark, str(tmp_path_factory.mktemp("latest"))), PUBLISHED_MONTHS | REISSUED_MONTHS
+    lake.run(Publication.from_folder(spark, publish(tmp_path_factory.mktemp("new"), latest)), MONTHS)
+    return lake
+
+
 @pytest.fixture
 def lake(spark, tmp_path):
     return Lakehouse(spark, str(tmp_path / "the lake"))
@@ -49,10 +69,8 @@ def months_in(table) -> list[str]:
     return sorted({month for (month,) in rows_of(table.read(), "pickup_year_month")})
 
 
-def assert_same_tables(lake: Lakehouse, other: Lakehouse) -> None:
-    assert_same_rows(lake.silver().read(), other.silver().read())
-    for name in GOLD_TABLES:
-        assert_same_rows(lake.gold(name).read(), other.gold(name).read())
+def data_files(*folders: str) -> set[Path]:
+    return {path for folder in folders for path in Path(folder).rglob("*.parquet")}
 
 
 def test_a_run_stores_every_dataset(finished):
@@ -108,7 +126,7 @@ def test_transform_reports_its_counts_and_replaces_the_whole_table(lake, publica
     with caplog.at_level(logging.INFO, "tollwake"):
         assert lake.transform(MONTHS) == RunCounts(raw_count=10, clean_count=7)
     assert "read 10 rows, kept 7, rejected 3 (30.0%)" in caplog.text
-    assert [Path(path).name for path in lake.silver().paths()] == [f"pickup_year_month={month}" for month in MONTHS]
+    assert {path.parent.name for path in data_files(lake.silver_dir)} == {f"pickup_year_month={m}" for m in MONTHS}
 
     with pytest.raises(MissingTableError, match="2025-03"):
         lake.transform(["2025-01", "2025-03"])
@@ -146,12 +164,12 @@ def test_aggregate_needs_silver_and_known_tables(lake):
 
 def test_a_refresh_does_only_the_open_work(lake, publication, finished):
     lake.refresh(publication, MONTHS[:-1])
-    kept = lake.silver().paths()
+    kept = data_files(lake.silver_dir, lake.quarantine_dir)
 
     report = lake.refresh(publication)
     assert [landing.action for landing in report.landings] == ["skipped", "skipped", "landed"]
     assert report.silver_counts.raw_count == len(PUBLISHED_MONTHS[MONTHS[-1]])
-    assert set(kept) < set(lake.silver().paths())
+    assert kept < data_files(lake.silver_dir, lake.quarantine_dir)
     assert_same_tables(lake, finished)
 
     before = files_under(lake.root)
@@ -192,9 +210,7 @@ def test_a_chain_stopped_in_every_stage_ends_like_an_unbroken_one(spark, lake, p
     assert_same_tables(lake, finished)
 
 
-def test_a_backfill_equals_a_first_run_on_the_new_editions(spark, lake, publication, reissue, tmp_path):
-    expected = Lakehouse(spark, str(tmp_path / "expected"))
-    expected.run(Publication.from_folder(spark, publish(tmp_path / "new", PUBLISHED_MONTHS | REISSUED_MONTHS)), MONTHS)
+def test_a_backfill_equals_a_first_run_on_the_new_editions(lake, publication, reissue, reissued):
     lake.run(publication, MONTHS)
     first_editions = files_under(lake.bronze_dir)
 
@@ -203,17 +219,57 @@ def test_a_backfill_equals_a_first_run_on_the_new_editions(spark, lake, publicat
     assert lake.backfill(reissue, REISSUED_ON).silver_counts == RunCounts(raw_count=2, clean_count=1)
     assert months_in(lake.silver()) == ["2025-01", "2025-02"]
     assert first_editions.items() <= files_under(lake.bronze_dir).items()
-    assert_same_tables(lake, expected)
+    assert_same_tables(lake, reissued)
 
     # Neither an older edition that arrives afterwards nor a full rebuild brings the first rows back.
     assert lake.backfill(Publication(publication.layouts[-1:]), date(2025, 3, 1)).silver_counts is None
     lake.run(publication, MONTHS)
-    assert_same_tables(lake, expected)
+    assert_same_tables(lake, reissued)
 
 
 def test_the_audit_finds_a_month_that_silver_lacks(lake, publication):
     lake.run(publication, MONTHS)
-    lake.quarantine_rejects()
     lake.transform(MONTHS[1:])
     balance = rows_of(reconciliation.balance_by_month(lake), "source_month", "rows_balance")
     assert balance == [("2024-12", False), ("2025-01", True), ("2025-02", True)]
+
+
+def test_merging_a_reissue_twice_into_silver_or_gold_equals_a_rebuild(lake, publication, reissue, reissued):
+    lake.run(publication, MONTHS)
+    for _ in range(2):
+        merge_reissued_months(reissue.raw_trips(), lake.gold(HOURLY))
+        replace_reissued_months(reissue.raw_trips(), lake.silver(), REISSUED_ON)
+        assert_same_rows(lake.gold(HOURLY).read(), reissued.gold(HOURLY).read())
+        assert_same_rows(lake.silver().read(), reissued.silver().read())
+    assert held_editions(lake.silver()) == {"2024-12": "2025-04-10", "2025-01": "", "2025-02": "2025-04-10"}
+    assert lake.refresh(publication).silver_counts is None
+
+
+def test_the_gate_holds_botched_editions_where_no_rebuild_finds_them(spark, lake, publication, reissue, finished):
+    Gate(lake).offer(publication, date(2025, 3, 1))
+    verdicts = Gate(lake).offer(reissue, REISSUED_ON)
+    assert rows_of(verdicts, "source_month", "verdict") == [("2024-12", "too_many_rejects"), ("2025-02", "cut_short")]
+    held = Publication.from_folder(spark, f"{lake.root}/held/{REISSUED_ON}")
+    assert_same_rows(held.raw_trips(), reissue.raw_trips())
+    assert_same_tables(lake, finished)
+    assert_same_rows(lake.raw_trips(), finished.raw_trips())
+
+    with pytest.raises(Stop):
+        Gate(replace(lake, before_publish=stop_at("silver")), min_size_share=0.25).offer(reissue, date(2025, 5, 1))
+    Gate(lake).offer(reissue, date(2025, 5, 1))
+    assert rows_of(reconciliation.rows_by_month(lake), "source_month", "hourly_trips") == list(zip(MONTHS, [2, 2, 1]))
+    assert Gate(lake).verdicts().read().count() == 7
+    with pytest.raises(ValueError, match="already offered"):
+        Gate(lake).offer(publication, REISSUED_ON)
+
+
+def test_the_report_follows_one_choice_and_warns_of_an_unknown_borough(spark, finished, caplog):
+    report = reader_report(spark, finished.gold_dir, ["Centre", "centre"], min_baseline=1)
+    assert "['centre']" in caplog.text
+    assert rows_of(report) == [
+        ("borough_change", 1, "Centre", None, None, -33.3),
+        ("boroughs", 1, "Centre", None, None, None),
+        ("boroughs", 2, "Harbour", None, None, None),
+        ("gains", 1, "Centre", 100, "Mint | Quay", -33.3),
+        ("losses", 1, "Centre", 100, "Mint | Quay", -33.3),
+    ]

@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, assert_same_rows, rows_of
 from tollwake.plans.lakehouse import Lakehouse
 from tollwake.queries.catalog import all_queries, sql_of
 from tollwake.sources.dataset import Dataset
@@ -13,6 +13,8 @@ from tollwake.sources.table import MissingTableError
 
 QUERIES = all_queries()
 
+ON_GOLD = [*(name for name in QUERIES if name.startswith("dashboard_")), "zone_daily_counts", "borough_month_rollup"]
+
 # Rebuilding chosen months is meant to fail where there are none.
 MUST_FAIL = ("silver_rebuild_selected_months", "empty_city")
 
@@ -65,6 +67,27 @@ def test_an_analysis_of_a_built_lakehouse_equals_that_of_its_input(spark, built_
     assert_matches_sql(QUERIES[name](spark, built_lakehouse), awkward_city, sql_of(QUERIES[name]))
 
 
+@pytest.mark.parametrize("name", ON_GOLD)
+def test_a_view_of_gold_reads_no_trips_and_fails_without_gold(spark, built_lakehouse, awkward_city, tmp_path, name):
+    view = QUERIES[name](spark, built_lakehouse)
+    assert all(f"{built_lakehouse}/gold/" in file or "lookup" in file for file in view.inputFiles())
+    assert_matches_sql(view, awkward_city, sql_of(QUERIES[name]))
+
+    shutil.copytree(built_lakehouse, tmp_path / "lake", ignore=shutil.ignore_patterns("gold"))
+    with pytest.raises(MissingTableError, match="gold"):
+        QUERIES[name](spark, str(tmp_path / "lake"))
+
+
+def test_the_rankings_and_the_chart_take_a_readers_choice(spark, built_lakehouse):
+    for name in ("dashboard_top_losses", "dashboard_top_gains", "dashboard_borough_change"):
+        assert rows_of(QUERIES[name](spark, built_lakehouse, ["Île"], min_baseline=1), "borough") == [("Île",)]
+
+
+def test_a_sample_of_a_built_lakehouse_equals_that_of_its_input(spark, built_lakehouse, awkward_city):
+    sample = QUERIES["stratified_trip_sample"]
+    assert_same_rows(sample(spark, built_lakehouse), sample(spark, awkward_city))
+
+
 def test_narrowing_to_months_that_were_never_published_fails(spark, request):
     name, tables = MUST_FAIL
     with pytest.raises(MissingTableError, match="2024-12"):

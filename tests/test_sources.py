@@ -89,7 +89,8 @@ def test_scratch_data_goes_to_the_shared_folder(spark):
     assert "ReliableCheckpointRDD" in checkpointed(spark.range(3)).rdd.toDebugString().decode()
 
 
-def test_a_cluster_never_falls_back_to_a_local_folder():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+@pytest.mark.parametrize("conf", [{}, {"spark.checkpoint.dir": "file:///tmp/scratch"}])
+def test_a_cluster_never_uses_a_machines_own_temporary_folder(conf):
+    cluster = SimpleNamespace(conf=conf, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(cluster)

@@ -1,23 +1,39 @@
 """The streaming jobs across batches, late rows, stops and restarts."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import replace
-from datetime import date, timedelta
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import cities
-from tests.support import assert_matches_sql, assert_same_rows, publish, rows_of, stop_at, trip, write_parquet
-from tollwake.operators.cleaning import clean, quarantine
-from tollwake.plans.silver import compact
+from tests.support import (
+    Stop,
+    assert_matches_sql,
+    assert_same_rows,
+    assert_same_tables,
+    files_under,
+    publish,
+    rows_of,
+    silver_frame,
+    stop_at,
+    trip,
+    write_parquet,
+)
+from tollwake.columns import FEE
+from tollwake.operators.cleaning import quarantine
+from tollwake.operators.metrics import zone_hourly_metrics
+from tollwake.plans.lakehouse import Lakehouse
 from tollwake.queries import streams
 from tollwake.sources.dataset import TABLE_SCHEMAS, TRIP_TABLES, Dataset
-from tollwake.sources.layouts import LAYOUT_2024, LAYOUT_2025
-from tollwake.streaming import cutoff, jobs
-from tollwake.streaming.feeds import month_file_stream, trip_stream
+from tollwake.sources.month_files import Publication, streamed_rows
+from tollwake.streaming import chain, jobs
+from tollwake.streaming.cutoff import Cutoff
+from tollwake.streaming.feeds import DEFAULT_BATCH_BYTES, trip_stream
 from tollwake.streaming.live import LiveLakehouse
-from tollwake.streaming.sinks import catch_up
 
 BATCH_RESULTS = {
     "silver": streams.STREAM_SILVER_TRIPS_SQL,
@@ -35,14 +51,30 @@ def live(spark, tmp_path) -> LiveLakehouse:
     data = Dataset(spark, str(tmp_path / "data"))
     for name in ("zone_lookup", "toll_zones"):
         write_parquet(Path(data.table_path(name)), TABLE_SCHEMAS[name], cities.awkward_tables()[name])
-    for name in TRIP_TABLES:
+    for name in (*TRIP_TABLES, "trip_feed"):
         Path(data.table_path(name)).mkdir()
     return LiveLakehouse(data, str(tmp_path / "live"))
 
 
-def deliver(live: LiveLakehouse, rows: list[dict], table: str = "trips_2025") -> None:
+def deliver(live: LiveLakehouse, rows: list[dict], table: str = "trips_2025") -> Path:
     folder = Path(live.data.table_path(table))
-    write_parquet(folder / f"delivery-{len(list(folder.iterdir()))}.parquet", TABLE_SCHEMAS[table], rows)
+    path = folder / f"delivery-{len(list(folder.iterdir()))}.parquet"
+    write_parquet(path, TABLE_SCHEMAS[table], rows)
+    return path
+
+
+@contextmanager
+def failing_in_mid_batch(file: Path) -> Iterator[None]:
+    """Make one file unreadable, as a made-up outage, for a stream that must then stop within its batch."""
+    content = file.read_bytes()
+    file.write_bytes(bytes(len(content)))
+    with pytest.raises(StreamingQueryException):
+        yield
+    file.write_bytes(content)
+
+
+def arriving(pickup: str, arrival: str, **columns) -> dict:
+    return trip(f"2025-01-{pickup}", arrived_at=datetime.fromisoformat(f"2025-01-{arrival}"), **columns)
 
 
 @pytest.mark.parametrize("name", BATCH_RESULTS)
@@ -51,38 +83,36 @@ def test_late_rows_and_a_stop_leave_the_batch_result(live, awkward_city, name):
     deliver(live, tables["trips_2025"][::2])
     live.catch_up(name)
 
-    deliver(live, tables["trips_2025"][1::2])
-    last_written = "quarantine" if name == "silver" else name
-    with pytest.raises(StreamingQueryException, match="Stop"):
-        replace(live, before_publish=stop_at(last_written)).catch_up(name)
+    deliver(live, tables["trips_2025"][1::4])
+    last_file = deliver(live, tables["trips_2025"][3::4])
+    with failing_in_mid_batch(last_file) if name == "silver" else pytest.raises(StreamingQueryException, match="Stop"):
+        replace(live, before_publish=stop_at(name)).catch_up(name)
 
     deliver(live, tables["trips_2024"], "trips_2024")
     assert_matches_sql(live.catch_up(name).drop(jobs.WINDOW_MONTH), awkward_city, BATCH_RESULTS[name])
     if name == "silver":
-        assert_same_rows(live.table("quarantine").read(), quarantine(live.data.raw_trips()))
+        assert_same_rows(live.read("quarantine"), quarantine(live.data.raw_trips()))
 
 
 def test_a_batch_rewrites_only_the_months_that_it_touches(live):
     deliver(live, [trip("2025-01-10 08:00"), trip("2025-02-10 08:00")])
     live.catch_up("zone_hourly_metrics")
-    january, february = live.table("zone_hourly_metrics").paths()
+    january = Path(live.root, "zone_hourly_metrics", "pickup_year_month=2025-01")
+    before = files_under(january)
 
     deliver(live, [trip("2025-02-10 08:30")])
     hours = live.catch_up("zone_hourly_metrics")
     assert rows_of(hours, "pickup_year_month", "trip_count") == [("2025-01", 1), ("2025-02", 2)]
-    assert {january, february} & set(live.table("zone_hourly_metrics").paths()) == {january}
+    assert files_under(january) == before != {}
 
 
-def test_a_stream_goes_on_after_its_silver_is_compacted(live):
-    for rows in ([trip("2025-01-10 08:00"), trip("2025-02-10 08:00")], [trip("2025-02-11 08:00")]):
-        deliver(live, rows)
-        live.catch_up("silver")
-    assert compact(live.table("silver"), months=["2025-01"]) == []
-    assert compact(live.table("silver")) == ["2025-02"]
-    assert len(live.table("silver").paths()) == 2
-
-    deliver(live, [trip("2025-02-12 08:00")])
-    assert_same_rows(live.catch_up("silver"), clean(live.data.raw_trips()))
+def test_silver_and_quarantine_come_from_one_read_of_each_file(live):
+    deliver(live, [trip(), trip(fare_amount=0.0)])
+    deliver(live, [trip()] * 3)
+    query = replace(live, batch_bytes=1).writer("silver").trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert sorted(batch.numInputRows for batch in query.recentProgress) == [2, 3]
+    assert (live.read("silver").count(), live.read("quarantine").count()) == (4, 1)
 
 
 def test_a_backlog_is_worked_off_in_batches_and_an_alert_can_clear(live):
@@ -91,7 +121,7 @@ def test_a_backlog_is_worked_off_in_batches_and_an_alert_can_clear(live):
     for _ in range(2):
         deliver(live, [trip()] * 10)
     assert rows_of(replace(live, batch_bytes=1).catch_up("reject_rates"), "raw_rows", "alert") == [(40, False)]
-    assert live.table("reject_rates").manifest().version == 3
+    assert len(list(Path(live.root, "_reject_rates").iterdir())) == 3
 
 
 def test_an_unknown_live_table_is_refused(live):
@@ -99,41 +129,70 @@ def test_an_unknown_live_table_is_refused(live):
         live.writer("platinum")
 
 
-def test_each_month_file_lands_once_with_the_columns_of_its_layout(spark, tmp_path):
-    old = publish(tmp_path / "old", {"2024-12": [trip("2024-12-10 08:00")] * 2}, with_lookup=False)
-    new = publish(tmp_path / "new", {}, with_lookup=False)
-    arrivals = month_file_stream(spark, {old: LAYOUT_2024, new: LAYOUT_2025})
-    bronze, progress = str(tmp_path / "bronze"), str(tmp_path / "progress")
-
-    catch_up(jobs.bronze_landing(arrivals, bronze, progress, run_no=1))
-    publish(Path(new), {"2025-01": [trip("2002-01-10 08:00", fare_amount=-1.0)]}, with_lookup=False)
-    catch_up(jobs.bronze_landing(arrivals, bronze, progress, run_no=2))
-    catch_up(jobs.bronze_landing(arrivals, bronze, progress, run_no=3))
-
-    landed = rows_of(spark.read.parquet(bronze), "run_no", "source_month", "cbd_congestion_fee")
-    assert landed == [(1, "2024-12", None), (1, "2024-12", None), (2, "2025-01", 0.75)]
-
-
-@pytest.mark.parametrize("stopped_at", ["final_hours", "open_hours"])
-def test_an_hour_is_published_once_and_later_trips_are_set_aside(spark, live, stopped_at):
-    def run(before_publish=None) -> cutoff.CutoffTables:
-        tables = cutoff.CutoffTables.under(spark, live.root, before_publish)
-        raw = trip_stream(spark, live.data.trip_feeds())
-        catch_up(cutoff.final_zone_hours(raw, tables, f"{live.root}/progress", allowance=timedelta(hours=2)))
-        return tables
-
-    corrupt_clock = trip("2041-01-01 00:00", source_month="2025-01")
-    deliver(live, [trip("2025-01-10 08:10"), trip("2025-01-10 09:10"), trip("2025-01-10 11:00"), corrupt_clock])
-    assert rows_of(run().final_hours.read()) == [(100, date(2025, 1, 10), 8, 1, 12.0)]
-
-    deliver(live, [trip("2025-01-10 08:20"), trip("2025-01-10 09:20"), trip("2025-01-10 12:00")])
-    with pytest.raises(StreamingQueryException, match="Stop"):
-        run(stop_at(stopped_at))
-    tables = run()
-    assert rows_of(tables.final_hours.read(), "pickup_hour", "trip_count") == [(8, 1), (9, 2)]
-    assert rows_of(cutoff.hour_ledger(tables), "pickup_hour", "is_final", "trip_count", "late_trips") == [
+def test_a_stopped_landing_resumes_and_the_chain_ends_like_a_batch_run(spark, tmp_path):
+    lake, months = Lakehouse(spark, str(tmp_path / "the lake")), list(cities.PUBLISHED_MONTHS.items())
+    drop = publish(tmp_path / "drop", {})
+    assert chain.follow_drop(lake, drop).silver_counts.raw_count == 0
+    publish(tmp_path / "drop", dict(months[:1]))
+    chain.follow_drop(lake, drop)
+
+    publish(tmp_path / "drop", dict(months[1:]))
+    with failing_in_mid_batch(Path(drop, "yellow_tripdata_2025-01.parquet")):
+        chain.follow_drop(lake, drop)
+    assert lake.raw_trips().count() == 3
+    assert chain.follow_drop(lake, drop).silver_counts.raw_count == 7
+    assert chain.follow_drop(lake, drop).silver_counts is None
+    with_fee = streamed_rows(spark, lake.bronze_dir).groupBy("run_no", "source_month").agg({FEE: "count"})
+    assert rows_of(with_fee) == [(1, "2024-12", 0), (2, "2025-01", 3), (2, "2025-02", 4)]
+
+    in_batch, publication = Lakehouse(spark, str(tmp_path / "batch")), Publication.from_folder(spark, drop)
+    in_batch.refresh(publication)
+    assert {landing.action for landing in lake.refresh(publication).landings} == {"skipped"}
+    assert chain.follow_drop(in_batch, drop).silver_counts is None
+    assert_same_tables(lake, in_batch)
+
+
+@pytest.mark.parametrize("batch_bytes", [1, DEFAULT_BATCH_BYTES])
+def test_neither_batching_nor_a_wrong_clock_makes_another_trip_late(spark, live, batch_bytes):
+    job = Cutoff(spark, live.root, allowance=timedelta(hours=2))
+    weeks_ahead = arriving("31 23:00", "10 08:00")
+    deliver(live, [weeks_ahead, arriving("10 10:50", "10 11:00")], "trip_feed")
+    deliver(live, [arriving("10 08:10", "10 10:59"), arriving("10 09:10", "10 09:30")], "trip_feed")
+    deliver(live, [arriving("10 08:20", "10 11:00")], "trip_feed")
+    job.take_delivery(trip_stream(spark, live.data.trip_feeds("trip_feed"), batch_bytes))
+    assert rows_of(job.ledger(), "pickup_hour", "is_final", "trip_count", "late_trips") == [
         (8, True, 1, 1),
-        (9, True, 2, 0),
-        (11, False, 1, 0),
-        (12, False, 1, 0),
+        (9, False, 1, 0),
+        (10, False, 1, 0),
+        (23, False, 1, 0),
     ]
+
+
+def test_an_hour_is_published_once_and_each_late_trip_is_folded_in_once_despite_stops(spark, live):
+    job = Cutoff(spark, live.root, allowance=timedelta(hours=2))
+    stopping = replace(job, before_publish=stop_at("final_hours"))
+    feed = trip_stream(spark, live.data.trip_feeds("trip_feed"))
+
+    def hours() -> list[tuple]:
+        return rows_of(job.final_hours().read(), "pickup_hour", "trip_count", "backfilled_trips")
+
+    first = [arriving("10 08:10", "10 08:30"), arriving("10 09:10", "10 09:30"), arriving("10 07:00", "10 11:00")]
+    deliver(live, first, "trip_feed")
+    job.take_delivery(feed)
+    assert hours() == [(8, 1, 0)]
+    job.backfill()
+
+    # The first of these reached the server in time, but its file comes after its hour was published.
+    second = [arriving("10 08:20", "10 08:40", trip_distance=4.0), arriving("10 09:20", "10 12:00", total_amount=None)]
+    deliver(live, second, "trip_feed")
+    with pytest.raises(Stop):
+        stopping.take_delivery(feed)
+    job.take_delivery(feed)
+    with pytest.raises(Stop):
+        stopping.backfill()
+    assert hours() == [(7, 1, 1), (8, 1, 0), (9, 1, 0)]
+    for _ in range(2):
+        job.backfill()
+        assert hours() == [(7, 1, 1), (8, 2, 1), (9, 2, 1)]
+    in_batch = zone_hourly_metrics(silver_frame(spark, first + second))
+    assert_same_rows(job.final_hours().read().drop("backfilled_trips"), in_batch)

@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 
 from tests.support import clean_trips_in_pandas, raw_frame, rows_of, run_sql, trip, write_dataset
-from tollwake.operators.summaries import stratified_sample, with_file_position
+from tollwake.operators.summaries import stratified_sample
 from tollwake.plans.silver import replace_all, silver_table
 from tollwake.queries.shared import CLEAN_TRIPS_SQL
 from tollwake.queries.summaries import approx_distinct_routes, approx_trip_quantiles, stratified_trip_sample
@@ -79,7 +79,7 @@ def test_stored_silver_can_be_sampled_with_any_size_and_seed(spark, tmp_path):
     silver = silver_table(spark, str(tmp_path))
     replace_all(raw_frame(spark, [trip(total_amount=float(bill)) for bill in range(100)]), silver)
     first, second = (
-        rows_of(stratified_sample(with_file_position(silver.read()), size=10, seed=seed), "total_amount", "weight")
+        rows_of(stratified_sample(silver.read(), size=10, seed=seed), "total_amount", "weight")
         for seed in (1, 2)
     )
     assert [weight for _, weight in first + second] == [10.0] * 20

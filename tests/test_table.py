@@ -1,14 +1,16 @@
 """A stored table changes all at once or not at all."""
 
-import shutil
+from itertools import count
 from pathlib import Path
 
+import duckdb
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import Stop, files_under, rows_of, stop_at
 from tollwake.functions.frames import literal_frame
+from tollwake.sources.files import Folder
 from tollwake.sources.table import MissingTableError, Table
 
 
@@ -19,7 +21,7 @@ def rows(spark):
 
 @pytest.fixture
 def table(spark, tmp_path, rows):
-    table = Table(spark, str(tmp_path), "month")
+    table = Table(spark, str(tmp_path / "sales"), "month")
     table.overwrite(rows(("01", 1), ("02", 2), ("03", 3)))
     return table
 
@@ -31,24 +33,32 @@ def test_an_unwritten_table_cannot_be_read(spark, tmp_path):
         table.read()
 
 
-def test_overwriting_replaces_all_rows_but_not_under_a_running_reader(table, rows):
-    opened_before = table.read()
+def by_path(table: Table) -> list[tuple]:
+    """What another engine sees, given only the folder."""
+    files = f"read_parquet('{table.path}/**/*.parquet', hive_types_autocast = false)"
+    return duckdb.connect().sql(f"SELECT month, * EXCLUDE (month) FROM {files} ORDER BY ALL").fetchall()
+
+
+def test_the_folder_shows_just_the_current_rows_and_the_earlier_ones_are_kept_apart(table, rows, tmp_path):
+    earlier = {path.name for path in files_under(table.path)}
     table.overwrite(rows(("04", 4)))
-    assert rows_of(table.read()) == [("04", 4)]
-    assert rows_of(opened_before) == [("01", 1), ("02", 2), ("03", 3)]
+    assert rows_of(table.read()) == by_path(table) == [("04", 4)]
+    assert earlier <= {path.name for path in files_under(tmp_path / "_sales")}
 
 
-def test_an_empty_table_keeps_its_schema(table, rows):
-    table.overwrite(rows())
-    assert (table.read().dtypes, table.read().count()) == (rows().dtypes, 0)
+def test_an_emptied_table_keeps_its_schema_and_can_be_filled_again(spark, table, rows):
+    table.replace_partitions(rows(), ["01", "02", "03"])
+    assert table.read().dtypes == spark.read.parquet(table.path).dtypes == rows().dtypes
+    assert by_path(table) == []
+    table.replace_partitions(rows(("05", 5)), ["05"])
+    assert rows_of(table.read()) == by_path(table) == [("05", 5)]
 
 
-def test_replacing_partitions_empties_some_and_leaves_the_files_of_others(table, rows, tmp_path):
-    before, untouched = files_under(tmp_path), table.paths()[0]
+def test_replacing_partitions_empties_some_and_leaves_the_files_of_others(table, rows):
+    untouched = files_under(Path(table.path, "month=01"))
     table.replace_partitions(rows(("02", 20)), ["02", "03"])
-    assert rows_of(table.read()) == [("01", 1), ("02", 20)]
-    assert before.items() <= files_under(tmp_path).items()
-    assert untouched in table.paths()
+    assert rows_of(table.read()) == by_path(table) == [("01", 1), ("02", 20)]
+    assert untouched == files_under(Path(table.path, "month=01")) != {}
 
 
 def test_rows_outside_the_replaced_partitions_are_refused(table, rows):
@@ -57,11 +67,19 @@ def test_rows_outside_the_replaced_partitions_are_refused(table, rows):
     assert table.read().count() == 3
 
 
-def test_appending_may_add_a_column_but_not_change_one(table, rows):
-    table.append(rows(("01", 10)).withColumn("note", F.lit("new")))
-    assert rows_of(table.read().where("month = '01'")) == [("01", 1, None), ("01", 10, "new")]
+def test_a_partition_may_add_a_column_but_not_change_one(table, rows):
+    table.replace_partitions(rows(("03", 30)).withColumn("note", F.lit("new")), ["03"])
+    table.replace_partitions(rows(("02", 20)), ["02"])
+    assert rows_of(table.read()) == [("01", 1, None), ("02", 20, None), ("03", 30, "new")]
     with pytest.raises(ValueError, match="amount"):
-        table.append(table.read().withColumn("amount", F.lit(0.5)))
+        table.replace_partitions(rows(("01", 1)).withColumn("amount", F.lit(0.5)), ["01"])
+
+
+def test_another_layout_is_refused_before_anything_is_written(spark, table, rows, tmp_path):
+    before = files_under(tmp_path)
+    with pytest.raises(ValueError, match="partitioned by month"):
+        Table(spark, table.path).overwrite(rows(("04", 4)))
+    assert files_under(tmp_path) == before
 
 
 def test_a_write_that_fails_in_a_task_leaves_the_table_as_it_was(table):
@@ -71,20 +89,27 @@ def test_a_write_that_fails_in_a_task_leaves_the_table_as_it_was(table):
     assert rows_of(table.read(), "amount") == [(1,), (2,), (3,)]
 
 
-def test_a_table_is_whole_without_its_unused_paths_and_holds_nothing_more(spark, table, rows, tmp_path_factory):
-    folder = Path(table.paths()[0]).parents[1]
+def test_a_stop_before_publishing_leaves_no_trace(spark, table, rows, tmp_path):
+    before = files_under(tmp_path)
     with pytest.raises(Stop):
-        Table(spark, str(folder), "month", stop_at(folder.name)).overwrite(rows(("09", 9)))
-    table.replace_partitions(rows(("02", 20)), ["02"])
-
-    unused, expired = table.unused_paths(), tmp_path_factory.mktemp("expired") / "table"
-    shutil.copytree(folder, expired, ignore=lambda parent, names: [n for n in names if f"{parent}/{n}" in unused])
-    assert rows_of(Table(spark, str(expired)).read()) == [("01", 1), ("02", 20), ("03", 3)]
-    assert spark.read.parquet(str(expired)).count() == 3
-
-
-def test_the_slower_of_two_writers_fails(spark, table, rows, tmp_path):
-    slower = Table(spark, str(tmp_path), "month", before_publish=lambda _: table.append(rows(("04", 4))))
-    with pytest.raises(FileExistsError):
-        slower.append(rows(("05", 5)))
-    assert rows_of(table.read(), "amount") == [(1,), (2,), (3,), (4,)]
+        Table(spark, table.path, "month", stop_at("sales")).overwrite(rows(("09", 9)))
+    assert files_under(tmp_path) == before
+
+
+@pytest.mark.parametrize(("months", "renames"), [(["01", "02", "03"], 4), (["02", "03"], 7)], ids=["whole", "parts"])
+def test_a_swap_that_stops_at_any_rename_is_finished_on_the_next_open(spark, table, rows, monkeypatch, months, renames):
+    rename, kept = Folder.rename, [] if "01" in months else [("01", 1)]
+    for stop_after in range(1, renames):
+        table.overwrite(rows(("01", 1), ("02", 2), ("03", 3)))
+        calls = count()
+
+        def stopping(folder, *names):
+            if next(calls) == stop_after:
+                raise Stop
+            rename(folder, *names)
+
+        with monkeypatch.context() as patch, pytest.raises(Stop):
+            patch.setattr(Folder, "rename", stopping)
+            table.replace_partitions(rows(("02", 20)), months, {"stopped": stop_after})
+        reopened = Table(spark, table.path)
+        assert (rows_of(reopened.read()), reopened.notes()) == ([*kept, ("02", 20)], {"stopped": stop_after})

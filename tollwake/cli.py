@@ -4,18 +4,22 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from tollwake.operators.dashboard import DEFAULT_MIN_BASELINE
 from tollwake.operators.drift import edition_changes
-from tollwake.plans import reconciliation, report, silver
+from tollwake.plans import reconciliation, report
+from tollwake.plans.gate import Gate
 from tollwake.plans.lakehouse import Lakehouse
 from tollwake.queries.catalog import all_queries
 from tollwake.session import build_session
 from tollwake.settings import POLICY_START, STUDY_MONTHS
 from tollwake.sources.dataset import Dataset
 from tollwake.sources.month_files import Publication
-from tollwake.sources.table import MissingTableError, Table
+from tollwake.sources.table import MissingTableError
+from tollwake.streaming import chain
+from tollwake.streaming.cutoff import Cutoff
+from tollwake.streaming.feeds import trip_stream
 from tollwake.streaming.live import LIVE_TABLES, LiveLakehouse
 
 _OPTIONS = {
@@ -24,14 +28,16 @@ _OPTIONS = {
     "--months": {"nargs": "+", "metavar": "yyyy-MM", "help": "the months to work on"},
     "--policy-start": {"type": date.fromisoformat, "default": POLICY_START, "help": "the first tolled day"},
     "--keep-other-months": {"action": "store_true", "help": "replace only the given months, not the whole table"},
-    "--published-on": {"type": date.fromisoformat, "required": True, "help": "the date of the reissue"},
+    "--published-on": {"type": date.fromisoformat, "required": True, "help": "the date of these editions"},
     "--boroughs": {"nargs": "+", "help": "rank only zones of these boroughs"},
     "--min-baseline": {"type": float, "default": DEFAULT_MIN_BASELINE, "help": "least daily trips before the toll"},
     "--data": {"required": True, "help": "the folder of input tables"},
     "--output": {"help": "a new folder for the whole result as Parquet; without it, the first rows are shown"},
     "--every": {"metavar": "INTERVAL", "help": "keep running and look for new files this often, as in '5 minutes'"},
-    "--unused": {"action": "store_true", "help": "list what is superseded instead"},
-    "table_path": {"help": "a stored table, such as ROOT/silver"},
+    "--drop": {"required": True, "help": "the folder into which month files and the zone lookup are moved"},
+    "--min-clean-share": {"type": float, "default": Gate.min_clean_share, "help": "least share of clean rows"},
+    "--min-size-share": {"type": float, "default": Gate.min_size_share, "help": "least size against the last edition"},
+    "--allowance": {"type": float, "default": 24, "metavar": "HOURS", "help": "how long after its end an hour closes"},
     "live_table": {"choices": list(LIVE_TABLES), "help": "the table to keep current"},
     "name": {"help": "a name from the 'queries' command"},
 }
@@ -45,8 +51,10 @@ def ingest(args: argparse.Namespace) -> None:
 
 
 def transform(args: argparse.Namespace) -> None:
-    """Clean bronze months into silver."""
-    print(_lakehouse(args).transform(args.months or STUDY_MONTHS, args.keep_other_months))
+    """Clean bronze months into silver, and keep their other rows in quarantine."""
+    lake, months = _lakehouse(args), args.months or STUDY_MONTHS
+    print(lake.transform(months, args.keep_other_months))
+    lake.quarantine_rejects(months, args.keep_other_months)
 
 
 def aggregate(args: argparse.Namespace) -> None:
@@ -66,6 +74,22 @@ def refresh(args: argparse.Namespace) -> None:
     print(_lakehouse(args).refresh(_publication(args, args.months), args.months))
 
 
+def land(args: argparse.Namespace) -> None:
+    """Land the new month files of a drop folder in bronze, as a stream that remembers what it has seen."""
+    chain.land(_lakehouse(args), args.drop)
+
+
+def follow(args: argparse.Namespace) -> None:
+    """Land the new month files of a drop folder, and carry them through silver, quarantine and gold."""
+    print(chain.follow_drop(_lakehouse(args), args.drop))
+
+
+def offer(args: argparse.Namespace) -> None:
+    """Publish the offered months that pass an audit, and hold back the others."""
+    gate = Gate(_lakehouse(args), args.min_clean_share, args.min_size_share)
+    print(report.as_markdown({"Verdicts": gate.offer(_publication(args), args.published_on).sort("source_month")}))
+
+
 def compare(args: argparse.Namespace) -> None:
     """Show the rows and money that republished months would add and remove, without accepting them."""
     changes = edition_changes(_lakehouse(args).raw_trips(), _publication(args).raw_trips())
@@ -78,10 +102,8 @@ def backfill(args: argparse.Namespace) -> None:
 
 
 def audit(args: argparse.Namespace) -> None:
-    """Rebuild the quarantine table, and fail unless every raw row is accounted for."""
-    lake = _lakehouse(args)
-    lake.quarantine_rejects()
-    balance = reconciliation.balance_by_month(lake).sort("source_month")
+    """Fail unless the stored tables account for every raw row."""
+    balance = reconciliation.balance_by_month(_lakehouse(args)).sort("source_month")
     months = balance.collect()
     print(report.markdown_table(balance.columns, months))
     if unbalanced := [month.source_month for month in months if not month.rows_balance]:
@@ -89,15 +111,9 @@ def audit(args: argparse.Namespace) -> None:
 
 
 def dashboard(args: argparse.Namespace) -> None:
-    """Print the headline, the fee trend and the zone rankings as Markdown."""
-    print(report.as_markdown(report.dashboard_views(_lakehouse(args), args.boroughs, args.min_baseline)))
-
-
-def folders(args: argparse.Namespace) -> None:
-    """List the Parquet folders that make up a table, for other tools to read."""
-    table = Table(build_session(), args.table_path)
-    for path in table.unused_paths() if args.unused else table.paths():
-        print(path)
+    """Print the headline, the fee trend, the boroughs and the zone rankings as Markdown."""
+    lake = _lakehouse(args)
+    print(report.as_markdown(report.dashboard_views(lake.spark, lake.gold_dir, args.boroughs, args.min_baseline)))
 
 
 def stream(args: argparse.Namespace) -> None:
@@ -109,10 +125,16 @@ def stream(args: argparse.Namespace) -> None:
         print(args.live_table, live.catch_up(args.live_table).count())
 
 
-def compact(args: argparse.Namespace) -> None:
-    """Merge the small files that a stream has appended to silver. Stop the stream first."""
-    for month in silver.compact(_lakehouse(args).silver(), args.months):
-        print("compacted", month)
+def cutoff(args: argparse.Namespace) -> None:
+    """Read what is new in the trip feed, publish the hours that have closed, and set late trips aside."""
+    job = Cutoff(build_session(), args.root, timedelta(hours=args.allowance), args.policy_start)
+    job.take_delivery(trip_stream(job.spark, Dataset(job.spark, args.data).trip_feeds("trip_feed")))
+    print(f"{job.final_hours().read().count()} final hours, {job.late_trips().count()} late trips waiting")
+
+
+def fold(args: argparse.Namespace) -> None:
+    """Fold the late trips that 'cutoff' has set aside into the final hours."""
+    Cutoff(build_session(), args.root).backfill()
 
 
 def queries(_: argparse.Namespace) -> None:
@@ -139,13 +161,16 @@ _COMMANDS: dict[Callable[[argparse.Namespace], None], tuple[str, ...]] = {
     aggregate: ("--root",),
     run: ("--root", "--source", "--months", "--policy-start"),
     refresh: ("--root", "--source", "--months", "--policy-start"),
+    land: ("--root", "--drop"),
+    follow: ("--root", "--drop", "--policy-start"),
+    offer: ("--root", "--source", "--published-on", "--min-clean-share", "--min-size-share", "--policy-start"),
     compare: ("--root", "--source"),
     backfill: ("--root", "--source", "--published-on", "--policy-start"),
     audit: ("--root",),
     dashboard: ("--root", "--boroughs", "--min-baseline"),
-    folders: ("table_path", "--unused"),
     stream: ("live_table", "--data", "--root", "--policy-start", "--every"),
-    compact: ("--root", "--months"),
+    cutoff: ("--data", "--root", "--allowance", "--policy-start"),
+    fold: ("--root",),
     queries: (),
     query: ("name", "--data", "--output"),
 }

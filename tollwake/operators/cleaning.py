@@ -50,6 +50,10 @@ SILVER_COLUMNS = (
     TOLLED,
 )
 
+# The columns that ``judged`` adds to a raw row.
+JUDGED_SCHEMA = f"""
+    reasons string, trip_duration_minutes double, {DAY} date, {HOUR} int, {MONTH} string, {TOLLED} boolean"""
+
 
 def passes_rules(waived: Collection[str] = ()) -> Column:
     """True for rows that pass every rule that isn't waived; false or null for the others."""
@@ -68,22 +72,36 @@ def broken_rules() -> Column:
     return F.expr(" + ".join(f"if({RULES[name]}, 0, {bit})" for name, bit in RULE_BITS.items()))
 
 
-def clean(raw: DataFrame, policy_start: date = POLICY_START, keep: Collection[str] = ()) -> DataFrame:
-    """The valid trips as silver rows, followed by the further input columns named in ``keep``."""
+def clean(raw: DataFrame, policy_start: date = POLICY_START) -> DataFrame:
+    """The valid trips as silver rows."""
+    return raw.where(passes_rules()).withColumns(_derived(policy_start)).selectExpr(*SILVER_COLUMNS)
+
+
+def quarantine(raw: DataFrame) -> DataFrame:
+    """The rejected rows, unchanged, with ``reasons``: the rules that they break, in order, joined by commas."""
+    return raw.where(is_rejected()).withColumn("reasons", _reasons())
+
+
+def judged(raw: DataFrame, policy_start: date = POLICY_START) -> DataFrame:
+    """Every row with its ``reasons``, and where it has none with silver's derived columns: both tables in one pass."""
+    is_clean = F.col("reasons") == ""
+    derived = {name: F.when(is_clean, value) for name, value in _derived(policy_start).items()}
+    return raw.withColumn("reasons", _reasons()).withColumns(derived)
+
+
+def _reasons() -> Column:
+    names_if_broken = ", ".join(f"if({condition}, NULL, '{name}')" for name, condition in RULES.items())
+    return F.expr(f"concat_ws(',', {names_if_broken})")
+
+
+def _derived(policy_start: date) -> dict[str, Column]:
     # The month adds nothing to the flag, but lets a filter on it skip earlier files, whatever corrupt times they hold.
     in_tolled_month = F.col("source_month") >= f"{policy_start:%Y-%m}"
-    derived = {
+    return {
         "trip_duration_minutes": trip_minutes(),
         DAY: day_of("pickup_datetime"),
         HOUR: hour_of("pickup_datetime"),
-        # The last rule has just shown these to be equal, so no timestamp needs formatting.
+        # The last rule has shown these to be equal, so no timestamp needs formatting.
         MONTH: F.col("source_month"),
         TOLLED: in_tolled_month & (F.col("pickup_datetime") >= midnight(policy_start)),
     }
-    return raw.where(passes_rules()).withColumns(derived).selectExpr(*SILVER_COLUMNS, *keep)
-
-
-def quarantine(raw: DataFrame) -> DataFrame:
-    """The rejected rows, unchanged, with ``reasons``: the rules that they break, in order, joined by commas."""
-    names_if_broken = ", ".join(f"if({condition}, NULL, '{name}')" for name, condition in RULES.items())
-    return raw.where(is_rejected()).withColumn("reasons", F.expr(f"concat_ws(',', {names_if_broken})"))

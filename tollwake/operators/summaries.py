@@ -16,6 +16,9 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # 2^14 registers: at most 8 KiB a day, and a standard error of 0.8%.
 _ROUTE_SKETCH_BITS = 14
 
+# 2^12 cells per stratum, of which a sample of 50 touches about one in eighty.
+_SAMPLE_CELL_BITS = 12
+
 _INFINITY = float("inf")
 
 
@@ -86,36 +89,42 @@ def heavy_routes(trips: DataFrame, min_share: float = 0.002) -> DataFrame:
     )
 
 
-def with_file_position(stored: DataFrame) -> DataFrame:
-    """Add ``file_position``, which tells identical rows of a Parquet scan apart and is the same on every read."""
-    return stored.withColumn("file_position", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
-
-
 def stratified_sample(trips: DataFrame, size: int = 50, seed: int = 0) -> DataFrame:
-    """Up to ``size`` trips per zone and period, drawn uniformly, with ``draw_no`` and the ``weight`` they carry.
+    """Up to ``size`` trips per zone and period, each equally likely, with ``draw_no`` and the ``weight`` they carry.
 
-    Each trip's lot is a hash of its ``file_position``, and the lowest lots win, so the draw depends neither
-    on partitioning nor on retries. A first pass counts lots by their power of two to find the least one that
-    covers enough of them. The second pass then sorts only a few times ``size`` rows per group.
+    A stratum's trips are shuffled by a hash of their values, copies side by side, and drawn at even steps from a random
+    start. The draw therefore depends only on the rows, not on their files, order or partitions. A first pass counts
+    the trips in cells of the hash, and the second orders only those of the cells in which a draw falls.
     """
-    stratum = [ZONE, TOLLED]
-    lots = trips.withColumn("lot", F.shiftrightunsigned(F.xxhash64("file_position", "pickup_datetime", F.lit(seed)), 1))
-    power = F.floor(F.log2(F.col("lot") + 1.0))
-    rows_below = F.sum("count").over(Window.partitionBy(*stratum).orderBy("power")) - F.col("count")
-    strata = (
-        lots.groupBy(*stratum, power.alias("power"))
+    stratum, cell = [ZONE, TOLLED], [ZONE, TOLLED, "cell"]
+    lots = trips.withColumn("lot", F.xxhash64(F.lit(seed), *trips.columns))
+    lots = lots.withColumn("cell", F.shiftright("lot", 64 - _SAMPLE_CELL_BITS))
+
+    def draws_among_first(rows: str) -> Column:
+        return F.expr(f"(({rows}) * least(total, {size}) + pmod(xxhash64({seed}, {ZONE}, {TOLLED}), total)) div total")
+
+    def rows_before(keys: list[str], order: str) -> Column:
+        earlier = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.zeroifnull(F.sum("count").over(earlier))
+
+    first_draw, last_draw = draws_among_first("offset") + 1, draws_among_first("offset + count")
+    drawn_cells = (
+        lots.groupBy(*cell)
         .count()
-        .withColumn("needed", rows_below < size)
-        .groupBy(*stratum)
-        .agg(
-            F.max(F.when(F.col("needed"), F.col("power"))).alias("highest_power"),
-            F.greatest(F.sum("count") / size, F.lit(1.0)).alias("weight"),
-        )
+        .withColumn("offset", rows_before(stratum, "cell"))
+        .withColumn("total", F.sum("count").over(Window.partitionBy(*stratum)))
+        .where(first_draw <= last_draw)
+        .drop("count")
     )
     return (
-        lots.join(broadcast_if_small(strata, 2 * ZONE_COUNT), stratum)
-        .where(power <= F.col("highest_power"))
-        .withColumn("draw_no", F.row_number().over(Window.partitionBy(*stratum).orderBy("lot")))
-        .where(F.col("draw_no") <= size)
-        .drop("file_position", "lot", "highest_power")
+        lots.join(broadcast_if_small(drawn_cells, 2 * ZONE_COUNT * size), cell)
+        .groupBy(*lots.columns, "offset", "total")
+        .count()
+        .withColumn("offset", F.col("offset") + rows_before(cell, "lot"))
+        .where(first_draw <= last_draw)
+        .select(
+            *trips.columns,
+            F.explode(F.sequence(first_draw.cast("int"), last_draw.cast("int"))).alias("draw_no"),
+            F.greatest(F.col("total") / size, F.lit(1.0)).alias("weight"),
+        )
     )

@@ -10,7 +10,14 @@ from pyspark.sql import SparkSession
 
 from tollwake.session import side_by_side
 from tollwake.sources.files import Folder
-from tollwake.sources.month_files import Publication, edition_folder, month_path, stored_months, write_months
+from tollwake.sources.month_files import (
+    Publication,
+    edition_folder,
+    month_path,
+    stored_months,
+    streamed_editions,
+    write_months,
+)
 from tollwake.sources.table import MissingTableError, PublishHook
 from tollwake.sources.zone_lookup import LOOKUP_FILE, write_lookup
 
@@ -38,7 +45,7 @@ def ingest(
 
     Nothing is validated, and what is already there stays untouched even if the publisher has changed it.
     """
-    new_months = set(months) - set(stored_months(spark, bronze_dir))
+    new_months = set(months) - {*stored_months(spark, bronze_dir), *streamed_editions(spark, bronze_dir)}
     if unpublished := sorted(new_months - set(publication.months)):
         raise MissingTableError(f"The months {unpublished} have not been published")
 

@@ -1,6 +1,6 @@
 """Aggregate: publish the gold tables from silver.
 
-Every gold table records which silver folders it was computed from. Comparing that record with silver
+Every gold table records which writes of silver it was computed from. Comparing that record with silver
 tells which months were added, replaced or dropped since, by whatever job, and only those need reading.
 """
 
@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 from tollwake.columns import MONTH
 from tollwake.operators import metrics
 from tollwake.operators.cleaning import clean
-from tollwake.plans.silver import flagged_from, silver_table
+from tollwake.plans.silver import ALL_MONTHS, flagged_from, month_builds, silver_table
 from tollwake.session import side_by_side
 from tollwake.settings import POLICY_START
 from tollwake.sources.month_files import source_months
-from tollwake.sources.table import Manifest, PublishHook, Table, partition_value
+from tollwake.sources.table import PublishHook, Table
 from tollwake.sources.zone_lookup import read_lookup
 
 log = logging.getLogger(__name__)
@@ -50,7 +50,7 @@ def aggregate(
     only_changes: bool = False,
     before_publish: PublishHook | None = None,
 ) -> dict[str, int]:
-    """Overwrite the chosen gold tables from one state of silver, and return the rows of each one written.
+    """Overwrite the chosen gold tables from silver, and return the rows of each one written.
 
     With ``only_changes``, a table that is up to date is skipped, and the others recompute only the
     months that changed. The result equals a full rebuild.
@@ -58,10 +58,10 @@ def aggregate(
     if unknown := sorted(set(tables) - set(GOLD_TABLES)):
         raise ValueError(f"Unknown gold tables {unknown}; the tables are {list(GOLD_TABLES)}")
     silver = silver_table(spark, silver_dir)
-    state = silver.manifest()
     run = _GoldRun(
-        state,
-        silver.read(state),
+        month_builds(silver),
+        flagged_from(silver),
+        silver.read(),
         read_lookup(spark, bronze_dir) if SHIFT in tables else None,
         {name: gold_table(spark, gold_dir, name, before_publish) for name in tables},
         only_changes,
@@ -71,18 +71,21 @@ def aggregate(
 
 
 def merge_reissued_months(reissued: DataFrame, hourly: Table, policy_start: date = POLICY_START) -> None:
-    """Let republished raw rows supersede their months in an hourly table that is partitioned by month.
+    """Let republished raw rows supersede their months in the hourly table. Merging twice changes nothing.
 
-    A zone hour for which no trip is left disappears. The other months are neither read nor written.
+    A zone hour for which no trip is left disappears. The other months' rows are copied, without reading a trip.
+    The merged months last until silver's change; ``Lakehouse.backfill`` carries a reissue through every layer.
     """
-    hourly.replace_partitions(metrics.zone_hourly_metrics(clean(reissued, policy_start)), source_months(reissued))
+    kept = hourly.read().where(~F.col(MONTH).isin(source_months(reissued)))
+    hourly.overwrite(kept.unionByName(metrics.zone_hourly_metrics(clean(reissued, policy_start))), hourly.notes())
 
 
 @dataclass(frozen=True)
 class _GoldRun:
     """The inputs of one run, and the tables that it is to write."""
 
-    silver: Manifest
+    silver_builds: dict[str, str]
+    policy_start: date | None
     trips: DataFrame
     lookup: DataFrame | None
     tables: dict[str, Table]
@@ -95,7 +98,7 @@ class _GoldRun:
             if name in self.tables and self._stale_months(name) != []:
                 written = Observation()
                 rows = self._rows(name).observe(written, F.count("*").alias("rows"))
-                self.tables[name].overwrite(rows, {"silver_folders": self.silver.folders})
+                self.tables[name].overwrite(rows, {"silver_builds": self.silver_builds})
                 row_counts[name] = written.get["rows"]
                 log.info("Gold: %s holds %d rows", name, row_counts[name])
         return row_counts
@@ -117,10 +120,11 @@ class _GoldRun:
 
     def _stale_months(self, name: str) -> list[str] | None:
         """The months in which silver differs from what a table was built from; None to rebuild all of it."""
-        built_from = self.tables[name].manifest().notes.get("silver_folders") if self.only_changes else None
+        built_from = self.tables[name].notes().get("silver_builds") if self.only_changes else None
         if built_from is None:
             return None
-        return sorted({partition_value(folder) for folder in set(built_from) ^ set(self.silver.folders)})
+        changed = {month for month, _ in built_from.items() ^ self.silver_builds.items()}
+        return None if ALL_MONTHS in changed else sorted(changed)
 
     def _daily_counts(self) -> DataFrame:
         if HOURLY in self.tables:
@@ -129,5 +133,4 @@ class _GoldRun:
 
     def _tolled_months(self) -> DataFrame:
         """Prune the partitions from before the toll, whose files a filter on the flag alone would still open."""
-        start = flagged_from(self.silver)
-        return self.trips.where(F.col(MONTH) >= f"{start:%Y-%m}") if start else self.trips
+        return self.trips.where(F.col(MONTH) >= f"{self.policy_start:%Y-%m}") if self.policy_start else self.trips

@@ -3,11 +3,12 @@
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tollwake.operators import cleaning
-from tollwake.plans import bronze, gold, silver
+from tollwake.plans import bronze, gold, quarantine, silver
+from tollwake.session import side_by_side
 from tollwake.settings import POLICY_START, STUDY_MONTHS
 from tollwake.sources.month_files import Publication, latest_editions, read_months
 from tollwake.sources.table import PublishHook, Table
@@ -18,7 +19,7 @@ from tollwake.sources.zone_lookup import read_lookup
 class RunReport:
     """What each stage of a run did. A stage that had nothing to do reports no counts."""
 
-    landings: list[bronze.Landing]
+    landings: Sequence[bronze.Landing]
     silver_counts: silver.RunCounts | None
     gold_rows: dict[str, int]
 
@@ -59,10 +60,13 @@ class Lakehouse:
         return f"{self.root}/gold"
 
     def run(self, publication: Publication, months: Sequence[str] = STUDY_MONTHS) -> RunReport:
-        """Land ``months`` and rebuild silver and gold from exactly those. A failed stage ends the run."""
+        """Land ``months`` and rebuild the other layers from exactly those. A failed stage ends the run."""
         landings = self.ingest(publication, months)
-        counts = self.transform(months)
-        return RunReport(landings, counts, self.aggregate())
+
+        def silver_then_gold() -> RunReport:
+            return RunReport(landings, self.transform(months), self.aggregate())
+
+        return side_by_side(self.spark, [silver_then_gold, partial(self.quarantine_rejects, months)])[0]
 
     def refresh(self, publication: Publication, months: Sequence[str] | None = None) -> RunReport:
         """Bring in ``months``, by default all published ones, doing only the work that is still open.
@@ -71,17 +75,38 @@ class Lakehouse:
         way to resume after a stop.
         """
         months = publication.months if months is None else months
-        return self._carry_forward(self.ingest(publication, months))
+        return self.carry_forward(months, self.ingest(publication, months))
 
     def backfill(self, reissue: Publication, published_on: date) -> RunReport:
-        """Accept republished months: land them beside their earlier editions, and replace just them in silver and gold.
+        """Accept republished months: land them beside their earlier editions, and replace just them in every table.
 
         Repeating it with the same date finishes a stopped backfill and otherwise changes nothing.
         """
         landings = bronze.ingest_reissue(
             self.spark, reissue, published_on, self.bronze_dir, before_publish=self.before_publish
         )
-        return self._carry_forward(landings)
+        return self.carry_forward(reissue.months, landings)
+
+    def carry_forward(
+        self, months: Collection[str] | None = None, landings: Sequence[bronze.Landing] = ()
+    ) -> RunReport:
+        """Bring silver, quarantine and gold up to date with the given bronze months, or with all."""
+        landed = latest_editions(self.spark, self.bronze_dir, months)
+
+        def open_months(table: Table) -> list[str] | None:
+            pending = silver.pending_months(table, landed)
+            return pending if pending or not table.exists() else None
+
+        def silver_then_gold() -> RunReport:
+            pending = open_months(self.silver())
+            counts = None if pending is None else self.transform(pending, keep_other_months=True)
+            return RunReport(landings, counts, self.aggregate(only_changes=True))
+
+        def rejects() -> None:
+            if (pending := open_months(self.quarantine())) is not None:
+                self.quarantine_rejects(pending, keep_other_months=True)
+
+        return side_by_side(self.spark, [silver_then_gold, rejects])[0]
 
     def ingest(self, publication: Publication, months: Sequence[str] = STUDY_MONTHS) -> list[bronze.Landing]:
         """The first stage alone: land the lookup and the months that bronze lacks."""
@@ -111,9 +136,11 @@ class Lakehouse:
             before_publish=self.before_publish,
         )
 
-    def quarantine_rejects(self, months: Collection[str] | None = None) -> None:
-        """Replace the quarantine table with the rejected rows of the given bronze months, or of all."""
-        self.quarantine().overwrite(cleaning.quarantine(self.raw_trips(months)))
+    def quarantine_rejects(self, months: Collection[str] | None = None, keep_other_months: bool = False) -> None:
+        """Store the rejected rows of the given bronze months, or of all, in place of the table or of just those."""
+        editions = latest_editions(self.spark, self.bronze_dir, months)
+        publish = quarantine.replace_months if keep_other_months else quarantine.replace_all
+        publish(read_months(self.spark, self.bronze_dir, editions), self.quarantine(), editions)
 
     def raw_trips(self, months: Collection[str] | None = None) -> DataFrame:
         """The latest edition of the given bronze months, or of all, under the unified schema."""
@@ -128,16 +155,9 @@ class Lakehouse:
         return silver.silver_table(self.spark, self.silver_dir, self.before_publish)
 
     def quarantine(self) -> Table:
-        """The table of rejected rows, as of the last ``quarantine_rejects``."""
-        return Table(self.spark, self.quarantine_dir, before_publish=self.before_publish)
+        """The table of rejected rows."""
+        return quarantine.quarantine_table(self.spark, self.quarantine_dir, self.before_publish)
 
     def gold(self, name: str) -> Table:
         """A gold table by its name."""
         return gold.gold_table(self.spark, self.gold_dir, name, self.before_publish)
-
-    def _carry_forward(self, landings: list[bronze.Landing]) -> RunReport:
-        """Bring silver and then gold up to date with the landed months."""
-        months = [landing.month for landing in landings]
-        pending = silver.pending_months(self.spark, months, self.bronze_dir, self.silver_dir)
-        counts = self.transform(pending, keep_other_months=True) if pending or not self.silver().exists() else None
-        return RunReport(landings, counts, self.aggregate(only_changes=True))

@@ -1,6 +1,7 @@
 """Audits of a lakehouse. Every figure is measured from the stored table that it describes."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,8 +9,9 @@ from pyspark.sql import functions as F
 from tollwake.columns import DAY, MONTH
 from tollwake.functions.frames import stack
 from tollwake.functions.measures import sum_or_zero
-from tollwake.plans.gold import FEES, HOURLY, SHIFT
+from tollwake.plans.gold import FEES, GOLD_TABLES, HOURLY, SHIFT
 from tollwake.plans.lakehouse import Lakehouse
+from tollwake.session import side_by_side
 
 
 def inventory(lake: Lakehouse) -> DataFrame:
@@ -34,6 +36,19 @@ def inventory(lake: Lakehouse) -> DataFrame:
     )
 
 
+def sizes_by_path(lake: Lakehouse) -> list[tuple[str, int, int | None]]:
+    """Each dataset's name and rows. Silver and gold are opened as plain Parquet, and also count their columns."""
+    folders = {"silver_trips": lake.silver_dir} | {name: lake.gold(name).path for name in GOLD_TABLES}
+
+    def measure(name: str) -> tuple[str, int, int | None]:
+        if name in folders:
+            rows = lake.spark.read.parquet(folders[name])
+            return name, rows.count(), len(rows.columns)
+        return name, (lake.raw_trips() if name == "bronze_trips" else lake.quarantine().read()).count(), None
+
+    return side_by_side(lake.spark, [partial(measure, name) for name in ("bronze_trips", "quarantine_trips", *folders)])
+
+
 def rows_by_month(lake: Lakehouse) -> DataFrame:
     """Per month file, the rows and trips that reached bronze, silver and the two monthly gold tables."""
     one = F.lit(1)

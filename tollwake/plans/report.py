@@ -1,26 +1,70 @@
-"""The dashboard as a Markdown page, read from the stored gold tables."""
+"""The dashboard as one table or as a Markdown page, read from the stored gold tables alone."""
 
+import logging
 from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tollwake.columns import ZONE
+from tollwake.functions.frames import stack
 from tollwake.operators import dashboard
-from tollwake.plans.gold import FEES, SHIFT
-from tollwake.plans.lakehouse import Lakehouse
+from tollwake.operators.dashboard import DEFAULT_MIN_BASELINE
+from tollwake.plans.gold import FEES, SHIFT, gold_table
+
+log = logging.getLogger(__name__)
+
+_TITLES = {
+    "boroughs": "Boroughs to choose from",
+    "losses": "Zones that lost most",
+    "gains": "Zones that gained most",
+    "borough_change": "Mean change by borough",
+}
+
+
+def reader_report(
+    spark: SparkSession,
+    gold_dir: str,
+    boroughs: Collection[str] | None = None,
+    min_baseline: float = DEFAULT_MIN_BASELINE,
+) -> DataFrame:
+    """The borough list, both rankings and the borough chart for one choice of zones, one row per ``section`` entry.
+
+    Raises ``MissingTableError`` if the demand shift hasn't been built.
+    """
+    sections = _sections(gold_table(spark, gold_dir, SHIFT).read(), boroughs, min_baseline)
+    return stack(
+        rows.withColumn("section", F.lit(name)).withColumnRenamed("avg_pct_change", "pct_change")
+        for name, rows in sections.items()
+    ).select("section", "sort_no", "borough", ZONE, "zone_name", "pct_change")
 
 
 def dashboard_views(
-    lake: Lakehouse, boroughs: Collection[str] | None = None, min_baseline: float = dashboard.DEFAULT_MIN_BASELINE
+    spark: SparkSession,
+    gold_dir: str,
+    boroughs: Collection[str] | None = None,
+    min_baseline: float = DEFAULT_MIN_BASELINE,
 ) -> dict[str, DataFrame]:
-    """The dashboard's sections by title. Raises ``MissingTableError`` if gold hasn't been built."""
-    shift, fees = lake.gold(SHIFT).read(), lake.gold(FEES).read()
-    scope = dashboard.zones_in_scope(shift, boroughs, min_baseline)
+    """All of the dashboard's sections by title. Raises ``MissingTableError`` if gold hasn't been built."""
+    shift, fees = (gold_table(spark, gold_dir, name).read() for name in (SHIFT, FEES))
     return {
         "Daily trips and fee revenue, citywide": dashboard.headline(shift, fees),
         "The fee by month": dashboard.fee_trend(fees),
-        "Zones that lost most": dashboard.top_losses(scope),
-        "Zones that gained most": dashboard.top_gains(scope),
-        "Mean change by borough": dashboard.borough_change(scope),
+    } | {_TITLES[name]: rows for name, rows in _sections(shift, boroughs, min_baseline).items()}
+
+
+def _sections(shift: DataFrame, boroughs: Collection[str] | None, min_baseline: float) -> dict[str, DataFrame]:
+    choices = dashboard.borough_choices(shift)
+    if boroughs:
+        listed = [row.borough for row in choices.collect()]
+        if unknown := sorted(set(boroughs) - set(listed)):
+            log.warning("No pickup lies in the boroughs %s; those to choose from are %s", unknown, listed)
+    scope = dashboard.zones_in_scope(shift, boroughs, min_baseline)
+    return {
+        "boroughs": choices,
+        "losses": dashboard.top_losses(scope),
+        "gains": dashboard.top_gains(scope),
+        "borough_change": dashboard.borough_change(scope),
     }
 
 

@@ -4,7 +4,7 @@ The job is one scan and no shuffle. Its row counts are observed during the write
 """
 
 import logging
-from collections import Counter
+import uuid
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from datetime import date
@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 from tollwake.columns import MONTH
 from tollwake.operators.cleaning import clean
 from tollwake.settings import POLICY_START
-from tollwake.sources.month_files import FIRST_EDITION, latest_editions, read_months, source_months
-from tollwake.sources.table import Manifest, PublishHook, Table, partition_value
+from tollwake.sources.month_files import latest_editions, read_months, source_months
+from tollwake.sources.table import PublishHook, Table
 
 log = logging.getLogger(__name__)
 
+ALL_MONTHS = "all"
+
 
 @dataclass(frozen=True)
 class RunCounts:
@@ -46,28 +48,32 @@ def silver_table(spark: SparkSession, silver_dir: str, before_publish: PublishHo
     return Table(spark, silver_dir, MONTH, before_publish)
 
 
-def validated_editions(silver: Manifest) -> dict[str, str]:
-    """The edition of each month that silver was built from, including months that had no clean trip."""
-    return silver.notes.get("editions", {})
+def month_builds(silver: Table) -> dict[str, str]:
+    """Ids of the write that last replaced each month, and under ``ALL_MONTHS`` of the last that replaced them all."""
+    return silver.notes().get("builds", {})
 
 
-def flagged_from(silver: Manifest) -> date | None:
+def flagged_from(silver: Table) -> date | None:
     """The policy start that silver's trips were flagged with, if the job that wrote them recorded it."""
-    recorded = silver.notes.get("policy_start")
+    recorded = silver.notes().get("policy_start")
     return date.fromisoformat(recorded) if recorded else None
 
 
-def require_policy_start(silver: Manifest, policy_start: date) -> None:
+def require_policy_start(silver: Table, policy_start: date) -> None:
     """Refuse work that would mix trips flagged from one start with a study of another."""
     if (stored_start := flagged_from(silver)) not in (None, policy_start):
         raise ValueError(f"Silver is flagged from {stored_start}. Rebuild all of it to change that to {policy_start}.")
 
 
-def pending_months(spark: SparkSession, months: Collection[str], bronze_dir: str, silver_dir: str) -> list[str]:
-    """Those of ``months`` whose latest edition in bronze hasn't reached silver."""
-    validated = validated_editions(silver_table(spark, silver_dir).manifest())
-    landed = latest_editions(spark, bronze_dir, months)
-    return [month for month, edition in landed.items() if validated.get(month) != edition]
+def held_editions(table: Table) -> dict[str, str]:
+    """The edition of each month that silver or quarantine was built from, including months that gave it no row."""
+    return table.notes().get("editions", {})
+
+
+def pending_months(table: Table, landed: Mapping[str, str]) -> list[str]:
+    """The months whose landed edition is later than the one that silver or quarantine holds."""
+    held = held_editions(table)
+    return [month for month, edition in landed.items() if month not in held or held[month] < edition]
 
 
 def transform(
@@ -95,7 +101,7 @@ def replace_all(
 ) -> RunCounts:
     """Make the clean trips of ``raw`` the whole table. ``editions`` names the bronze months that it holds, if any."""
     counted = _CountedTrips(raw, policy_start)
-    silver.overwrite(counted.trips, _notes(editions or {}, policy_start))
+    silver.overwrite(counted.trips, _notes(editions or {}, {ALL_MONTHS: uuid.uuid4().hex}, policy_start))
     return counted.report()
 
 
@@ -103,35 +109,25 @@ def replace_months(
     raw: DataFrame, silver: Table, editions: Mapping[str, str], policy_start: date = POLICY_START
 ) -> RunCounts:
     """Let the clean trips of ``raw`` replace the months in ``editions``. One without a clean trip ends up empty."""
-    stored = silver.manifest()
-    require_policy_start(stored, policy_start)
+    require_policy_start(silver, policy_start)
+    builds = month_builds(silver) | dict.fromkeys(editions, uuid.uuid4().hex)
     counted = _CountedTrips(raw, policy_start)
-    silver.replace_partitions(counted.trips, editions, _notes({**validated_editions(stored), **editions}, policy_start))
+    silver.replace_partitions(counted.trips, editions, _notes(held_editions(silver) | editions, builds, policy_start))
     return counted.report()
 
 
-def replace_reissued_months(reissued: DataFrame, silver: Table, policy_start: date = POLICY_START) -> list[str]:
+def replace_reissued_months(
+    reissued: DataFrame, silver: Table, published_on: date, policy_start: date = POLICY_START
+) -> list[str]:
     """Let republished raw rows supersede every month that they belong to, and return those months.
 
-    This changes silver alone. ``Lakehouse.backfill`` also keeps the rows in bronze and updates gold.
+    This changes silver alone. ``Lakehouse.backfill`` also keeps the rows in bronze and updates the other tables.
     """
     months = source_months(reissued)
-    replace_months(reissued, silver, dict.fromkeys(months, FIRST_EDITION), policy_start)
+    replace_months(reissued, silver, dict.fromkeys(months, published_on.isoformat()), policy_start)
     return months
 
 
-def compact(silver: Table, months: Collection[str] | None = None) -> list[str]:
-    """Rewrite those of ``months``, by default of all, that were appended in several pieces, and return them.
-
-    The scan packs small files into full tasks, so this needs no shuffle.
-    """
-    pieces = Counter(map(partition_value, silver.paths()))
-    scattered = sorted(month for month, count in pieces.items() if count > 1 and (months is None or month in months))
-    if scattered:
-        silver.replace_partitions(silver.read().where(F.col(MONTH).isin(scattered)), scattered)
-    return scattered
-
-
 class _CountedTrips:
     """Clean trips whose write also counts the rows on either side of the rules."""
 
@@ -147,5 +143,5 @@ class _CountedTrips:
         return counts
 
 
-def _notes(editions: Mapping[str, str], policy_start: date) -> dict:
-    return {"editions": dict(editions), "policy_start": policy_start.isoformat()}
+def _notes(editions: Mapping[str, str], builds: Mapping[str, str], policy_start: date) -> dict:
+    return {"editions": dict(editions), "builds": dict(builds), "policy_start": policy_start.isoformat()}

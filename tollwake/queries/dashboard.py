@@ -1,15 +1,14 @@
-"""The dashboard's views, each read from the gold tables that it has just stored."""
+"""The dashboard's views, read from stored gold. On a folder of trip tables, that is built first."""
 
 from collections.abc import Collection
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tollwake.operators import dashboard, metrics
+from tollwake.operators import dashboard
 from tollwake.plans.gold import FEES, SHIFT
+from tollwake.plans.report import reader_report
 from tollwake.queries.gold import FEES_TABLE, SHIFT_TABLE
-from tollwake.queries.shared import TRIPS, clean_trips, daily_pickups, input_table, new_lakehouse, stored
-from tollwake.session import side_by_side
+from tollwake.queries.shared import TRIPS, lakehouse_with_gold, stored_gold
 
 _SCOPE = f"""{TRIPS}, {SHIFT_TABLE},
 scope AS (FROM shift WHERE borough IS NOT NULL AND avg_daily_trips_before >= 5)"""
@@ -17,8 +16,8 @@ scope AS (FROM shift WHERE borough IS NOT NULL AND avg_daily_trips_before >= 5)"
 
 def dashboard_headline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Citywide daily trips before and after the toll, their change, and the fee revenue collected."""
-    builds = [partial(build, spark, data_dir) for build in (_stored_shift_without_names, _stored_fees)]
-    return dashboard.headline(*side_by_side(spark, builds))
+    lake = lakehouse_with_gold(spark, data_dir, SHIFT, FEES)
+    return dashboard.headline(lake.gold(SHIFT).read(), lake.gold(FEES).read())
 
 
 DASHBOARD_HEADLINE_SQL = f"""{TRIPS}
@@ -30,7 +29,7 @@ FROM means"""
 
 def dashboard_fee_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fee revenue and the share of trips charged, in month order."""
-    return dashboard.fee_trend(_stored_fees(spark, data_dir))
+    return dashboard.fee_trend(stored_gold(spark, data_dir, FEES))
 
 
 DASHBOARD_FEE_TREND_SQL = f"""{TRIPS}, {FEES_TABLE}
@@ -41,7 +40,7 @@ FROM fees"""
 
 def dashboard_boroughs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sorted boroughs that a reader can choose from."""
-    return dashboard.borough_choices(_stored_shift(spark, data_dir))
+    return dashboard.borough_choices(stored_gold(spark, data_dir, SHIFT))
 
 
 DASHBOARD_BOROUGHS_SQL = f"""{TRIPS}, {SHIFT_TABLE}
@@ -56,24 +55,37 @@ def dashboard_scoped_shift(
     min_baseline: float = dashboard.DEFAULT_MIN_BASELINE,
 ) -> DataFrame:
     """The zones of the chosen boroughs that have enough baseline demand, from the biggest loss to the biggest gain."""
-    return dashboard.ranked_shift(dashboard.zones_in_scope(_stored_shift(spark, data_dir), boroughs, min_baseline))
+    scope = dashboard.zones_in_scope(stored_gold(spark, data_dir, SHIFT), boroughs, min_baseline)
+    return dashboard.ranked_shift(scope)
 
 
 DASHBOARD_SCOPED_SHIFT_SQL = f"""{_SCOPE}
 SELECT row_number() OVER (ORDER BY pct_change, pickup_zone_id)::INT AS sort_no, * FROM scope"""
 
 
-def dashboard_top_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_top_losses(
+    spark: SparkSession,
+    data_dir: str,
+    boroughs: Collection[str] | None = None,
+    min_baseline: float = dashboard.DEFAULT_MIN_BASELINE,
+) -> DataFrame:
     """The ten zones whose daily demand fell most."""
-    return dashboard.top_losses(dashboard.zones_in_scope(_stored_shift(spark, data_dir)))
+    scope = dashboard.zones_in_scope(stored_gold(spark, data_dir, SHIFT), boroughs, min_baseline)
+    return dashboard.top_losses(scope)
 
 
 DASHBOARD_TOP_LOSSES_SQL = f"{DASHBOARD_SCOPED_SHIFT_SQL} QUALIFY sort_no <= 10"
 
 
-def dashboard_top_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_top_gains(
+    spark: SparkSession,
+    data_dir: str,
+    boroughs: Collection[str] | None = None,
+    min_baseline: float = dashboard.DEFAULT_MIN_BASELINE,
+) -> DataFrame:
     """The ten zones whose daily demand rose most."""
-    return dashboard.top_gains(dashboard.zones_in_scope(_stored_shift(spark, data_dir)))
+    scope = dashboard.zones_in_scope(stored_gold(spark, data_dir, SHIFT), boroughs, min_baseline)
+    return dashboard.top_gains(scope)
 
 
 DASHBOARD_TOP_GAINS_SQL = f"""{_SCOPE}
@@ -81,9 +93,15 @@ SELECT row_number() OVER (ORDER BY pct_change DESC, pickup_zone_id)::INT AS sort
 FROM scope QUALIFY sort_no <= 10"""
 
 
-def dashboard_borough_change(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_borough_change(
+    spark: SparkSession,
+    data_dir: str,
+    boroughs: Collection[str] | None = None,
+    min_baseline: float = dashboard.DEFAULT_MIN_BASELINE,
+) -> DataFrame:
     """The mean percent change per borough, over zones with enough baseline demand."""
-    return dashboard.borough_change(dashboard.zones_in_scope(_stored_shift(spark, data_dir)))
+    scope = dashboard.zones_in_scope(stored_gold(spark, data_dir, SHIFT), boroughs, min_baseline)
+    return dashboard.borough_change(scope)
 
 
 DASHBOARD_BOROUGH_CHANGE_SQL = f"""{_SCOPE}
@@ -94,7 +112,7 @@ FROM scope GROUP BY borough"""
 
 def dashboard_movers_per_borough(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each borough's lists of losses and gains with no minimum baseline, so that new zones show too."""
-    return dashboard.movers_per_borough(dashboard.zones_in_scope(_stored_shift(spark, data_dir), min_baseline=0))
+    return dashboard.movers_per_borough(dashboard.zones_in_scope(stored_gold(spark, data_dir, SHIFT), min_baseline=0))
 
 
 DASHBOARD_MOVERS_PER_BOROUGH_SQL = f"""{TRIPS}, {SHIFT_TABLE},
@@ -114,7 +132,7 @@ FROM gains"""
 
 def dashboard_baseline_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The borough chart for every setting of the minimum baseline, to show how much small zones drive it."""
-    return dashboard.baseline_sweep(_stored_shift(spark, data_dir))
+    return dashboard.baseline_sweep(stored_gold(spark, data_dir, SHIFT))
 
 
 DASHBOARD_BASELINE_SWEEP_SQL = f"""{TRIPS}, {SHIFT_TABLE}
@@ -123,14 +141,23 @@ FROM shift JOIN range(51) settings(setting) ON avg_daily_trips_before >= setting
 WHERE borough IS NOT NULL GROUP BY ALL"""
 
 
-def _stored_shift(spark: SparkSession, data_dir: str) -> DataFrame:
-    shift = metrics.demand_shift(daily_pickups(spark, data_dir), input_table(spark, data_dir, "zone_lookup"))
-    return stored(new_lakehouse(spark).gold(SHIFT), shift)
-
-
-def _stored_shift_without_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stored(new_lakehouse(spark).gold(SHIFT), metrics.zone_shift(daily_pickups(spark, data_dir)))
-
-
-def _stored_fees(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stored(new_lakehouse(spark).gold(FEES), metrics.monthly_fee_summary(clean_trips(spark, data_dir)))
+def dashboard_report(
+    spark: SparkSession, data_dir: str, boroughs: Collection[str] = ("Carrowmere", "Oxenvale"), min_baseline: float = 2
+) -> DataFrame:
+    """The borough list, both rankings and the borough chart in one report, for a reader's choice of zones."""
+    return reader_report(spark, lakehouse_with_gold(spark, data_dir, SHIFT).gold_dir, boroughs, min_baseline)
+
+
+DASHBOARD_REPORT_SQL = f"""{TRIPS}, {SHIFT_TABLE},
+chosen AS (
+    SELECT borough, pickup_zone_id, zone_name, pct_change
+    FROM shift WHERE borough IN ('Carrowmere', 'Oxenvale') AND avg_daily_trips_before >= 2)
+SELECT 'losses' AS section, row_number() OVER (ORDER BY pct_change, pickup_zone_id)::INT AS sort_no, *
+FROM chosen QUALIFY sort_no <= 10
+UNION ALL SELECT 'gains', row_number() OVER (ORDER BY pct_change DESC, pickup_zone_id)::INT AS sort_no, *
+FROM chosen QUALIFY sort_no <= 10
+UNION ALL SELECT 'boroughs', row_number() OVER (ORDER BY borough)::INT, borough, NULL, NULL, NULL
+FROM shift WHERE borough IS NOT NULL GROUP BY borough
+UNION ALL SELECT 'borough_change', row_number() OVER (ORDER BY round(avg(pct_change), 9), borough)::INT, borough,
+    NULL, NULL, avg(pct_change)
+FROM chosen GROUP BY borough"""

@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tollwake.columns import MONTH
 from tollwake.functions.frames import literal_frame
-from tollwake.operators import demand, metrics
+from tollwake.operators import demand
 from tollwake.plans.gold import FEES, HOURLY, SHIFT, merge_reissued_months
 from tollwake.plans.lakehouse import Lakehouse
 from tollwake.plans.silver import replace_all
@@ -12,14 +11,12 @@ from tollwake.queries.shared import (
     LATEST_EDITIONS,
     TRIPS,
     ZONE_NAMES,
-    clean_trips,
     input_table,
     new_lakehouse,
-    stored,
+    stored_gold,
     trips_sql,
 )
 from tollwake.sources.dataset import Dataset
-from tollwake.sources.table import Table
 from tollwake.sources.zone_lookup import write_lookup
 
 # The three gold tables, as SQL that can follow ``TRIPS``.
@@ -84,10 +81,10 @@ GOLD_MONTHLY_FEE_SUMMARY_SQL = f"{TRIPS}, {FEES_TABLE} FROM fees"
 
 def gold_hourly_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the hourly table, merge the republished months into it, and return the result."""
-    hourly = Table(spark, f"{new_lakehouse(spark).gold_dir}/{HOURLY}", partition_by=MONTH)
-    hourly.overwrite(metrics.zone_hourly_metrics(clean_trips(spark, data_dir)))
-    merge_reissued_months(Dataset(spark, data_dir).raw_trips("trips_reissued"), hourly)
-    return hourly.read()
+    lake = _silver_only(spark, data_dir)
+    lake.aggregate([HOURLY])
+    merge_reissued_months(Dataset(spark, data_dir).raw_trips("trips_reissued"), lake.gold(HOURLY))
+    return lake.gold(HOURLY).read()
 
 
 GOLD_HOURLY_UPSERT_SQL = f"{trips_sql(LATEST_EDITIONS)}, {HOURLY_TABLE} FROM hourly"
@@ -95,7 +92,7 @@ GOLD_HOURLY_UPSERT_SQL = f"{trips_sql(LATEST_EDITIONS)}, {HOURLY_TABLE} FROM hou
 
 def zone_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily pickups per zone beside the zone's period mean, rolled up from the stored hourly table."""
-    return demand.zone_days(_stored_hourly(spark, data_dir))
+    return demand.zone_days(stored_gold(spark, data_dir, HOURLY))
 
 
 ZONE_DAILY_COUNTS_SQL = f"""{TRIPS}
@@ -108,7 +105,7 @@ FROM trips GROUP BY pickup_zone_id, pickup_date, tolled"""
 def borough_month_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored hourly table by borough and month, with subtotals and means weighted by trips."""
     lookup = input_table(spark, data_dir, "zone_lookup")
-    return demand.borough_month_rollup(_stored_hourly(spark, data_dir), lookup)
+    return demand.borough_month_rollup(stored_gold(spark, data_dir, HOURLY), lookup)
 
 
 BOROUGH_MONTH_ROLLUP_SQL = f"""{TRIPS}, {ZONE_NAMES}
@@ -135,7 +132,3 @@ def _silver_and_lookup(spark: SparkSession, data_dir: str) -> Lakehouse:
 def _published(lake: Lakehouse, name: str) -> DataFrame:
     lake.aggregate([name])
     return lake.gold(name).read()
-
-
-def _stored_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stored(new_lakehouse(spark).gold(HOURLY), metrics.zone_hourly_metrics(clean_trips(spark, data_dir)))

@@ -3,7 +3,7 @@
 from collections.abc import Collection
 from contextlib import suppress
 from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tollwake.functions.frames import stack
 from tollwake.plans import reconciliation
+from tollwake.plans.gate import Gate
 from tollwake.plans.gold import FEES, HOURLY, SHIFT
 from tollwake.queries.gold import FEES_TABLE, GOLD_DEMAND_SHIFT_BY_ZONE_SQL, HOURLY_TABLE, SHIFT_TABLE
 from tollwake.queries.shared import (
@@ -22,7 +23,8 @@ from tollwake.queries.shared import (
     trips_sql,
 )
 from tollwake.session import side_by_side
-from tollwake.sources.dataset import Dataset
+from tollwake.sources.dataset import TRIP_TABLES, Dataset
+from tollwake.sources.files import checkpointed
 from tollwake.sources.month_files import month_path
 from tollwake.sources.table import PublishHook
 
@@ -49,7 +51,7 @@ def lakehouse_monthly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     states = []
     for refresh_no, months in enumerate([publication.months[:-1], publication.months], start=1):
         lake.refresh(publication, months)
-        states.append(lake.gold(SHIFT).read().select(F.lit(refresh_no).alias("refresh_no"), "*"))
+        states.append(checkpointed(lake.gold(SHIFT).read()).select(F.lit(refresh_no).alias("refresh_no"), "*"))
     return stack(states)
 
 
@@ -97,6 +99,42 @@ def lakehouse_reissue_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 LAKEHOUSE_REISSUE_BACKFILL_SQL = trips_sql(LATEST_EDITIONS) + _ROWS_BY_MONTH
 
 
+def lakehouse_publish_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offer both years and then the reissues to the gate: each verdict, and what silver and gold held after it."""
+    data, gate = Dataset(spark, data_dir), Gate(new_lakehouse(spark))
+    runs = []
+    for run_no, table in enumerate([*TRIP_TABLES, "trips_reissued"], start=1):
+        verdicts = gate.offer(data.publication(table), date.today() + timedelta(days=run_no))
+        outcome = verdicts.join(reconciliation.rows_by_month(gate.lake), "source_month", "left").fillna(0)
+        judgement = ["source_month", "raw_rows", "clean_rows", "verdict"]
+        held = ["silver_rows", F.col("hourly_trips").alias("gold_trips")]
+        runs.append(checkpointed(outcome.select(F.lit(run_no).alias("run_no"), *judgement, *held)))
+    return stack(runs)
+
+
+def _offer_sql(run_no: int, table: str) -> str:
+    return f"""({trips_sql(f"FROM {table} UNION ALL BY NAME (FROM trips_2025 LIMIT 0)")}
+    SELECT {run_no} AS run_no, source_month, count(*) AS raw_rows, count(*) FILTER (len(broken) = 0) AS clean_rows
+    FROM verdicts GROUP BY source_month)"""
+
+
+LAKEHOUSE_PUBLISH_GATE_SQL = f"""
+WITH RECURSIVE offers AS (
+    FROM {_offer_sql(1, "trips_2024")} UNION ALL FROM {_offer_sql(2, "trips_2025")}
+    UNION ALL FROM {_offer_sql(3, "trips_reissued")}),
+turns AS (SELECT *, row_number() OVER (PARTITION BY source_month ORDER BY run_no) AS turn FROM offers),
+states(source_month, turn, verdict, current_rows, silver_rows) AS (
+    SELECT DISTINCT source_month, 0::BIGINT, '', 0::BIGINT, 0::BIGINT FROM offers
+    UNION ALL
+    SELECT turns.source_month, turns.turn,
+        CASE WHEN 2 * clean_rows < raw_rows THEN 'too_many_rejects' WHEN 2 * raw_rows < current_rows THEN 'cut_short'
+            ELSE 'published' END AS judged,
+        if(judged = 'published', raw_rows, current_rows), if(judged = 'published', clean_rows, silver_rows)
+    FROM states JOIN turns ON turns.source_month = states.source_month AND turns.turn = states.turn + 1)
+SELECT run_no, source_month, raw_rows, clean_rows, verdict, silver_rows, silver_rows AS gold_trips
+FROM turns JOIN states USING (source_month, turn)"""
+
+
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store bronze, quarantine, silver and the hourly table, and check month by month that they agree."""
     lake = lakehouse_up_to_silver(spark, data_dir)

@@ -1,14 +1,18 @@
 """The starting points that the queries share, each with the SQL that states it."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tollwake.operators import metrics
 from tollwake.operators.cleaning import clean
+from tollwake.plans.gold import FEES, HOURLY, SHIFT
 from tollwake.plans.lakehouse import Lakehouse
 from tollwake.plans.silver import require_policy_start
+from tollwake.session import side_by_side
 from tollwake.settings import POLICY_START
 from tollwake.sources.dataset import Dataset
-from tollwake.sources.files import scratch_folder
+from tollwake.sources.files import Folder, scratch_folder
 from tollwake.sources.table import Table
 
 
@@ -20,7 +24,7 @@ def raw_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid trips: a lakehouse's silver, or else both trip tables cleaned on the fly."""
     if lake := _built_lakehouse(spark, data_dir):
-        require_policy_start(lake.silver().manifest(), POLICY_START)
+        require_policy_start(lake.silver(), POLICY_START)
         return lake.silver().read()
     return clean(Dataset(spark, data_dir).raw_trips())
 
@@ -50,6 +54,26 @@ def lakehouse_up_to_silver(spark: SparkSession, data_dir: str) -> Lakehouse:
     return lake
 
 
+def lakehouse_with_gold(spark: SparkSession, data_dir: str, *names: str) -> Lakehouse:
+    """The lakehouse at ``data_dir`` as it is, or else a new one with the named gold tables built from the trips."""
+    if lake := _built_lakehouse(spark, data_dir):
+        return lake
+    data, lake = Dataset(spark, data_dir), new_lakehouse(spark)
+    trips = clean(data.raw_trips())
+    builders = {
+        HOURLY: metrics.zone_hourly_metrics,
+        SHIFT: lambda rows: metrics.demand_shift(metrics.daily_counts(rows), data.table("zone_lookup")),
+        FEES: metrics.monthly_fee_summary,
+    }
+    side_by_side(spark, [partial(lake.gold(name).overwrite, builders[name](trips)) for name in names])
+    return lake
+
+
+def stored_gold(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A gold table of ``lakehouse_with_gold``. Raises ``MissingTableError`` on a lakehouse that lacks it."""
+    return lakehouse_with_gold(spark, data_dir, name).gold(name).read()
+
+
 def stored(table: Table, rows: DataFrame) -> DataFrame:
     """Overwrite a table and read it back."""
     table.overwrite(rows)
@@ -57,8 +81,7 @@ def stored(table: Table, rows: DataFrame) -> DataFrame:
 
 
 def _built_lakehouse(spark: SparkSession, data_dir: str) -> Lakehouse | None:
-    lake = Lakehouse(spark, data_dir)
-    return lake if lake.silver().exists() else None
+    return Lakehouse(spark, data_dir) if Folder(spark, data_dir).names(pattern="{bronze,silver,gold}") else None
 
 
 # The raw rows as first published, and with every reissued month replaced.

@@ -1,11 +1,13 @@
 """Building, narrowing and backfilling the table of clean trips."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollwake.columns import DAY, MONTH, ROUTE
 from tollwake.functions.frames import literal_frame
-from tollwake.operators.cleaning import quarantine
+from tollwake.plans import quarantine
 from tollwake.plans.reconciliation import silver_by_day
 from tollwake.plans.silver import replace_all, replace_reissued_months
 from tollwake.queries.shared import (
@@ -14,7 +16,6 @@ from tollwake.queries.shared import (
     TRIPS,
     lakehouse_up_to_silver,
     new_lakehouse,
-    stored,
     trips_sql,
 )
 from tollwake.sources.dataset import Dataset
@@ -63,7 +64,7 @@ def silver_replace_reissued_months(spark: SparkSession, data_dir: str) -> DataFr
     """Build silver, replace just the republished months, and return what it then holds per day."""
     data, lake = Dataset(spark, data_dir), new_lakehouse(spark)
     replace_all(data.raw_trips(), lake.silver())
-    replaced = replace_reissued_months(data.raw_trips("trips_reissued"), lake.silver())
+    replaced = replace_reissued_months(data.raw_trips("trips_reissued"), lake.silver(), date.today())
     reissued = F.col(MONTH).isin(replaced).alias("reissued")
     return silver_by_day(lake).select(DAY, MONTH, reissued, "trip_count", "total_revenue")
 
@@ -76,8 +77,9 @@ FROM trips GROUP BY pickup_date, pickup_year_month"""
 
 def quarantine_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every rejected row with the rules it breaks, and return the columns that those rules read."""
-    rejects = stored(new_lakehouse(spark).quarantine(), quarantine(Dataset(spark, data_dir).raw_trips()))
-    return rejects.select(
+    rejects = new_lakehouse(spark).quarantine()
+    quarantine.replace_all(Dataset(spark, data_dir).raw_trips(), rejects)
+    return rejects.read().select(
         "source_month",
         "vendor_id",
         "pickup_datetime",

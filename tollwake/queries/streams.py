@@ -2,14 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tollwake.columns import MONTH, TOLLED
 from tollwake.queries.gold import (
     GOLD_DEMAND_SHIFT_BY_ZONE_SQL,
     GOLD_MONTHLY_FEE_SUMMARY_SQL,
     GOLD_ZONE_HOURLY_METRICS_SQL,
 )
-from tollwake.queries.shared import CLEAN_TRIPS_SQL, LOCATED_TRIPS, TRIPS, ZONE_NAMES
+from tollwake.queries.shared import CLEAN_TRIPS_SQL, LOCATED_TRIPS, TRIPS, ZONE_NAMES, trips_sql
 from tollwake.sources.dataset import Dataset
 from tollwake.sources.files import scratch_folder
+from tollwake.streaming.cutoff import Cutoff
+from tollwake.streaming.feeds import trip_stream
 from tollwake.streaming.jobs import WINDOW_MONTH
 from tollwake.streaming.live import LiveLakehouse
 
@@ -72,6 +75,28 @@ SELECT window_start, borough, count(*) AS inbound_trips, count(*) FILTER (cbd_co
 FROM inbound GROUP BY ALL"""
 
 
+def late_trip_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed's closed hours, after the trips that came over 24 hours late have been folded into them."""
+    job = Cutoff(spark, scratch_folder(spark, "cutoff"))
+    job.take_delivery(trip_stream(spark, Dataset(spark, data_dir).trip_feeds("trip_feed")))
+    job.backfill()
+    return job.final_hours().read().drop(MONTH, TOLLED)
+
+
+# The feed has no flag for rows that were sent late, so that column can carry their lateness through the cleaning.
+_FLAGGED_FEED = """
+    SELECT *, if(arrived_at >= date_trunc('hour', tpep_pickup_datetime) + INTERVAL 25 HOUR, 'Y', 'N')
+        AS store_and_fwd_flag
+    FROM trip_feed UNION ALL BY NAME (FROM trips_2025 LIMIT 0)"""
+
+LATE_TRIP_BACKFILL_SQL = f"""{trips_sql(_FLAGGED_FEED)}
+SELECT pickup_zone_id, pickup_date, pickup_hour, count(*) FILTER (store_and_fwd_flag = 'Y') AS backfilled_trips,
+    count(*) AS trip_count, sum(total_amount) AS total_revenue, avg(fare_amount / trip_distance) AS avg_fare_per_mile,
+    avg(trip_distance) AS avg_trip_distance, avg(round(seconds / 60, 2)) AS avg_duration_minutes
+FROM trips WHERE date_trunc('hour', pickup_datetime) + INTERVAL 25 HOUR <= (SELECT max(arrived_at) FROM trip_feed)
+GROUP BY ALL"""
+
+
 def _caught_up(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Run the job that maintains a table, from an empty checkpoint, and read that table."""
     return LiveLakehouse(Dataset(spark, data_dir), scratch_folder(spark, "live")).catch_up(table)

@@ -4,10 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tollwake.columns import DROPOFF_ZONE, TOLLED, ZONE
 from tollwake.operators import summaries
-from tollwake.operators.cleaning import clean
 from tollwake.queries.shared import TRIPS, clean_trips, new_lakehouse, stored
-from tollwake.sources.dataset import TRIP_TABLES, Dataset
-from tollwake.sources.layouts import unify
 
 
 def approx_trip_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,8 +31,6 @@ FROM trips GROUP BY tolled, pickup_zone_id, dropoff_zone_id QUALIFY 500 * trip_e
 
 def stratified_trip_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable, weighted sample of up to 50 trips from every zone and period, for interactive exploration."""
-    data = Dataset(spark, data_dir)
-    raw = unify(summaries.with_file_position(data.table(name)) for name in TRIP_TABLES)
-    return summaries.stratified_sample(clean(raw, keep=["file_position"])).select(
-        ZONE, TOLLED, "draw_no", "weight", "pickup_datetime", "dropoff_datetime", DROPOFF_ZONE, "total_amount"
-    )
+    shown = ["pickup_datetime", "dropoff_datetime", DROPOFF_ZONE, "total_amount"]
+    sample = summaries.stratified_sample(clean_trips(spark, data_dir).select(ZONE, TOLLED, *shown))
+    return sample.select(ZONE, TOLLED, "draw_no", "weight", *shown)

@@ -20,6 +20,11 @@ TABLE_SCHEMAS = {
     "toll_zones": "zone_id bigint, coverage string",
     "zone_borders": "zone_id bigint, neighbor_zone_id bigint, crossing string",
     "day_conditions": "calendar_date date, is_holiday boolean, mean_temp_c double, precipitation_mm double",
+    "clock_changes": "jump_from timestamp_ntz, jump_to timestamp_ntz",
+    "trip_feed": """
+        VendorID bigint, tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz,
+        passenger_count bigint, trip_distance double, PULocationID bigint, DOLocationID bigint, fare_amount double,
+        total_amount double, source_month string, arrived_at timestamp_ntz""",
 }
 
 
@@ -51,11 +56,11 @@ class Dataset:
         layouts = split_by_month(list(self.trips_as_stored(*names).values()))
         return Publication(layouts, self.table("zone_lookup") if with_lookup else None)
 
-    def trip_feeds(self) -> dict[str, str]:
-        """The paths from which the first editions can be read as file streams, with their schemas."""
+    def trip_feeds(self, *names: str) -> dict[str, str]:
+        """The paths and schemas by which trip tables, by default both first editions, are read as file streams."""
         folder = Folder(self.spark, self.path)
         feeds = {}
-        for name in TRIP_TABLES:
+        for name in names or TRIP_TABLES:
             entry = f"{name}.parquet"
             # A file stream watches a folder or a pattern, so a single file is named by a pattern.
             feeds[folder / (entry if folder.has_subfolder(entry) else f"{{{entry}}}")] = TABLE_SCHEMAS[name]

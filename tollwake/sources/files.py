@@ -1,5 +1,6 @@
 """The few file operations that the jobs need, on any file system that Spark can reach."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -7,6 +8,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tollwake.functions.frames import literal_frame
 from tollwake.session import is_local
 
 
@@ -15,7 +17,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._glob_filter = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")
         self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> str:
@@ -27,14 +30,19 @@ class Folder:
     def has_subfolder(self, name: str) -> bool:
         return self.has(name) and self._fs.getFileStatus(self._locate(name)).isDirectory()
 
-    def names(self, subfolder: str = "") -> list[str]:
-        """The entries of the folder or a subfolder, sorted; none if it doesn't exist."""
+    def is_empty(self, name: str) -> bool:
+        """Whether ``name`` is a folder without any entry."""
+        return not len(self._fs.listStatus(self._locate(name)))
+
+    def names(self, subfolder: str = "", pattern: str = "*") -> list[str]:
+        """The entries of the folder or a subfolder that match a glob, sorted; none if it doesn't exist."""
         if not self.has(subfolder):
             return []
-        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._locate(subfolder)))
+        entries = self._fs.listStatus(self._locate(subfolder), self._glob_filter(pattern))
+        return sorted(entry.getPath().getName() for entry in entries)
 
-    def create(self) -> None:
-        self._fs.mkdirs(self._locate(""))
+    def create(self, subfolder: str = "") -> None:
+        self._fs.mkdirs(self._locate(subfolder))
 
     def rename(self, name: str, new_name: str) -> None:
         """Give finished output its final name, which must still be free."""
@@ -59,9 +67,9 @@ class Folder:
             stream.close()
 
     @contextmanager
-    def staging(self) -> Iterator[str]:
+    def staging(self, within: str = ".") -> Iterator[str]:
         """Name a new hidden subfolder to write into, and remove what is left of it afterwards."""
-        name = f"_staging-{uuid.uuid4().hex}"
+        name = f"{within}/_staging-{uuid.uuid4().hex}".removeprefix("./")
         try:
             yield name
         finally:
@@ -71,6 +79,13 @@ class Folder:
         return self._hadoop_path(self / name)
 
 
+def sink_rows(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows of the batches that Spark's file sink has finished at ``path``; none if it hasn't started."""
+    if not Folder(spark, path).has(""):
+        return literal_frame(spark, [], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors share, as named by ``spark.checkpoint.dir``.
 
@@ -82,6 +97,9 @@ def shared_folder(spark: SparkSession) -> str:
         if not is_local(spark):
             raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="tollwake-")
+    # Any other file: path may well be a mount that all machines share.
+    if context.master.startswith(("yarn", "k8s")) and re.match(r"file:/+(var/)?tmp(/|$)", folder):
+        raise ValueError(f"spark.checkpoint.dir is {folder}, which every machine has for itself")
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

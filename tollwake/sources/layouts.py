@@ -22,6 +22,9 @@ LAYOUT_2025 = """
     mta_tax double, tip_amount double, tolls_amount double, improvement_surcharge double,
     total_amount double, congestion_surcharge double, Airport_fee double, cbd_congestion_fee double"""
 
+# What holds the rows of either layout.
+ANY_LAYOUT = LAYOUT_2024.replace("payment_type int", "payment_type bigint") + ", cbd_congestion_fee double"
+
 # Published column names and the names that they have from silver on. All others are just lower-cased.
 RENAMED_COLUMNS = {
     "VendorID": "vendor_id",

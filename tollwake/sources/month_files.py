@@ -4,6 +4,10 @@ A stored month never changes. If it is republished, the new edition is stored be
 
     bronze/yellow_tripdata_2025-02.parquet
     bronze/reissued-2025-04-10/yellow_tripdata_2025-02.parquet
+
+Months that a stream has landed lie in one table instead, and are read like any others::
+
+    bronze/streamed/source_month=2025-03/
 """
 
 from collections import defaultdict
@@ -19,8 +23,8 @@ from pyspark.sql.types import StructType
 
 from tollwake.functions.frames import literal_frame, stack
 from tollwake.session import side_by_side
-from tollwake.sources.files import Folder
-from tollwake.sources.layouts import UNIFIED_SCHEMA, unify
+from tollwake.sources.files import Folder, sink_rows
+from tollwake.sources.layouts import ANY_LAYOUT, LAYOUT_2024, LAYOUT_2025, UNIFIED_SCHEMA, unify
 from tollwake.sources.table import MissingTableError, PublishHook
 from tollwake.sources.zone_lookup import LOOKUP_FILE, read_lookup
 
@@ -32,6 +36,9 @@ _SUFFIX = ".parquet"
 FIRST_EDITION = ""
 _REISSUE_PREFIX = "reissued-"
 
+# A streamed month can still gain files, so its edition is named by its rows. It sorts before every reissue.
+_STREAMED_EDITION = "(streamed) "
+
 
 @dataclass(frozen=True)
 class MonthFiles:
@@ -108,6 +115,17 @@ def month_path(path: str, month: str) -> str:
     return f"{str(path).rstrip('/')}/{_file_name(month)}"
 
 
+def drop_feeds(drop_dir: str) -> dict[str, str]:
+    """Patterns for the month files in a drop folder, with their layouts.
+
+    A file has the layout of its year, or, if it lies in a subfolder ``trips_2024`` or ``trips_2025``, of that year.
+    """
+    return {
+        f"{drop_dir}/{{trips_2024,{_PREFIX}20[01]*{_SUFFIX},{_PREFIX}202[0-4]*{_SUFFIX}}}": LAYOUT_2024,
+        f"{drop_dir}/{{trips_2025,{_PREFIX}202[5-9]*{_SUFFIX},{_PREFIX}20[3-9]*{_SUFFIX}}}": LAYOUT_2025,
+    }
+
+
 def month_in_path(file_uri: Column) -> Column:
     """The month that a data file belongs to. The name is escaped once by us and once more as a URI."""
     name = F.substring_index(F.substring_index(file_uri, f"/{_PREFIX}", -1), _SUFFIX, 1)
@@ -116,15 +134,36 @@ def month_in_path(file_uri: Column) -> Column:
 
 def stored_months(spark: SparkSession, path: str) -> list[str]:
     """The months that are completely stored in a folder."""
-    names = (name for name in Folder(spark, path).names() if name.startswith(_PREFIX) and name.endswith(_SUFFIX))
+    names = Folder(spark, path).names(pattern=f"{_PREFIX}*{_SUFFIX}")
     return sorted(unquote(name.removeprefix(_PREFIX).removesuffix(_SUFFIX)) for name in names)
 
 
+def streamed_folder(path: str) -> str:
+    """Where a stream lands its months under ``path``."""
+    return f"{path}/streamed"
+
+
+def streamed_rows(spark: SparkSession, path: str) -> DataFrame:
+    """All that a stream has finished landing under ``path``, with the ``run_no`` that landed it."""
+    rows = sink_rows(spark, streamed_folder(path), f"{ANY_LAYOUT}, run_no int, source_month string")
+    # A folder's name can't tell an empty month from null.
+    return rows.withColumn("source_month", F.coalesce("source_month", F.lit("")))
+
+
+def streamed_editions(spark: SparkSession, path: str) -> dict[str, str]:
+    """The edition of each month that a stream has landed. Only Parquet footers are read."""
+    if not Folder(spark, streamed_folder(path)).has(""):
+        return {}
+    counts = streamed_rows(spark, path).groupBy("source_month").count().collect()
+    return {month: f"{_STREAMED_EDITION}{rows:019d}" for month, rows in counts}
+
+
 def latest_editions(spark: SparkSession, path: str, months: Iterable[str] | None = None) -> dict[str, str]:
     """The latest stored edition of the given months, or of all. Raises ``MissingTableError`` if one has none."""
-    folders = (name for name in Folder(spark, path).names() if name.startswith(_REISSUE_PREFIX))
-    editions = [FIRST_EDITION, *(name.removeprefix(_REISSUE_PREFIX) for name in folders)]
-    latest = {month: edition for edition in editions for month in stored_months(spark, edition_folder(path, edition))}
+    folders = Folder(spark, path).names(pattern=f"{_REISSUE_PREFIX}*")
+    latest = streamed_editions(spark, path)
+    for edition in [FIRST_EDITION, *(name.removeprefix(_REISSUE_PREFIX) for name in folders)]:
+        latest |= dict.fromkeys(stored_months(spark, edition_folder(path, edition)), edition)
     wanted = sorted(latest if months is None else set(months))
     if missing := [month for month in wanted if month not in latest]:
         raise MissingTableError(f"The months {missing} are not in {path}. Ingest them first.")
@@ -152,10 +191,14 @@ def read_months(spark: SparkSession, path: str, editions: Mapping[str, str]) ->
     """An edition of each given month under the unified schema, with ``source_month`` taken from the file name."""
     if not editions:
         return literal_frame(spark, [], UNIFIED_SCHEMA)
-    files = _read_each(spark, [month_path(edition_folder(path, edition), month) for month, edition in editions.items()])
+    streamed = [month for month, edition in editions.items() if edition.startswith(_STREAMED_EDITION)]
+    filed = [month for month in editions if month not in streamed]
+    files = _read_each(spark, [month_path(edition_folder(path, editions[month]), month) for month in filed])
     by_layout = defaultdict(list)
-    for month, rows in zip(editions, files, strict=True):
+    for month, rows in zip(filed, files, strict=True):
         by_layout[tuple(rows.dtypes)].append(rows.withColumn("source_month", F.lit(month)))
+    if streamed:
+        by_layout[ANY_LAYOUT] = [streamed_rows(spark, path).where(F.col("source_month").isin(streamed)).drop("run_no")]
     return unify(stack(months) for months in by_layout.values())
 
 

@@ -1,20 +1,20 @@
-"""Parquet tables that change all at once or not at all.
+"""Plain Parquet folders that are replaced by renaming finished output into place.
 
-Spark's own overwrite deletes the old files before it writes the new ones, so a failed job leaves no
-table. Here every write goes to a new folder, and a small manifest, written last, names the folders
-that now make up the table::
+Spark's own overwrite deletes the old files before it writes the new ones, so a failed job leaves no table. Here the
+new files are written beside the table first::
 
-    silver/write=000002-5f3a9c1e/pickup_year_month=2025-02/part-....parquet
-    silver/_manifests/000002.json
+    silver/pickup_year_month=2025-02/part-....parquet    the table, which any Parquet reader can open
+    silver/_table.json                                   its schema, and what the writing job wants to remember
+    _silver/ready-<time>/                                finished output that is being renamed into place
+    _silver/replaced-<time>/                             what that replaced, kept until retention expires it
 
-Data files are never moved, changed or removed, so a running reader keeps a consistent view. A table
-has one writer at a time.
+A swap that was interrupted is finished when the table is next opened. A table has one writer at a time.
 """
 
 import json
-import uuid
+import threading
 from collections.abc import Callable, Collection, Mapping
-from dataclasses import asdict, dataclass, field
+from datetime import UTC, datetime
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,124 +26,108 @@ from tollwake.sources.files import Folder
 # Raising an exception stops the job and leaves the dataset as it was.
 PublishHook = Callable[[str], None]
 
-_MANIFESTS = "_manifests"
+_ABOUT = "_table.json"
+_SWAPPING = threading.Lock()
 
 
 class MissingTableError(FileNotFoundError):
     """A job needs data that no earlier job has published."""
 
 
-@dataclass(frozen=True)
-class Manifest:
-    """One published state of a table. ``notes`` is where the writing job records its progress."""
-
-    version: int = 0
-    schema: dict = field(default_factory=dict)
-    folders: list[str] = field(default_factory=list)
-    notes: dict = field(default_factory=dict)
-
-
-def partition_value(folder: str) -> str:
-    """The partition that one of a manifest's folders belongs to."""
-    return unquote(folder.rpartition("=")[2])
-
-
 class Table:
-    """A stored table, optionally partitioned by one text column. Readers need only the path."""
+    """A stored table, optionally partitioned by one text column."""
 
     def __init__(
         self, spark: SparkSession, path: str, partition_by: str | None = None, before_publish: PublishHook | None = None
     ):
-        self.partition_by = partition_by
-        self._spark = spark
-        self._folder = Folder(spark, path)
-        self._before_publish = before_publish
-
-    def manifest(self) -> Manifest:
-        """The latest published state; version 0 if there is none."""
-        version = max(self._versions(), default=0)
-        return Manifest(**json.loads(self._folder.read_text(_manifest_name(version)))) if version else Manifest()
+        self.path, self.partition_by = str(path).rstrip("/"), partition_by
+        parent, slash, self._name = self.path.rpartition("/")
+        self._spark, self._before_publish = spark, before_publish
+        self._parent, self._work = Folder(spark, parent if slash else "."), f"_{self._name}"
 
     def exists(self) -> bool:
-        """Whether any state has been published, even an empty one."""
-        return bool(self._versions())
+        """Whether the table has been published, even if without rows."""
+        return bool(self._about())
 
-    def read(self, manifest: Manifest | None = None) -> DataFrame:
-        """The rows of the latest or the given state, as one scan that prunes partitions."""
-        manifest = self._published(manifest or self.manifest())
-        schema = StructType.fromJson(manifest.schema)
-        reader = self._spark.read.schema(schema).option("basePath", self._folder.path)
-        return reader.parquet(*(self._folder / name for name in manifest.folders)).to(schema)
+    def notes(self) -> dict:
+        """What the last write recorded; nothing if there is no table."""
+        return self._about().get("notes", {})
+
+    def read(self) -> DataFrame:
+        """The current rows, with the columns in the order written. A later write takes this frame's files away."""
+        if not (about := self._about()):
+            raise MissingTableError(f"No table is published at {self.path}. Run the job that writes it first.")
+        schema = StructType.fromJson(about["schema"])
+        return self._spark.read.schema(schema).parquet(self.path).to(schema)
 
     def overwrite(self, rows: DataFrame, notes: Mapping | None = None) -> None:
         """Replace all rows and all notes."""
-        current = self.manifest()
-        self._publish(current, rows, self._write(current, rows), dict(notes or {}))
-
-    def append(self, rows: DataFrame, notes: Mapping | None = None) -> None:
-        """Add rows."""
-        current = self._manifest_matching(rows)
-        self._publish(current, rows, current.folders + self._write(current, rows), {**current.notes, **(notes or {})})
+        self._require_same_layout(self._about())
+        self._publish(rows, rows.schema, notes or {})
 
     def replace_partitions(self, rows: DataFrame, values: Collection[str], notes: Mapping | None = None) -> None:
         """Replace the named partitions, emptying those that get no rows. The others keep their files."""
-        current = self._manifest_matching(rows)
-        written = self._write(current, rows)
-        if strays := sorted({partition_value(name) for name in written} - set(values)):
-            raise ValueError(f"Rows of {strays} lie outside the partitions being replaced, {sorted(values)}")
-        kept = [name for name in current.folders if partition_value(name) not in values]
-        self._publish(current, rows, kept + written, {**current.notes, **(notes or {})})
-
-    def paths(self) -> list[str]:
-        """The folders of plain Parquet files that make up the table now, for readers outside this library."""
-        return [self._folder / name for name in self._published(self.manifest()).folders]
-
-    def unused_paths(self) -> list[str]:
-        """What is superseded or was abandoned, for a retention policy to expire while no job is running."""
-        current = self._published(self.manifest())
-        in_use = set(current.folders)
-        writes_in_use = {name.partition("/")[0] for name in in_use}
-        unused = [_manifest_name(version) for version in self._versions() if version < current.version]
-        unused += [name for name in self._folder.names() if name.startswith("write=") and name not in writes_in_use]
-        unused += [name for write in writes_in_use for name in self._partitions(write) if name not in in_use]
-        return [self._folder / name for name in sorted(unused)]
-
-    def _versions(self) -> list[int]:
-        return [int(name.removesuffix(".json")) for name in self._folder.names(_MANIFESTS) if name.endswith(".json")]
-
-    def _partitions(self, write: str) -> list[str]:
-        return [f"{write}/{name}" for name in self._folder.names(write) if "=" in name]
-
-    def _published(self, manifest: Manifest) -> Manifest:
-        if not manifest.version:
-            raise MissingTableError(f"No table is published at {self._folder.path}. Run the job that writes it first.")
-        return manifest
-
-    def _manifest_matching(self, rows: DataFrame) -> Manifest:
-        """The latest state, once it is certain that its files can be read with the schema of ``rows``."""
-        current = self.manifest()
-        if current.folders:
-            stored = {(column.name, column.dataType.simpleString()) for column in StructType.fromJson(current.schema)}
-            if lost := sorted(stored - set(rows.dtypes)):
-                raise ValueError(f"New rows for {self._folder.path} lack the stored columns {lost}")
-        return current
-
-    def _write(self, current: Manifest, rows: DataFrame) -> list[str]:
-        target = f"write={current.version + 1:06d}-{uuid.uuid4().hex[:8]}"
-        if not self.partition_by:
-            rows.write.parquet(self._folder / target)
-            return [target]
-        rows.write.partitionBy(self.partition_by).parquet(self._folder / target)
-        return self._partitions(target)
-
-    def _publish(self, current: Manifest, rows: DataFrame, folders: list[str], notes: dict) -> None:
-        if self._before_publish:
-            self._before_publish(self._folder.path)
-        manifest = Manifest(current.version + 1, rows.schema.toNullable().jsonValue(), folders, notes)
-        draft = f"{_MANIFESTS}/{uuid.uuid4().hex}.draft"
-        self._folder.write_text(draft, json.dumps(asdict(manifest)))
-        self._folder.rename(draft, _manifest_name(manifest.version))
-
-
-def _manifest_name(version: int) -> str:
-    return f"{_MANIFESTS}/{version:06d}.json"
+        about = self._about()
+        self._require_same_layout(about)
+        stored = StructType.fromJson(about["schema"]) if about else StructType()
+        types = {column.name: column.dataType.simpleString() for column in stored}
+        if changed := [name for name, kind in rows.dtypes if types.get(name, kind) != kind]:
+            raise ValueError(f"New rows for {self.path} change the type of the stored columns {changed}")
+        schema = StructType([*stored, *(column for column in rows.schema if column.name not in types)])
+        self._publish(rows, schema, {**about.get("notes", {}), **(notes or {})}, set(values))
+
+    def _about(self) -> dict:
+        self._finish_swaps()
+        name = f"{self._name}/{_ABOUT}"
+        return json.loads(self._parent.read_text(name)) if self._parent.has(name) else {}
+
+    def _require_same_layout(self, about: dict) -> None:
+        if about and about["partition_by"] != self.partition_by:
+            raise ValueError(f"{self.path} is partitioned by {about['partition_by']}, not by {self.partition_by}")
+
+    def _partitions(self, folder: str) -> dict[str, str]:
+        """The name of each partition's subfolder, by its value."""
+        return {unquote(name.partition("=")[2]): name for name in self._parent.names(folder) if "=" in name}
+
+    def _publish(self, rows: DataFrame, schema: StructType, notes: Mapping, values: set[str] | None = None) -> None:
+        parent = self._parent
+        current = {} if values is None else self._partitions(self._name)
+        is_whole = values is None or current.keys() <= values
+        with parent.staging(self._work) as staging:
+            target = f"{staging}/{'whole' if is_whole else 'parts'}"
+            (rows.write.partitionBy(self.partition_by) if self.partition_by else rows.write).parquet(parent / target)
+            written = self._partitions(target) if self.partition_by else {}
+            if values is not None and (strays := sorted(written.keys() - values)):
+                raise ValueError(f"Rows of {strays} lie outside the partitions being replaced, {sorted(values)}")
+            if not is_whole:
+                for emptied in (current.keys() & values) - written.keys():
+                    parent.create(f"{target}/{current[emptied]}")
+            elif self.partition_by and not written:
+                # Without any partition, only a file without rows can tell a reader the columns.
+                rows.limit(0).write.mode("append").parquet(parent / target)
+            about = {"schema": schema.toNullable().jsonValue(), "partition_by": self.partition_by, "notes": dict(notes)}
+            parent.write_text(f"{target}/{_ABOUT}", json.dumps(about))
+            if self._before_publish:
+                self._before_publish(self.path)
+            parent.rename(staging, f"{self._work}/ready-{datetime.now(UTC):%Y%m%dT%H%M%S.%f}")
+        self._finish_swaps()
+
+    def _finish_swaps(self) -> None:
+        """Rename finished output into place. Every step can be repeated, so it may stop and resume anywhere."""
+        parent = self._parent
+        with _SWAPPING:
+            for name in parent.names(self._work, "ready-*"):
+                ready, replaced = f"{self._work}/{name}", f"{self._work}/{name.replace('ready', 'replaced')}"
+                parent.create(replaced)
+                if parent.has(f"{ready}/whole"):
+                    self._swap(f"{ready}/whole", self._name, f"{replaced}/{self._name}")
+                for entry in [*self._partitions(f"{ready}/parts").values(), *parent.names(f"{ready}/parts", _ABOUT)]:
+                    self._swap(f"{ready}/parts/{entry}", f"{self._name}/{entry}", f"{replaced}/{entry}")
+                parent.rename(ready, f"{replaced}/_finished")
+
+    def _swap(self, new: str, current: str, retired: str) -> None:
+        if self._parent.has(current) and not self._parent.has(retired):
+            self._parent.rename(current, retired)
+        # An empty folder stands for a partition that has no rows any more.
+        if not self._parent.is_empty(new):
+            self._parent.rename(new, current)

@@ -1,108 +1,117 @@
-"""Zone hours that are published once and never revised, with late trips set aside for backfill.
+"""Zone hours that are published once, as final, with late trips set aside until a backfill folds them in.
 
-Spark's watermark would drop late rows without a trace, so this job keeps a cutoff of its own: the latest
-clean pickup seen, less an allowance. Cleaning ties each pickup to its file's month, so a corrupt clock can't push
-the cutoff beyond that month. Every clean trip ends up in exactly one of a final hour, an open hour and the late table.
+Spark's watermark would drop late rows without a trace, and moves with every micro-batch and every meter's clock. Here
+time is the receiving server's, ``arrived_at``. An hour closes an allowance after its end, and a trip is late if it
+arrived then or later, or if an earlier delivery has already published its hour. Hours are published only when a
+whole delivery has been read, so neither its size nor a wrong pickup time changes the fate of any other trip.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date, timedelta
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from tollwake.columns import DAY, HOUR, MONTH, ZONE
+from tollwake.columns import DAY, HOUR, MONTH, TOLLED, ZONE
 from tollwake.functions.frames import stack
 from tollwake.functions.measures import sum_or_zero
 from tollwake.functions.wallclock import epoch_seconds
-from tollwake.operators.cleaning import clean
-from tollwake.session import side_by_side
+from tollwake.operators.cleaning import JUDGED_SCHEMA, judged
+from tollwake.operators.metrics import zone_hourly_metrics
 from tollwake.settings import POLICY_START
+from tollwake.sources.files import sink_rows
+from tollwake.sources.layouts import UNIFIED_SCHEMA
 from tollwake.sources.table import PublishHook, Table
-from tollwake.streaming.sinks import append_once, batch_note, batch_writer, cached, has_batch
+from tollwake.streaming.sinks import appending_writer, cached, catch_up
 
-_ZONE_HOUR = (ZONE, DAY, HOUR)
+_MEANS = ("avg_fare_per_mile", "avg_trip_distance", "avg_duration_minutes")
+_ARRIVALS = f"{UNIFIED_SCHEMA}, arrived_at timestamp_ntz, {JUDGED_SCHEMA}, verdict string, delivery int"
 
 
 @dataclass(frozen=True)
-class CutoffTables:
-    """The job's two outputs, and its state: the running totals of the hours that are still open."""
-
-    final_hours: Table
-    late_trips: Table
-    open_hours: Table
-
-    @classmethod
-    def under(cls, spark: SparkSession, path: str, before_publish: PublishHook | None = None) -> "CutoffTables":
-        """The three tables as subfolders of ``path``."""
-        return cls(
-            Table(spark, f"{path}/final_hours", before_publish=before_publish),
-            Table(spark, f"{path}/late_trips", MONTH, before_publish),
-            Table(spark, f"{path}/open_hours", before_publish=before_publish),
-        )
-
-
-def final_zone_hours(
-    raw: DataFrame,
-    tables: CutoffTables,
-    checkpoint_dir: str,
-    allowance: timedelta = timedelta(hours=24),
-    policy_start: date = POLICY_START,
-) -> DataStreamWriter:
-    """Publish each zone hour as final once a pickup at least ``allowance`` after its end has been seen."""
-
-    def store(trips: DataFrame, batch_no: int) -> None:
-        note = batch_note(trips, batch_no)
-        if has_batch(tables.open_hours, note):
-            return
-        state = tables.open_hours.manifest()
-        is_late = _is_closed(state.notes.get("latest_pickup"), allowance)
-        arrived = trips.where(~is_late).select(
-            *_ZONE_HOUR,
-            F.lit(1).alias("trip_count"),
-            F.col("total_amount").alias("total_revenue"),
-            epoch_seconds("pickup_datetime").alias("latest_pickup"),
-        )
-        hours = _add_up(stack([arrived, tables.open_hours.read(state)]) if state.version else arrived)
+class Cutoff:
+    """The job and its tables under ``root``: every arrived row with its verdict, and the final hours.
+
+    The final hours record which deliveries they hold, in the same step as their rows. Either job can therefore be
+    stopped anywhere and run again without losing or doubling a trip.
+    """
+
+    spark: SparkSession
+    root: str
+    allowance: timedelta = timedelta(hours=24)
+    policy_start: date = POLICY_START
+    before_publish: PublishHook | None = None
+
+    def take_delivery(self, raw: DataFrame) -> None:
+        """Read all that is new in a stream of raw rows with ``arrived_at``, then publish the hours that have closed."""
+        notes = self.final_hours().notes()
+        delivery, clock = notes.get("delivered", 0) + 1, notes.get("clock")
+        is_late = (epoch_seconds("arrived_at") >= self._closing_time()) | self._is_closed(clock)
+        verdict = F.when(F.col("reasons") != "", "rejected").when(is_late, "late").otherwise("on_time")
+        rows = judged(raw, self.policy_start).withColumns({"verdict": verdict, "delivery": F.lit(delivery)})
+        progress = f"{self.root}/progress/arrivals"
+        catch_up(appending_writer(rows, f"{self.root}/arrivals", ["verdict", MONTH, "delivery"], progress))
+
+        latest = F.greatest(F.max(epoch_seconds("arrived_at")), F.lit(clock))
+        now = self.arrivals().where(F.col("delivery") == delivery).agg(latest).first()[0]
+        closing = zone_hourly_metrics(self._waiting(clock).where(self._is_closed(now)))
+        self._fold_in(closing.withColumn("backfilled_trips", F.lit(0)), {"delivered": delivery, "clock": now})
+
+    def backfill(self) -> None:
+        """Add the trips diverted since the last backfill to their hours, giving a row to an hour that had none."""
+        late = zone_hourly_metrics(self.late_trips()).withColumn("backfilled_trips", F.col("trip_count"))
+        self._fold_in(late, {"backfilled": self.final_hours().notes().get("delivered", 0)})
+
+    def final_hours(self) -> Table:
+        """The hourly metrics of the closed hours, with the ``backfilled_trips`` among each one's trips."""
+        return Table(self.spark, f"{self.root}/final_hours", MONTH, self.before_publish)
+
+    def arrivals(self) -> DataFrame:
+        """Every row that has arrived, with its ``delivery`` and its ``verdict``: on_time, late or rejected."""
+        return sink_rows(self.spark, f"{self.root}/arrivals", _ARRIVALS)
+
+    def late_trips(self) -> DataFrame:
+        """The late trips of finished deliveries that no backfill has folded in yet."""
+        notes = self.final_hours().notes()
+        is_new = F.col("delivery").between(notes.get("backfilled", 0) + 1, notes.get("delivered", 0))
+        return self.arrivals().where((F.col("verdict") == "late") & is_new)
+
+    def ledger(self) -> DataFrame:
+        """Per zone hour: whether it ``is_final``, what it counts, and the late trips and revenue that it misses."""
+        zone_hour, clock = (ZONE, DAY, HOUR), self.final_hours().notes().get("clock")
+        parts = [
+            self.final_hours().read(),
+            self._waiting(clock).selectExpr(*zone_hour, "1 AS trip_count", "total_amount AS total_revenue"),
+            self.late_trips().selectExpr(*zone_hour, "1 AS late_trips", "total_amount AS late_revenue"),
+        ]
+        sums = [sum_or_zero(name).alias(name) for name in ("trip_count", "total_revenue", "late_trips", "late_revenue")]
+        return stack(parts).groupBy(*zone_hour).agg(self._is_closed(clock).alias("is_final"), *sums)
+
+    def _closing_time(self) -> Column:
+        hour_end = 3600 * (24 * F.unix_date(DAY).cast("bigint") + F.col(HOUR) + 1)
+        return hour_end + int(self.allowance.total_seconds())
+
+    def _is_closed(self, clock: int | None) -> Column:
+        """Whether a row's hour has closed by ``clock``, given in epoch seconds."""
+        return F.lit(False) if clock is None else self._closing_time() <= clock
+
+    def _waiting(self, clock: int | None) -> DataFrame:
+        """The trips whose hour is still open at ``clock``. The files of earlier months and days aren't read."""
+        trips = self.arrivals().where((F.col("verdict") == "on_time") & ~self._is_closed(clock))
+        if clock is None:
+            return trips
+        first_day = date(1970, 1, 1) + (timedelta(seconds=clock) - self.allowance)
+        return trips.where((F.col(MONTH) >= f"{first_day:%Y-%m}") & (F.col(DAY) >= first_day))
+
+    def _fold_in(self, hours: DataFrame, notes: Mapping) -> None:
+        """Add hourly metrics to the final hours, rewriting only the months that they fall in."""
+        table, trips = self.final_hours(), F.col("trip_count")
         with cached(hours):
-            # The hour of the latest pickup is never closed, so this can't move backwards.
-            latest_pickup = hours.agg(F.max("latest_pickup")).first()[0]
-            closes_now = _is_closed(latest_pickup, allowance)
-            outputs = [
-                partial(append_once, tables.late_trips, trips.where(is_late), batch_no),
-                partial(append_once, tables.final_hours, hours.where(closes_now).drop("latest_pickup"), batch_no),
-            ]
-            side_by_side(trips.sparkSession, outputs)
-            # The state goes last, so that a repeated batch decides with the same cutoff as its first attempt.
-            tables.open_hours.overwrite(hours.where(~closes_now), {**note, "latest_pickup": latest_pickup})
-
-    return batch_writer(clean(raw, policy_start), "append", checkpoint_dir, store)
-
-
-def hour_ledger(tables: CutoffTables) -> DataFrame:
-    """Per zone hour: whether it ``is_final``, what it counts, and the late trips and revenue that it misses."""
-    parts = [
-        tables.final_hours.read(),
-        tables.open_hours.read().withColumn("is_open", F.lit(True)),
-        tables.late_trips.read().selectExpr(*_ZONE_HOUR, "1 AS late_trips", "total_amount AS late_revenue"),
-    ]
-    totals = [sum_or_zero(name).alias(name) for name in ("trip_count", "total_revenue", "late_trips", "late_revenue")]
-    return stack(parts).groupBy(*_ZONE_HOUR).agg((F.count("is_open") == 0).alias("is_final"), *totals)
-
-
-def _is_closed(latest_pickup: int | None, allowance: timedelta) -> Column:
-    """Whether a row's hour ended at least ``allowance`` before ``latest_pickup``, given in epoch seconds."""
-    if latest_pickup is None:
-        return F.lit(False)
-    hour_end = 3600 * (24 * F.unix_date(DAY).cast("bigint") + F.col(HOUR) + 1)
-    return hour_end <= latest_pickup - int(allowance.total_seconds())
-
-
-def _add_up(parts: DataFrame) -> DataFrame:
-    return parts.groupBy(*_ZONE_HOUR).agg(
-        F.sum("trip_count").alias("trip_count"),
-        F.sum("total_revenue").alias("total_revenue"),
-        F.max("latest_pickup").alias("latest_pickup"),
-    )
+            months = [month for (month,) in hours.select(MONTH).distinct().collect()]
+            earlier = [table.read().where(F.col(MONTH).isin(months))] if table.exists() else []
+            merged = stack([hours, *earlier]).groupBy(ZONE, DAY, HOUR, MONTH, TOLLED).agg(
+                *(F.sum(name).alias(name) for name in ("backfilled_trips", "trip_count", "total_revenue")),
+                *((F.sum(trips * F.col(name)) / F.sum(trips)).alias(name) for name in _MEANS),
+            )
+            table.replace_partitions(merged, months, notes)

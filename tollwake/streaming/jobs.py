@@ -6,48 +6,42 @@ grows with the calendar and not with the trips. ``cutoff`` is the variant that c
 """
 
 from datetime import date
-from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tollwake.columns import DAY, HOUR, MONTH, ZONE
 from tollwake.functions.wallclock import year_month
 from tollwake.operators import fees, metrics, quality
-from tollwake.operators.cleaning import clean, quarantine
-from tollwake.session import side_by_side
+from tollwake.operators.cleaning import JUDGED_SCHEMA, SILVER_COLUMNS, clean, judged
 from tollwake.settings import POLICY_START
+from tollwake.sources.files import sink_rows
+from tollwake.sources.layouts import UNIFIED_SCHEMA, UNIFIED_TYPES
 from tollwake.sources.table import Table
-from tollwake.streaming.sinks import append_once, batch_writer, upserting_writer
+from tollwake.streaming.sinks import appending_writer, batch_writer, upserting_writer
+
+# The two tables that ``silver_trips`` appends to, and their columns.
+APPENDED_TABLES = {"silver": SILVER_COLUMNS, "quarantine": (*UNIFIED_TYPES, "reasons")}
 
 # The column that a table of inflow windows can be partitioned by.
 WINDOW_MONTH = "window_month"
 
 
-def bronze_landing(month_files: DataFrame, bronze_dir: str, checkpoint_dir: str, run_no: int) -> DataStreamWriter:
-    """Land each arriving file once, unvalidated, partitioned by ``source_month`` and marked with ``run_no``.
+def silver_trips(raw: DataFrame, path: str, checkpoint_dir: str, policy_start: date = POLICY_START) -> DataStreamWriter:
+    """Append valid trips to ``<path>/table=silver``, by month, and the others to ``<path>/table=quarantine``.
 
-    Spark's file sink logs the files of every finished batch, and ``spark.read.parquet`` sees only those.
+    Each row is read, judged and written once, and a batch shows in both tables at the same moment.
     """
-    return (
-        month_files.withColumn("run_no", F.lit(run_no))
-        .writeStream.format("parquet")
-        .partitionBy("source_month")
-        .options(path=bronze_dir, checkpointLocation=checkpoint_dir)
-    )
-
-
-def silver_trips(
-    raw: DataFrame, silver: Table, rejects: Table, checkpoint_dir: str, policy_start: date = POLICY_START
-) -> DataStreamWriter:
-    """Append valid trips to ``silver``, and the others with their reasons to ``rejects``."""
+    table = F.when(F.col("reasons") == "", "silver").otherwise("quarantine")
+    rows = judged(raw, policy_start).withColumn("table", table)
+    return appending_writer(rows, path, ["table", MONTH], checkpoint_dir)
 
-    def store(batch: DataFrame, batch_no: int) -> None:
-        outputs = [(silver, clean(batch, policy_start)), (rejects, quarantine(batch))]
-        side_by_side(batch.sparkSession, [partial(append_once, table, rows, batch_no) for table, rows in outputs])
 
-    return batch_writer(raw, "append", checkpoint_dir, store)
+def appended_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """One of the tables that ``silver_trips`` has written at ``path``."""
+    rows = sink_rows(spark, path, f"{UNIFIED_SCHEMA}, {JUDGED_SCHEMA}, table string")
+    return rows.where(F.col("table") == name).select(*APPENDED_TABLES[name])
 
 
 def zone_hourly_metrics(

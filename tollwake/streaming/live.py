@@ -10,25 +10,26 @@ from tollwake.columns import MONTH
 from tollwake.settings import POLICY_START
 from tollwake.sources.dataset import Dataset
 from tollwake.sources.table import PublishHook, Table
-from tollwake.streaming import cutoff, jobs, sinks
+from tollwake.streaming import jobs, sinks
 from tollwake.streaming.feeds import DEFAULT_BATCH_BYTES, trip_stream
 
-# Each job is named after the table that it keeps current. Tables that grow with every hour are
-# partitioned by month, so that a micro-batch rewrites only the months that it touches.
-LIVE_TABLES = {
-    "silver": MONTH,
+# The tables whose rows are revised, with their partition column. Those that grow with every hour are partitioned by
+# month, so that a micro-batch rewrites only the months that it touches.
+_REVISED_TABLES = {
     "zone_hourly_metrics": MONTH,
     "demand_shift_by_zone": None,
     "monthly_cbd_fee_summary": None,
     "reject_rates": None,
     "toll_inflow_windows": jobs.WINDOW_MONTH,
-    "final_hours": None,
 }
 
+# Each job is named after the table that it keeps current.
+LIVE_TABLES = ("silver", *_REVISED_TABLES)
+
 
 @dataclass(frozen=True)
 class LiveLakehouse:
-    """Tables at ``<root>/<name>``, each with its own checkpoint, so that jobs start and stop independently."""
+    """Tables under ``root``, each with its own checkpoint, so that jobs start and stop independently."""
 
     data: Dataset
     root: str
@@ -36,22 +37,24 @@ class LiveLakehouse:
     batch_bytes: int = DEFAULT_BATCH_BYTES
     before_publish: PublishHook | None = None
 
-    def table(self, name: str) -> Table:
-        """A live table, or a job's further output such as 'quarantine' or 'late_trips'."""
-        return Table(self.data.spark, f"{self.root}/{name}", LIVE_TABLES.get(name), self.before_publish)
+    def read(self, name: str) -> DataFrame:
+        """The current rows of a live table, or of 'quarantine', which the job for silver keeps too."""
+        if name in jobs.APPENDED_TABLES:
+            return jobs.appended_table(self.data.spark, f"{self.root}/trips", name)
+        return self._table(name).read()
 
     def catch_up(self, name: str) -> DataFrame:
         """Work off the files that have arrived since the job last ran, and read its table."""
         sinks.catch_up(self.writer(name))
-        return self.table(name).read()
+        return self.read(name)
 
     def writer(self, name: str) -> DataStreamWriter:
         """The job that keeps a table current, not yet started."""
-        data, table, progress = self.data, self.table(name), f"{self.root}/progress/{name}"
+        data, table, progress = self.data, self._table(name), f"{self.root}/progress/{name}"
         raw = trip_stream(data.spark, data.trip_feeds(), self.batch_bytes)
         match name:
             case "silver":
-                return jobs.silver_trips(raw, table, self.table("quarantine"), progress, self.policy_start)
+                return jobs.silver_trips(raw, f"{self.root}/trips", progress, self.policy_start)
             case "zone_hourly_metrics":
                 return jobs.zone_hourly_metrics(raw, table, progress, self.policy_start)
             case "demand_shift_by_zone":
@@ -63,7 +66,7 @@ class LiveLakehouse:
             case "toll_inflow_windows":
                 toll_zones, lookup = data.table("toll_zones"), data.table("zone_lookup")
                 return jobs.toll_inflow_windows(raw, toll_zones, lookup, table, progress)
-            case "final_hours":
-                tables = cutoff.CutoffTables.under(data.spark, self.root, self.before_publish)
-                return cutoff.final_zone_hours(raw, tables, progress, policy_start=self.policy_start)
         raise ValueError(f"Unknown live table {name}; the tables are {list(LIVE_TABLES)}")
+
+    def _table(self, name: str) -> Table:
+        return Table(self.data.spark, f"{self.root}/{name}", _REVISED_TABLES.get(name), self.before_publish)

@@ -1,7 +1,7 @@
 """Ways to store micro-batches exactly once.
 
-After a stop, Spark repeats the batch that was under way. An upsert is harmless to repeat. An append is
-not, so it publishes the batch's number together with the rows and skips a batch that it has seen.
+After a stop, Spark repeats the batch that was under way. An upsert is harmless to repeat. Appends go through
+Spark's own file sink, whose readers see only the files of finished batches.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -21,6 +21,12 @@ def batch_writer(
     return stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint_dir).foreachBatch(store)
 
 
+def appending_writer(rows: DataFrame, path: str, partition_by: Sequence[str], checkpoint_dir: str) -> DataStreamWriter:
+    """A writer that appends every row once, without a shuffle. Read its output with ``files.sink_rows``."""
+    writer = rows.writeStream.format("parquet").partitionBy(*partition_by)
+    return writer.options(path=path, checkpointLocation=checkpoint_dir)
+
+
 def catch_up(writer: DataStreamWriter) -> None:
     """Process everything that has arrived since the last run, then stop."""
     query = writer.trigger(availableNow=True).start()
@@ -40,25 +46,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def batch_note(batch: DataFrame, batch_no: int) -> dict[str, int]:
-    """The note that marks a micro-batch as stored. A stream keeps its id as long as it keeps its checkpoint."""
-    stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-    return {f"stream {stream_id}": batch_no}
-
-
-def has_batch(table: Table, note: dict[str, int]) -> bool:
-    """Whether the batch that ``note`` marks is already in the table."""
-    stored = table.manifest().notes
-    return all(stored.get(stream, -1) >= batch_no for stream, batch_no in note.items())
-
-
-def append_once(table: Table, rows: DataFrame, batch_no: int) -> None:
-    """Append a micro-batch's rows, unless an earlier attempt did."""
-    note = batch_note(rows, batch_no)
-    if not has_batch(table, note):
-        table.append(rows, note)
-
-
 def upsert(table: Table, changes: DataFrame, keys: Sequence[str]) -> None:
     """Insert rows or replace those with the same keys, where null equals null.
 
