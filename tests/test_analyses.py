@@ -4,8 +4,9 @@ from datetime import date, datetime
 
 import pytest
 
+from tests.cities import awkward_tables
 from tests.support import NAN, assert_same_rows, daily_frame, frame, raw_frame, rows_of, silver_frame, trip
-from tollwake.operators import audits, demand, drift, fees, quality, revenue, series, toll_area, zones
+from tollwake.operators import audits, demand, drift, fees, metrics, quality, revenue, series, toll_area, zones
 
 
 @pytest.fixture(scope="module")
@@ -31,11 +32,12 @@ def test_a_fare_on_the_fence_is_no_outlier(spark):
 def test_the_effects_on_revenue_add_up_to_its_change(spark):
     before = trip("2025-01-02 08:00", fare_amount=10.0, tip_amount=2.0, cbd_congestion_fee=None, total_amount=13.0)
     after = trip("2025-01-10 08:00", fare_amount=12.0, tip_amount=1.0, cbd_congestion_fee=0.75, total_amount=15.25)
-    trips = silver_frame(spark, [*[before] * 3, after, after | {"PULocationID": 200}, after | {"total_amount": None}])
+    elsewhere = after | {"PULocationID": 200, "tip_amount": NAN}
+    trips = silver_frame(spark, [*[before] * 3, after, elsewhere, elsewhere | {"total_amount": None}])
     effects = revenue.revenue_effects(trips, frame(spark, "zone_lookup", [("100", "Old"), ("200", "New")]))
     assert_same_rows(
         effects,
-        [("Old", 39.0, 15.25, -28.25, 4.0, -2.0, 1.5, 1.0), ("New", 0.0, 15.25, 15.25, 0.0, 0.0, 0.0, 0.0)],
+        [("Old", 4, 0, 39.0, 15.25, -28.25, 4.0, -2.0, 1.5, 1.0), ("New", 2, 1, 0.0, 15.25, 15.25, 0.0, 0.0, 0.0, 0.0)],
     )
 
 
@@ -55,6 +57,40 @@ def test_a_month_is_compared_with_the_one_just_before_it(spark):
     ]
 
 
+def test_drift_shows_among_values_of_any_size(spark):
+    rows = [
+        trip(source_month="2025-01", VendorID=200, fare_amount=130.0, trip_distance=1e6),
+        trip(source_month="2025-02", VendorID=300, fare_amount=13_000.0, trip_distance=NAN),
+    ]
+    moves = drift.value_drift(raw_frame(spark, rows)).where("pct_moved = 100").select("column_name", "grown_class")
+    assert_same_rows(moves, [("fare_amount", 8192.0), ("trip_distance", NAN), ("vendor_id", 300.0)])
+
+
+def test_the_different_bills_of_a_repeated_ride_are_counted_exactly(spark):
+    bills = {None: [1.0, 2.0, 3.0], 1: [1.0, 3.0, 3.0], 2: [4.0, 4.0, 4.0], 3: [None, None], 4: [1.0, 2.0], 5: [9.0]}
+    rows = [trip(VendorID=vendor, total_amount=bill) for vendor, own in bills.items() for bill in own]
+    found = rows_of(audits.repeated_rides(silver_frame(spark, rows)), "vendor_id", "distinct_totals", "excess_amount")
+    assert found == [(None, 3, 3.0), (1, 2, 4.0), (2, 1, 8.0), (3, 0, None), (4, 2, 1.0)]
+
+
+def test_a_clock_change_bends_or_reverses_the_trips_that_span_it(spark):
+    changes = frame(spark, "clock_changes", awkward_tables()["clock_changes"])
+    rows = [
+        trip("2024-11-03 01:55", seconds=-3000),
+        trip("2024-11-03 01:10", seconds=600),
+        trip("2025-03-09 01:55", seconds=4200),
+        trip("2025-03-09 01:55", seconds=600),
+        trip("2025-03-09 01:55", seconds=4200, fare_amount=0.0),
+        trip("2024-11-01 00:00", seconds=200 * 86400),
+    ]
+    found = audits.clock_change_trips(raw_frame(spark, rows), changes)
+    assert rows_of(found, "status", "recorded_minutes", "true_minutes") == [
+        ("bent", 70.0, 10.0),
+        ("bent", 288_000.0, 288_000.0),
+        ("rejected", -50.0, 10.0),
+    ]
+
+
 def test_a_waived_rule_admits_only_rows_that_break_no_other(spark):
     no_riders = trip(passenger_count=None)
     rows = [trip("2025-01-08 08:00"), trip(), no_riders, no_riders | {"fare_amount": 0.0}, trip(None)]
@@ -111,3 +147,60 @@ def test_inflow_windows_follow_the_wall_clock_through_a_skipped_hour(spark, toll
     trips = silver_frame(spark, [trip("2025-03-09 02:00", 100, 1), trip("2025-03-09 02:00", 1, 1)])
     windows = fees.inflow_windows(trips, toll_zones, frame(spark, "zone_lookup", []), slide="30 minutes")
     assert rows_of(windows) == [(datetime(2025, 3, 9, 1, 30), None, 1, 1), (datetime(2025, 3, 9, 2), None, 1, 1)]
+
+
+def test_an_anomaly_is_measured_against_the_same_weekday(spark):
+    three_weeks = [24] * 21
+    three_weeks[7:10] = [44, 0, 43]
+    daily = daily_frame(spark, date(2024, 12, 2), {1: three_weeks, 2: [1] * 21})
+    assert rows_of(series.anomalies(daily)) == [
+        (1, date(2024, 12, 9), 44, 24.0, 4.0, "spike"),
+        (1, date(2024, 12, 10), 0, 24.0, -4.8, "drop"),
+    ]
+
+
+def test_weeks_are_indexed_to_the_mean_day_before_the_toll(spark, toll_zones):
+    inside_by_day = {"2024-12-28": 6, "2024-12-29": 3, "2025-01-04": 3, "2025-01-05": 2}
+    rows = [trip(f"{day} 08:00", zone) for day, inside in inside_by_day.items() for zone in [*[1] * inside, 2]]
+    assert rows_of(toll_area.weekly_event_study(silver_frame(spark, rows), toll_zones)) == [
+        (-2, 1, 6, 1, 150.0, 100.0),
+        (-1, 2, 6, 2, 75.0, 100.0),
+        (0, 1, 2, 1, 50.0, 100.0),
+    ]
+
+
+def test_a_fee_is_due_only_on_tolled_days_in_the_toll_area(spark, toll_zones):
+    charges = [("04", 1, 0.75), ("04", 1, 0.0), ("05", 1, 1.5), ("05", 1, 0.0), ("05", 2, 0.75), ("05", 1, -0.75)]
+    rows = [trip(f"2025-01-{day} 08:00", to=to, cbd_congestion_fee=fee) for day, to, fee in [*charges, ("05", 2, None)]]
+    assert rows_of(fees.charge_audit(silver_frame(spark, rows), toll_zones), "finding", "trip_count", "fee_sum") == [
+        ("charged_outside", 1, 0.75),
+        ("consistent", 2, 1.5),
+        ("early", 1, 0.75),
+        ("missing", 1, None),
+        ("negative", 1, -0.75),
+        ("uncharged", 1, 0.0),
+    ]
+
+
+def test_misfiled_pickups_tell_late_rows_from_wrong_clocks(spark):
+    pickups = [("2024-12-31 23:59", 10.0), ("2024-12-01 00:00", 0.0), ("2035-01-10 08:00", 10.0), (None, 10.0)]
+    rows = [trip(), *(trip(time, fare_amount=fare, source_month="2025-01") for time, fare in pickups)]
+    found = quality.misfiled_pickups(raw_frame(spark, rows))
+    assert rows_of(found, "pickup_year_month", "months_off", "row_count", "otherwise_clean_rows") == [
+        ("2024-12", -1, 2, 1),
+        ("2035-01", 120, 1, 1),
+    ]
+
+
+def test_the_rollup_weights_hours_by_their_trips_and_tells_no_borough_from_all(spark):
+    rows = [*[trip(trip_distance=1.0)] * 3, trip("2025-01-10 09:00", trip_distance=5.0), trip(origin=7)]
+    hourly = metrics.zone_hourly_metrics(silver_frame(spark, rows))
+    rollup = demand.borough_month_rollup(hourly, frame(spark, "zone_lookup", [("100", "Centre")]))
+    assert_same_rows(
+        rollup.where("pickup_year_month IS NULL").drop("pickup_year_month"),
+        [
+            ("all", None, 5, 60.0, 7.2, 2.1),
+            ("borough", None, 1, 12.0, 4.0, 2.5),
+            ("borough", "Centre", 4, 48.0, 8.0, 2.0),
+        ],
+    )

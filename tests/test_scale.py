@@ -3,6 +3,7 @@
 import io
 import re
 from contextlib import redirect_stdout
+from itertools import takewhile
 
 import pytest
 
@@ -15,29 +16,30 @@ from tollwake.queries.shared import clean_trips
 from tollwake.settings import ROUTE_COUNT
 from tollwake.sources.dataset import Dataset
 
-ROW_BY_ROW = ("FileScan", "Filter", "Project", "BroadcastHashJoin")
+ROW_BY_ROW = ("FileScan", "Filter", "Project", "CollectMetrics", "BroadcastHashJoin")
 AGGREGATES = ("HashAggregate", "ObjectHashAggregate")
 END_OF_PLAN = "AdaptiveSparkPlan"
 
-# Operators over silver and the toll zones, with the scans of trips in their final plan. That shows only the last
-# pass of an exact quantile; the tests of quantiles count them all.
+# Operators over silver and the toll zones, with all the scans of trips that they make, checkpoints included. An exact
+# quantile takes two.
 OPERATORS = {
     "hourly metrics": (lambda trips, _: metrics.zone_hourly_metrics(trips), 1),
     "zone shift": (lambda trips, _: metrics.zone_shift(metrics.daily_counts(trips)), 1),
     "fee summary": (lambda trips, _: metrics.monthly_fee_summary(trips), 1),
     "change points": (lambda trips, _: series.change_points(metrics.daily_counts(trips)), 1),
-    "repeated rides": (lambda trips, _: audits.repeated_rides(trips), 1),
+    "repeated rides": (lambda trips, _: audits.repeated_rides(trips), 2),
     "flow rank": (lambda trips, _: network.flow_rank(trips), 1),
-    "travel times": (lambda trips, _: network.travel_times(trips), 1),
+    "travel times": (lambda trips, _: network.travel_times(trips), 2),
     "quantile sketches": (lambda trips, _: summaries.trip_quantiles(trips), 1),
     "route shift": (lambda trips, _: demand.route_shift(trips), 2),
-    "zone economics": (lambda trips, _: revenue.zone_economics(trips), 1),
-    "fare outliers": (lambda trips, _: audits.fare_outliers(trips), 2),
+    "zone economics": (lambda trips, _: revenue.zone_economics(trips), 2),
+    "fare outliers": (lambda trips, _: audits.fare_outliers(trips), 3),
+    "sample": (lambda trips, _: summaries.stratified_sample(trips), 2),
     "crossing flows": (fees.crossing_flows, 1),
     "trips in progress": (series.trips_in_progress, 1),
     "hours of the week": (toll_area.shift_by_hour_of_week, 1),
     "placebo dates": (toll_area.difference_in_differences, 1),
-    "median speeds": (toll_area.speed_by_hour, 1),
+    "median speeds": (toll_area.speed_by_hour, 2),
 }
 
 
@@ -65,10 +67,29 @@ def paths_from_trip_scans(plan: str) -> list[list[str]]:
     return paths
 
 
+@pytest.fixture
+def all_plans(silver, monkeypatch):
+    """Gives a result's plan together with those of the checkpoints that were made on the way to it."""
+    plans, checkpoint = [], type(silver).checkpoint
+
+    def recording(rows):
+        plans.append(plan_of(rows))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(type(silver), "checkpoint", recording)
+    return lambda result: "".join([*plans, plan_of(result)])
+
+
+def test_the_search_for_repeats_shuffles_all_trips_only_once(silver, all_plans):
+    counting, fetching = paths_from_trip_scans(all_plans(audits.repeated_rides(silver)))
+    assert sum(node.startswith("Exchange") for node in counting) == 1
+    assert any("LeftSemi" in node for node in takewhile(lambda node: node.startswith(ROW_BY_ROW), fetching))
+
+
 @pytest.mark.parametrize("name", OPERATORS)
-def test_trips_are_combined_before_any_shuffle(spark, small_city, silver, name):
+def test_trips_are_combined_before_any_shuffle(spark, small_city, silver, all_plans, name):
     operator, scans = OPERATORS[name]
-    plan = plan_of(operator(silver, Dataset(spark, small_city).table("toll_zones")))
+    plan = all_plans(operator(silver, Dataset(spark, small_city).table("toll_zones")))
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
     paths = paths_from_trip_scans(plan)
     assert len(paths) == scans

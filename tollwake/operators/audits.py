@@ -1,4 +1,4 @@
-"""Checks for what passes cleaning but still distorts gold: copies, refunded rides and absurd fares."""
+"""Checks for what passes cleaning but still distorts gold: copies, refunds, absurd fares and clock changes."""
 
 from datetime import date
 
@@ -15,28 +15,45 @@ from tollwake.functions.measures import (
     percent_change,
     sum_or_zero,
 )
-from tollwake.functions.wallclock import day_of, year_month
+from tollwake.functions.wallclock import day_of, trip_minutes, trip_seconds, year_month
 from tollwake.operators.cleaning import passes_rules
 from tollwake.operators.quantiles import values_at_ranks
 from tollwake.settings import POLICY_START, ROUTE_COUNT
+from tollwake.sources.files import checkpointed
+
+# Two a year. Each becomes a condition in the plan.
+_MOST_CLOCK_CHANGES = 400
 
 
 def repeated_rides(trips: DataFrame) -> DataFrame:
     """Rides with more than one row, and the revenue beyond that of their largest bill.
 
-    Copies collapse to one row per bill before the first shuffle, however many there are.
+    The trips are shuffled once, with copies combined before. The least and the greatest bill settle how many different
+    ones a ride has, unless they differ and it has three or more; only such rides are fetched again and counted.
     """
-    bill, copies = F.col("total_amount"), F.col("count")
-    return (
-        trips.groupBy(*RIDE, bill)
-        .count()
-        .groupBy(*RIDE)
+    bill, low, high = F.col("total_amount"), F.col("low"), F.col("high")
+    repeats = checkpointed(
+        trips.groupBy(*RIDE)
         .agg(
-            F.sum(copies).alias("copies"),
-            F.count(bill).alias("distinct_totals"),
-            (F.sum(copies * bill) - F.max(bill)).alias("excess_amount"),
+            F.count("*").alias("copies"),
+            F.count(bill).alias("bills"),
+            F.min(bill).alias("low"),
+            F.max(bill).alias("high"),
+            (F.sum(bill) - F.max(bill)).alias("excess_amount"),
         )
         .where("copies > 1")
+        .withColumn("ride", F.struct(*RIDE))
+    )
+    unsettled = repeats.where((F.col("bills") > 2) & (low != high)).select("ride")
+    counted = (
+        trips.select(F.struct(*RIDE).alias("ride"), bill)
+        .join(broadcast_if_small(unsettled, unsettled.count()), "ride", "left_semi")
+        .groupBy("ride")
+        .agg(F.count_distinct(bill).alias("counted"))
+    )
+    distinct_totals = F.coalesce("counted", F.when(low != high, 2).when(low == high, 1).otherwise(0))
+    return repeats.join(counted, "ride", "left").select(
+        *RIDE, "copies", distinct_totals.alias("distinct_totals"), "excess_amount"
     )
 
 
@@ -109,3 +126,28 @@ def fare_outliers(trips: DataFrame, fence: float = 3, min_route_trips: int = 8)
     margin = fence * (q3 - q1)
     compared = priced.join(broadcast_if_small(quartiles.drop("trip_count"), ROUTE_COUNT), list(ROUTE))
     return compared.where((rate > q3 + margin) | (rate < q1 - margin))
+
+
+def clock_change_trips(raw: DataFrame, clock_changes: DataFrame) -> DataFrame:
+    """The otherwise valid trips that span a change of the clocks, with their recorded and their true duration.
+
+    ``status`` is 'bent' if cleaning keeps the trip, and 'rejected' if the change put its dropoff before its pickup.
+    A trip within the repeated hour whose times are in order can't be told from an ordinary one, and isn't listed.
+    """
+    changes = clock_changes.select("jump_from", "jump_to").dropna().limit(_MOST_CLOCK_CHANGES + 1).collect()
+    if len(changes) > _MOST_CLOCK_CHANGES:
+        raise ValueError(f"There are over {_MOST_CLOCK_CHANGES} clock changes; pass only those of the trips' years")
+    jumps = [
+        f"""if(pickup_datetime < TIMESTAMP_NTZ '{start}' AND dropoff_datetime >= TIMESTAMP_NTZ '{end}'
+            AND (dropoff_datetime >= TIMESTAMP_NTZ '{start}' OR dropoff_datetime < pickup_datetime),
+            {(end - start).total_seconds()}D, NULL)"""
+        for start, end in changes
+    ] or ["double(NULL)"]
+    jumped_seconds = F.expr(f"aggregate(array({', '.join(jumps)}), 0D, (total, jump) -> total + coalesce(jump, 0))")
+    crosses_any = F.expr(f"coalesce({', '.join(jumps)}) IS NOT NULL")
+    return raw.where(crosses_any & passes_rules(waived=["time_order"])).select(
+        *RIDE,
+        F.expr("if(dropoff_datetime > pickup_datetime, 'bent', 'rejected')").alias("status"),
+        trip_minutes().alias("recorded_minutes"),
+        F.round((trip_seconds() - jumped_seconds) / 60, 2).alias("true_minutes"),
+    )

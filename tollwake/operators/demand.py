@@ -1,10 +1,9 @@
 """Further views of the demand shift: by day, borough, route and hour, and against day-to-day noise."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tollwake.columns import DAY, HOUR, MONTH, ROUTE, TOLLED, ZONE
-from tollwake.functions.frames import broadcast_if_small
 from tollwake.functions.measures import both_periods, mean_or_zero, percent, percent_change, sum_or_zero
 from tollwake.functions.wallclock import trip_seconds
 from tollwake.operators.metrics import daily_counts_from_hourly, with_empty_days
@@ -53,12 +52,16 @@ def calendar_day_shift(daily: DataFrame) -> DataFrame:
 
 def route_shift(trips: DataFrame) -> DataFrame:
     """Per origin and destination: trips, trips per calendar day and the median duration in both periods."""
-    period_days = trips.groupBy(TOLLED).agg(F.count_distinct(DAY).alias("days"))
+    timed, calendar = trips.select(*ROUTE, TOLLED, DAY, trip_seconds().alias("seconds")), Observation()
+    # The medians' first pass notes each period's dates on its way, which spares a scan.
+    noting_dates = timed.observe(calendar, *both_periods("days", lambda day: F.size(F.collect_set(day)), DAY))
+    durations = medians(timed, [*ROUTE, TOLLED], F.col("seconds"), first_pass=noting_dates)
+    # Spark drops the observation of a stage that has no rows.
+    days_before, days_after = (0, 0) if timed.isEmpty() else calendar.get.values()
+    days = F.when(F.col(TOLLED), days_after).otherwise(days_before)
     counts = ["trips_before", "trips_after", "daily_before", "daily_after"]
     return (
-        medians(trips, [*ROUTE, TOLLED], trip_seconds())
-        .join(broadcast_if_small(period_days, most_rows=2), TOLLED)
-        .withColumn("daily", F.col("trip_count") / F.col("days"))
+        durations.withColumn("daily", F.col("trip_count") / days)
         .groupBy(*ROUTE)
         .agg(
             *both_periods("trips", sum_or_zero, "trip_count"),

@@ -24,10 +24,16 @@ Rank = Callable[[Column], Column]
 _DEFAULT_BAND_WIDTH = 0.05
 
 
-def medians(trips: DataFrame, keys: Sequence[str], value: Column, band_width: float = _DEFAULT_BAND_WIDTH) -> DataFrame:
+def medians(
+    trips: DataFrame,
+    keys: Sequence[str],
+    value: Column,
+    band_width: float = _DEFAULT_BAND_WIDTH,
+    first_pass: DataFrame | None = None,
+) -> DataFrame:
     """Per group, ``trip_count`` and the ``median``, which is the mean of the middle two for an even count."""
     middle = {"lower": lambda count: F.ceil(count / 2), "upper": lambda count: F.floor(count / 2) + 1}
-    found = values_at_ranks(trips, keys, value, middle, band_width)
+    found = values_at_ranks(trips, keys, value, middle, band_width, first_pass=first_pass)
     return found.select(*keys, "trip_count", (F.col("lower") / 2 + F.col("upper") / 2).alias("median"))
 
 
@@ -38,17 +44,22 @@ def values_at_ranks(
     ranks: Mapping[str, Rank],
     band_width: float = _DEFAULT_BAND_WIDTH,
     most_bands: int = 100_000,
+    first_pass: DataFrame | None = None,
 ) -> DataFrame:
     """Per group, ``trip_count`` and the value at each named rank. Nulls are skipped and NaN sorts last.
 
     ``band_width`` is the relative width of the first bands, and a later pass splits a band into ``most_bands``.
-    Both affect only the speed. The keys must not be null.
+    Both affect only the speed. The keys must not be null. ``first_pass`` may be ``trips`` under an observation, which
+    is complete when this returns.
     """
-    values = trips.select(*keys, value.cast("double").alias("value")).where("value IS NOT NULL")
+    values, first_values = (
+        rows.select(*keys, value.cast("double").alias("value")).where("value IS NOT NULL")
+        for rows in (trips, trips if first_pass is None else first_pass)
+    )
     # Infinities and NaN stay as they are, so each gets a band of its own and only finite bands are ever split.
     first_band = F.expr(f"rint(signum(value) * log1p(abs(value)) / {band_width})")
     wanted = F.map_from_arrays(F.lit(list(ranks)), F.array(*(rank(F.col("trip_count")) for rank in ranks.values())))
-    bands = _tally(values, keys, first_band).withColumnRenamed("all_rows", "trip_count")
+    bands = _tally(first_values, keys, first_band).withColumnRenamed("all_rows", "trip_count")
     located = _locate(bands.select("*", F.explode(wanted).alias("name", "rank")), keys)
     at_rank = (F.max(F.when(F.col("name") == name, F.col("low"))).alias(name) for name in ranks)
     return _settle(located, values, keys, most_bands).groupBy(*keys, "trip_count").agg(*at_rank)

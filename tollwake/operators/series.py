@@ -12,6 +12,7 @@ from tollwake.functions.wallclock import tick_at_or_after, tick_at_or_before, ti
 from tollwake.operators.metrics import with_empty_days
 from tollwake.operators.zones import with_toll_ends
 from tollwake.settings import POLICY_START
+from tollwake.sources.files import checkpointed
 
 
 def daily_trend(trips: DataFrame) -> DataFrame:
@@ -109,7 +110,7 @@ def trips_in_progress(trips: DataFrame, toll_zones: DataFrame, step_minutes: int
             F.max("pickup_datetime").alias("last_pickup"),
         )
     )
-    changes = (
+    changes = checkpointed(
         spans.selectExpr(
             "stack(2, opens, trips, toll_trips, closes, -trips, -toll_trips) AS (tick, trips, toll_trips)",
             "last_pickup",
@@ -118,8 +119,9 @@ def trips_in_progress(trips: DataFrame, toll_zones: DataFrame, step_minutes: int
         .agg(*(F.sum(name).alias(name) for name in ("trips", "toll_trips")), F.max("last_pickup").alias("last_pickup"))
     )
     by_tick = whole_summary().orderBy("tick")
-    last_tick = F.max(tick_at_or_before("last_pickup", step)).over(whole_summary())
-    levels = changes.select(
+    last_tick = F.lit(changes.agg(F.max(tick_at_or_before("last_pickup", step))).first()[0])
+    # Cleaning doesn't bound dropoff times, so the ticks after the last pickup must not reach the window.
+    levels = changes.where(F.col("tick") <= last_tick).select(
         "tick",
         F.least(F.lead("tick").over(by_tick) - 1, last_tick).alias("holds_until"),
         F.sum("trips").over(by_tick).alias("open_trips"),

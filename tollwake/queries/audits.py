@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tollwake.operators import audits
-from tollwake.queries.shared import TRIPS, clean_trips, raw_trips
+from tollwake.queries.shared import TRIPS, clean_trips, input_table, raw_trips
 
 
 def repeated_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,3 +74,21 @@ quartiles AS (
     FROM priced GROUP BY pickup_zone_id, dropoff_zone_id HAVING count(*) >= 8)
 FROM priced JOIN quartiles USING (pickup_zone_id, dropoff_zone_id)
 WHERE fare_per_mile > q3 + 3 * (q3 - q1) OR fare_per_mile < q1 - 3 * (q3 - q1)"""
+
+
+def clock_change_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trips whose duration a clock change bent, and those that cleaning rejects only for that reason."""
+    return audits.clock_change_trips(raw_trips(spark, data_dir), input_table(spark, data_dir, "clock_changes"))
+
+
+CLOCK_CHANGE_DURATIONS_SQL = f"""{TRIPS},
+crossing AS (
+    SELECT *, epoch(date_trunc('second', dropoff_datetime)) - epoch(date_trunc('second', pickup_datetime)) AS seconds,
+        (SELECT sum(epoch(jump_to) - epoch(jump_from)) FROM clock_changes
+         WHERE pickup_datetime < jump_from AND (dropoff_datetime >= greatest(jump_from, jump_to)
+            OR (jump_to <= dropoff_datetime AND dropoff_datetime < pickup_datetime))) AS jumped
+    FROM verdicts WHERE broken = [] OR broken = ['time_order'])
+SELECT vendor_id, pickup_datetime, dropoff_datetime, pickup_zone_id, dropoff_zone_id,
+    if(len(broken) = 0, 'bent', 'rejected') AS status, round(seconds / 60, 2) AS recorded_minutes,
+    round((seconds - jumped) / 60, 2) AS true_minutes
+FROM crossing WHERE jumped IS NOT NULL"""
