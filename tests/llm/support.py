@@ -2,7 +2,8 @@
 
 import random
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from tollwake.functions.frames import literal_frame
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
 # Names that the operators use for their own purposes, and one that needs quoting.
-CLASHING = ("row", "lot", "group", "weight", "cell", "offset", "digest", "size", "first", "address", "doc", "a.b")
+CLASHING = ("carried_0", "lot", "group", "weight", "cell", "offset", "digest", "size", "first", "address", "doc", "a.b")
 
 
 def prose(seed: int, n_words: int, syllables: Sequence[str] = ("th", "er", "on", "an", "ing", "st", "ea")) -> str:
@@ -62,3 +63,15 @@ def records(result: DataFrame, *order: str) -> list[dict]:
 
 def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Session settings that are otherwise unset."""
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in values:
+            spark.conf.unset(key)

@@ -6,6 +6,7 @@ from urllib.parse import urlparse
 
 import pytest
 
+from tests.llm.support import settings
 from tests.support import rows_of
 from tollwake.functions.frames import literal_frame
 from tollwake.llm import components
@@ -15,16 +16,10 @@ from tollwake.llm.staging import workspace
 @pytest.fixture
 def scattered(spark, monkeypatch):
     """Keeps small shuffles in many partitions, and has each task contract a few links at a time."""
-    settings = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.execution.arrow.maxRecordsPerBatch": "8",
-    }
     monkeypatch.setattr(components, "SLICE_BYTES", 200)
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    yield
-    for key in settings:
-        spark.conf.unset(key)
+    uncoalesced = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, uncoalesced | {"spark.sql.execution.arrow.maxRecordsPerBatch": "8"}):
+        yield
 
 
 def test_a_long_path_and_a_hub_each_become_one_star(spark, scattered):

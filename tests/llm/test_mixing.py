@@ -8,7 +8,17 @@ from itertools import accumulate, groupby
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.support import DOCUMENTS, ODD_TEXTS, assert_clashes_survive, plan_of, prose, records, with_clashes, words
+from tests.llm.support import (
+    DOCUMENTS,
+    ODD_TEXTS,
+    assert_clashes_survive,
+    plan_of,
+    prose,
+    records,
+    settings,
+    with_clashes,
+    words,
+)
 from tollwake.functions.frames import literal_frame
 from tollwake.llm.mixing import Recipe, leaf_budgets, mix
 
@@ -57,6 +67,16 @@ def test_each_leaf_takes_a_gapless_prefix_of_its_seeded_epochs(spark):
     assert records(mix(docs, replace(recipe, seed=1)), "source", "token_offset") != uses
 
 
+def test_documents_are_shuffled_once_and_their_text_only_if_it_is_asked_for(spark, tmp_path):
+    literal_frame(spark, [(1, "some words", "en", "a", 0)], DOCUMENTS).write.parquet(str(tmp_path / "docs"))
+    mixed = mix(spark.read.parquet(str(tmp_path / "docs")), Recipe({"source": {}}))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        # One for the documents and one for the totals of their cells.
+        assert len(re.findall(r"Exchange hashpartitioning\(.*cell#", plan_of(mixed))) == 2
+    assert "carried_1" in plan_of(mixed)
+    assert "carried_1" not in plan_of(mixed.drop("text"))
+
+
 def test_odd_rows_are_documents_like_any_others_unless_they_have_no_token(spark):
     rows = [(None, text, None, None, None) for text in ODD_TEXTS] + [(1, "twice over", "en", None, 1)] * 2
     docs = with_clashes(literal_frame(spark, rows, DOCUMENTS), "epoch", "path", "budget")

@@ -135,7 +135,8 @@ def test_the_labels_of_held_out_documents_teach_nothing(spark, tmp_path):
 def test_every_stage_of_the_pipeline_takes_effect_and_keeps_other_columns(spark):
     # The password is made up for this test.
     texts = [prose(1, 80), f"{prose(1, 80)} more", f"{prose(2, 80)} password=made-up-one", "Только кириллица"]
-    rows = [(number, text, None, "a", 0) for number, text in enumerate([*texts, "xkcd qzj 123", None, "", ODD_TEXTS[-1]])]
+    texts += ["xkcd qzj 123", None, "", ODD_TEXTS[-1]]
+    rows = [(number, text, None, "a", 0) for number, text in enumerate(texts)]
     rows += [(100 + number, prose(100 + number, 4000), "en", None, None) for number in range(30)] * 2
     given = docs = with_clashes(literal_frame(spark, rows, DOCUMENTS), "score", "redacted", "domain", "epoch", "ids")
     after = {}

@@ -25,14 +25,27 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda known: body(known))[0]
 
 
-def columns_except(rows: DataFrame, names: Iterable[str], within: str | None = None) -> list[Column]:
-    """The columns of ``rows`` that ``names`` don't replace, optionally as fields of the struct ``within``."""
-    replaced = {name.lower() for name in names}
-    kept = [name for name in rows.columns if name.lower() not in replaced]
-    return [F.col(within)[name].alias(name) if within else F.col(quoted(name)) for name in kept]
+def columns_except(rows: DataFrame, names: Iterable[str]) -> list[Column]:
+    """The columns of ``rows`` that ``names`` don't replace."""
+    return [F.col(quoted(name)) for name in _unreplaced(rows, names).values()]
+
+
+def carried(rows: DataFrame) -> list[Column]:
+    """All columns under names that can't clash with an operator's own. Unlike a struct's fields, Spark prunes these."""
+    return [F.col(quoted(name)).alias(f"carried_{place}") for place, name in enumerate(rows.columns)]
+
+
+def restored(rows: DataFrame, names: Iterable[str] = ()) -> list[Column]:
+    """Those ``carried`` columns of ``rows`` that ``names`` don't replace, under their own names again."""
+    return [F.col(f"carried_{place}").alias(name) for place, name in _unreplaced(rows, names).items()]
 
 
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Add the fields of a struct as columns. It is computed once per row, even under a filter on a field."""
     fields = F.inline(F.array(struct))
     return rows.select(*columns_except(rows, rows.select(fields).columns), fields)
+
+
+def _unreplaced(rows: DataFrame, names: Iterable[str]) -> dict[int, str]:
+    replaced = {name.lower() for name in names}
+    return {place: name for place, name in enumerate(rows.columns) if name.lower() not in replaced}

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tollwake.llm import incidence
 from tollwake.llm.batches import SLICE_BYTES, prefer_small_batches
-from tollwake.llm.columns import WORD, columns_except, text_of
+from tollwake.llm.columns import WORD, carried, columns_except, restored, text_of
 from tollwake.llm.components import connected_components
 from tollwake.llm.incidence import reaches
 from tollwake.llm.staging import Store, shuffle_width, stored, workspace
@@ -45,10 +45,10 @@ def with_components(docs: DataFrame, n: int = 5, threshold: float = 0.75) -> Dat
     No link is lost, yet pairs already known to be connected are never multiplied, so a group of near copies costs in
     proportion to its size. Only texts that pass the bounds and still don't connect are compared pair by pair.
     """
-    component = F.when(F.col("size") > 0, F.col("first.doc_id")).otherwise(F.col("row.doc_id"))
-    kept = columns_except(docs, ("n_shingles", "component_id"), within="row")
+    component = F.when(F.col("size") > 0, F.col("first.doc_id")).otherwise(F.col("doc_id"))
+    kept = restored(docs, ("n_shingles", "component_id"))
     return (
-        docs.select(F.struct("*").alias("row"), _digest(text_of("text")).alias("digest"))
+        docs.select(*carried(docs), "doc_id", _digest(text_of("text")).alias("digest"))
         .join(_classes(docs, n, threshold), "digest", "left")
         .select(*kept, F.col("size").alias("n_shingles"), component.alias("component_id"))
     )
@@ -62,11 +62,11 @@ def drop_near_duplicates(docs: DataFrame, n: int = 5, threshold: float = 0.75) -
 
     classes = _classes(docs, n, threshold).where((F.col("size") > 0) & (F.col("digest") == F.col("first.digest")))
     firsts = (
-        docs.select(F.struct("*").alias("row"), identity(_digest(text_of("text")), F.col("doc_id")))
+        docs.select(*carried(docs), identity(_digest(text_of("text")), F.col("doc_id")))
         .join(classes.select(identity(F.col("digest"), F.col("first.doc_id"))), "identity", "left_semi")
         .dropDuplicates(["identity"])
     )
-    return firsts.select("row.*").union(docs.where(~text_of("text").rlike(WORD)))
+    return firsts.select(*restored(docs)).union(docs.where(~text_of("text").rlike(WORD)))
 
 
 def similar_pairs(docs: DataFrame, n: int = 5, threshold: float = 0.75) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tollwake.functions.frames import broadcast_if_small, literal_frame, quoted
-from tollwake.llm.columns import WORD, columns_except, text_of
+from tollwake.llm.columns import WORD, carried, restored, text_of
 from tollwake.llm.offsets import with_offsets
 from tollwake.llm.staging import stored, workspace
 
@@ -50,12 +50,12 @@ def mix(docs: DataFrame, recipe: Recipe, tokens: Column | None = None, id_col: s
     """
     size = F.regexp_count(text_of("text"), F.lit(WORD)) if tokens is None else F.greatest(tokens, F.lit(0))
     sized = docs.select(
-        F.struct("*").alias("row"),
+        *carried(docs),
         F.array(*(F.col(quoted(name)).cast("string") for name in recipe.weights)).alias("path"),
         F.xxhash64(quoted(id_col)).alias("key"),
         size.cast("long").alias("weight"),
     )
-    outline = stored(sized.drop("row"), "mix-outline")
+    outline = stored(sized.select("path", "key", "weight"), "mix-outline")
     with workspace(docs.sparkSession) as store:
         supplies = store(outline.groupBy("path").agg(F.sum("weight").alias("supply")))
         leaves = stored(leaf_budgets(supplies, recipe), "mix-budgets")
@@ -71,7 +71,7 @@ def mix(docs: DataFrame, recipe: Recipe, tokens: Column | None = None, id_col: s
     return (
         with_offsets(_epochs(sized, leaves, recipe.seed), outline.count(), _epochs(outline, leaves, recipe.seed))
         .where(added["tokens_taken"] > 0)
-        .select(*columns_except(docs, added, within="row"), *(value.alias(name) for name, value in added.items()))
+        .select(*restored(docs, added), *(value.alias(name) for name, value in added.items()))
     )
 
 
@@ -126,5 +126,6 @@ def _epochs(sized: DataFrame, leaves: DataFrame, seed: int) -> DataFrame:
     return (
         sized.join(leaves, "path")
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), last_epoch)))
-        .withColumns({"group": F.struct("path", "epoch"), "lot": F.xxhash64(F.lit(seed), "epoch", "key", "weight")})
+        .withColumn("group", F.array_append("path", F.col("epoch").cast("string")))
+        .withColumn("lot", F.xxhash64(F.lit(seed), "epoch", "key", "weight"))
     )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tollwake.functions.frames import broadcast_if_small, literal_frame, quoted
-from tollwake.llm.columns import columns_except
+from tollwake.llm.columns import carried, restored
 from tollwake.llm.offsets import with_offsets
 
 _LOWEST, _HIGHEST = -(2**63), 2**63 - 1
@@ -45,7 +45,7 @@ def assign_shards(
     arcs = literal_frame(spark, pieces, "sector long, low long, high long, group int")
     lot = F.xxhash64(F.lit("queue"), quoted(id_col))
     on_ring = (
-        rows.select(F.struct("*").alias("row"), F.xxhash64(quoted(key)).alias("hash"), lot.alias("lot"))
+        rows.select(*carried(rows), F.xxhash64(quoted(key)).alias("hash"), lot.alias("lot"))
         .withColumns({"sector": F.shiftright("hash", shift), "weight": F.lit(1)})
         .join(broadcast_if_small(arcs, len(pieces)), "sector")
         .where(F.col("hash").between(F.col("low"), F.col("high")))
@@ -60,7 +60,7 @@ def assign_shards(
         with_offsets(on_ring, max(arc_rows.values(), default=0))
         .join(broadcast_if_small(runs, len(admitted)), "group")
         .where(F.col("offset").between(F.col("first"), F.col("last")))
-        .select(*columns_except(rows, ("shard", "slot", "hops"), within="row"), "shard", slot, "hops")
+        .select(*restored(rows, ("shard", "slot", "hops")), "shard", slot, "hops")
     )
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tollwake.functions.frames import broadcast_if_small, literal_frame
 from tollwake.llm.batches import prefer_small_batches
-from tollwake.llm.columns import columns_except, let, text_of
+from tollwake.llm.columns import carried, let, restored, text_of
 from tollwake.llm.components import connected_components
 from tollwake.llm.staging import stored, workspace
 
@@ -70,9 +70,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, links: DataFrame) -> DataFram
         outcome = ("address", "rule", verdict.alias("verdict"), via.alias("blocked_via"))
         judged = stored(known.join(blocked, "root", "left").select(*outcome), "verdicts")
 
-    kept = columns_except(pages, ("host", "path", "rule", "verdict", "blocked_via"), within="row")
+    kept = restored(pages, ("host", "path", "rule", "verdict", "blocked_via"))
     return (
-        pages.select(F.struct("*").alias("row"), _address(text_of("url")).alias("address"))
+        pages.select(*carried(pages), _address(text_of("url")).alias("address"))
         .join(judged, "address", "left")
         .select(*kept, _host().alias("host"), _path().alias("path"), "rule", "verdict", "blocked_via")
     )
