@@ -1,8 +1,9 @@
 """From raw documents to a tokenized training mix, in five stages.
 
 Every stage is a function of ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but the last
-return the columns that they were given: ``doc_id``, ``text``, ``lang``, ``source``, ``n_chars`` and any others. No
-documents give no documents.
+return the columns that they were given: ``doc_id``, ``text``, ``lang``, ``source``, ``n_chars`` and any others,
+whatever their names. Texts of any length are handled whole, any column may be null, and no documents give no
+documents. Repeated rows are separate documents until the second stage keeps one of them.
 """
 
 from pyspark.sql import DataFrame, SparkSession

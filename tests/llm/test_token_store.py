@@ -1,6 +1,9 @@
 """Token ids survive the entropy coder and its files exactly, and damage is noticed."""
 
+from pathlib import Path
+
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
@@ -11,7 +14,9 @@ from tests.llm.support import ODD_TEXTS, prose, records, with_clashes
 from tollwake.functions.frames import literal_frame
 from tollwake.llm.queries import vocabulary_file
 from tollwake.llm.rans import PRECISION, Coder, CorruptBlockError, scaled_frequencies
-from tollwake.llm.token_store import read_tokens, write_tokens
+from tollwake.llm.token_store import read_tokens, text_encoder, write_tokens
+
+VOCABULARIES = ("word_bpe_49k.json", "byte_bpe_50k.json")
 
 
 def coder_for(ids: np.ndarray) -> Coder:
@@ -54,7 +59,20 @@ def test_damage_and_unknown_ids_are_noticed():
         coder.encode(np.array([77]))
 
 
-@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+@pytest.mark.parametrize("name", VOCABULARIES)
+def test_cutting_a_text_into_words_changes_no_id(name):
+    library, encode = Tokenizer.from_file(vocabulary_file(name)), text_encoder(Path(vocabulary_file(name)).read_bytes())
+
+    @given(st.lists(st.text() | st.text(" \t\n\xa0\u2003\u3000\x85\x1c.,;!'sΣİé\u0301a1")))
+    @settings(deadline=None, max_examples=200)
+    def check(texts):
+        expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
+        assert encode(pa.array(texts, pa.string())).to_pylist() == expected
+
+    check()
+
+
+@pytest.mark.parametrize("name", VOCABULARIES)
 def test_a_store_holds_the_librarys_ids_in_order_of_doc_id(spark, tmp_path, name):
     texts = [*ODD_TEXTS, *(prose(number, 60) for number in range(60))]
     rows = [(None, "no id"), (-(2**62), "same"), (-(2**62), "same"), *enumerate(texts)]

@@ -13,7 +13,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 def text_of(name: str) -> Column:
     """A text column in which null is the empty text and broken UTF-8 is U+FFFD."""
-    return F.make_valid_utf8(F.coalesce(F.col(quoted(name)), F.lit("")))
+    return F.make_valid_utf8(F.coalesce(F.col(quoted(name)).cast("string"), F.lit("")))
 
 
 def words_of(text: Column) -> Column:

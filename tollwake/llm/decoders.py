@@ -7,6 +7,7 @@ import re
 import sys
 import unicodedata
 import zlib
+from array import array
 from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterator
 from functools import partial
@@ -24,7 +25,7 @@ ESCAPE = re.compile(
     r"%(?P<url>[0-9A-Fa-f]{2})|[\\%]u(?P<unicode>[0-9A-Fa-f]{4})|\\U(?P<wide>[0-9A-Fa-f]{8})"
     r"|\\x(?P<byte>[0-9A-Fa-f]{2})|&#[xX](?P<entity>[0-9A-Fa-f]{1,6});|&#(?P<decimal>[0-9]{1,7});"
     r"""|\\(?P<quoted>["'/\\])"""
-    "|(?P<disguised>[\uff01-\uff5e\u200b-\u200d\u2060\ufeff\\x00])"
+    "|(?P<disguised>[\uff01-\uff5e]|[\u200b-\u200d\u2060\ufeff\\x00]+)"
     r"|(?P<utf8>\xef[\xbc\xbd][\x80-\xbf]|\xe2\x80[\x8b-\x8d]|\xe2\x81\xa0|\xef\xbb\xbf)"
 )
 
@@ -69,7 +70,7 @@ _DECOMPRESSORS = {
     "gzip": partial(zlib.decompressobj, 16 + zlib.MAX_WBITS),
     "zlib": zlib.decompressobj,
     "bzip2": bz2.BZ2Decompressor,
-    "xz": lzma.LZMADecompressor,
+    "xz": partial(lzma.LZMADecompressor, memlimit=128 << 20),
     "zstd": _ZstdDecompressor,
 }
 
@@ -117,12 +118,12 @@ def _rewritten(
 ) -> tuple[str, Locate]:
     """A region with each match of ``pattern`` replaced by at most one character."""
     # Where the region and each replacement begin and end, in the new text and in the old.
-    new, old, pieces = [0], [region_start], []
+    new, old, pieces = array("q", [0]), array("q", [region_start]), []
     for match in pattern.finditer(text, region_start, region_end):
         for piece in (text[old[-1] : match.start()], replace(match)):
             pieces.append(piece)
             new.append(new[-1] + len(piece))
-        old += match.span()
+        old.extend(match.span())
 
     def locate(start: int, end: int) -> tuple[int, int]:
         first, last = bisect_right(new, start) - 1, min(bisect_left(new, end), bisect_right(new, end) - 1)

@@ -40,7 +40,8 @@ def with_components(docs: DataFrame, n: int = 5, threshold: float = 0.75) -> Dat
 
     Texts link at a similarity of ``threshold`` or more, and links chain. A text without words is its own component.
     Repeated rows are copies like any others. Ids only name the components: a null one is passed over, and a component
-    with no other is named null.
+    with no other is named null. Long texts count whole, and no rows give no rows. Added columns replace any of the same
+    name.
 
     No link is lost, yet pairs already known to be connected are never multiplied, so a group of near copies costs in
     proportion to its size. Only texts that pass the bounds and still don't connect are compared pair by pair.

@@ -94,7 +94,8 @@ def identify(docs: DataFrame, profiles: Profiles, text_col: str = "text") -> Dat
     """Add ``lang_pred``, the closest language to each whole text, and a ``score`` from 0 (nothing shared) to 1.
 
     Ties go to the first language in alphabetical order. A text that is null or has no letter is ``und`` with score 0,
-    and so is every text if no language was learned. Repeated rows get the same answer. Nothing is shuffled.
+    and so is every text if no language was learned. Repeated rows get the same answer. Nothing is shuffled. No rows
+    give no rows. Added columns replace any of the same name.
     """
     letters = per_worker(docs.sparkSession, _letter_table)
 

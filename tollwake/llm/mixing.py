@@ -44,9 +44,10 @@ def mix(docs: DataFrame, recipe: Recipe, tokens: Column | None = None, id_col: s
     order per epoch, and takes the prefix that fills its budget; ``token_offset`` is a document's place in it. Texts
     stay whole, and only a leaf's last document can have fewer ``tokens_taken`` than tokens.
 
-    ``tokens`` counts a document's tokens, by default the words of ``text``. Documents without any are never taken.
-    Null is a value of its own in the tree and as an id, and repeated rows are separate documents. If the whole input
-    can't fill the budget, all of it is taken ``max_epochs`` times; no rows give no rows.
+    ``tokens`` counts a document's tokens, by default the words of ``text``. Documents without any are never taken. Null
+    is a value of its own in the tree and as an id, and repeated rows are separate documents. If the whole input can't
+    fill the budget, all of it is taken ``max_epochs`` times; no rows give no rows. Siblings with equal claims to an odd
+    token are served in order of name. Added columns replace any of the same name.
     """
     size = F.regexp_count(text_of("text"), F.lit(WORD)) if tokens is None else F.greatest(tokens, F.lit(0))
     sized = docs.select(

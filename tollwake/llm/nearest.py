@@ -54,6 +54,7 @@ def top_k(
     Vectors hold integers, and a shorter one counts as padded with zeros. A query never matches its own id, and ties go
     to the smaller id. A row takes no part if its id, its vector or a component is null, or if its length is 2^31 or
     more, where scores could overflow. Repeated rows are separate queries and candidates. An empty side gives no rows.
+    Other columns are ignored, whatever their names.
     """
     if k < 1:
         raise ValueError("k must be at least 1")

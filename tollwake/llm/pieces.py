@@ -29,7 +29,8 @@ def encode(docs: DataFrame, model_path: str, text_col: str = "text") -> DataFram
     """Add ``ids``: each whole text as the sentencepiece library encodes it, without begin or end ids.
 
     Every batch is checked against the library: each segment that the agenda merges, and the first text as a whole. A
-    difference fails the job. A null or empty text has no ids, repeated rows get the same, and nothing is shuffled.
+    difference fails the job. A null or empty text has no ids, repeated rows get the same, and nothing is shuffled. Of
+    pairs with equal scores the leftmost merges first. No rows give no rows. Added columns replace any of the same name.
     """
     codec = per_worker(docs.sparkSession, PieceCodec, model_path)
     return with_text_fields(docs, text_col, lambda texts: [codec().encode(texts)], "ids array<int>")

@@ -136,7 +136,8 @@ def cascade(docs: DataFrame, rules: Sequence[Rule], report: Sequence[str] = (),
     """Add the measures in ``report``, ``rejected_by``, the first rule that fails, and ``kept``, true if none does.
 
     Rules after the first failure, and measures that only they need, are never computed. Nothing is shuffled. A null
-    text counts as empty, with every measure 0; a long text is measured whole, and repeated rows are judged alike.
+    text counts as empty, with every measure 0; a long text is measured whole, and repeated rows are judged alike. No
+    rows give no rows. Added columns replace any of the same name.
     """
 
     def verdict(measure: Measure) -> Column:

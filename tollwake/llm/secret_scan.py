@@ -48,7 +48,8 @@ class Finding(NamedTuple):
 def find_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Add ``secrets``, the findings of ``scan`` in each whole text. Nothing is shuffled.
 
-    A null or empty text has none, and repeated rows have the same.
+    A null or empty text has none, and repeated rows have the same. No rows give no rows. Added columns replace any of
+    the same name.
     """
     schema = "secrets array<struct<kind: string, start: long, end: long, layers: array<string>>>"
     return with_text_fields(docs, text_col, lambda texts: [_where_suspect(texts, scan, [])], schema)

@@ -31,8 +31,8 @@ def assign_shards(
     one more shard moves little beyond the rows that it takes itself.
 
     The rows before a point queue in the order of a hash of ``id_col``, so even a hot key is numbered by many tasks.
-    Only the length of each queue is collected. Null is a key and an id like any other, rows with the same key or id
-    get a slot each and may be parted, and no rows give no rows.
+    Only the length of each queue is collected. Null is a key and an id like any other, rows with the same key or id get
+    a slot each and may be parted, and no rows give no rows. Added columns replace any of the same name.
     """
     if n_shards < 1 or virtual_nodes < 1 or slack < 0:
         raise ValueError("Sharding needs at least one shard and one virtual node, and a slack of 0 or more")

@@ -62,9 +62,9 @@ def write_tokens(
     """Tokenize every whole text without special tokens, end it with ``end_id``, and write a new store at ``path``.
 
     Texts are tokenized once, and only their ids are shuffled, into ``n_files`` ranges of doc_id (by default as many as
-    there are shuffle partitions). One count per range and per token id is collected. A null or empty text is the end
-    id alone, and a text of over ``block_ids`` ids makes its block longer. Null doc_ids come first, rows with the same
-    doc_id all stay, in a fixed order, and no rows give an empty store.
+    there are shuffle partitions). One count per range and per token id is collected. A null or empty text is the end id
+    alone, and a text of over ``block_ids`` ids makes its block longer. Null doc_ids come first, rows with the same
+    doc_id all stay, in a fixed order, and no rows give an empty store. Other columns are ignored, whatever their names.
     """
     spark = docs.sparkSession
     prefer_small_batches(spark)
@@ -72,7 +72,7 @@ def write_tokens(
     dtype = "<u2" if n_ids <= 1 << 16 else "<u4"
     texts = docs.select(F.col(quoted(id_col)).cast("long").alias("doc_id"), text_of(text_col).alias("text"))
     limits = _range_limits(texts, n_files or shuffle_width(spark))
-    tokenize = partial(_tokenize, per_worker(spark, _text_encoder, tokenizer_path), limits, end_id, dtype)
+    tokenize = partial(_tokenize, per_worker(spark, text_encoder, tokenizer_path), limits, end_id, dtype)
 
     with workspace(spark) as store:
         tokens = store(texts.mapInArrow(tokenize, "file int, doc_id long, length long, ids binary"))
@@ -120,7 +120,7 @@ def _word_cuts(data: np.ndarray) -> np.ndarray:
     return ((data == ord(" ")) & ~np.roll(maybe_blank, -1)) | (among(b".,;:!?") & after_letter)
 
 
-def _text_encoder(definition: bytes) -> Callable[[pa.Array], pa.ListArray]:
+def text_encoder(definition: bytes) -> Callable[[pa.Array], pa.ListArray]:
     """The library's encoding: word by word if the tokenizer treats words apart, else text by text."""
     tokenizer = Tokenizer.from_buffer(definition)
     tokenizer.no_truncation()

@@ -53,6 +53,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, links: DataFrame) -> DataFram
 
     URLs are the same alias if they differ only in scheme, the host's case, tracking parameters or fragment. One that is
     null or lacks "://" has an empty host and path, is no one's alias, and is allowed. Repeated rows are judged alike.
+    No pages give no rows. Added columns replace any of the same name.
     """
     ends = links.toDF("source", "target").select(*(_address(text_of(end)).alias(end) for end in ("source", "target")))
     with workspace(pages.sparkSession) as store:
