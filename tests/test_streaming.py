@@ -121,7 +121,7 @@ def test_a_backlog_is_worked_off_in_batches_and_an_alert_can_clear(live):
     for _ in range(2):
         deliver(live, [trip()] * 10)
     assert rows_of(replace(live, batch_bytes=1).catch_up("reject_rates"), "raw_rows", "alert") == [(40, False)]
-    assert len(list(Path(live.root, "_reject_rates").iterdir())) == 3
+    assert len(list(Path(live.root, "_reject_rates", "replaced").iterdir())) == 3
 
 
 def test_an_unknown_live_table_is_refused(live):

@@ -82,6 +82,15 @@ def test_another_layout_is_refused_before_anything_is_written(spark, table, rows
     assert files_under(tmp_path) == before
 
 
+def test_another_jobs_output_is_read_and_any_other_folder_is_left_alone(spark, rows, tmp_path):
+    rows(("01", 1)).write.parquet(str(tmp_path / "theirs"))
+    assert rows_of(Table(spark, str(tmp_path / "theirs")).read()) == [("01", 1)]
+    before = files_under(tmp_path)
+    with pytest.raises(FileExistsError, match="no table"):
+        Table(spark, str(tmp_path)).overwrite(rows())
+    assert files_under(tmp_path) == before
+
+
 def test_a_write_that_fails_in_a_task_leaves_the_table_as_it_was(table):
     failing = table.read().withColumn("amount", F.when(F.col("amount") < 3, 0).otherwise(F.raise_error("made up")))
     with pytest.raises(PySparkException, match="made up"):

@@ -22,8 +22,10 @@ PUBLISHED = "published"
 
 @dataclass(frozen=True)
 class Gate:
-    """Publishes an edition if at least ``min_clean_share`` of its rows are clean, and if it has at least
-    ``min_size_share`` of the rows of the edition that it would replace.
+    """The audit that an edition must pass to be published.
+
+    At least ``min_clean_share`` of its rows must be clean, and it must have at least ``min_size_share`` of the rows of
+    the edition that it would replace.
     """
 
     lake: Lakehouse

@@ -121,7 +121,7 @@ class _GoldRun:
     def _stale_months(self, name: str) -> list[str] | None:
         """The months in which silver differs from what a table was built from; None to rebuild all of it."""
         built_from = self.tables[name].notes().get("silver_builds") if self.only_changes else None
-        if built_from is None:
+        if not built_from:
             return None
         changed = {month for month, _ in built_from.items() ^ self.silver_builds.items()}
         return None if ALL_MONTHS in changed else sorted(changed)

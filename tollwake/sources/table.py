@@ -6,9 +6,10 @@ new files are written beside the table first::
     silver/pickup_year_month=2025-02/part-....parquet    the table, which any Parquet reader can open
     silver/_table.json                                   its schema, and what the writing job wants to remember
     _silver/ready-<time>/                                finished output that is being renamed into place
-    _silver/replaced-<time>/                             what that replaced, kept until retention expires it
+    _silver/replaced/<time>/                             what that replaced, kept until retention expires it
 
-A swap that was interrupted is finished when the table is next opened. A table has one writer at a time.
+A swap that was interrupted is finished when the table is next opened. A table has one writer at a time. A folder that
+another Spark job has finished is a table too, without notes; a folder that holds anything else is never touched.
 """
 
 import json
@@ -47,7 +48,7 @@ class Table:
 
     def exists(self) -> bool:
         """Whether the table has been published, even if without rows."""
-        return bool(self._about())
+        return bool(self._about()) or self._parent.has(f"{self._name}/_SUCCESS")
 
     def notes(self) -> dict:
         """What the last write recorded; nothing if there is no table."""
@@ -55,20 +56,22 @@ class Table:
 
     def read(self) -> DataFrame:
         """The current rows, with the columns in the order written. A later write takes this frame's files away."""
-        if not (about := self._about()):
+        if about := self._about():
+            schema = StructType.fromJson(about["schema"])
+            return self._spark.read.schema(schema).parquet(self.path).to(schema)
+        if not self.exists():
             raise MissingTableError(f"No table is published at {self.path}. Run the job that writes it first.")
-        schema = StructType.fromJson(about["schema"])
-        return self._spark.read.schema(schema).parquet(self.path).to(schema)
+        return self._spark.read.parquet(self.path)
 
     def overwrite(self, rows: DataFrame, notes: Mapping | None = None) -> None:
         """Replace all rows and all notes."""
-        self._require_same_layout(self._about())
+        self._require_replaceable(self._about())
         self._publish(rows, rows.schema, notes or {})
 
     def replace_partitions(self, rows: DataFrame, values: Collection[str], notes: Mapping | None = None) -> None:
         """Replace the named partitions, emptying those that get no rows. The others keep their files."""
         about = self._about()
-        self._require_same_layout(about)
+        self._require_replaceable(about)
         stored = StructType.fromJson(about["schema"]) if about else StructType()
         types = {column.name: column.dataType.simpleString() for column in stored}
         if changed := [name for name, kind in rows.dtypes if types.get(name, kind) != kind]:
@@ -81,7 +84,9 @@ class Table:
         name = f"{self._name}/{_ABOUT}"
         return json.loads(self._parent.read_text(name)) if self._parent.has(name) else {}
 
-    def _require_same_layout(self, about: dict) -> None:
+    def _require_replaceable(self, about: dict) -> None:
+        if not about and self._parent.names(self._name) and not self.exists():
+            raise FileExistsError(f"{self.path} holds files but no table")
         if about and about["partition_by"] != self.partition_by:
             raise ValueError(f"{self.path} is partitioned by {about['partition_by']}, not by {self.partition_by}")
 
@@ -117,7 +122,7 @@ class Table:
         parent = self._parent
         with _SWAPPING:
             for name in parent.names(self._work, "ready-*"):
-                ready, replaced = f"{self._work}/{name}", f"{self._work}/{name.replace('ready', 'replaced')}"
+                ready, replaced = f"{self._work}/{name}", f"{self._work}/replaced/{name.removeprefix('ready-')}"
                 parent.create(replaced)
                 if parent.has(f"{ready}/whole"):
                     self._swap(f"{ready}/whole", self._name, f"{replaced}/{self._name}")
