@@ -148,3 +148,20 @@ def test_a_hundred_times_the_trips_change_no_role_and_no_percentage(spark):
         for scale in (1, 100)
     )
     assert_same_rows(*(effects.select("pickup_zone_id", "role", "pct_effect") for effects in (few, many)))
+
+
+def test_an_earlier_year_tells_a_zones_own_season_from_the_toll(spark):
+    chance = np.random.default_rng(8)
+    seasons = dict.fromkeys(range(1, 251), 0.0) | {1: -0.1, 2: 0.15}
+    geography = frame(spark, "toll_zones", [(1, "full"), (2, "full")]), frame(spark, "zone_borders", [])
+
+    def year(level: int, toll: float):
+        shifts = seasons | {1: seasons[1] + toll}
+        counts = {zone: chance.poisson(level * (1 + shift * TOLLED)) for zone, shift in shifts.items()}
+        return causal.toll_effects(daily_frame(spark, FIRST_DAY, counts), *geography, conditions=None)
+
+    net = indexed(causal.net_of_own_season(year(1000, toll=-0.2), year(600, toll=0)))
+    np.testing.assert_allclose(net.seasonal_effect[:2], [-100, 150], atol=20)
+    np.testing.assert_allclose(net.daily_effect[:20], [-200] + [0] * 19, atol=25)
+    assert net.significant[1]
+    assert net.significant[1:].mean() == pytest.approx(0.05, abs=0.03)

@@ -7,6 +7,7 @@ holidays and weather, to which zones respond differently.
 
 The estimate is causal only if the toll leaves the controls alone and if, without it, the zone would have
 kept its ratio to them. The controls' own estimates act as placebos: few of them should be significant.
+Zones have seasons of their own, which break that; ``net_of_own_season`` removes them by way of an earlier year.
 """
 
 from datetime import date
@@ -17,9 +18,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tollwake.columns import DAY, TOLLED, ZONE
+from tollwake.functions.frames import whole_summary
 from tollwake.functions.measures import percent
 from tollwake.functions.solvers import fit_daily_series
-from tollwake.functions.wallclock import weeks_since
+from tollwake.functions.wallclock import is_weekend, weeks_since
 from tollwake.models.calendar_effects import DAY_TERMS, with_day_terms
 from tollwake.operators.metrics import with_empty_days
 from tollwake.operators.zones import with_hops_to_toll_area
@@ -34,7 +36,7 @@ def toll_effects(
     daily: DataFrame,
     toll_zones: DataFrame,
     borders: DataFrame,
-    conditions: DataFrame,
+    conditions: DataFrame | None,
     spillover_hops: int = 2,
     confidence: float = 0.95,
     policy_start: date = POLICY_START,
@@ -43,7 +45,7 @@ def toll_effects(
 
     ``role`` is 'tolled', or 'spillover' for a zone whose ``hops`` to the toll area are at most ``spillover_hops``.
     Beyond that it is 'control', or 'erratic' for a zone that opened, closed or lives on events. The estimates
-    are null where the days can't tell the toll from the other terms.
+    are null where the days can't tell the toll from the other terms. Without ``conditions`` only weekends count.
     """
     zone_days = with_hops_to_toll_area(with_empty_days(daily), toll_zones, borders, within=spillover_hops)
     own_part = F.when(F.col("role") == "control", F.col("steadiness") * F.col("trip_count")).otherwise(0)
@@ -53,13 +55,43 @@ def toll_effects(
         .withColumn("control_trips", F.nullifzero(F.sum(own_part).over(Window.partitionBy(DAY)) - own_part))
         .withColumn("week_no", weeks_since(policy_start, DAY))
     )
+    if conditions is None:
+        panel, day_terms = panel.withColumn("weekend", is_weekend(DAY)), ["weekend"]
+    else:
+        panel, day_terms = with_day_terms(panel, conditions), DAY_TERMS
     estimates = fit_daily_series(
-        with_day_terms(panel, conditions),
+        panel,
         [ZONE, "role", "hops"],
-        ["trip_count", "control_trips", "week_no", TOLLED, *DAY_TERMS],
+        ["trip_count", "control_trips", "week_no", TOLLED, *day_terms],
         _estimate_zone,
         ["daily_trips_after", "daily_effect", "std_error", "degrees_of_freedom"],
     )
+    return _with_intervals(estimates, confidence)
+
+
+def net_of_own_season(effects: DataFrame, placebo: DataFrame, confidence: float = 0.95) -> DataFrame:
+    """``toll_effects`` less ``seasonal_effect``: what the same estimate finds at that date in a year without the toll.
+
+    The earlier year is brought to the later one's level by the controls' trips. The errors of both years add up, and
+    a zone that the earlier year can't estimate gets nulls.
+    """
+    earlier = placebo.selectExpr(
+        ZONE, "daily_trips_after AS level", "daily_effect AS shift", "std_error AS error", "degrees_of_freedom AS weeks"
+    )
+    in_both = (F.col("role") == "control") & F.col("level").isNotNull()
+    now, then = (F.sum(F.when(in_both, F.col(name))).over(whole_summary()) for name in ("daily_trips_after", "level"))
+    scale = F.try_divide(now, then)
+    adjusted = {
+        "seasonal_effect": scale * F.col("shift"),
+        "daily_effect": F.col("daily_effect") - scale * F.col("shift"),
+        "std_error": F.hypot("std_error", scale * F.col("error")),
+        "degrees_of_freedom": F.col("degrees_of_freedom") + F.col("weeks"),
+    }
+    net = effects.join(earlier, ZONE, "left").withColumns(adjusted).select(*effects.columns, "seasonal_effect")
+    return _with_intervals(net, confidence)
+
+
+def _with_intervals(estimates: DataFrame, confidence: float) -> DataFrame:
     effect = F.col("daily_effect")
     margin = _t_quantile((1 + confidence) / 2, F.nullifzero("degrees_of_freedom")) * F.col("std_error")
     without_toll = F.col("daily_trips_after") - effect

@@ -1,6 +1,6 @@
 """Estimates and predictions. Those that predict learn from the months before ``HOLDOUT_START``."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +8,11 @@ from pyspark.sql import functions as F
 from tollwake.columns import MONTH, ROUTE
 from tollwake.models import bootstrap, calendar_effects, causal, clusters, fee_exposure, forecast
 from tollwake.models.duration import DurationModel
+from tollwake.operators.cleaning import clean
+from tollwake.operators.metrics import daily_counts
 from tollwake.queries.shared import clean_trips, daily_pickups, input_table
+from tollwake.settings import POLICY_START
+from tollwake.sources.dataset import Dataset
 
 # The last month of the study, which predictions are scored on.
 HOLDOUT_START = date(2025, 3, 1)
@@ -38,6 +42,15 @@ def causal_toll_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     return causal.toll_effects(daily_pickups(spark, data_dir), *context)
 
 
+def causal_effect_net_of_zone_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toll's effect per zone, less the change that the zone showed at the same turn of the year before."""
+    placebo_start = POLICY_START - timedelta(weeks=52)
+    daily = daily_counts(clean(Dataset(spark, data_dir).raw_trips("trips_prior_year"), placebo_start))
+    geography = (input_table(spark, data_dir, name) for name in ("toll_zones", "zone_borders"))
+    placebo = causal.toll_effects(daily, *geography, conditions=None, policy_start=placebo_start)
+    return causal.net_of_own_season(causal_toll_effect(spark, data_dir), placebo)
+
+
 def hourly_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last month's pickups per zone and hour as forecast from the months before, beside the actual ones."""
     return forecast.hourly_forecast(clean_trips(spark, data_dir), HOLDOUT_START, HOLDOUT_DAYS)

@@ -20,6 +20,9 @@ TABLE_SCHEMAS = {
     "toll_zones": "zone_id bigint, coverage string",
     "zone_borders": "zone_id bigint, neighbor_zone_id bigint, crossing string",
     "day_conditions": "calendar_date date, is_holiday boolean, mean_temp_c double, precipitation_mm double",
+    "trips_prior_year": """
+        tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz, passenger_count bigint,
+        trip_distance double, PULocationID bigint, DOLocationID bigint, fare_amount double, source_month string""",
     "clock_changes": "jump_from timestamp_ntz, jump_to timestamp_ntz",
     "trip_feed": """
         VendorID bigint, tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz,
