@@ -127,19 +127,19 @@ WITH RECURSIVE words AS (
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x20\x09-\x0D]+') AS w
     FROM documents),
-sets AS (
-    SELECT doc_id, list_distinct(list_transform(
-        range(1, least(len(w), greatest(1, len(w) - 4)) + 1), lambda i: array_to_string(w[i:i + 4], ' '))) AS shingles
-    FROM words),
-entries AS (SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets),
+shingles AS (
+    SELECT DISTINCT doc_id, string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY i ROWS 4 PRECEDING) AS shingle
+    FROM (SELECT doc_id, len(w) AS n, unnest(w) AS word, generate_subscripts(w, 1) AS i FROM words)
+    QUALIFY i >= least(5, n)),
+entries AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles),
 links AS (
     SELECT a.doc_id AS a, b.doc_id AS b FROM entries a JOIN entries b USING (shingle)
     GROUP BY a.doc_id, b.doc_id, a.size, b.size HAVING 100 * count(*) >= 75 * (a.size + b.size - count(*))),
 reachable AS (
     SELECT doc_id, doc_id AS other FROM documents
     UNION SELECT doc_id, b FROM reachable JOIN links ON other = a)
-SELECT doc_id, len(any_value(shingles)) AS n_shingles, min(other) AS component_id
-FROM sets JOIN reachable USING (doc_id) GROUP BY doc_id"""
+SELECT doc_id, coalesce(max(size), 0) AS n_shingles, min(other) AS component_id
+FROM reachable LEFT JOIN (SELECT DISTINCT doc_id, size FROM entries) USING (doc_id) GROUP BY doc_id"""
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,16 +172,15 @@ WITH parts AS (
         list_filter(string_split(t, chr(10)), lambda line: regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
     FROM documents),
 windows AS (
-    SELECT doc_id, unnest(range(1, len(w) - 3)) AS i,
-        unnest(list_transform(range(1, len(w) - 3), lambda j: array_to_string(w[j:j + 4], ' '))) AS phrase
-    FROM parts),
+    SELECT doc_id, i, string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY i ROWS 4 PRECEDING) AS phrase
+    FROM (SELECT doc_id, unnest(w) AS word, generate_subscripts(w, 1) AS i FROM parts) QUALIFY i >= 5),
 repeated AS (SELECT doc_id, i FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, phrase) > 1),
-covered AS (SELECT doc_id, count(DISTINCT i + step) AS n FROM repeated, range(5) steps(step) GROUP BY doc_id)
+covered AS (SELECT doc_id, count(DISTINCT i - step) AS n FROM repeated, range(5) steps(step) GROUP BY doc_id)
 SELECT doc_id, len(w) AS n_words, length(regexp_replace(t, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
     len(regexp_extract_all(t, '[#*$%&|<>]')) AS n_symbols, len(lines) - len(list_distinct(lines)) AS n_dup_lines,
     coalesce(n, 0) AS n_repeat_words, n_words < 10 OR 100 * n_repeat_words > 20 * n_words AS base_failed,
     NOT (base_failed OR 4 * n_symbols > n_words OR 2 * n_dup_lines > len(lines)
-        OR 5 * len(list_filter(range(2, len(w) + 1), lambda i: w[i] = w[i - 1])) > 2 * n_words
+        OR 5 * len(list_filter(list_zip(w, w[2:]), lambda pair: pair[1] = pair[2])) > 2 * n_words
         OR word_chars NOT BETWEEN 2 * n_words AND 20 * n_words
         OR 2 * len(regexp_extract_all(t, '\p{Lu}')) > word_chars OR 2 * len(regexp_extract_all(t, '[0-9]')) > word_chars
         OR 20 * len(regexp_extract_all(t, chr(65533))) > n_words) AS kept
