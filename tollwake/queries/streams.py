@@ -75,26 +75,50 @@ SELECT window_start, borough, count(*) AS inbound_trips, count(*) FILTER (cbd_co
 FROM inbound GROUP BY ALL"""
 
 
-def late_trip_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed's closed hours, after the trips that came over 24 hours late have been folded into them."""
-    job = Cutoff(spark, scratch_folder(spark, "cutoff"))
-    job.take_delivery(trip_stream(spark, Dataset(spark, data_dir).trip_feeds("trip_feed")))
-    job.backfill()
-    return job.final_hours().read().drop(MONTH, TOLLED)
+def trip_feed_hour_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per zone hour of the feed: whether it is final, what it counts, and the late trips that it would miss."""
+    return _feed_cut_off(spark, data_dir).ledger()
 
 
-# The feed has no flag for rows that were sent late, so that column can carry their lateness through the cleaning.
+# The feed's clean trips, each with whether it is ``late`` and its hour ``is_final``. The feed has no flag for rows that
+# were sent late, so that column can carry their lateness through the cleaning.
 _FLAGGED_FEED = """
     SELECT *, if(arrived_at >= date_trunc('hour', tpep_pickup_datetime) + INTERVAL 25 HOUR, 'Y', 'N')
         AS store_and_fwd_flag
     FROM trip_feed UNION ALL BY NAME (FROM trips_2025 LIMIT 0)"""
 
-LATE_TRIP_BACKFILL_SQL = f"""{trips_sql(_FLAGGED_FEED)}
-SELECT pickup_zone_id, pickup_date, pickup_hour, count(*) FILTER (store_and_fwd_flag = 'Y') AS backfilled_trips,
-    count(*) AS trip_count, sum(total_amount) AS total_revenue, avg(fare_amount / trip_distance) AS avg_fare_per_mile,
+_FEED = f"""{trips_sql(_FLAGGED_FEED)},
+feed AS (
+    SELECT *, store_and_fwd_flag = 'Y' AS late,
+        date_trunc('hour', pickup_datetime) + INTERVAL 25 HOUR <= (SELECT max(arrived_at) FROM trip_feed) AS is_final
+    FROM trips)"""
+
+TRIP_FEED_HOUR_LEDGER_SQL = f"""{_FEED}
+SELECT pickup_zone_id, pickup_date, pickup_hour, is_final,
+    count(*) FILTER (NOT late) AS trip_count, coalesce(sum(total_amount) FILTER (NOT late), 0) AS total_revenue,
+    count(*) FILTER (late) AS late_trips, coalesce(sum(total_amount) FILTER (late), 0) AS late_revenue
+FROM feed GROUP BY ALL"""
+
+
+def late_trip_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed's closed hours, after the trips that came over 24 hours late have been folded into them."""
+    job = _feed_cut_off(spark, data_dir)
+    job.backfill()
+    return job.final_hours().read().drop(MONTH, TOLLED)
+
+
+LATE_TRIP_BACKFILL_SQL = f"""{_FEED}
+SELECT pickup_zone_id, pickup_date, pickup_hour, count(*) FILTER (late) AS backfilled_trips, count(*) AS trip_count,
+    sum(total_amount) AS total_revenue, avg(fare_amount / trip_distance) AS avg_fare_per_mile,
     avg(trip_distance) AS avg_trip_distance, avg(round(seconds / 60, 2)) AS avg_duration_minutes
-FROM trips WHERE date_trunc('hour', pickup_datetime) + INTERVAL 25 HOUR <= (SELECT max(arrived_at) FROM trip_feed)
-GROUP BY ALL"""
+FROM feed WHERE is_final GROUP BY ALL"""
+
+
+def _feed_cut_off(spark: SparkSession, data_dir: str) -> Cutoff:
+    """A new cutoff job that has taken the whole feed as one delivery."""
+    job = Cutoff(spark, scratch_folder(spark, "cutoff"))
+    job.take_delivery(trip_stream(spark, Dataset(spark, data_dir).trip_feeds("trip_feed")))
+    return job
 
 
 def _caught_up(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
