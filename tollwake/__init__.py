@@ -5,4 +5,4 @@
 the bronze, silver and gold layers, and ``queries`` runs each of these on a folder of tables.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -16,6 +16,7 @@ from tollwake.sources.month_files import (
     month_path,
     stored_months,
     streamed_editions,
+    streamed_folder,
     write_months,
 )
 from tollwake.sources.table import MissingTableError, PublishHook
@@ -45,7 +46,8 @@ def ingest(
 
     Nothing is validated, and what is already there stays untouched even if the publisher has changed it.
     """
-    new_months = set(months) - {*stored_months(spark, bronze_dir), *streamed_editions(spark, bronze_dir)}
+    streamed = dict.fromkeys(streamed_editions(spark, bronze_dir), streamed_folder(bronze_dir))
+    new_months = set(months) - {*stored_months(spark, bronze_dir), *streamed}
     if unpublished := sorted(new_months - set(publication.months)):
         raise MissingTableError(f"The months {unpublished} have not been published")
 
@@ -55,10 +57,8 @@ def ingest(
     side_by_side(spark, [partial(write_months, files, bronze_dir, before_publish) for files in new_files])
 
     log.info("Bronze: landed %s, skipped %s", sorted(new_months), sorted(set(months) - new_months))
-    return [
-        Landing(month, month_path(bronze_dir, month), "landed" if month in new_months else "skipped")
-        for month in months
-    ]
+    paths = {month: month_path(bronze_dir, month) for month in months} | streamed
+    return [Landing(month, paths[month], "landed" if month in new_months else "skipped") for month in months]
 
 
 def ingest_reissue(

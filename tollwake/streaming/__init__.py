@@ -1,5 +1,6 @@
 """The lakehouse kept current by Structured Streaming, with the same operators as the batch jobs.
 
-Each job returns a writer that hasn't started yet. Give it a trigger and start it to run it continuously,
-or pass it to ``sinks.catch_up`` to work off what has arrived and stop.
+Each of the ``jobs`` returns a writer that hasn't started yet. Give it a trigger and start it to run it continuously,
+or pass it to ``sinks.catch_up`` to work off what has arrived and stop. ``chain`` and ``cutoff`` publish after each
+whole delivery, so they always work that way and are meant to be scheduled.
 """
