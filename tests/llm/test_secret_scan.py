@@ -15,7 +15,7 @@ from hypothesis import strategies as st
 
 from tests.llm.support import ODD_TEXTS, assert_clashes_survive, plan_of, records, texts_frame, with_clashes
 from tollwake.llm import secret_scan
-from tollwake.llm.decoders import Decoded
+from tollwake.llm.decoders import Decoded, decodings
 from tollwake.llm.secret_scan import find_secrets, redact_secrets, scan
 
 SECRET = "password=made-up.Value"
@@ -78,6 +78,43 @@ def test_what_unfolds_without_end_is_reported_not_skipped(bomb):
     assert scan(f"fine\n{bomb}")[0][:3] == ("opaque", 5, 5 + len(bomb.rstrip("=")))
 
 
+@pytest.mark.parametrize(
+    "hostile",
+    ["\x1f\x8b\x08\x08" * 20_000, f"{WRAPPERS['bzip2'](' ' * 2_000_000)} " * 300],
+    ids=["headers that never end", "many bombs"],
+)
+def test_the_work_on_a_hostile_text_is_linear_in_its_length(monkeypatch, hostile):
+    work = []
+
+    def counting(text, allowance):
+        for step in decodings(text, allowance):
+            work.append(step.n_read + len(step.text))
+            yield step
+
+    monkeypatch.setattr(secret_scan, "_FREE_CHARS", 0)
+    monkeypatch.setattr(secret_scan, "decodings", counting)
+    assert {found.kind for found in scan(f"{hostile} {SECRET}")} == {"opaque", "assign"}
+    assert sum(work) < 70 * len(hostile)
+
+
+def test_each_of_many_streams_in_a_row_has_its_own_span():
+    stream = zlib.compress(SECRET.encode() * 2).decode("latin-1")
+    spans = [found[1:3] for found in scan(stream * 3000) if found.layers == ["zlib"]]
+    assert spans == [(at, at + len(stream)) for at in range(0, 3000 * len(stream), len(stream))]
+
+
+def test_a_secret_beside_a_bomb_is_still_decoded():
+    text = f"{WRAPPERS['zstd'](' ' * 40_000_000)} {WRAPPERS['base64'](WRAPPERS['gzip'](SECRET))}"
+    assert [found.kind for found in scan(text)] == ["opaque", "assign"]
+
+
+def test_a_damaged_stream_is_scanned_up_to_the_damage():
+    whole = gzip.compress(f"{SECRET} and some more".encode(), mtime=0)
+    # Corrupted on purpose: once with a wrong checksum, and once cut short.
+    for damaged in (whole[:-8] + b"\xff" * 8, whole[:-12]):
+        assert [found.layers for found in scan(base64.b64encode(damaged).decode())] == [["base64", "gzip"]]
+
+
 def test_odd_rows_are_scanned_whole_without_a_shuffle(spark):
     texts = [*ODD_TEXTS, f"{ODD_TEXTS[-1]} {SECRET}", *(wrap(SECRET) for wrap in WRAPPERS.values()), "\\ud800 H4sI" * 9]
     docs = with_clashes(texts_frame(spark, texts), "secrets")

@@ -10,6 +10,7 @@ import zlib
 from array import array
 from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterator
+from contextlib import suppress
 from functools import partial
 from itertools import groupby
 from typing import NamedTuple
@@ -42,28 +43,30 @@ COMPRESSED = re.compile(
 _LINE = re.compile(r"[^\n]+")
 _BREAK_OR_PADDING = re.compile(r"[\r\n=]+")
 
+# A decompressor copies whatever it is given beyond its stream's end, so it gets little at a time.
+_BYTES_AT_ONCE = 256
+
 
 class Decoded(NamedTuple):
-    """A part of a text with one encoding taken off."""
+    """A part of a text with one encoding taken off, and how many compressed bytes were read to get it."""
 
     encoding: str
     text: str
     locate: Locate
+    n_read: int = 0
 
 
 class _ZstdDecompressor:
-    """The interface of the standard library's decompressors."""
+    """The interface of the standard library's decompressors. ``_BYTES_AT_ONCE`` pass the limit by 8 MB at most."""
 
-    eof, unused_data = False, b""
+    def __init__(self):
+        self._stream = zstandard.ZstdDecompressor().decompressobj()
+        self.eof, self.unused_data = False, b""
 
     def decompress(self, data: memoryview, max_length: int) -> bytes:
-        content = zstandard.ZstdDecompressor().stream_reader(data).read(max_length)
-        if len(content) < max_length:
-            # Only the decoder without a limit tells where the stream ends.
-            whole = zstandard.ZstdDecompressor().decompressobj()
-            whole.decompress(data)
-            self.eof, self.unused_data = whole.eof, whole.unused_data
-        return content
+        content = self._stream.decompress(data)
+        self.eof, self.unused_data = self._stream.eof, self._stream.unused_data
+        return content[:max_length]
 
 
 _DECOMPRESSORS = {
@@ -75,10 +78,13 @@ _DECOMPRESSORS = {
 }
 
 
-def decodings(text: str, most_bytes: int) -> Iterator[Decoded]:
-    """Every part of a text that can be decoded by one step. A compressed one gives at most ``most_bytes``."""
+def decodings(text: str, allowance: Callable[[], int]) -> Iterator[Decoded]:
+    """Every part of a text that can be decoded by one step.
+
+    A compressed one is broken off once the bytes read and written for it exceed what ``allowance`` then gives.
+    """
     pieces, done = [], 0
-    for decoded, is_complete in _inflated(text, most_bytes):
+    for decoded, is_complete in _inflated(text, allowance):
         yield decoded
         start, end = decoded.locate(0, 0)
         if is_complete and start >= done:
@@ -147,15 +153,27 @@ def _digits_of_bytes(locate: Locate, skipped: int, start: int, end: int) -> tupl
     return locate(skipped + 4 * start // 3, skipped + (4 * end + 2) // 3)
 
 
-def _inflated(text: str, most_bytes: int) -> Iterator[tuple[Decoded, bool]]:
+def _inflated(text: str, allowance: Callable[[], int]) -> Iterator[tuple[Decoded, bool]]:
     """Each stream, and whether it was read to its end. Every span in it maps to the whole stream."""
-    headers = list(COMPRESSED.finditer(text))
-    data = memoryview(text.encode("latin-1", "replace") if headers else b"")
-    for header in headers:
-        decompressor = _DECOMPRESSORS[header.lastgroup]()
-        try:
-            content = decompressor.decompress(data[header.start() :], most_bytes)
-        except (zlib.error, OSError, lzma.LZMAError, zstandard.ZstdError):
-            continue
-        stream = (header.start(), len(text) - len(decompressor.unused_data))
-        yield Decoded(header.lastgroup, content.decode("latin-1"), lambda *_, span=stream: span), decompressor.eof
+    data = memoryview(text.encode("latin-1", "replace") if COMPRESSED.search(text) else b"")
+    for header in COMPRESSED.finditer(text):
+        start, most_bytes = header.start(), allowance()
+        content, n_read, is_complete = _inflate(header.lastgroup, data[start : start + most_bytes + 1], most_bytes)
+        # Where a stream that was broken off would have ended is unknown.
+        stream = (start, start + n_read if is_complete or n_read + len(content) <= most_bytes else len(text))
+        yield Decoded(header.lastgroup, content.decode("latin-1"), lambda *_, span=stream: span, n_read), is_complete
+
+
+def _inflate(form: str, data: memoryview, most_bytes: int) -> tuple[bytearray, int, bool]:
+    """The content of the stream that ``data`` begins with, the bytes read, and whether they reached its end.
+
+    A damaged stream is read again byte by byte, which saves all that comes before the damage.
+    """
+    for step in (_BYTES_AT_ONCE, 1):
+        decompressor, content, n_read = _DECOMPRESSORS[form](), bytearray(), 0
+        with suppress(zlib.error, OSError, lzma.LZMAError, zstandard.ZstdError):
+            while n_read < len(data) and n_read + len(content) <= most_bytes and not decompressor.eof:
+                content += decompressor.decompress(data[n_read : n_read + step], most_bytes + 1 - len(content))
+                n_read = min(n_read + step, len(data))
+            return content, n_read - len(decompressor.unused_data), decompressor.eof
+    return content, n_read, False

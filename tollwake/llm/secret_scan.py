@@ -29,7 +29,7 @@ KINDS = (*PATTERNS, OPAQUE)
 _SHORTEST_VALUE = 6
 _MOST_LAYERS = 256
 
-# A text may unfold to this many characters, plus this many times its own length.
+# Decoding a text may read and write this many characters, plus this many times its own length.
 _FREE_CHARS, _CHARS_PER_CHAR = 16 << 20, 32
 
 # Matches wherever a pattern or a decoder would, so one pass of a finite automaton clears most texts.
@@ -75,6 +75,9 @@ def scan(text: str) -> list[Finding]:
     A worklist holds the layers still to be read. Each is scanned and then decoded in every way that fits, until
     nothing new comes: a layer that repeats an earlier one of the same origin is a cycle. Matches of one kind in one
     layer are leftmost and don't overlap. A span found in several layers is reported with the fewest.
+
+    All layers share one allowance, so the work is linear in the text's length whatever it holds. What exceeds the
+    allowance is reported as ``opaque``. A damaged or truncated compressed stream is scanned as far as it can be read.
     """
     found: dict[tuple[str, int, int], Sequence[Decoded]] = {}
     worklist, seen = deque([(text, ())]), {(text, 0, len(text))}
@@ -83,17 +86,17 @@ def scan(text: str) -> list[Finding]:
         layer, steps = worklist.popleft()
         for kind, start, end in _matches(layer):
             found.setdefault((kind, *_in_original(steps, start, end)), steps)
-        for step in decodings(layer, allowance + 1):
-            path = (*steps, step)
+        for step in decodings(layer, lambda: allowance):
+            path, work = (*steps, step), step.n_read + len(step.text)
             origin = _in_original(path, 0, len(step.text))
-            if not step.text or (step.text, *origin) in seen:
-                continue
-            if len(step.text) > allowance or len(path) > _MOST_LAYERS:
+            is_new = bool(step.text) and (step.text, *origin) not in seen
+            if work > allowance or (is_new and len(path) > _MOST_LAYERS):
                 found.setdefault((OPAQUE, *origin), path)
-            else:
-                allowance -= len(step.text)
+            elif is_new:
                 seen.add((step.text, *origin))
                 worklist.append((step.text, path))
+            # A bomb takes half: the rest of the text is still read, and any number of bombs cost no more than two.
+            allowance = allowance - work if work <= allowance else allowance // 2
     findings = (Finding(*span, [step.encoding for step in steps]) for span, steps in found.items())
     return sorted(findings, key=lambda finding: (finding.start, KINDS.index(finding.kind), finding.end))
 
