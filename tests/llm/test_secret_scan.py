@@ -3,6 +3,8 @@
 import base64
 import bz2
 import gzip
+import html
+import json
 import lzma
 import re
 import zlib
@@ -25,11 +27,14 @@ WRAPPERS = {
     "all escaped": lambda text: "".join(f"%{byte:02x}" for byte in text.encode()),
     "unicode": lambda text: "".join(f"\\u{ord(char):04x}" for char in text),
     "entities": lambda text: "".join(f"&#{ord(char)};" for char in text),
+    "named entities": lambda text: html.escape(text).replace("=", "&equals;"),
+    "braces": lambda text: "".join(f"\\u{{{ord(char):x}}}" for char in text),
     "full width": lambda text: text.translate({code: code + 0xFEE0 for code in range(0x21, 0x7F)}),
     "zero width": "\u200b".join,
     "base64": lambda text: base64.b64encode(text.encode()).decode(),
     "base64 for URLs": lambda text: "path/x" + base64.urlsafe_b64encode(text.encode()).decode().rstrip("="),
     "base64 in lines": lambda text: base64.encodebytes(b"." * 50 + text.encode()).decode(),
+    "base64 lines in JSON": lambda text: json.dumps(WRAPPERS["base64 in lines"](text)),
     "gzip": lambda text: base64.b64encode(gzip.compress(text.encode())).decode(),
     "zlib": lambda text: quote(zlib.compress(text.encode())),
     "bzip2": lambda text: base64.b64encode(bz2.compress(text.encode())).decode(),
@@ -64,6 +69,7 @@ def test_a_secret_is_found_under_any_nesting_and_mapped_into_its_wrapping(names)
 def test_a_span_maps_to_just_the_characters_that_spell_it():
     assert scan("a%20b token%253Dabcdef%21") == [("assign", 6, 22, ["url", "url"])]
     assert scan(base64.b64encode(b"123456token=abcdef 12345").decode()) == [("assign", 8, 24, ["base64"])]
+    assert scan("x token=&quot;abcdef&quot;") == [("assign", 2, 20, ["unicode"])]
     assert scan("100%25 token=abcdef\u200b") == [("assign", 7, 19, [])]
     assert [found.kind for found in scan(base64.b64encode(SECRET.encode("utf-16-le")).decode())] == ["assign"]
 

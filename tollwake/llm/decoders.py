@@ -12,6 +12,7 @@ from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterator
 from contextlib import suppress
 from functools import partial
+from html import unescape
 from itertools import groupby
 from typing import NamedTuple
 
@@ -20,12 +21,13 @@ import zstandard
 # Turns a span of decoded text into the span that it was decoded from.
 Locate = Callable[[int, int], tuple[int, int]]
 
-# Percent, backslash and numeric HTML escapes; then full-width ASCII, zero-width characters and the NUL of UTF-16;
+# Percent, backslash and HTML escapes; then full-width ASCII, zero-width characters and the NUL of UTF-16;
 # then the UTF-8 bytes of the full-width and zero-width characters.
 ESCAPE = re.compile(
     r"%(?P<url>[0-9A-Fa-f]{2})|[\\%]u(?P<unicode>[0-9A-Fa-f]{4})|\\U(?P<wide>[0-9A-Fa-f]{8})"
     r"|\\x(?P<byte>[0-9A-Fa-f]{2})|&#[xX](?P<entity>[0-9A-Fa-f]{1,6});|&#(?P<decimal>[0-9]{1,7});"
-    r"""|\\(?P<quoted>["'/\\])"""
+    r"|\\u\{(?P<braced>[0-9A-Fa-f]{1,6})\}|(?P<named>&(?:amp|apos|colon|equals|lowbar|period|plus|quot|sol);)"
+    r"""|\\(?P<quoted>["'/\\nrt])"""
     "|(?P<disguised>[\uff01-\uff5e]|[\u200b-\u200d\u2060\ufeff\\x00]+)"
     r"|(?P<utf8>\xef[\xbc\xbd][\x80-\xbf]|\xe2\x80[\x8b-\x8d]|\xe2\x81\xa0|\xef\xbb\xbf)"
 )
@@ -40,6 +42,7 @@ COMPRESSED = re.compile(
     r"|(?P<xz>\xfd7zXZ\x00)|(?P<zstd>\x28\xb5\x2f\xfd)"
 )
 
+_CONTROLS = {"n": "\n", "r": "\r", "t": "\t"}
 _LINE = re.compile(r"[^\n]+")
 _BREAK_OR_PADDING = re.compile(r"[\r\n=]+")
 
@@ -111,7 +114,9 @@ def _character(escape: re.Match) -> str:
     kind = escape.lastgroup
     value = escape[kind]
     if kind == "quoted":
-        return value
+        return _CONTROLS.get(value, value)
+    if kind == "named":
+        return unescape(value)
     if kind == "utf8":
         return value.encode("latin-1").decode()
     if kind == "disguised":
