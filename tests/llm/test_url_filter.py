@@ -68,6 +68,19 @@ def test_links_are_resolved_and_quoted_tags_are_passed_over(spark):
     assert rows_of(links, "target") == [("http://a.org/x/up?a=1&b=2",), ("http://other.org/dir/leaf",)]
 
 
+@pytest.mark.parametrize(
+    ("html", "targets"),
+    [
+        ('<link title="a>b" rel=canonical href=/x>', ["http://a.org/x"]),
+        (f'<base target=_top><base href="//b.org/"><base href="//c.org/">{canonical("/x")}', ["http://b.org/x"]),
+        ('<base href="http://b.org/"><link rel=canonical>', []),
+    ],
+    ids=["bracket in a value", "several bases", "no target"],
+)
+def test_tags_are_read_as_a_browser_reads_them(spark, html, targets):
+    assert [row.target for row in page_links(pages_frame(spark, [("http://a.org/p", html)])).collect()] == targets
+
+
 def test_a_rule_must_allow_or_block(spark):
     with pytest.raises(ValueError, match="maybe"):
         rule_table(spark, [("maybe", "com/")])

@@ -25,9 +25,10 @@ _PARTS = r"://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
 # Query parameters that only track the visitor.
 _TRACKING = r"^(utm_\w+|gclid|fbclid)(=|$)"
 
-# Comments and scripts are matched too, so that tags quoted in them are passed over.
+# Comments and scripts are matched too, so that tags quoted in them are passed over. A quoted value may hold ">".
 _TAG = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style)\b.*?(?:</\1|\Z)|<(?P<name>link|meta|base)(?P<attributes>\s[^<>]*)>",
+    r"<!--.*?(?:-->|\Z)|<(script|style)\b.*?(?:</\1|\Z)"
+    r"""|<(?P<name>link|meta|base)(?P<attributes>\s(?:=\s*"[^"<]*"|=\s*'[^'<]*'|[^<>])*+)>""",
     re.IGNORECASE | re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""(?<![\w-])([\w-]+)\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S+))""")
@@ -82,7 +83,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, links: DataFrame) -> DataFram
 def page_links(pages: DataFrame) -> DataFrame:
     """``url`` and ``target`` for each canonical link and meta refresh in a page's ``html``, relative ones resolved.
 
-    Only pages that mention either word are parsed. A null page and a malformed target give no link.
+    Only pages that mention either word are parsed, and only a page's first ``<base>`` counts, as in a browser. A null
+    page, and a target that is missing or malformed, give no link.
     """
     prefer_small_batches(pages.sparkSession)
 
@@ -95,19 +97,20 @@ def page_links(pages: DataFrame) -> DataFrame:
     return hinting.select("url", F.explode(targets(text_of("url"), text_of("html"))).alias("target"))
 
 
-def _targets(base: str, html: str) -> Iterator[str]:
+def _targets(url: str, html: str) -> Iterator[str]:
+    base = None
     for tag in _TAG.finditer(html):
         name = (tag["name"] or "").lower()
         pairs = _ATTRIBUTE.findall(tag["attributes"] or "")
         values = {key.lower(): unescape("".join(spellings)).strip() for key, *spellings in pairs}
         with suppress(ValueError):
-            if name == "base":
-                base = urljoin(base, values.get("href", ""))
-            elif name == "link" and "canonical" in values.get("rel", "").lower().split():
-                yield urljoin(base, values.get("href", ""))
+            if name == "base" and "href" in values:
+                base = base or urljoin(url, values["href"])
+            elif name == "link" and "href" in values and "canonical" in values.get("rel", "").lower().split():
+                yield urljoin(base or url, values["href"])
             elif name == "meta" and values.get("http-equiv", "").lower() == "refresh":
                 if refresh := _REFRESH.match(values.get("content", "")):
-                    yield urljoin(base, refresh[1].strip())
+                    yield urljoin(base or url, refresh[1].strip())
 
 
 def _address(url: Column) -> Column:
