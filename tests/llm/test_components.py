@@ -32,6 +32,22 @@ def test_a_long_path_and_a_hub_each_become_one_star(spark, scattered):
         assert rows_of(found) == [(node, 0) for node in range(1, 150)] + [(n, 1000) for n in (*range(1001, 1200), 9999)]
 
 
+def test_leaves_sit_out_the_passes_that_a_chain_needs(spark, scattered):
+    chain = [(node, node + 1) for node in range(40)]
+    random.Random(6).shuffle(chain)
+    pairs = [(node, node + 1) for node in range(1000, 2000, 2)]
+    sizes = []
+    with workspace(spark) as store:
+
+        def measuring(rows):
+            sizes.append((written := store(rows)).count())
+            return written
+
+        found = components.connected_components(literal_frame(spark, chain + pairs, "a long, b long"), measuring)
+        assert rows_of(found) == [(node, 0) for node in range(1, 41)] + [(high, low) for low, high in pairs]
+    assert max(sizes[1:-1]) <= len(chain)
+
+
 def test_a_workspace_removes_its_own_tables(spark):
     with workspace(spark) as store:
         file = Path(urlparse(store(spark.range(3)).inputFiles()[0]).path)

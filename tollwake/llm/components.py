@@ -17,15 +17,27 @@ def connected_components(links: DataFrame, store: Store) -> DataFrame:
     ``links`` has two columns of one type, without nulls; direction, repeats and loops don't matter. Every node points
     at smaller ones. A pass moves each pointer on to its target's target, and then merges the targets of nodes that
     have several, until only stars remain. Pointers are dealt out by their origin, so a hub is never gathered.
+
+    The passes grow with the logarithm of the longest chain. Leaves, which have one pointer and get none, sit them out
+    and move once at the end, so one long chain doesn't have the whole graph shuffled again and again.
     """
     kind = links.dtypes[0][1]
     schema = f"node {kind}, root {kind}"
     pointers = store(links.toDF("node", "root").mapInArrow(_contract_in_chunks, schema))
-    while not (unsettled := store(_unsettled(pointers))).isEmpty():
-        hopped = pointers.join(unsettled, "root", "left").select("node", F.coalesce("next", "root").alias("root"))
-        by_origin = hopped.repartition("node").sortWithinPartitions("node")
-        pointers = store(by_origin.mapInArrow(_contract_in_chunks, schema))
-    return pointers
+    if (unsettled := store(_unsettled(pointers))).isEmpty():
+        return pointers
+    inner = unsettled.select(F.col("root").alias("node"))
+    core, leaves = pointers.join(inner, "node", "left_semi"), pointers.join(inner, "node", "left_anti")
+    while not unsettled.isEmpty():
+        by_origin = _hopped(core, unsettled).repartition("node").sortWithinPartitions("node")
+        core = store(by_origin.mapInArrow(_contract_in_chunks, schema))
+        unsettled = store(_unsettled(core))
+    return core.union(store(_hopped(leaves, core.toDF("root", "next"))))
+
+
+def _hopped(pointers: DataFrame, moves: DataFrame) -> DataFrame:
+    """Each pointer moved on to the ``next`` of its target, where that has one."""
+    return pointers.join(moves, "root", "left").select("node", F.coalesce("next", "root").alias("root"))
 
 
 def _unsettled(pointers: DataFrame) -> DataFrame:
