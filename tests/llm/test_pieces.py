@@ -31,10 +31,10 @@ def codec(model):
 
 
 def test_the_agenda_takes_the_best_pair_first_and_the_left_one_of_equals():
-    assert pieces.merge_by_agenda("abc", {"ab": 2, "bc": 1}) == ["a", "bc"]
-    assert pieces.merge_by_agenda("aaa", {"aa": 1}) == ["aa", "a"]
-    assert pieces.merge_by_agenda("abcd", {"bc": 3, "abc": 2, "abcd": 1, "cd": 4}) == ["abcd"]
-    assert pieces.merge_by_agenda("", {}) == []
+    assert list(pieces.merge_by_agenda("abc", {"ab": 2, "bc": 1})) == ["a", "bc"]
+    assert list(pieces.merge_by_agenda("aaa", {"aa": 1})) == ["aa", "a"]
+    assert list(pieces.merge_by_agenda("abcd", {"bc": 3, "abc": 2, "abcd": 1, "cd": 4})) == ["abcd"]
+    assert list(pieces.merge_by_agenda("", {})) == []
 
 
 @given(texts=st.lists(st.text() | st.text(" \u2581\r\n.;=-thea01é")))

@@ -1,8 +1,9 @@
 """SentencePiece encoding for merge-type (BPE) vocabularies by a score-ordered agenda, and decoding."""
 
-from collections.abc import Mapping, Sequence
+from array import array
+from collections.abc import Iterator, Mapping, Sequence
 from heapq import heapify, heappop, heappush
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -59,27 +60,31 @@ def round_trip(docs: DataFrame, model_path: str, text_col: str = "text") -> Data
     return with_text_fields(docs, text_col, there_and_back, "ids array<int>, decoded string")
 
 
-def merge_by_agenda(segment: str, priorities: Mapping[str, float]) -> list[str]:
-    """Starting from characters, keep merging the adjacent pair that makes the first piece by priority, then place."""
-    size, priority_of = len(segment), priorities.get
+def merge_by_agenda(segment: str, ranks: Mapping[str, int]) -> Iterator[str]:
+    """Starting from characters, keep merging the adjacent pair that makes the first piece by rank, then by place."""
+    size, rank_of = len(segment), ranks.get
     # Symbols are known by where they start. One that has been merged into its left neighbour has the end 0.
-    end_of, previous = [*range(1, size + 1), 0], list(range(-1, size))
+    end_of, previous = array("i", chain(range(1, size + 1), [0])), array("i", range(-1, size))
+    # An entry holds rank, start and end in one integer, since a segment without spaces can have millions of them.
+    bits = size.bit_length()
+    low_bits = (1 << bits) - 1
     agenda = [
-        (priority, at, at + 1, at + 2)
+        (rank << bits | at) << bits | at + 2
         for at in range(size - 1)
-        if (priority := priority_of(segment[at : at + 2])) is not None
+        if (rank := rank_of(segment[at : at + 2])) is not None
     ]
     heapify(agenda)
     while agenda:
-        _, start, middle, end = heappop(agenda)
-        if end_of[start] != middle or end_of[middle] != end:
+        entry = heappop(agenda)
+        start, end = entry >> bits & low_bits, entry & low_bits
+        if not (middle := end_of[start]) or end_of[middle] != end:
             continue
         end_of[start], end_of[middle], previous[end] = end, 0, start
-        if start and (priority := priority_of(segment[previous[start] : end])) is not None:
-            heappush(agenda, (priority, previous[start], start, end))
-        if end < size and (priority := priority_of(segment[start : end_of[end]])) is not None:
-            heappush(agenda, (priority, start, end, end_of[end]))
-    return [segment[start:end] for start, end in enumerate(end_of) if end]
+        if start and (rank := rank_of(segment[previous[start] : end])) is not None:
+            heappush(agenda, (rank << bits | previous[start]) << bits | end)
+        if end < size and (rank := rank_of(segment[start : end_of[end]])) is not None:
+            heappush(agenda, (rank << bits | start) << bits | end_of[end])
+    return (segment[start:end] for start, end in enumerate(end_of) if end)
 
 
 class PieceCodec:
@@ -91,7 +96,9 @@ class PieceCodec:
         special = (library.is_control, library.is_unknown, library.is_byte)
         ordinary = (number for number in range(len(library)) if not any(kind(number) for kind in special))
         self._ids = {library.id_to_piece(number).replace(_SPACE_MARK, " "): number for number in ordinary}
-        self._priorities = {piece: -library.get_score(number) for piece, number in self._ids.items()}
+        # The highest score has rank 0, and equal scores share a rank.
+        _, ranks = np.unique([-library.get_score(number) for number in self._ids.values()], return_inverse=True)
+        self._ranks = dict(zip(self._ids, ranks.tolist(), strict=True))
         self._byte_ids = [library.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
 
         # No merge can cross two bytes that no piece holds side by side. A character's later bytes always hold on.
@@ -120,7 +127,7 @@ class PieceCodec:
         encoded = []
         for segment in segments:
             ids = []
-            for symbol in merge_by_agenda(segment, self._priorities):
+            for symbol in merge_by_agenda(segment, self._ranks):
                 if symbol in self._ids:
                     ids.append(self._ids[symbol])
                 else:
