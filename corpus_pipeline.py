@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tollwake.llm import jaccard, language, mixing, pieces, secret_scan
 from tollwake.llm.queries import MIX_WEIGHTS, domain_of, table, vocabulary_file
-from tollwake.llm.staging import stored
+from tollwake.llm.staging import stored, workspace
 
 # Even a few words of a learned language score above 0.5. Random letters score about 0.2, and another script 0.
 LEAST_LANGUAGE_SCORE = 0.3
@@ -65,11 +65,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each reads its predecessor's result as Parquet from the shared folder."""
+    """Apply all stages to ``documents``. Each reads its predecessor's result as Parquet from the shared folder.
+
+    Only the last stage's table stays there. The others, each nearly a copy of the corpus, go when the run ends.
+    """
+    *earlier, (last_name, last_stage) = STAGES
     docs = table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
-    return docs
+    with workspace(spark) as store:
+        for _, stage in earlier:
+            docs = store(stage(spark, docs, sf_dir))
+        return stored(last_stage(spark, docs, sf_dir), last_name)
 
 
 def _boxed(docs: DataFrame, *inputs: str) -> DataFrame:
