@@ -18,9 +18,8 @@ import corpus_pipeline
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, assert_clashes_survive, prose, records, with_clashes, words
 from tests.support import assert_same_rows
 from tollwake.functions.frames import literal_frame
-from tollwake.llm import queries
+from tollwake.llm import queries, staging
 from tollwake.llm.secret_scan import scan
-from tollwake.llm.staging import stored
 from tollwake.queries.catalog import sql_of
 from tollwake.session import side_by_side
 
@@ -132,6 +131,17 @@ def test_the_labels_of_held_out_documents_teach_nothing(spark, tmp_path):
     assert {row.lang_pred for row in queries.document_languages(spark, str(tmp_path)).collect()} == {"en"}
 
 
+def test_a_run_leaves_only_the_last_stages_table(spark, city, tmp_path, monkeypatch):
+    def counting(spark, docs, data_dir):
+        return docs.groupBy().count()
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", counting), ("last", counting)])
+    monkeypatch.setattr(staging, "shared_folder", lambda _: str(tmp_path))
+    monkeypatch.setattr(staging, "scratch_folder", lambda _, purpose: str(tmp_path / purpose))
+    assert corpus_pipeline.run(spark, city).collect() == [(1,)]
+    assert os.listdir(tmp_path) == ["last"]
+
+
 def test_every_stage_of_the_pipeline_takes_effect_and_keeps_other_columns(spark):
     # The password is made up for this test.
     texts = [prose(1, 80), f"{prose(1, 80)} more", f"{prose(2, 80)} password=made-up-one", "Только кириллица"]
@@ -142,7 +152,7 @@ def test_every_stage_of_the_pipeline_takes_effect_and_keeps_other_columns(spark)
     after = {}
     for name, stage in corpus_pipeline.STAGES:
         assert docs.dtypes == given.dtypes
-        docs = stored(stage(spark, docs, os.devnull), name)
+        docs = staging.stored(stage(spark, docs, os.devnull), name)
         after[name] = records(docs)
 
     assert [(row["doc_id"], row["lang"]) for row in after["language_id"][:5]] == [(n, "en") for n in (0, 1, 2, 7, 100)]
