@@ -4,11 +4,15 @@ import base64
 import bz2
 import gzip
 import html
+import io
 import json
 import lzma
+import random
 import re
+import string
+import zipfile
 import zlib
-from urllib.parse import quote
+from urllib.parse import quote, quote_plus
 
 import pytest
 import zstandard
@@ -22,6 +26,19 @@ from tollwake.llm.secret_scan import find_secrets, redact_secrets, scan
 
 SECRET = "password=made-up.Value"
 
+
+def zipped(text: str) -> bytes:
+    archive = io.BytesIO()
+    with zipfile.ZipFile(archive, "w") as members:
+        for name, content in {"readme.txt": "nothing here", "conf/app.ini": text}.items():
+            members.writestr(zipfile.ZipInfo(name), content, zipfile.ZIP_DEFLATED)
+    return archive.getvalue()
+
+
+def deflated(text: str) -> str:
+    return base64.b64encode(zlib.compress(text.encode(), wbits=-zlib.MAX_WBITS)).decode()
+
+
 WRAPPERS = {
     "url": lambda text: quote(text, safe=""),
     "all escaped": lambda text: "".join(f"%{byte:02x}" for byte in text.encode()),
@@ -40,6 +57,8 @@ WRAPPERS = {
     "bzip2": lambda text: base64.b64encode(bz2.compress(text.encode())).decode(),
     "xz": lambda text: base64.b64encode(lzma.compress(text.encode(), preset=0)).decode(),
     "zstd": lambda text: base64.b64encode(zstandard.compress(text.encode())).decode(),
+    "zip": lambda text: base64.b64encode(zipped(text)).decode(),
+    "bare deflate": deflated,
 }
 
 FRAGMENTS = ["token", "ToKen", "api_key", "\u017fecret", "=", " : ", '"', "AKIA", "ABCD1234", "0123abcdef12", "é😀", "x"]
@@ -74,6 +93,27 @@ def test_a_span_maps_to_just_the_characters_that_spell_it():
     assert [found.kind for found in scan(base64.b64encode(SECRET.encode("utf-16-le")).decode())] == ["assign"]
 
 
+def test_a_plus_is_read_both_as_a_space_of_a_form_and_as_itself():
+    field = quote_plus('my token = "made+up" x')
+    assert scan(field) == [("assign", 3, field.index("%22+x"), ["form"])]
+    assert [found.layers for found in scan(quote_plus(field))] == [["url", "form"]]
+    assert "+" in (digits := base64.b64encode(b"  >token=made-up ~").decode())
+    assert [found.kind for found in scan(f"a+%3D+b {quote(digits, safe='+').replace('G', '%47')}")] == ["assign"]
+
+
+def test_archives_and_streams_without_a_header_name_their_layers():
+    assert [found.layers for found in scan(WRAPPERS["zip"](SECRET))] == [["base64", "zip"]]
+    assert [found.layers for found in scan(f"?SAMLRequest={deflated(SECRET)}&x")] == [["base64", "deflate"]]
+    assert [found.kind for found in scan(deflated(" " * 40_000_000))] == ["opaque"]
+    # Corrupted on purpose: the archive ends within its first member's name.
+    assert scan(zipped(SECRET)[:33].decode("latin-1")) == []
+
+
+def test_long_words_are_not_mistaken_for_streams_without_a_header():
+    draw = random.Random(0)
+    assert scan(" ".join("".join(draw.choices(string.ascii_lowercase, k=20)) for _ in range(20_000))) == []
+
+
 def test_a_layer_that_decodes_to_itself_ends_the_search(monkeypatch):
     monkeypatch.setattr(secret_scan, "decodings", lambda text, _: [Decoded("quine", text, lambda *span: span)])
     assert scan(SECRET) == [("assign", 0, len(SECRET), [])]

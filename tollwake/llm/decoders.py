@@ -4,6 +4,7 @@ import binascii
 import bz2
 import lzma
 import re
+import struct
 import sys
 import unicodedata
 import zlib
@@ -36,12 +37,16 @@ ESCAPE = re.compile(
 _DIGIT = "[A-Za-z0-9+/_-]"
 BASE64 = re.compile(rf"{_DIGIT}{{16}}(?:{_DIGIT}{{44,}}\r?\n(?:{_DIGIT}{{60,}}\r?\n)*)?{_DIGIT}*={{0,2}}")
 
-# The first bytes of each format.
+# The first bytes of each format; for ZIP, the fixed part of a deflated member's header.
 COMPRESSED = re.compile(
     r"(?P<gzip>\x1f\x8b\x08)|(?P<zlib>x[\x01\x9c\xda]|^x\^)|(?P<bzip2>BZh[1-9]1AY&SY)"
-    r"|(?P<xz>\xfd7zXZ\x00)|(?P<zstd>\x28\xb5\x2f\xfd)"
+    r"|(?P<xz>\xfd7zXZ\x00)|(?P<zstd>\x28\xb5\x2f\xfd)|(?P<zip>PK\x03\x04[\s\S]{4}\x08\x00[\s\S]{20})"
 )
 
+# A web form writes a space as a plus. That hides a secret only beside an escaped colon or equals sign.
+_SPACED_SIGN = re.compile(r"\+%3[ADad]|%3[ADad]\+")
+_FORM_ESCAPE = re.compile(rf"{ESCAPE.pattern}|(?P<plus>\+)")
+
 _CONTROLS = {"n": "\n", "r": "\r", "t": "\t"}
 _LINE = re.compile(r"[^\n]+")
 _BREAK_OR_PADDING = re.compile(r"[\r\n=]+")
@@ -78,6 +83,7 @@ _DECOMPRESSORS = {
     "bzip2": bz2.BZ2Decompressor,
     "xz": partial(lzma.LZMADecompressor, memlimit=128 << 20),
     "zstd": _ZstdDecompressor,
+    "zip": partial(zlib.decompressobj, -zlib.MAX_WBITS),
 }
 
 
@@ -86,6 +92,7 @@ def decodings(text: str, allowance: Callable[[], int]) -> Iterator[Decoded]:
 
     A compressed one is broken off once the bytes read and written for it exceed what ``allowance`` then gives.
     """
+    yield from _headerless(text, allowance())
     pieces, done = [], 0
     for decoded, is_complete in _inflated(text, allowance):
         yield decoded
@@ -108,11 +115,15 @@ def _unescaped(text: str) -> Iterator[Decoded]:
             start, end = spans[0][0], spans[-1][1]
             encoding = "url" if ESCAPE.search(text, start).lastgroup == "url" else "unicode"
             yield Decoded(encoding, *_rewritten(text, start, end, ESCAPE, _character))
+            if _SPACED_SIGN.search(text, start, end):
+                yield Decoded("form", *_rewritten(text, start, end, _FORM_ESCAPE, _character))
 
 
 def _character(escape: re.Match) -> str:
     kind = escape.lastgroup
     value = escape[kind]
+    if kind == "plus":
+        return " "
     if kind == "quoted":
         return _CONTROLS.get(value, value)
     if kind == "named":
@@ -158,11 +169,29 @@ def _digits_of_bytes(locate: Locate, skipped: int, start: int, end: int) -> tupl
     return locate(skipped + 4 * start // 3, skipped + (4 * end + 2) // 3)
 
 
+def _headerless(text: str, most_bytes: int) -> Iterator[Decoded]:
+    """A layer that is one bare deflate stream, as in a SAML redirect. Only its exact end tells it from chance."""
+    decompressor = zlib.decompressobj(-zlib.MAX_WBITS)
+    try:
+        content = decompressor.decompress(text.encode("latin-1"), most_bytes + 1)
+    except (UnicodeEncodeError, zlib.error):
+        return
+    if len(content) > most_bytes or (decompressor.eof and not decompressor.unused_data):
+        yield Decoded("deflate", content.decode("latin-1"), lambda *_: (0, len(text)), len(text))
+
+
+def _stream_start(header: re.Match, data: memoryview) -> int:
+    """A ZIP member's stream follows its name and extra field, whose lengths end the header. Others include theirs."""
+    if header.lastgroup != "zip":
+        return header.start()
+    return min(len(data), header.end() + sum(struct.unpack_from("<HH", data, header.end() - 4)))
+
+
 def _inflated(text: str, allowance: Callable[[], int]) -> Iterator[tuple[Decoded, bool]]:
     """Each stream, and whether it was read to its end. Every span in it maps to the whole stream."""
     data = memoryview(text.encode("latin-1", "replace") if COMPRESSED.search(text) else b"")
     for header in COMPRESSED.finditer(text):
-        start, most_bytes = header.start(), allowance()
+        start, most_bytes = _stream_start(header, data), allowance()
         content, n_read, is_complete = _inflate(header.lastgroup, data[start : start + most_bytes + 1], most_bytes)
         # Where a stream that was broken off would have ended is unknown.
         stream = (start, start + n_read if is_complete or n_read + len(content) <= most_bytes else len(text))

@@ -32,7 +32,7 @@ _MOST_LAYERS = 256
 # Decoding a text may read and write this many characters, plus this many times its own length.
 _FREE_CHARS, _CHARS_PER_CHAR = 16 << 20, 32
 
-# Matches wherever a pattern or a decoder would, so one pass of a finite automaton clears most texts.
+# Matches at every secret, escape, base64 run and header, so one pass of a finite automaton clears most texts.
 _ANY_LEAD = "|".join(pattern.pattern for pattern in (*PATTERNS.values(), ESCAPE, BASE64, COMPRESSED))
 
 
