@@ -47,6 +47,30 @@ def test_ties_a_hot_vector_and_any_lengths_give_the_exact_answer(spark):
     assert rows_of(found) == every_pair(queries, data, 10)
 
 
+@pytest.mark.parametrize("largest", [2, 127, 128, 2**11, 2**15, 2**25, 2**30])
+def test_scores_stay_exact_at_every_width_of_component_and_over_long_blocks(spark, largest):
+    draw = np.random.default_rng(3)
+    # Components at the very edge of their range give scores that tie or differ only in their last bits.
+    matrix = (largest - draw.integers(3, size=(5000, 3))) * draw.choice([-1, 1], (5000, 3))
+    rows, expected = list(enumerate(matrix.tolist())), []
+    for query in range(0, len(rows), 16):
+        scores = matrix @ matrix[query]
+        others = [other for other in np.argsort(-scores, kind="stable")[:11].tolist() if other != query]
+        expected += [(query, rank, other, int(scores[other])) for rank, other in enumerate(others[:10], 1)]
+    assert rows_of(top_k(vectors(spark, rows[::16]), vectors(spark, rows), block_rows=5000)) == expected
+
+
+def test_scores_that_rise_or_fall_with_the_id_give_the_exact_answer(spark):
+    data, queries = [(number, [number]) for number in range(5000)], [(4999, [1]), (0, [-1]), (3, [0])]
+    found = top_k(vectors(spark, queries), vectors(spark, data), block_rows=5000)
+    assert rows_of(found) == every_pair(queries, data, 10)
+
+
+def test_vectors_travel_in_the_narrowest_integers(spark, clustered):
+    copies = replicate(vectors(spark, clustered[:5]), vectors(spark, clustered), 5, "vec_id", "vector", None)
+    assert rows_of(copies.select(F.length("vector")).distinct()) == [(4 * 2,)]
+
+
 def test_unusable_rows_take_no_part_and_few_candidates_all_come(spark):
     rows = vectors(spark, [(1, [1, 2]), (2, [3, 4]), (3, None), (4, [1, None]), (None, [5, 5]), (6, [2**31, 0])])
     assert rows_of(top_k(rows, rows)) == [(1, 1, 2, 11), (2, 1, 1, 11)]

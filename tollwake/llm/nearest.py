@@ -17,17 +17,23 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tollwake.functions.frames import literal_frame, quoted
-from tollwake.llm.batches import bounds_of, prefer_small_batches
+from tollwake.llm.batches import bounds_of, packed, prefer_small_batches, unpacked
 from tollwake.llm.staging import stored
 
 _RESULT = "query_id long, rank int, vec_id long, score long"
-_ROWS = "is_query boolean, id long, vector array<long>"
+_ROWS = "is_query boolean, id long, vector binary"
 
 # More pivots tighten the bounds but cost every row a distance each. Their number never changes the result.
 _MOST_PIVOTS = 1024
 _BLOCK_BYTES = 16 << 20
 _SCORES_AT_ONCE = 1 << 21
 
+# What a row of a block takes besides its vector: its id, its number and the names of both blocks.
+_LABEL_BYTES = 40
+
+# The sides of one matrix product, whose scores still fit a processor's cache.
+_QUERIES_AT_ONCE, _DATA_AT_ONCE = 256, 2048
+
 # Far above the rounding error of a distance on the unit sphere, so that rounding never prunes a neighbour.
 _TOLERANCE = 1e-5
 
@@ -49,7 +55,8 @@ def top_k(
 
     Both sides are grouped by their nearest pivot. Summaries of the groups bound how far a query's neighbours can lie,
     and a row is sent only to the blocks of the other side that are within that reach. A block has about ``block_rows``
-    rows, by default 16 MB at most; small groups share one, and a hot group is spread over many.
+    rows, by default 16 MB at most; small groups share one, and a hot group is spread over many. Vectors travel in the
+    narrowest integers that hold them, since more rows to a block mean fewer copies of each.
 
     Vectors hold integers, and a shorter one counts as padded with zeros. A query never matches its own id, and ties go
     to the smaller id. A row takes no part if its id, its vector or a component is null, or if its length is 2^31 or
@@ -77,20 +84,25 @@ def replicate(
     spark = data.sparkSession
     prefer_small_batches(spark)
     rows = _usable(queries, True, id_col, vector_col).union(_usable(data, False, id_col, vector_col))
-    extents = rows.groupBy("is_query").agg(F.count("*"), F.max(F.size("vector")), F.max(_length(F.col("vector"))))
-    sides = {is_query: figures for is_query, *figures in extents.collect()}
+    extents = rows.groupBy("is_query").agg(
+        F.count("*").alias("n_rows"),
+        F.max(F.size("vector")).alias("width"),
+        F.max(_length(F.col("vector"))).alias("longest"),
+        F.max(F.greatest(F.array_max("vector"), -F.array_min("vector"), F.lit(0))).alias("largest"),
+    )
+    sides = {side.is_query: side for side in extents.collect()}
     if len(sides) < 2:
         return None
-    (n_data, data_width, longest), (_, query_width, _) = sides[False], sides[True]
-    width = max(data_width, query_width, 1)
+    n_data, width = sides[False].n_rows, max(sides[False].width, sides[True].width, 1)
+    dtype = np.min_scalar_type(-max(sides[False].largest, sides[True].largest) - 1)
 
     drawn = rows.where(~F.col("is_query")).orderBy(F.xxhash64("id")).limit(min(_MOST_PIVOTS, math.isqrt(n_data)))
-    space = _Space(width, longest or 1.0)
-    pivots = _chained(np.unique(space.points(drawn.toArrow()), axis=0))
+    space = _Space(width, dtype, sides[False].longest or 1.0)
+    pivots = _chained(np.unique(space.points(space.pack(drawn.toArrow())), axis=0))
     assigned = rows.mapInArrow(partial(_assign, space, pivots), f"{_ROWS}, cell long, distance double")
     assigned = stored(assigned.withColumn("row", F.monotonically_increasing_id()), "voronoi-cells")
 
-    most_rows = block_rows or _BLOCK_BYTES // (8 * width) + 1
+    most_rows = block_rows or _BLOCK_BYTES // (dtype.itemsize * width + _LABEL_BYTES) + 1
     data_rows = block_rows or min(most_rows, n_data // spark.sparkContext.defaultParallelism + 1)
     cells = assigned.groupBy("is_query", "cell").agg(F.count("*"), F.max("distance")).collect()
     router = _Router(
@@ -101,7 +113,8 @@ def replicate(
         _reach(assigned, pivots, k),
     )
     lots = assigned.withColumn("lot", F.xxhash64("row"))
-    return lots.mapInArrow(router.route, f"{_ROWS}, row long, query_block long, data_block long")
+    copies = lots.mapInArrow(router.route, f"{_ROWS}, row long, query_block long, data_block long")
+    return copies.withColumn("component_bytes", F.lit(dtype.itemsize).cast("byte"))
 
 
 def _length(vector: Column) -> Column:
@@ -116,10 +129,8 @@ def _usable(rows: DataFrame, is_query: bool, id_col: str, vector_col: str) -> Da
     ).where(F.col("id").isNotNull() & (_length(F.col("vector")) < 2.0**31))
 
 
-def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    matrix = np.zeros((len(vectors), width), np.int64)
-    matrix[np.arange(width) < pc.list_value_length(vectors).to_numpy()[:, None]] = pc.list_flatten(vectors).to_numpy()
-    return matrix
+def _matrix(rows: pa.RecordBatch | pa.Table, dtype: np.dtype, width: int) -> np.ndarray:
+    return unpacked(rows["vector"], dtype)[0].reshape(len(rows), width)
 
 
 def _distances(points: np.ndarray, pivots: np.ndarray) -> np.ndarray:
@@ -143,20 +154,28 @@ def _in_chunks(batches: Iterator[pa.RecordBatch], n_pivots: int) -> Iterator[pa.
 
 @dataclass(frozen=True)
 class _Space:
-    """Where bounds are taken. ``longest`` is the greatest length of a data vector."""
+    """How vectors are held and where bounds are taken. ``longest`` is the greatest length of a data vector."""
 
     width: int
+    dtype: np.dtype
     longest: float
 
+    def pack(self, rows: pa.RecordBatch | pa.Table) -> pa.RecordBatch | pa.Table:
+        """The rows with each list of components padded to the full width and turned into bytes."""
+        matrix, sizes = np.zeros((len(rows), self.width), self.dtype), pc.list_value_length(rows["vector"]).to_numpy()
+        matrix[np.arange(self.width) < sizes[:, None]] = pc.list_flatten(rows["vector"]).to_numpy()
+        vectors = packed(matrix.ravel(), self.width * np.arange(len(rows) + 1))
+        return rows.drop_columns("vector").append_column("vector", vectors)
+
     def points(self, rows: pa.RecordBatch | pa.Table) -> np.ndarray:
-        vectors, is_query = _matrix(rows["vector"], self.width).astype(float), np.asarray(rows["is_query"])
+        vectors, is_query = _matrix(rows, self.dtype, self.width).astype(float), np.asarray(rows["is_query"])
         lengths = np.linalg.norm(vectors, axis=1)
         lift = np.where(is_query, 0, np.sqrt(np.maximum(0, 1 - (lengths / self.longest) ** 2)))
         return np.column_stack([vectors / np.where(is_query, np.maximum(lengths, 1), self.longest)[:, None], lift])
 
 
 def _assign(space: _Space, pivots: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows in _in_chunks(batches, len(pivots)):
+    for rows in map(space.pack, _in_chunks(batches, len(pivots))):
         distances = _distances(space.points(rows), pivots)
         yield rows.append_column("cell", distances.argmin(axis=1)).append_column("distance", distances.min(axis=1))
 
@@ -239,21 +258,46 @@ class _Router:
 def _solve(k: int, tile: pa.Table) -> pa.Table:
     """The best ``k`` of a block of data for each of a block of queries."""
     queries, data = tile.filter(tile["is_query"]), tile.filter(pc.invert(tile["is_query"])).sort_by("id")
-    width = pc.max(pc.list_value_length(tile["vector"])).as_py()
-    left, right = _matrix(queries["vector"], width), _matrix(data["vector"], width)
-    # Doubles multiply much faster, and exactly as long as no sum can pass 2^53.
-    if int(np.abs(left).max(initial=0)) * int(np.abs(right).max(initial=0)) * width < 2**53:
-        left, right = left.astype(float), right.astype(float)
-    query_ids, data_ids, excluded = queries["id"].to_numpy(), data["id"].to_numpy(), np.iinfo(np.int64).min
+    dtype = np.dtype(f"i{tile['component_bytes'][0]}")
+    width = len(tile["vector"][0].as_py()) // dtype.itemsize
+    left, right = _matrix(queries, dtype, width), _matrix(data, dtype, width)
+    query_ids, data_ids, exact = queries["id"].to_numpy(), data["id"].to_numpy(), _exact_type(left, right)
     found = [np.empty((3, 0), np.int64)]
-    step = _SCORES_AT_ONCE // (len(data) + 1) + 1
-    for at in range(0, len(queries) if len(data) else 0, step):
-        scores = (left[at : at + step] @ right.T).astype(np.int64)
-        scores[query_ids[at : at + step, None] == data_ids] = excluded
-        kth = np.partition(scores, -min(k, len(data)), axis=1)[:, [-min(k, len(data))]]
-        above, tied = scores > kth, (scores == kth) & (scores != excluded)
-        query, candidate = np.nonzero(above | tied & (tied.cumsum(axis=1) <= k - above.sum(axis=1, keepdims=True)))
-        found.append(np.stack([at + query, candidate, scores[query, candidate]]))
+    for at in range(0, len(queries), _QUERIES_AT_ONCE):
+        part = slice(at, at + _QUERIES_AT_ONCE)
+        query, candidate, score = _best(k, left[part].astype(exact), query_ids[part], right, data_ids)
+        found.append(np.stack([at + query, candidate, score]))
     query, candidate, score = np.concatenate(found, axis=1)
     names = {"query": queries["row"].to_numpy()[query], "query_id": query_ids[query]}
     return pa.table(names | {"vec_id": data_ids[candidate], "score": score})
+
+
+def _exact_type(left: np.ndarray, right: np.ndarray) -> type:
+    """The fastest type that holds every partial sum of a score. None exceeds the product of the two lengths."""
+    most = math.prod(math.sqrt(np.einsum("ij,ij->i", side, side, dtype=float).max(initial=0)) for side in (left, right))
+    return np.float32 if most < 2**23 else np.float64 if most < 2**52 else np.int64
+
+
+def _best(k: int, queries: np.ndarray, query_ids: np.ndarray, data: np.ndarray, data_ids: np.ndarray) -> np.ndarray:
+    """The places of query and candidate, and the score, of each query's best ``k`` among data in order of id.
+
+    A candidate has to beat the query's ``k``-th score so far. That leaves ties to the smaller id, and soon lets so few
+    pass that nearly all scores are only compared once.
+    """
+    lowest = np.iinfo(np.int64).min
+    to_beat, best = np.full((len(queries), 1), lowest, queries.dtype), np.empty((3, 0), np.int64)
+    for at in range(0, len(data), _DATA_AT_ONCE):
+        ids = data_ids[at : at + _DATA_AT_ONCE]
+        scores = queries @ data[at : at + _DATA_AT_ONCE].astype(queries.dtype).T
+        for own in np.flatnonzero((ids[0] <= query_ids) & (query_ids <= ids[-1])):
+            scores[own, ids == query_ids[own]] = lowest
+        passing = scores > to_beat
+        if np.count_nonzero(passing) > 4 * k * len(queries):
+            passing &= scores >= np.partition(scores, -k, axis=1)[:, [-k]]
+        query, candidate = np.divmod(np.flatnonzero(passing), len(ids))
+        best = np.hstack([best, [query, at + candidate, scores[query, candidate].astype(np.int64)]])
+        query, _, score = best = best[:, np.lexsort((-best[2], best[0]))]
+        rank = np.arange(1, len(query) + 1) - query.searchsorted(query)
+        to_beat[query[rank == k], 0] = score[rank == k]
+        best = best[:, rank <= k]
+    return best
