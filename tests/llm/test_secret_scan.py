@@ -109,6 +109,13 @@ def test_archives_and_streams_without_a_header_name_their_layers():
     assert scan(zipped(SECRET)[:33].decode("latin-1")) == []
 
 
+def test_streams_without_a_header_or_an_end_use_up_the_allowance_too():
+    # Corrupted on purpose: each stream is cut short, after unfolding to nearly two million characters.
+    unfinished = deflated(" " * 2_000_000)[:-8]
+    assert scan(unfinished) == []
+    assert {found.kind for found in scan(f"{unfinished} " * 20)} == {"opaque"}
+
+
 def test_long_words_are_not_mistaken_for_streams_without_a_header():
     draw = random.Random(0)
     assert scan(" ".join("".join(draw.choices(string.ascii_lowercase, k=20)) for _ in range(20_000))) == []

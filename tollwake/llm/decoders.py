@@ -84,6 +84,7 @@ _DECOMPRESSORS = {
     "xz": partial(lzma.LZMADecompressor, memlimit=128 << 20),
     "zstd": _ZstdDecompressor,
     "zip": partial(zlib.decompressobj, -zlib.MAX_WBITS),
+    "deflate": partial(zlib.decompressobj, -zlib.MAX_WBITS),
 }
 
 
@@ -92,7 +93,6 @@ def decodings(text: str, allowance: Callable[[], int]) -> Iterator[Decoded]:
 
     A compressed one is broken off once the bytes read and written for it exceed what ``allowance`` then gives.
     """
-    yield from _headerless(text, allowance())
     pieces, done = [], 0
     for decoded, is_complete in _inflated(text, allowance):
         yield decoded
@@ -106,6 +106,19 @@ def decodings(text: str, allowance: Callable[[], int]) -> Iterator[Decoded]:
     yield from _from_base64(rest)
 
 
+def headerless(layer: str, allowance: Callable[[], int]) -> Iterator[Decoded]:
+    """Decoded bytes that are one bare deflate stream, as in a SAML redirect.
+
+    Only its exact end tells such a stream from chance. Any other attempt gives no text, but reports its work as read.
+    """
+    most_bytes, whole = allowance(), lambda *_: (0, len(layer))
+    content, n_read, is_complete = _inflate("deflate", memoryview(layer.encode("latin-1", "replace")), most_bytes)
+    if is_complete and n_read == len(layer):
+        yield Decoded("deflate", content.decode("latin-1"), whole, n_read)
+    elif (work := n_read + len(content)) > min(len(layer), most_bytes):
+        yield Decoded("deflate", "", whole, work)
+
+
 def _unescaped(text: str) -> Iterator[Decoded]:
     """Runs of whole lines, since a secret may be escaped only in part and base64 may be wrapped."""
     lines = (line.span() for line in _LINE.finditer(text)) if ESCAPE.search(text) else ()
@@ -169,17 +182,6 @@ def _digits_of_bytes(locate: Locate, skipped: int, start: int, end: int) -> tupl
     return locate(skipped + 4 * start // 3, skipped + (4 * end + 2) // 3)
 
 
-def _headerless(text: str, most_bytes: int) -> Iterator[Decoded]:
-    """A layer that is one bare deflate stream, as in a SAML redirect. Only its exact end tells it from chance."""
-    decompressor = zlib.decompressobj(-zlib.MAX_WBITS)
-    try:
-        content = decompressor.decompress(text.encode("latin-1"), most_bytes + 1)
-    except (UnicodeEncodeError, zlib.error):
-        return
-    if len(content) > most_bytes or (decompressor.eof and not decompressor.unused_data):
-        yield Decoded("deflate", content.decode("latin-1"), lambda *_: (0, len(text)), len(text))
-
-
 def _stream_start(header: re.Match, data: memoryview) -> int:
     """A ZIP member's stream follows its name and extra field, whose lengths end the header. Others include theirs."""
     if header.lastgroup != "zip":

@@ -3,6 +3,7 @@
 import re
 from collections import deque
 from collections.abc import Callable, Iterator, Sequence
+from itertools import chain
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -10,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tollwake.llm.batches import with_text_fields
-from tollwake.llm.decoders import BASE64, COMPRESSED, ESCAPE, Decoded, decodings
+from tollwake.llm.decoders import BASE64, COMPRESSED, ESCAPE, Decoded, decodings, headerless
 
 # The kinds of secret: a value assigned to a telling name, a cloud access key, and a long hexadecimal string.
 PATTERNS = {
@@ -86,7 +87,8 @@ def scan(text: str) -> list[Finding]:
         layer, steps = worklist.popleft()
         for kind, start, end in _matches(layer):
             found.setdefault((kind, *_in_original(steps, start, end)), steps)
-        for step in decodings(layer, lambda: allowance):
+        readers = (decodings, headerless) if steps else (decodings,)
+        for step in chain.from_iterable(read(layer, lambda: allowance) for read in readers):
             path, work = (*steps, step), step.n_read + len(step.text)
             origin = _in_original(path, 0, len(step.text))
             is_new = bool(step.text) and (step.text, *origin) not in seen
