@@ -1,6 +1,8 @@
 """Token ids survive the entropy coder and its files exactly, and damage is noticed."""
 
 from pathlib import Path
+from string import ascii_lowercase
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -9,11 +11,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tests.llm.support import ODD_TEXTS, prose, records, with_clashes
 from tollwake.functions.frames import literal_frame
 from tollwake.llm.queries import vocabulary_file
 from tollwake.llm.rans import PRECISION, Coder, CorruptBlockError, scaled_frequencies
+from tollwake.llm.segment_table import SegmentTable
 from tollwake.llm.token_store import read_tokens, text_encoder, write_tokens
 
 VOCABULARIES = ("word_bpe_49k.json", "byte_bpe_50k.json")
@@ -72,6 +76,65 @@ def test_cutting_a_text_into_words_changes_no_id(name):
     check()
 
 
+@pytest.mark.parametrize("name", VOCABULARIES)
+def test_new_words_share_their_calls_of_the_library(monkeypatch, name):
+    library, text = Tokenizer.from_file(vocabulary_file(name)), prose(1, 20_000)
+    watched = Mock(wraps=library, model=library.model)
+    monkeypatch.setattr("tollwake.llm.token_store.Tokenizer", Mock(from_buffer=lambda _: watched))
+    encode = text_encoder(b"")
+    watched.reset_mock()
+    assert encode(pa.array([text])).to_pylist() == [library.encode(text, add_special_tokens=False).ids]
+    assert 0 < len(watched.method_calls) < len(set(text.split())) / 20
+
+
+@pytest.mark.parametrize("name", VOCABULARIES)
+def test_words_that_share_a_call_keep_their_own_ids(name):
+    library, encode = Tokenizer.from_file(vocabulary_file(name)), text_encoder(Path(vocabulary_file(name)).read_bytes())
+    # Made-up words: every one that could serve as a divider, among others that are several words or none.
+    pairs = [first + second for first in ascii_lowercase for second in ascii_lowercase]
+    shapes = (" {}", " x{}x", " {0}-{0}", ".\n{}", "{}", " {}\n\n", " é{}", " 漢{}", " {}<|endoftext|>", " \u0301{}")
+    texts = [" ", "\n", "", *(shape.format(pair) for pair in pairs for shape in shapes)]
+    assert encode(pa.array(texts)).to_pylist() == [library.encode(text, add_special_tokens=False).ids for text in texts]
+
+
+def test_a_tokenizer_that_marks_the_start_of_a_text_gets_whole_texts():
+    library = Tokenizer.from_file(vocabulary_file("byte_bpe_50k.json"))
+    library.pre_tokenizer = ByteLevel(add_prefix_space=True)
+    encode, text = text_encoder(library.to_str().encode()), "one,two.three"
+    assert encode(pa.array([text])).to_pylist() == [library.encode(text, add_special_tokens=False).ids]
+
+
+@given(
+    st.lists(st.lists(st.text("a\x00é😀", min_size=1, max_size=20) | st.text("ab", min_size=14, max_size=17))),
+    st.sampled_from([0, 500, 1 << 20]),
+)
+@settings(deadline=None, max_examples=200)
+def test_the_table_tells_all_segments_apart_whatever_it_forgets(batches, memory):
+    def code_points(segments):
+        return pa.array([list(map(ord, segment)) for segment in segments.to_pylist()], pa.list_(pa.int32()))
+
+    table = SegmentTable(code_points, memory)
+    for segments in (pa.array(batch, pa.string()) for batch in batches * 2):
+        ids, bounds = table.ids_of(segments)
+        assert pa.ListArray.from_arrays(bounds, ids).to_pylist() == code_points(segments).to_pylist()
+
+
+@pytest.mark.parametrize("width", [4, 15, 16, 40])
+@pytest.mark.parametrize(("memory", "forgets"), [(1 << 20, False), (10_000, True)])
+def test_the_table_asks_for_a_segment_once_unless_it_had_to_forget_it(width, memory, forgets):
+    segments, asked = [f"{number:0{width}}" for number in range(1000)], []
+
+    def numbers(new):
+        asked.extend(new.to_pylist())
+        return pa.array([[int(segment)] for segment in new.to_pylist()], pa.list_(pa.int32()))
+
+    table = SegmentTable(numbers, memory)
+    assert table.ids_of(pa.array(segments * 2))[0].tolist() == [*range(1000)] * 2
+    assert asked == segments
+    assert table.ids_of(pa.array(segments[::-1]))[0].tolist() == [*range(1000)][::-1]
+    assert (asked != segments) == forgets
+
+
 @pytest.mark.parametrize("name", VOCABULARIES)
 def test_a_store_holds_the_librarys_ids_in_order_of_doc_id(spark, tmp_path, name):
     texts = [*ODD_TEXTS, *(prose(number, 60) for number in range(60))]

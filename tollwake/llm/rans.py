@@ -51,7 +51,8 @@ class Coder:
     def __init__(self, frequencies: Sequence[int]):
         self._frequency = np.array(frequencies, np.int64)
         self._first_slot = self._frequency.cumsum() - self._frequency
-        self._id_at_slot = np.repeat(np.arange(len(frequencies), dtype="<u4"), self._frequency)
+        ids = np.arange(len(frequencies), dtype=np.min_scalar_type(len(frequencies)))
+        self._id_at_slot = ids.repeat(self._frequency)
 
     def encode(self, ids: np.ndarray) -> tuple[bytes, list[Checkpoint]]:
         """The stream of words for a block of ids, and its checkpoints in order."""
@@ -61,18 +62,17 @@ class Coder:
         # The decoder undoes the steps in reverse, so the encoder works from the last id to the first.
         for first in reversed(range(0, len(ids), lanes * _STEPS_PER_CHECKPOINT)):
             stretch = ids[first : first + lanes * _STEPS_PER_CHECKPOINT].astype("<u4")
-            frequencies, first_slots = self._frequency.take(stretch), self._first_slot.take(stretch)
-            if not frequencies.all():
-                raise ValueError("An id has no frequency in the table")
             for at in reversed(range(0, len(stretch), lanes)):
-                frequency = frequencies[at : at + lanes]
+                step = stretch[at : at + lanes].astype(np.int64)
+                frequency = self._frequency.take(step)
+                if not frequency.all():
+                    raise ValueError("An id has no frequency in the table")
                 active = state[: len(frequency)]
                 full = np.flatnonzero(active >> (63 - PRECISION) >= frequency)
                 words.append(active[full].astype("<u4"))
                 n_words += len(full)
                 active[full] >>= 32
-                quotient, remainder = np.divmod(active, frequency)
-                active[:] = (quotient << PRECISION) + remainder + first_slots[at : at + lanes]
+                active += active // frequency * (_TOTAL - frequency) + self._first_slot.take(step)
             marks.append(Checkpoint(len(stretch), n_words, state.astype("<i8").tobytes(), zlib.crc32(stretch)))
         return b"".join(reversed(words)), [mark._replace(offset=n_words - mark.offset) for mark in reversed(marks)]
 
@@ -84,7 +84,7 @@ class Coder:
         for at in range(0, len(ids), len(state)):
             active = state[: len(ids) - at]
             slot = active & (_TOTAL - 1)
-            found = ids[at : at + len(active)] = self._id_at_slot.take(slot)
+            found = ids[at : at + len(active)] = self._id_at_slot.take(slot).astype(np.int64)
             active[:] = self._frequency.take(found) * (active >> PRECISION) + slot - self._first_slot.take(found)
             low = np.flatnonzero(active < _LOWEST_STATE)
             if len(low) > len(words):

@@ -10,7 +10,6 @@ and the blocks in them come in ascending order of doc_id. All blocks share the f
 whole corpus and written last: a store without them is unfinished.
 """
 
-import string
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial
 from itertools import accumulate
@@ -28,8 +27,8 @@ from tollwake.functions.frames import literal_frame, quoted
 from tollwake.llm.batches import bounds_of, packed, per_worker, prefer_small_batches, slices, text_slices, unpacked
 from tollwake.llm.columns import text_of
 from tollwake.llm.rans import Checkpoint, Coder, CorruptBlockError, scaled_frequencies
-from tollwake.llm.segments import SegmentEncoder
 from tollwake.llm.staging import shuffle_width, workspace
+from tollwake.llm.word_encoder import WordEncoder
 
 BLOCKS = (
     "start long, doc_ids array<long>, lengths array<long>, "
@@ -45,9 +44,6 @@ _BLOCK_FILE_OPTIONS = {
     "parquet.page.size.row.check.min": 1,
 }
 
-# Made-up text that meets every kind of place at which texts are cut into segments.
-_PROBE = "It's  a Test, isn't it?!\n\n Naïve café: 12,345.6 x;y \t(end). "
-
 
 def write_tokens(
     docs: DataFrame,
@@ -108,32 +104,13 @@ def _range_limits(texts: DataFrame, n_files: int) -> np.ndarray:
     return np.unique(np.array(limits[:-1], np.int64))
 
 
-def _word_cuts(data: np.ndarray) -> np.ndarray:
-    """Mark a space that begins a word, and punctuation that follows an ASCII letter."""
-
-    def among(members: bytes) -> np.ndarray:
-        return np.frombuffer(data.tobytes().translate(bytes(byte in members for byte in range(256))), bool)
-
-    # Control characters and the space, then the first bytes of all white space beyond ASCII.
-    maybe_blank = among(bytes(range(0x21)) + b"\xc2\xe1\xe2\xe3")
-    after_letter = np.roll(among(string.ascii_letters.encode()), 1)
-    return ((data == ord(" ")) & ~np.roll(maybe_blank, -1)) | (among(b".,;:!?") & after_letter)
-
-
 def text_encoder(definition: bytes) -> Callable[[pa.Array], pa.ListArray]:
     """The library's encoding: word by word if the tokenizer treats words apart, else text by text."""
     tokenizer = Tokenizer.from_buffer(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-
-    def by_library(texts: list[str]) -> list[list[int]]:
-        return [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
-
-    by_words = SegmentEncoder(_word_cuts, by_library).encode
-    probes = [_PROBE, *(f"a {token.content} b" for token in tokenizer.get_added_tokens_decoder().values())]
-    if by_words(pa.array(probes)).to_pylist() == by_library(probes):
-        return by_words
-    return lambda texts: pa.array(by_library(texts.to_pylist()), pa.list_(pa.int32()))
+    encoder = WordEncoder(tokenizer)
+    return encoder.by_words if encoder.treats_words_apart() else encoder.by_texts
 
 
 def _tokenize(
